@@ -24,6 +24,9 @@ EVENT_ORDER = ("event_time", "event_id")
 # A task orders at most this much of one session's or user's timeline.
 TIMELINE_BLOCK = timedelta(minutes=10)
 
+# Timestamps are 64-bit microseconds, which end a little beyond this many milliseconds.
+MAX_CLOCK_READING = 9 * 10**15
+
 
 def is_valid() -> Column:
     """Whether a delivery is clean. Only a null user or cart makes a dead letter."""
@@ -35,9 +38,15 @@ def is_action(*names: str) -> Column:
     return F.col("event_name").isin(*names)
 
 
+def clock_reading() -> Column:
+    """A delivery's epoch milliseconds; null if no timestamp can hold them, so no job stops."""
+    reading = F.col("event_timestamp")
+    return F.when(reading.between(-MAX_CLOCK_READING, MAX_CLOCK_READING), reading)
+
+
 def event_time() -> Column:
     """The time of a delivery by the sender's clock."""
-    return from_millis(F.col("event_timestamp"))
+    return from_millis(clock_reading())
 
 
 def positioned(*columns: str) -> Column:

@@ -67,6 +67,20 @@ class RefreshReport:
         return small_table(spark, map(row, self.results), CHECK_RESULTS)
 
 
+def publish_models(
+    lake: Lake, warehouse: Warehouse, layer: str | None = None
+) -> dict[str, DataFrame]:
+    """Publish the models of one layer, or of all, as views of their present state."""
+    readers = {
+        "stg_events": lambda: stage_events(lake.clean.read()),
+        "stg_total_revenue": lambda: stage_revenue(lake.revenue.read()),
+        **{name: table.read for name, table in warehouse.models().items()},
+    }
+    names = [name for name in readers if layer in (None, LAYER_OF[name])]
+    models = in_parallel(lake.spark, *[readers[name] for name in names])
+    return {name: publish_view(rows, name) for name, rows in zip(names, models)}
+
+
 def _write_dimensions(staged: DataFrame, warehouse: Warehouse, at: datetime) -> dict[str, int]:
     products, users = in_parallel(
         warehouse.spark,
@@ -99,25 +113,26 @@ def refresh(
     Each layer is written and then checked. A failed error check undoes nothing, but the later
     layers are skipped, unless ``gated`` is off. The results are kept in the warehouse.
     """
-    staged = stage_events(lake.clean.read())
-    staging = {"stg_events": staged, "stg_total_revenue": stage_revenue(lake.revenue.read())}
-    writers = {
-        "staging": dict,
-        "dimensions": partial(_write_dimensions, staged, warehouse, run_time),
-        "marts": partial(_write_marts, staged, warehouse),
-    }
-    report, published = RefreshReport(run_time), {}
-    with cached(staged):
-        for layer, write in writers.items():
-            layer_checks = [check for check in checks if LAYER_OF[check.table] == layer]
+    report, models = RefreshReport(run_time), publish_models(lake, warehouse, "staging")
+
+    def checks_of(layer: str) -> list[Check]:
+        return [check for check in checks if LAYER_OF[check.table] == layer]
+
+    def check_layer(layer: str) -> None:
+        report.layers.append(layer)
+        report.results += run_checks(models, checks_of(layer))
+
+    with cached(models["stg_events"]) as staged:
+        check_layer("staging")
+        for layer, write in [
+            ("dimensions", partial(_write_dimensions, staged, warehouse, run_time)),
+            ("marts", partial(_write_marts, staged, warehouse)),
+        ]:
             if gated and report.failed:
-                report.results += [CheckResult(check, None) for check in layer_checks]
-                continue
-            report.rows_changed |= write()
-            report.layers.append(layer)
-            for name in (name for name in LAYER_OF if LAYER_OF[name] == layer):
-                rows = staging[name] if name in staging else warehouse.models()[name].read()
-                published[name] = publish_view(rows, name)
-            report.results += run_checks(published, layer_checks)
+                report.results += [CheckResult(check, None) for check in checks_of(layer)]
+            else:
+                report.rows_changed |= write()
+                models |= publish_models(lake, warehouse, layer)
+                check_layer(layer)
     warehouse.check_results.append(report.check_results(warehouse.spark).coalesce(1))
     return report

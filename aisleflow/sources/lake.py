@@ -28,6 +28,10 @@ class Lake:
         self.rejected_payloads = table("rejected_payloads", schema.REJECTED_PAYLOADS)
         self.rejected_frames = table("rejected_frames", schema.REJECTED_FRAMES)
 
+    def tables(self) -> list[Table]:
+        """All tables of the lake."""
+        return [table for table in vars(self).values() if isinstance(table, Table)]
+
     def totals(self) -> DataFrame:
         """Stored rows and their summed amount, by lake and event date."""
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aisleflow.functions.clock import duration
+from aisleflow.functions.events import clock_reading
 from aisleflow.sources.files import Folder
 
 WATERMARK_DELAY = timedelta(seconds=20)
@@ -21,7 +22,7 @@ def watermarked(
     the next row that passes the filter. A condition that mentions ``ts`` stays above it.
     """
     return (
-        deliveries.withColumn("ts", F.timestamp_millis("event_timestamp"))
+        deliveries.withColumn("ts", F.timestamp_millis(clock_reading()))
         .withWatermark("ts", duration(delay))
         .where(F.when(keep, F.col("ts")).isNotNull())
     )

@@ -66,9 +66,12 @@ def merge_states(
 
     An open version that differs from its key's state is closed, and a state that equals no open
     version opens one. Keys without a state are left alone, so merging again changes nothing.
+    So are keys that already have a version of this run: a retry may see newer events than the
+    first attempt did, and those wait for the next run.
     """
     key, now = dimension.key, instant(run_time)
-    states = states.withColumn("_state", dimension.state())
+    up_to_date = history.where(F.col("valid_from") >= now)
+    states = states.join(up_to_date, key, "left_anti").withColumn("_state", dimension.state())
     outdated = F.col("valid_to").isNull() & (dimension.state() != F.col("_state"))
     existing = skew_join(history, states.select(key, "_state"), [key], "left").withColumn(
         "valid_to", F.when(outdated, now).otherwise(F.col("valid_to"))

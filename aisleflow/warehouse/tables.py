@@ -35,6 +35,10 @@ class Warehouse:
             "mart_conversion_funnel": self.funnel,
         }
 
+    def tables(self) -> list[Table]:
+        """All tables of the warehouse."""
+        return [*self.models().values(), self.check_results]
+
     def current_users(self) -> DataFrame:
         """The open user versions."""
         return self.dim_user.read(self.dim_user.folders([OPEN]))

@@ -1,20 +1,12 @@
 """Every query that has a plain SQL statement returns the same columns and rows as it."""
 
-import inspect
-from importlib import import_module
-
 import pytest
 
+from aisleflow.catalog import all_queries
 from aisleflow.plain_sql import plain_sql
 from tests.support import assert_same_rows, connect
 
-PACKAGES = ["warehouse", "quality", "streaming", "plans", "analytics"]
-QUERIES = [
-    query
-    for module in [import_module(f"aisleflow.{package}.queries") for package in PACKAGES]
-    for query in vars(module).values()
-    if inspect.isfunction(query) and query.__module__ == module.__name__ and plain_sql(query)
-]
+QUERIES = [query for query in all_queries().values() if plain_sql(query)]
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
