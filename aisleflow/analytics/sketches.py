@@ -6,8 +6,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aisleflow.functions.clock import to_millis, week_start
-from aisleflow.functions.events import event_time, is_action
+from aisleflow.functions.clock import week_start
+from aisleflow.functions.events import delivery_delay, event_time, is_action
 from aisleflow.schema import BYTES, DATE, TEXT, record
 from aisleflow.warehouse.funnel import STEPS, attribute, client_sources
 
@@ -57,7 +57,7 @@ def delay_quantiles(deliveries: DataFrame, rank_error: float = 0.0005) -> DataFr
     quantiles = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
     estimates = F.percentile_approx("delay", list(quantiles.values()), ceil(1 / rank_error))
     return (
-        deliveries.withColumn("delay", to_millis(F.col("arrived_at")) - F.col("event_timestamp"))
+        deliveries.withColumn("delay", delivery_delay())
         .groupBy(F.col("arrived_at").cast("date").alias("arrival_date"), "device_category")
         .agg(
             F.count("*").alias("deliveries"),

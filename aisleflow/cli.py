@@ -3,19 +3,19 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aisleflow import schema
 from aisleflow.catalog import all_queries
 from aisleflow.functions.clock import as_utc
-from aisleflow.plans import maintenance
+from aisleflow.plans import dead_letters, maintenance
 from aisleflow.plans.continuous import refresh_beside, refresh_with_retry
 from aisleflow.plans.refresh import RefreshReport, publish_models
 from aisleflow.session import build_session
 from aisleflow.sources.lake import Lake, read_dates
-from aisleflow.sources.table import MAX_FILE_ROWS
+from aisleflow.sources.table import MAX_FILE_ROWS, Table
 from aisleflow.sources.topic import file_topic, kafka_topic
 from aisleflow.streaming import ingest
 from aisleflow.streaming.runner import CHECKPOINT_INTERVAL, StreamRun, await_all
@@ -46,8 +46,14 @@ def _print_report(report: RefreshReport) -> None:
             print(f"  {result.status}: {check.table}.{check.column} {check.name} {result.failures}")
 
 
+def _compact_tables(tables: Sequence[Table]) -> None:
+    for table in tables:
+        if partitions := maintenance.compact(table):
+            print(f"{table.path}: {len(partitions)} partitions compacted")
+
+
 def _ingest(spark: SparkSession, options: Options) -> None:
-    """Stream a topic into the lakes; given a warehouse, also refresh it every half hour."""
+    """Stream a topic into the lakes; given a warehouse, also refresh and compact half-hourly."""
     lake, size, keep_late = _lake(spark, options), options.batch_size, options.keep_late
     run = StreamRun(options.checkpoints, None if options.once else CHECKPOINT_INTERVAL)
     if options.registry:
@@ -64,8 +70,10 @@ def _ingest(spark: SparkSession, options: Options) -> None:
         deliveries = file_topic(spark, options.source, schema.DELIVERIES, size)
         queries = ingest.start_ingest(deliveries, lake, run, keep_late)
     if options.warehouse:
-        for report in refresh_beside(queries, lake, Warehouse(spark, options.warehouse)):
+        warehouse = Warehouse(spark, options.warehouse)
+        for report in refresh_beside(queries, lake, warehouse, lookback=options.lookback):
             _print_report(report)
+            _compact_tables(lake.tables() + warehouse.tables())
     else:
         await_all(*queries)
 
@@ -73,22 +81,22 @@ def _ingest(spark: SparkSession, options: Options) -> None:
 def _refresh(spark: SparkSession, options: Options) -> int:
     """Refresh the warehouse from the lakes. Exits with 1 if an error-level check fails."""
     run_time = as_utc(options.run_time or datetime.now(UTC))
-    warehouse = Warehouse(spark, options.warehouse)
-    report = refresh_with_retry(_lake(spark, options), warehouse, run_time)
+    lake, warehouse = _lake(spark, options), Warehouse(spark, options.warehouse)
+    report = refresh_with_retry(lake, warehouse, run_time, lookback=options.lookback)
     _print_report(report)
     return int(report.failed)
 
 
 def _compact(spark: SparkSession, options: Options) -> None:
-    """Rewrite the dates of the lakes that have too many small files."""
-    lake = _lake(spark, options)
-    for table in (lake.clean, lake.dead_letters, lake.revenue):
-        print(f"{table.path}: {len(maintenance.compact(table))} dates rewritten")
+    """Merge the small files of the lakes, and those of a warehouse if one is given."""
+    _compact_tables(_lake(spark, options).tables())
+    if options.warehouse:
+        _compact_tables(Warehouse(spark, options.warehouse).tables())
 
 
 def _replay_dead_letters(spark: SparkSession, options: Options) -> None:
     """Repair dead letters from their sessions and move them to the clean lake."""
-    maintenance.replay_dead_letters(_lake(spark, options)).groupBy("outcome").count().show()
+    dead_letters.replay_dead_letters(_lake(spark, options)).groupBy("outcome").count().show()
 
 
 def _backfill_revenue(spark: SparkSession, options: Options) -> None:
@@ -134,6 +142,15 @@ def _query(spark: SparkSession, options: Options) -> None:
     _show(all_queries()[options.name](spark, options.dataset), options)
 
 
+def _add_lookback_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
+        "--lookback",
+        metavar="DAYS",
+        type=lambda days: timedelta(days=float(days)),
+        help="stage the lake only from this long before the newest stored facts; default: all",
+    )
+
+
 def _add_ingest_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--source", required=True, help="a folder of Parquet files, or a topic")
     command.add_argument("--checkpoints", required=True, help="where the job's progress is kept")
@@ -146,6 +163,7 @@ def _add_ingest_options(command: argparse.ArgumentParser) -> None:
     ending = command.add_mutually_exclusive_group()
     ending.add_argument("--once", action="store_true", help="stop when the source is drained")
     ending.add_argument("--warehouse", help="refresh this warehouse beside the ingest")
+    _add_lookback_option(command)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -164,7 +182,8 @@ def _parser() -> argparse.ArgumentParser:
     _add_ingest_options(add("ingest", _ingest, "lake"))
     refresh = add("refresh", _refresh, "lake", "warehouse")
     refresh.add_argument("--run-time", type=datetime.fromisoformat, help="in UTC; default: now")
-    add("compact", _compact, "lake")
+    _add_lookback_option(refresh)
+    add("compact", _compact, "lake").add_argument("--warehouse", help="the warehouse folder")
     add("replay-dead-letters", _replay_dead_letters, "lake")
     backfill = add("backfill-revenue", _backfill_revenue, "lake")
     backfill.add_argument("first", type=date.fromisoformat)

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aisleflow.functions.clock import from_millis, time_block
+from aisleflow.functions.clock import from_millis, time_block, to_millis
 
 # The actions of a shopper, in funnel order.
 PAGE_VIEW = "page_view"
@@ -49,6 +49,11 @@ def event_time() -> Column:
     return from_millis(clock_reading())
 
 
+def delivery_delay() -> Column:
+    """The milliseconds from a delivery's event time to its arrival; negative for a fast clock."""
+    return to_millis(F.col("arrived_at")) - clock_reading()
+
+
 def positioned(*columns: str) -> Column:
     """A struct of an event's columns that compares in event order.
 

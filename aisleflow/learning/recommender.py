@@ -38,17 +38,17 @@ def recommend(events: DataFrame, count: int = 10) -> DataFrame:
         .groupBy("user_id", "product_id")
         .agg(F.max(interest).alias("interest"), F.max(positioned("category")).alias("newest"))
     )
+    # Most products are equally unpopular, so the shelves are numbered in sampled ranges.
+    order = ["shortfall", "product_id"]
     products = materialize(
-        met.groupBy("product_id").agg(
-            F.max("newest")["category"].alias("category"), F.sum("interest").alias("popularity")
-        )
+        met.groupBy("product_id")
+        .agg(F.max("newest")["category"].alias("category"), F.sum("interest").alias("popularity"))
+        .withColumn("shortfall", -F.col("popularity"))
+        .repartitionByRange(*order)
+        .withColumn("range", F.spark_partition_id())
     )
     shelved = with_running(
-        _on_shelves(products).withColumn("shortfall", -F.col("popularity")),
-        key=["shelf"],
-        order=["shortfall", "product_id"],
-        block=F.col("shortfall"),
-        place=running_sum(F.lit(1)),
+        _on_shelves(products), ["shelf"], order, F.col("range"), place=running_sum(F.lit(1))
     )
     shelf_totals = _on_shelves(products).groupBy("shelf").agg(F.sum("popularity").alias("total"))
     tastes = (

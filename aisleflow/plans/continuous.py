@@ -18,15 +18,19 @@ log = logging.getLogger(__name__)
 
 
 def refresh_with_retry(
-    lake: Lake, warehouse: Warehouse, run_time: datetime, pause: timedelta = MINUTE
+    lake: Lake,
+    warehouse: Warehouse,
+    run_time: datetime,
+    pause: timedelta = MINUTE,
+    lookback: timedelta | None = None,
 ) -> RefreshReport:
     """Refresh, and try once more with the same run time if the first attempt breaks off."""
     try:
-        return refresh(lake, warehouse, run_time)
+        return refresh(lake, warehouse, run_time, lookback=lookback)
     except Exception as error:
         log.warning("The refresh of %s broke off and will be retried: %s", run_time, error)
         time.sleep(pause.total_seconds())
-        return refresh(lake, warehouse, run_time)
+        return refresh(lake, warehouse, run_time, lookback=lookback)
 
 
 def on_the_clock(
@@ -51,6 +55,7 @@ def refresh_beside(
     lake: Lake,
     warehouse: Warehouse,
     run_times: Iterable[datetime] | None = None,
+    lookback: timedelta | None = None,
 ) -> Iterator[RefreshReport]:
     """Refresh from the growing lakes at each run time, by default every half hour.
 
@@ -61,5 +66,5 @@ def refresh_beside(
     with stopping(ingest):
         for run_time in on_the_clock(ingest) if run_times is None else run_times:
             raise_if_failed(ingest)
-            yield refresh_with_retry(lake, warehouse, run_time)
+            yield refresh_with_retry(lake, warehouse, run_time, lookback=lookback)
         raise_if_failed(ingest)

@@ -1,128 +1,106 @@
 """Upkeep of the lakes. Each job is safe to repeat, and to run while the ingest appends."""
 
-from math import ceil
+from collections import Counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aisleflow.functions.clock import floor_millis
-from aisleflow.functions.events import ADD_TO_CART, TIMELINE_BLOCK, is_action, is_valid
 from aisleflow.operators.joins import skew_join
-from aisleflow.operators.ordered import running_max, with_running
-from aisleflow.schema import INT, TEXT, record
+from aisleflow.schema import EVENT_FIELDS, LONG, TEXT, record
 from aisleflow.session import small_table
-from aisleflow.sources.lake import Lake, clean_rows
-from aisleflow.sources.scratch import materialize
-from aisleflow.sources.table import Table, partition_of
+from aisleflow.sources.table import Table, partition_of, write_of
 from aisleflow.streaming.revenue import window_revenue
 
 FILES_PER_TASK = 4
 
+# Compaction leaves a folder alone whose files are, on average, at least this full.
+PACKED_FILL = 0.75
 
-def file_layout(table: Table, folders: list[str] | None = None) -> DataFrame:
-    """Per partition: ``row_count``, ``file_count`` and ``max_file_rows`` of the stored files."""
-    return (
-        table.read(folders, file_column="file")
-        .groupBy(table.partition().alias(table.partition_by), "file")
-        .count()
-        .groupBy(table.partition_by)
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("file_count"),
-            F.max("count").alias("max_file_rows"),
-        )
-    )
 
+def file_layout(files: DataFrame, *by: str) -> DataFrame:
+    """The rows, bytes and number of a table's files, and the rows of the largest, by group."""
+    return files.groupBy(*by).agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum("file_bytes").alias("stored_bytes"),
+        F.count("*").alias("file_count"),
+        F.max("row_count").alias("max_file_rows"),
+    )
 
-def compact(table: Table) -> list[str]:
-    """Rewrite the partitions that have an oversized file or twice the files they need.
 
-    A large partition is cut into slices of a few files each, so it is written by many tasks.
-    The old files stay current until the new ones are complete. Returns the rewritten partitions.
-    """
-    folders, limit, name = table.folders(), table.max_file_rows, table.partition_by
-    slices = {
-        partition: ceil(rows / (limit * FILES_PER_TASK))
-        for partition, rows, files, largest in file_layout(table, folders).collect()
-        if partition is not None and (largest > limit or files >= 2 * ceil(rows / limit))
+def _loose_folders(table: Table) -> dict[str, int]:
+    """The rows of each folder that is empty, or is loosely packed in a fragmented partition."""
+    folders, limit = table.folders(), table.max_file_rows
+    rows, files, largest = F.col("row_count"), F.col("file_count"), F.col("max_file_rows")
+    partition = Window.partitionBy("partition")
+    fragmented = (F.max(largest).over(partition) > limit) | (
+        F.sum(files).over(partition) >= 2 * F.ceil(F.sum(rows).over(partition) / limit)
+    )
+    packed = (largest <= limit) & (rows >= limit) & (rows >= files * limit * PACKED_FILL)
+    layout = file_layout(table.files(folders), "write", "partition")
+    measured = {
+        (row.write, row.partition): row.row_count if row.loose else None
+        for row in layout.withColumn("loose", fragmented & ~packed).collect()
     }
-    if slices:
-        old = [folder for folder in folders if partition_of(folder) in slices]
-        plan = small_table(table.spark, slices.items(), record(**{name: TEXT}, slices=INT))
-        rows = table.read(old).withColumn(name, table.partition())
-        own_slice = F.pmod(F.xxhash64(*table.schema.names), F.col("slices"))
-        arranged = skew_join(rows, plan, [name]).repartition(name, own_slice)
-        table.publish(table.write(arranged, rebalance=False), retired=old)
-    return sorted(slices)
+    sizes = {name: measured.get((write_of(name), partition_of(name)), 0) for name in folders}
+    return {name: size for name, size in sizes.items() if size is not None}
 
 
-def backfill_revenue(deliveries: DataFrame, revenue: Table) -> None:
-    """Recompute revenue, late purchases and open minutes included, for the dates of the purchases.
+def compact(table: Table) -> list[str | None]:
+    """Tidy the partitions that have an oversized file or twice the files they need.
 
-    ``deliveries`` must hold whole dates. Stop the stream first if it still has windows open on
-    one of them, as it would append those again.
+    Well packed folders stay, so compacting a growing date again and again moves most rows only
+    once. The other rows are cut into slices of a few files each, which many tasks write. The old
+    files stay current until the new ones are complete. Returns the partitions that were rewritten.
     """
-    revenue.overwrite_partitions(window_revenue(deliveries))
+    loose, moved = _loose_folders(table), Counter()
+    for folder, rows in loose.items():
+        moved[partition_of(folder)] += rows
+    if loose:
+        sizes = small_table(table.spark, moved.items(), record(_partition=TEXT, _rows=LONG))
+        slices = F.ceil(F.col("_rows") / (table.max_file_rows * FILES_PER_TASK))
+        stored = table.read(loose).withColumn("_partition", table.partition())
+        sliced = skew_join(stored, sizes, ["_partition"]).repartition(
+            "_partition", F.pmod(F.xxhash64(*table.schema.names), slices)
+        )
+        added = table.write(sliced, arranged=True) if moved.total() else []
+        table.publish(added, retired=loose)
+    return sorted(moved, key=str)
+
+
+def storage_footprint(lake_table: Table) -> DataFrame:
+    """Per date of a lake of events: its stored bytes, against the same events as lines of JSON."""
+    folders = lake_table.folders()
+    line = F.to_json(F.struct(*EVENT_FIELDS), {"ignoreNullFields": "false"})
+    as_json = (
+        lake_table.read(folders)
+        .groupBy("event_date")
+        .agg(F.sum(F.octet_length(line) + 1).alias("json_bytes"))
+    )
+    files = lake_table.files(folders).withColumnRenamed("partition", "event_date")
+    saving = (1 - F.col("stored_bytes") / F.col("json_bytes")).alias("saving")
+    return skew_join(file_layout(files, "event_date"), as_json, ["event_date"]).select(
+        "event_date", "row_count", "file_count", "stored_bytes", "json_bytes", saving
+    )
 
 
-def repair_dead_letters(dead_letters: DataFrame, clean: DataFrame) -> DataFrame:
-    """Fill each dead letter's user and cart from the last clean row of its session until then.
+def drop_replayed_windows(revenue: Table) -> None:
+    """Keep one row, with the greatest total, of each revenue window that a replay wrote again.
 
-    An ``add_to_cart`` changes the cart, so it takes none, and replayed rows give nothing.
-    ``outcome`` is ``already_clean`` if the event has a clean copy, else ``repaired`` if the row
-    is now valid, else ``unrepaired``.
+    Only the dates that hold such a window are rewritten.
     """
-    stamp = F.col("event_timestamp")
-    gaps = dead_letters.select("session_id", stamp).dropna().distinct()
-    donors = skew_join(
-        clean.where(~F.col("replayed")),
-        gaps.select("session_id").distinct(),
-        ["session_id"],
-        "left_semi",
-    ).select("session_id", stamp, F.struct(stamp, "log_offset", "user_id", "cart_total").alias("row"))
-    moments = (
-        donors.unionByName(gaps.withColumn("gap", F.lit(True)), allowMissingColumns=True)
-        .groupBy("session_id", stamp)
-        .agg(F.max("row").alias("row"), F.max("gap").alias("gap"))
-    )
-    found = with_running(
-        moments,
-        key=["session_id"],
-        order=["event_timestamp"],
-        block=floor_millis(stamp, TIMELINE_BLOCK),
-        donor=running_max(F.col("row")),
-    ).where("gap")
-    clean_ids = clean.select("event_id", F.lit(True).alias("has_clean_copy")).distinct()
-    key = ["session_id", "event_timestamp"]
-    letters = skew_join(dead_letters, found.select(*key, "donor"), key, "left")
-    donated_cart = F.when(~is_action(ADD_TO_CART), F.col("donor.cart_total"))
-    outcome = (
-        F.when(F.col("has_clean_copy"), "already_clean")
-        .when(is_valid(), "repaired")
-        .otherwise("unrepaired")
-    )
-    return (
-        skew_join(letters, clean_ids, ["event_id"], "left")
-        .withColumn("user_id", F.coalesce("user_id", "donor.user_id"))
-        .withColumn("cart_total", F.coalesce("cart_total", donated_cart))
-        .select(*dead_letters.columns, outcome.alias("outcome"))
-    )
+    folders = revenue.folders()
+    window = [name for name in revenue.schema.names if name != "total_revenue"]
+    repeats = revenue.read(folders).groupBy(window).count().where(F.col("count") > 1)
+    dates = {day for (day,) in repeats.select("event_date").distinct().collect()}
+    if stale := [folder for folder in folders if partition_of(folder) in dates]:
+        greatest = F.max("total_revenue").alias("total_revenue")
+        revenue.replace(stale, revenue.read(stale).groupBy(window).agg(greatest))
 
 
-def replay_dead_letters(lake: Lake) -> DataFrame:
-    """Move the dead letters that can be repaired to the clean lake, and return every outcome.
+def backfill_revenue(deliveries: DataFrame, revenue: Table) -> None:
+    """Recompute revenue, late purchases and open minutes included, for the dates of the purchases.
 
-    The clean lake is written first. If the job breaks off after that, the next replay finds those
-    events already clean, so no row is lost or appended twice.
+    ``deliveries`` must hold whole dates. Stop the stream first if it still has windows open on
+    one of them, as it would append those again.
     """
-    folders = lake.dead_letters.folders()
-    outcomes = materialize(repair_dead_letters(lake.dead_letters.read(folders), lake.clean.read()))
-    repaired = outcomes.where(F.col("outcome") == "repaired")
-    written = lake.clean.write(clean_rows(repaired).withColumn("replayed", F.lit(True)))
-    if written:
-        lake.clean.publish(written)
-        dates = {partition_of(folder) for folder in written}
-        old = [folder for folder in folders if partition_of(folder) in dates]
-        remaining = lake.dead_letters.read(old).join(repaired, ["log_offset", "event_id"], "anti")
-        lake.dead_letters.replace(old, remaining)
-    return outcomes
+    revenue.overwrite_partitions(window_revenue(deliveries))

@@ -1,7 +1,7 @@
 """The batch jobs, run on a dataset folder. Lakes and warehouses go to a new workspace."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import fields
 from datetime import date, datetime, timedelta
 from functools import partial, reduce
 
@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from aisleflow.functions.clock import week_start
-from aisleflow.plans import maintenance
+from aisleflow.plans import dead_letters, maintenance
 from aisleflow.plans.continuous import refresh_beside, refresh_with_retry
 from aisleflow.plans.refresh import LAYER_OF, refresh
 from aisleflow.schema import EVENT_FIELDS, LONG, TEXT, TIME, record
 from aisleflow.session import in_parallel, small_table
 from aisleflow.sources import intake
 from aisleflow.sources.dataset import read_table
-from aisleflow.sources.json_payloads import inspect_payloads
+from aisleflow.sources.json_payloads import decode_objects, inspect_payloads
 from aisleflow.sources.lake import Lake, clean_rows, read_dates
 from aisleflow.sources.scratch import new_workspace
 from aisleflow.sources.table import Table
@@ -66,8 +66,8 @@ def _stored(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def decode_payloads(spark: SparkSession, dataset: str) -> DataFrame:
     """The typed event columns of every payload that is one JSON object."""
-    is_object = ~F.col("reason").eqNullSafe("malformed")
-    return _inspected_payloads(spark, dataset).where(is_object).select("payload_id", *EVENT_FIELDS)
+    payloads = read_table(spark, dataset, "producer_payloads")
+    return decode_objects(payloads).select("payload_id", *EVENT_FIELDS)
 
 
 def quarantine_payloads(spark: SparkSession, dataset: str) -> DataFrame:
@@ -133,15 +133,16 @@ def quality_report(spark: SparkSession, dataset: str) -> DataFrame:
     return warehouse.check_results.read().drop("run_time", "layer")
 
 
-@dataclass(frozen=True)
 class _InterruptedOnce(Table):
     """A table for recovery drills: its first write breaks off just before it becomes visible."""
 
-    attempts: list[object] = field(default_factory=list)
+    def __init__(self, table: Table):
+        super().__init__(*[getattr(table, field.name) for field in fields(table)])
+        self.interrupted = False
 
     def publish(self, *args, **kwargs) -> None:
-        self.attempts.append(args)
-        if len(self.attempts) == 1:
+        if not self.interrupted:
+            self.interrupted = True
             raise InterruptedError(f"Recovery drill: {self.path} was not published")
         super().publish(*args, **kwargs)
 
@@ -149,7 +150,7 @@ class _InterruptedOnce(Table):
 def refresh_retry_after_crash(spark: SparkSession, dataset: str) -> DataFrame:
     """A recovery drill: break off a refresh between its fact tables, retry, and show the funnel."""
     lake, warehouse = _lake_and_warehouse(spark, dataset)
-    warehouse.fact_purchases = _InterruptedOnce(**vars(warehouse.fact_purchases))
+    warehouse.fact_purchases = _InterruptedOnce(warehouse.fact_purchases)
     refresh_with_retry(lake, warehouse, RUN_TIME, pause=timedelta(0))
     return warehouse.funnel.read()
 
@@ -227,14 +228,30 @@ def compact_lake(spark: SparkSession, dataset: str) -> DataFrame:
     in_parallel(spark, *[partial(clean.append, part) for part in parts])
     maintenance.compact(clean)
     events = clean.read().groupBy("event_date").agg(F.count_distinct("event_id").alias("events"))
-    return events.join(maintenance.file_layout(clean), "event_date").select(
+    layout = maintenance.file_layout(clean.files(), "partition")
+    return events.join(layout, F.col("event_date") == F.col("partition")).select(
         F.col("event_date").cast("date"), "row_count", "events", "file_count", "max_file_rows"
     )
 
 
+def measure_lake_storage(spark: SparkSession, dataset: str) -> DataFrame:
+    """The bytes that each date of the clean lake takes, and the saving against JSON."""
+    clean = new_lake(spark).clean
+    clean.append(clean_rows(deliveries(spark, dataset)))
+    return maintenance.storage_footprint(clean)
+
+
+def dedupe_revenue_lake(spark: SparkSession, dataset: str) -> DataFrame:
+    """The revenue lake after removing the windows that a replay wrote a second time."""
+    revenue = new_lake(spark).revenue
+    revenue.append(read_table(spark, dataset, "revenue_archive"))
+    maintenance.drop_replayed_windows(revenue)
+    return revenue.read()
+
+
 def replay_dead_letters(spark: SparkSession, dataset: str) -> DataFrame:
     """Repair dead letters from their session's preceding event, and show each one's outcome."""
     lake = new_lake(spark)
     intake.store_deliveries(lake, deliveries(spark, dataset))
-    outcomes = maintenance.replay_dead_letters(lake)
+    outcomes = dead_letters.replay_dead_letters(lake)
     return outcomes.select("log_offset", "event_id", "user_id", "cart_total", "outcome")

@@ -6,18 +6,19 @@ is simply run again with the same run time.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aisleflow.functions.clock import as_utc
 from aisleflow.quality.checks import Check, CheckResult, any_failed, run_checks
 from aisleflow.quality.suite import WAREHOUSE_CHECKS
 from aisleflow.schema import CHECK_RESULTS
 from aisleflow.session import cached, in_parallel, small_table
-from aisleflow.sources.lake import Lake
+from aisleflow.sources.lake import Lake, read_dates
 from aisleflow.warehouse.dimensions import PRODUCTS, USERS, snapshot
-from aisleflow.warehouse.facts import event_facts, load_newer, purchase_facts
+from aisleflow.warehouse.facts import event_facts, high_water_mark, load_newer, purchase_facts
 from aisleflow.warehouse.funnel import conversion_funnel
 from aisleflow.warehouse.staging import publish_view, stage_events, stage_revenue
 from aisleflow.warehouse.tables import Warehouse
@@ -81,6 +82,20 @@ def publish_models(
     return {name: publish_view(rows, name) for name, rows in zip(names, models)}
 
 
+def recent_deliveries(
+    lake: Lake, warehouse: Warehouse, run_time: datetime, lookback: timedelta
+) -> DataFrame:
+    """The clean lake from ``lookback`` before the facts' marks on; all of it for a first load.
+
+    An event's newest copy lies in these dates if any copy does, so staging them gives exactly the
+    staged events of these dates.
+    """
+    marks = [high_water_mark(warehouse.fact_events), high_water_mark(warehouse.fact_purchases)]
+    if None in marks:
+        return lake.clean.read()
+    return read_dates(lake.clean, (min(*marks, as_utc(run_time)) - lookback).date())
+
+
 def _write_dimensions(staged: DataFrame, warehouse: Warehouse, at: datetime) -> dict[str, int]:
     products, users = in_parallel(
         warehouse.spark,
@@ -107,13 +122,20 @@ def refresh(
     run_time: datetime,
     checks: Sequence[Check] = WAREHOUSE_CHECKS,
     gated: bool = True,
+    lookback: timedelta | None = None,
 ) -> RefreshReport:
     """Bring the warehouse up to date with the lake, and publish its models as views.
 
     Each layer is written and then checked. A failed error check undoes nothing, but the later
     layers are skipped, unless ``gated`` is off. The results are kept in the warehouse.
+
+    With a ``lookback``, only :func:`recent_deliveries` are staged and checked, so staging costs
+    the same however old the lake is. The facts come out as without it. So do the histories, except
+    for a key that has no recent event and whose state a very late row or copy would change.
     """
     report, models = RefreshReport(run_time), publish_models(lake, warehouse, "staging")
+    if lookback is not None:
+        models["stg_events"] = stage_events(recent_deliveries(lake, warehouse, run_time, lookback))
 
     def checks_of(layer: str) -> list[Check]:
         return [check for check in checks if LAYER_OF[check.table] == layer]

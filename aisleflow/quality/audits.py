@@ -1,4 +1,4 @@
-"""Audits of the feed and the histories: what the jobs drop, double or leave inconsistent."""
+"""Audits of the jobs: what they drop, count twice or leave inconsistent."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -7,53 +7,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aisleflow.functions.clock import (
-    HOUR,
     MINUTE,
     WEEK,
     floor_millis,
     from_millis,
     millis,
     period_end,
-    period_start,
     time_block,
 )
-from aisleflow.functions.events import PURCHASE, event_time, is_action, is_valid
+from aisleflow.functions.events import PURCHASE, event_time, is_action, is_valid, positioned
 from aisleflow.functions.labels import labels_of
 from aisleflow.functions.money import amount, cents, sum_cents
 from aisleflow.operators.joins import skew_join
 from aisleflow.operators.ordered import running_max, with_neighbours, with_running
 from aisleflow.warehouse.dimensions import SNAPSHOT_PERIOD
+from aisleflow.warehouse.funnel import client_sources
 from aisleflow.warehouse.staging import ACTION_FIELDS, newest_copies
 
 OFFSETS_PER_BLOCK = 2**24
 
 
-def ingest_health(deliveries: DataFrame) -> DataFrame:
-    """Per hour of arrival: dead letters by cause, redeliveries, and those with a changed time."""
-    firsts_of_repeated = (
-        deliveries.groupBy("event_id")
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("log_offset").alias("first_offset"),
-            F.min_by("event_timestamp", "log_offset").alias("first_timestamp"),
-        )
-        .where(F.col("copies") > 1)
-    )
-    return (
-        skew_join(deliveries, firsts_of_repeated, ["event_id"], "left")
-        .groupBy(period_start(F.col("arrived_at"), HOUR).alias("arrival_hour"))
-        .agg(
-            F.count("*").alias("deliveries"),
-            F.count_if(F.col("user_id").isNull()).alias("null_users"),
-            F.count_if(F.col("cart_total").isNull()).alias("null_carts"),
-            F.count_if(~is_valid()).alias("dead_letters"),
-            (F.count_if(~is_valid()) / F.count("*")).alias("dead_letter_share"),
-            F.count_if(F.col("log_offset") > F.col("first_offset")).alias("redeliveries"),
-            F.count_if(F.col("event_timestamp") != F.col("first_timestamp")).alias("restamped"),
-        )
-    )
-
-
 def revenue_reconciliation(clean: DataFrame) -> DataFrame:
     """Per day, raw purchase revenue split into repeated, sessionless and fact revenue.
 
@@ -172,3 +145,33 @@ def history_issues(history: DataFrame, key: str) -> DataFrame:
         .select("scd_id", "key_value", F.lit("no_open_version"))
     )
     return ordered.select("scd_id", "key_value", F.explode(issues).alias("issue")).union(never_open)
+
+
+def funnel_coverage(events: DataFrame, users: DataFrame) -> DataFrame:
+    """How the conversion funnel counts the sessions that began on each source.
+
+    The funnel goes by the current users of a session's clients. So it leaves a session out if they
+    have none, moves it if they now have other sources, and counts it under each of several.
+    """
+    known = client_sources(users).where(F.col("client_id").isNotNull())
+    credits = known.select("client_id", F.struct("utm_source").alias("credited"))
+    visits = events.groupBy("session_id", "client_id").agg(
+        F.min(positioned("utm_source")).alias("first")
+    )
+    openings = visits.groupBy("session_id").agg(F.min("first")["utm_source"].alias("utm_source"))
+    credited = skew_join(visits, credits, ["client_id"]).select("session_id", "credited").distinct()
+    is_own = F.col("credited").eqNullSafe(F.struct("utm_source"))
+    times, own = F.col("times"), F.col("own")
+    return (
+        skew_join(openings, credited, ["session_id"], "left")
+        .groupBy("session_id", "utm_source")
+        .agg(F.count("credited").alias("times"), F.bool_or(is_own).alias("own"))
+        .groupBy("utm_source")
+        .agg(
+            F.count("*").alias("sessions"),
+            F.count_if(own).alias("under_own_source"),
+            F.count_if(~own & (times > 0)).alias("moved"),
+            F.count_if(times == 0).alias("left_out"),
+            F.count_if(times > 1).alias("counted_repeatedly"),
+        )
+    )

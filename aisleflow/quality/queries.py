@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aisleflow.functions.events import is_valid
-from aisleflow.quality import audits
+from aisleflow.quality import audits, feed
 from aisleflow.quality.checks import Relationship, Satisfies, Unique, broken_columns
 from aisleflow.quality.suite import DELIVERY_CHECKS
 from aisleflow.sources.dataset import read_table
-from aisleflow.warehouse.dimensions import open_versions
+from aisleflow.warehouse.dimensions import USERS, latest_states, open_versions
 from aisleflow.warehouse.facts import purchase_facts
-from aisleflow.warehouse.inputs import EXPORTS, deliveries, staged_events
+from aisleflow.warehouse.inputs import EXPORTS, deliveries, staged_actions, staged_events
 
 
 def check_not_null(spark: SparkSession, dataset: str) -> DataFrame:
@@ -62,7 +62,40 @@ def check_expression(spark: SparkSession, dataset: str, rule: str = "price >= 0"
 
 def monitor_ingest_health(spark: SparkSession, dataset: str) -> DataFrame:
     """Hourly health of the feed: dead letters by cause, and redeliveries."""
-    return audits.ingest_health(deliveries(spark, dataset))
+    return feed.ingest_health(deliveries(spark, dataset))
+
+
+def monitor_schema_versions(spark: SparkSession, dataset: str) -> DataFrame:
+    """Daily frames per writer schema and outcome, to see when an old schema can be retired."""
+    frames = read_table(spark, dataset, "wire_frames")
+    return feed.schema_usage(frames, read_table(spark, dataset, "wire_schemas"))
+
+
+def profile_payload_fields(spark: SparkSession, dataset: str) -> DataFrame:
+    """The field names and JSON types that senders use, including those the schema lacks."""
+    return feed.field_usage(read_table(spark, dataset, "producer_payloads"))
+
+
+def detect_delivery_stalls(spark: SparkSession, dataset: str) -> DataFrame:
+    """The stretches of time in which most deliveries of an action were held back."""
+    return feed.delivery_stalls(deliveries(spark, dataset))
+
+
+def audit_client_clocks(spark: SparkSession, dataset: str) -> DataFrame:
+    """The clients whose clocks run ahead, and so move the watermark, or were reset."""
+    return feed.wrong_clocks(deliveries(spark, dataset))
+
+
+def audit_label_variants(spark: SparkSession, dataset: str) -> DataFrame:
+    """Odd spellings of sources, devices, browsers, categories and actions, with the usual one."""
+    columns = ["utm_source", "device_category", "os_browser", "category", "event_name"]
+    return feed.label_variants(deliveries(spark, dataset), columns)
+
+
+def audit_funnel_coverage(spark: SparkSession, dataset: str) -> DataFrame:
+    """The sessions of each source that the funnel leaves out, moves or counts repeatedly."""
+    staged = staged_actions(spark, dataset)
+    return audits.funnel_coverage(staged, latest_states(staged, USERS))
 
 
 def reconcile_revenue(spark: SparkSession, dataset: str) -> DataFrame:

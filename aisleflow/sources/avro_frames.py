@@ -27,6 +27,9 @@ ship_with_tasks(__name__)
 HEADER_BYTES = 5
 MAX_WRITER_SCHEMAS = 10_000
 
+DECODED_OUTCOMES = ("clean", "dead_letter")
+OUTCOMES = (*DECODED_OUTCOMES, "bad_header", "unknown_schema", "bad_body")
+
 _DECODED = record(
     frame_offset=LONG,
     arrived_at=TIME,
@@ -153,7 +156,7 @@ def _decode_batch(
 
 
 def decode_frames(frames: DataFrame, registry: DataFrame) -> DataFrame:
-    """Add ``outcome`` and the event columns to a batch or stream of frames.
+    """Add ``schema_id``, ``outcome`` and the event columns to a batch or stream of frames.
 
     The outcomes ``bad_header``, ``unknown_schema`` and ``bad_body`` keep ``frame_bytes`` and have
     no event fields. ``clean`` and ``dead_letter`` have the fields, matched by name: those that
@@ -184,5 +187,5 @@ def decode_frames(frames: DataFrame, registry: DataFrame) -> DataFrame:
         frames.select("frame_offset", "arrived_at", frame, schema_id.alias("schema_id"))
         .mapInArrow(decode, _DECODED)
         .withColumn("outcome", outcome)
-        .drop("schema_id", "sound")
+        .drop("sound")
     )

@@ -14,13 +14,17 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._hadoop_path(path).getFileSystem(configuration)
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def exists(self, name: str) -> bool:
+        """Whether a file or subfolder is there."""
+        return self._system.exists(self._child(name))
+
     def names(self, pattern: str) -> list[str]:
         """The last components of the paths that match a glob pattern, in ascending order."""
         matches = self._system.globStatus(self._child(pattern)) or []

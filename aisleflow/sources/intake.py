@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aisleflow.session import cached, in_parallel
+from aisleflow.sources.avro_frames import DECODED_OUTCOMES
 from aisleflow.sources.lake import Lake, clean_rows, dead_letter_rows
 from aisleflow.sources.table import MicroBatch
 
-_DECODED_OUTCOMES = ("clean", "dead_letter")
-
 
 def payload_deliveries(inspected: DataFrame) -> DataFrame:
     """The inspected JSON payloads that fit the schema, as deliveries."""
@@ -19,7 +18,7 @@ def payload_deliveries(inspected: DataFrame) -> DataFrame:
 
 def frame_deliveries(decoded: DataFrame) -> DataFrame:
     """The Avro frames that could be decoded, as deliveries."""
-    readable = decoded.where(F.col("outcome").isin(*_DECODED_OUTCOMES))
+    readable = decoded.where(F.col("outcome").isin(*DECODED_OUTCOMES))
     return readable.withColumnRenamed("frame_offset", "log_offset")
 
 
@@ -42,6 +41,6 @@ def store_payloads(lake: Lake, inspected: DataFrame, batch: MicroBatch | None =
 def store_frames(lake: Lake, decoded: DataFrame, batch: MicroBatch | None = None) -> None:
     """Quarantine the frames that can't be decoded, with their bytes, and store the others."""
     with cached(decoded):
-        unreadable = decoded.where(~F.col("outcome").isin(*_DECODED_OUTCOMES))
+        unreadable = decoded.where(~F.col("outcome").isin(*DECODED_OUTCOMES))
         lake.rejected_frames.append(unreadable, batch)
         store_deliveries(lake, frame_deliveries(decoded), batch)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aisleflow.schema import EVENT_FIELDS, FLOAT, LONG, REQUIRED_FIELDS, TEXT, record
+from aisleflow.schema import EVENT_FIELDS, FLOAT, INT, LONG, REQUIRED_FIELDS, TEXT, record
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -17,34 +17,77 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# The variant types that fit each type of column.
+_FITTING = {
+    TEXT: "'STRING'",
+    FLOAT: "'BIGINT', 'DECIMAL', 'DOUBLE'",
+    INT: "'BIGINT'",
+    LONG: "'BIGINT'",
+}
+
+
+def _computed_once(*columns: Column | str) -> Column:
+    """The same columns, from a generator, which keeps later filters from repeating their work.
+
+    Spark otherwise copies a column's whole expression, parser and all, into each mention of it.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
+def _with_fields(payloads: DataFrame, fields: T.StructType | T.MapType) -> DataFrame:
+    """Add ``_fields``, the payload's top-level variants; null unless it is one JSON object.
+
+    The payload is parsed inside an envelope, whose ``seal`` is reached only if nothing trails it.
+    """
+    payload, seal, body = F.col("payload"), F.xxhash64("payload"), F.col("_parsed.body")
+    envelope = F.concat(
+        F.lit('{"body":['), payload, F.lit(',{"seal":'), seal.cast(TEXT), F.lit("}]}")
+    )
+    parsed = F.from_json(envelope, record(body=T.ArrayType(fields), corrupt=TEXT), _STRICT_JSON)
+    is_one_object = (
+        F.col("_parsed.corrupt").isNull()
+        & (F.size(body) == 2)
+        & (F.get(body, 1)["seal"].try_cast(LONG) == seal)
+    )
+    return (
+        payloads.select("*", _computed_once(parsed.alias("_parsed")))
+        .withColumn("_fields", F.when(is_one_object, F.get(body, 0)))
+        .select(*payloads.columns, _computed_once("_fields"))
+    )
 
-def _parse_object(payload: Column) -> Column:
-    """The payload inside an envelope, whose ``seal`` is reached only if nothing trails it."""
-    seal = F.xxhash64(payload).cast("string")
-    envelope = F.concat(F.lit('{"body":['), payload, F.lit(',{"seal":'), seal, F.lit("}]}"))
-    fields = record(**dict.fromkeys([*EVENT_FIELDS, "seal"], T.VariantType()))
-    return F.from_json(envelope, record(body=T.ArrayType(fields), corrupt=TEXT), _STRICT_JSON)
 
+def _type_sql(variant: str) -> str:
+    return f"substring_index(schema_of_variant({variant}), '(', 1)"
 
-def _typed(value: Column, kind: T.DataType) -> Column:
-    """A variant as the field's type, or null if it is of another JSON type or out of range."""
-    found = F.schema_of_variant(value)
-    if kind == TEXT:
-        fits = found == "STRING"
-    elif kind == FLOAT:
-        fits = F.substring_index(found, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-    else:
-        fits = found == "BIGINT"
-    return F.when(fits, value.try_cast(kind))
 
+def _value_sql(name: str, kind: T.DataType) -> str:
+    """A field as its column's type, or null if it is of another JSON type or out of range."""
+    raw = f"_fields.{name}"
+    fits = f"{_type_sql(raw)} IN ({_FITTING[kind]})"
+    return f"if({fits}, try_cast({raw} AS {kind.simpleString()}), NULL) AS {name}"
 
-def _fault(name: str) -> Column:
-    """The reason and name if a field breaks the schema, otherwise null."""
-    raw = F.col("_fields")[name]
-    given = raw.isNotNull() & ~F.is_variant_null(raw)
-    reason = F.when(given, "wrong_type").otherwise("missing_required")
-    faulty = F.col(name).isNull() & (given | F.lit(name in REQUIRED_FIELDS))
-    return F.when(faulty, F.struct(reason.alias("reason"), F.lit(name).alias("field_name")))
+
+def _fault_sql(name: str) -> str:
+    """The ``CASE`` branch that gives the reason and name if a field breaks the schema."""
+    given = f"_fields.{name} IS NOT NULL AND NOT is_variant_null(_fields.{name})"
+    return f"""
+        WHEN {name} IS NULL AND ({name in REQUIRED_FIELDS} OR {given})
+        THEN (if({given}, 'wrong_type', 'missing_required') AS reason, '{name}' AS field_name)
+    """
+
+
+def _with_event_columns(payloads: DataFrame) -> DataFrame:
+    variants = record(**dict.fromkeys([*EVENT_FIELDS, "seal"], T.VariantType()))
+    values = [_value_sql(name, kind) for name, kind in EVENT_FIELDS.items()]
+    return _with_fields(payloads, variants).selectExpr("*", *values)
+
+
+def decode_objects(payloads: DataFrame) -> DataFrame:
+    """The rows whose ``payload`` is one JSON object, with the event columns added.
+
+    A field that is absent or of the wrong type is null, and the others are still filled.
+    """
+    return _with_event_columns(payloads).where("_fields IS NOT NULL").drop("_fields")
 
 
 def inspect_payloads(payloads: DataFrame) -> DataFrame:
@@ -52,24 +95,30 @@ def inspect_payloads(payloads: DataFrame) -> DataFrame:
 
     ``reason`` is null for a record that fits the schema and ``malformed`` for anything but one
     complete JSON object. Otherwise it is ``missing_required`` or ``wrong_type``, and
-    ``field_name`` is the first field at fault. A faulty field is null; the others are filled.
+    ``field_name`` is the first field at fault.
     """
-    payload, body = F.col("payload"), F.col("_parsed.body")
-    is_one_object = (
-        F.col("_parsed.corrupt").isNull()
-        & (F.size(body) == 2)
-        & (F.get(body, 1)["seal"].try_cast(LONG) == F.xxhash64(payload))
+    fault = f"""
+        CASE WHEN _fields IS NULL THEN ('malformed' AS reason, string(NULL) AS field_name)
+        {"".join(map(_fault_sql, EVENT_FIELDS))} END
+    """
+    return (
+        _with_event_columns(payloads)
+        .withColumn("_fault", F.expr(fault))
+        .select(*payloads.columns, _computed_once(*EVENT_FIELDS, "_fault"))
+        .select(*payloads.columns, *EVENT_FIELDS, "_fault.*")
     )
-    fields = F.col("_fields")
+
+
+def payload_fields(payloads: DataFrame) -> DataFrame:
+    """Each row once per top-level field of its object, with ``field_name`` and ``json_type``."""
+    json_type = f"""
+        CASE substring_index({_type_sql("value")}, '<', 1)
+            WHEN 'VOID' THEN 'null' WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+            WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number'
+        END AS json_type
+    """
     return (
-        payloads.withColumn("_parsed", _parse_object(payload))
-        .withColumn("_fields", F.when(is_one_object, F.get(body, 0)))
-        .withColumns({name: _typed(fields[name], kind) for name, kind in EVENT_FIELDS.items()})
-        .withColumn("_fault", F.coalesce(*[_fault(name) for name in EVENT_FIELDS]))
-        .select(
-            *payloads.columns,
-            *EVENT_FIELDS,
-            F.when(fields.isNull(), "malformed").otherwise(F.col("_fault.reason")).alias("reason"),
-            F.when(fields.isNotNull(), F.col("_fault.field_name")).alias("field_name"),
-        )
+        _with_fields(payloads, T.MapType(TEXT, T.VariantType()))
+        .select(*payloads.columns, F.explode("_fields").alias("field_name", "value"))
+        .selectExpr(*payloads.columns, "field_name", json_type)
     )

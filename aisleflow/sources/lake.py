@@ -16,12 +16,14 @@ class Lake:
     """The tables under one lake root. No file holds more than ``max_file_rows`` rows."""
 
     def __init__(self, spark: SparkSession, root: str, max_file_rows: int = MAX_FILE_ROWS):
-        def table(name, columns, partition_by=None):
+        def table(name, columns, partition_by=None, **layout):
             path = f"{root}/{name}"
-            return Table(spark, path, columns, partition_by, max_file_rows=max_file_rows)
+            return Table(spark, path, columns, partition_by, max_file_rows=max_file_rows, **layout)
 
         self.spark = spark
-        self.clean = table("clean", schema.CLEAN_LAKE, "event_date")
+        # Nearly the whole topic lands here, nearly in date order, so it is written unshuffled.
+        # Compaction merges the small files that late rows leave.
+        self.clean = table("clean", schema.CLEAN_LAKE, "event_date", rebalance=False)
         self.dead_letters = table("dead_letter", schema.DEAD_LETTER_LAKE, "event_date")
         self.revenue = table("revenue", schema.REVENUE_LAKE, "event_date")
         self.late_purchases = table("late_purchases", schema.LATE_PURCHASES)
@@ -67,7 +69,7 @@ def dead_letter_rows(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def read_dates(table: Table, first: date, last: date) -> DataFrame:
+def read_dates(table: Table, first: date, last: date = date.max) -> DataFrame:
     """A lake's rows from one date to another, inclusive. Other folders are not even listed."""
-    folders = table.folders()
-    return table.read([name for name in folders if str(first) <= partition_of(name) <= str(last)])
+    dates = {folder: partition_of(folder) or "" for folder in table.folders()}
+    return table.read([folder for folder, day in dates.items() if str(first) <= day <= str(last)])

@@ -15,19 +15,24 @@ them; :meth:`Table.unused_paths` lists them for the storage's retention policy.
 import json
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
+from functools import cached_property
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from aisleflow.schema import LONG, TEXT, record
 from aisleflow.session import small_table
 from aisleflow.sources.files import Folder
 
 MAX_FILE_ROWS = 2_000_000
 VERSION_FILES = "_version-*.json"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+FILES = record(write=TEXT, partition=TEXT, file_path=TEXT, file_bytes=LONG, row_count=LONG)
 
 
 class MicroBatch(NamedTuple):
@@ -50,17 +55,28 @@ class Version:
     batches: dict[str, int] = field(default_factory=dict)
 
 
-def partition_of(folder: str) -> str:
-    """The partition value in a folder's name."""
-    return unquote(folder.rpartition("=")[2])
+def write_of(folder: str) -> str:
+    """The id of the write that made a folder."""
+    return folder.partition("/")[0].removeprefix("write=")
 
 
-@dataclass(frozen=True)
+def partition_of(folder: str) -> str | None:
+    """The partition value in a folder's name; none if it is null or the table has no partitions."""
+    value = unquote(folder.partition("/")[2].partition("=")[2])
+    return None if value in ("", NULL_PARTITION) else value
+
+
+def _version_file(number: int) -> str:
+    return VERSION_FILES.replace("*", f"{number:012d}")
+
+
+@dataclass
 class Table:
     """A Parquet table at ``path``.
 
     ``partition_by`` names a text column of the schema, or a hidden one that the SQL expression
-    ``partition_from`` derives from the others.
+    ``partition_from`` derives from the others. With ``rebalance``, a shuffle before each write
+    gathers the rows of a small partition into one file and spreads a large one over many tasks.
     """
 
     spark: SparkSession
@@ -69,45 +85,61 @@ class Table:
     partition_by: str | None = None
     partition_from: str | None = None
     max_file_rows: int = MAX_FILE_ROWS
+    rebalance: bool = True
+
+    def __post_init__(self):
+        self._last_seen = Version()
+
+    @cached_property
+    def _root(self) -> Folder:
+        return Folder(self.spark, self.path)
 
     def partition(self) -> Column:
         """The partition value of a row."""
-        return F.expr(self.partition_from or self.partition_by).cast("string")
+        return F.expr(f"string({self.partition_from or self.partition_by or 'NULL'})")
 
     def version(self) -> Version:
-        """The newest version; number 0 if nothing was ever written."""
-        root = Folder(self.spark, self.path)
-        name = root.last_name(VERSION_FILES)
-        return Version(**json.loads(root.read_text(name))) if name else Version()
+        """The newest version; number 0 if nothing was ever written.
 
-    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        A stream adds thousands of versions a day, so they are listed only if the one last seen
+        has a successor or has expired.
+        """
+        seen, exists = self._last_seen, self._root.exists
+        if exists(_version_file(seen.number + 1)) or not exists(_version_file(seen.number)):
+            name = self._root.last_name(VERSION_FILES)
+            seen = Version(**json.loads(self._root.read_text(name))) if name else Version()
+            self._last_seen = seen
+        return seen
+
+    def folders(self, partitions: Collection[str | None] | None = None) -> list[str]:
         """The current folders: all of them, or those of the given partitions."""
         folders = self.version().folders
         return [name for name in folders if partitions is None or partition_of(name) in partitions]
 
     def unused_paths(self) -> list[str]:
-        """Older version files, replaced folders, and writes that are not (or not yet) published."""
-        root = Folder(self.spark, self.path)
-        stored = [folder for write in root.names("write=*") for folder in self._folders_of(write)]
-        unused = set(stored).difference(self.folders()).union(root.names(VERSION_FILES)[:-1])
+        """Older version files, replaced folders, and writes that are not (or not yet) published.
+
+        Expire them by age, oldest first, so that running readers and writers keep theirs.
+        """
+        writes, versions = self._root.names("write=*"), self._root.names(VERSION_FILES)
+        stored = {folder for write in writes for folder in self._folders_of(write)}
+        unused = stored.difference(self.folders()).union(versions[:-1])
         return [f"{self.path}/{name}" for name in sorted(unused)]
 
-    def read(
-        self, folders: Collection[str] | None = None, file_column: str | None = None
-    ) -> DataFrame:
-        """The table as it is now, or some of its folders. An absent table has no rows.
+    def read(self, folders: Collection[str] | None = None) -> DataFrame:
+        """The table as it is now, or some of its folders. An absent table has no rows."""
+        folders = self.folders() if folders is None else folders
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        return self._scan(folders).selectExpr(*self.schema.names)
 
-        ``file_column`` names an extra column for the path of each row's file.
-        """
+    def files(self, folders: Collection[str] | None = None) -> DataFrame:
+        """One row for each data file that holds rows, in the whole table or in some folders."""
         folders = self.folders() if folders is None else folders
-        if folders:
-            stored = StructType([*self.schema, StructField("write", StringType())])
-            reader = self.spark.read.schema(stored).option("basePath", self.path)
-            rows = reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
-            file = F.col("_metadata.file_path")
-        else:
-            rows, file = small_table(self.spark, [], self.schema), F.lit("")
-        return rows.select(*self.schema.names, *([file.alias(file_column)] if file_column else []))
+        if not folders:
+            return small_table(self.spark, [], FILES)
+        file = ["write", self.partition(), "_metadata.file_path", "_metadata.file_size"]
+        return self._scan(folders).groupBy(*file).count().toDF(*FILES.names)
 
     def append(self, rows: DataFrame, batch: MicroBatch | None = None) -> None:
         """Add rows, creating the table if need be."""
@@ -128,18 +160,18 @@ class Table:
         added = self.write(rows)
         self.publish(added, self.folders({partition_of(folder) for folder in added}))
 
-    def write(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
+    def write(self, rows: DataFrame, arranged: bool = False) -> list[str]:
         """Write rows to new folders, which readers ignore until they are published.
 
-        Rebalancing gathers the rows of a small partition into one file and spreads those of a
-        large one over many tasks.
+        Rows that the caller has ``arranged`` into tasks are never rebalanced.
         """
         write = f"write={uuid4().hex}"
-        rows = rows.select(self.schema.names).to(self.schema)
+        rows = rows.selectExpr(*self.schema.names).to(self.schema)
         partition_by = [self.partition_by] if self.partition_by else []
         if partition_by:
             rows = rows.withColumn(self.partition_by, self.partition())
-            rows = rows.hint("rebalance", self.partition_by) if rebalance else rows
+            if self.rebalance and not arranged:
+                rows = rows.hint("rebalance", self.partition_by)
         rows.write.option("maxRecordsPerFile", self.max_file_rows).parquet(
             f"{self.path}/{write}", partitionBy=partition_by, compression="snappy"
         )
@@ -160,12 +192,17 @@ class Table:
                 sorted(set(current.folders).difference(retired).union(added)),
                 current.batches | ({batch.query_id: batch.number} if batch else {}),
             )
-            name = f"_version-{version.number:012d}.json"
-            if Folder(self.spark, self.path).create_text(name, json.dumps(asdict(version))):
+            if self._root.create_text(_version_file(version.number), json.dumps(asdict(version))):
+                self._last_seen = version
                 return
 
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*self.schema, FILES["write"]]))
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return reader.option("basePath", self.path).parquet(*paths)
+
     def _folders_of(self, write: str) -> list[str]:
         if not self.partition_by:
             return [write]
-        partitions = Folder(self.spark, self.path).names(f"{write}/{self.partition_by}=*")
+        partitions = self._root.names(f"{write}/{self.partition_by}=*")
         return [f"{write}/{partition}" for partition in partitions]

@@ -50,7 +50,7 @@ def start_first_copies(deliveries: DataFrame, table: Table, run: StreamRun) -> S
         .where("new")
         .select("event_id", "first.*")
     )
-    return run.start("first_copies", first_copies, table.append, mode="update")
+    return run.start("first_copies", first_copies, table.append, "update", growing_state=True)
 
 
 def current_users_table(spark: SparkSession, path: str, buckets: int = 16) -> Table:
@@ -75,7 +75,7 @@ def start_current_users(deliveries: DataFrame, table: Table, run: StreamRun) ->
     def write(users: DataFrame, batch: MicroBatch) -> None:
         upsert(table, users, "user_id", batch)
 
-    return run.start("current_users", changed_users, write, mode="update")
+    return run.start("current_users", changed_users, write, "update", growing_state=True)
 
 
 class LiveFunnel:

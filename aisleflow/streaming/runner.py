@@ -16,13 +16,21 @@ CHECKPOINT_INTERVAL = timedelta(seconds=10)
 
 BatchWriter = Callable[[DataFrame, MicroBatch], object]
 
-
-def _query_settings(spark: SparkSession) -> dict[str, str]:
-    # State is spread over the shuffle partitions for good, and never coalesced. Unless the
-    # session chose a number, give each core one.
-    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _query_settings(spark: SparkSession, growing_state: bool) -> dict[str, str]:
+    # State is spread over the shuffle partitions for good, and never coalesced: one for each core.
+    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    if growing_state:
+        defaults |= _STATE_ON_DISK
     return {
-        "spark.sql.shuffle.partitions": chosen or str(spark.sparkContext.defaultParallelism),
+        **{key: spark.conf.get(key, None) or value for key, value in defaults.items()},
         # Close windows as soon as the watermark passes them, even if no more rows come.
         "spark.sql.streaming.noDataMicroBatches.enabled": "true",
         # Merge a hot key's rows into session windows before they are shuffled.
@@ -46,12 +54,19 @@ class StreamRun:
         return f"{self.checkpoints}/{name}"
 
     def start(
-        self, name: str, stream: DataFrame, write: BatchWriter, mode: str = "append"
+        self,
+        name: str,
+        stream: DataFrame,
+        write: BatchWriter,
+        mode: str = "append",
+        growing_state: bool = False,
     ) -> StreamingQuery:
         """Start a query that hands each micro-batch to ``write``.
 
         After a failure Spark runs the last batch again. ``write`` passes the batch's identity on
         to its tables, which ignore a batch that they already hold.
+
+        A ``growing_state``, which no watermark releases, is kept in RocksDB instead of the heap.
         """
 
         def write_batch(rows: DataFrame, number: int) -> None:
@@ -70,7 +85,7 @@ class StreamRun:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=duration(self.interval))
-        with settings(stream.sparkSession, _query_settings(stream.sparkSession)):
+        with settings(stream.sparkSession, _query_settings(stream.sparkSession, growing_state)):
             return writer.start()
 
 

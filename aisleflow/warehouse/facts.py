@@ -25,7 +25,7 @@ def purchase_facts(staged: DataFrame) -> DataFrame:
 
 def high_water_mark(table: Table) -> datetime | None:
     """The newest ``event_time`` of a date-partitioned table, read from its last date alone."""
-    dates = {partition_of(folder) for folder in table.folders()}
+    dates = {partition_of(folder) for folder in table.folders()} - {None}
     if not dates:
         return None
     return table.read(table.folders([max(dates)])).agg(F.max("event_time")).first()[0]

@@ -3,6 +3,7 @@ WITH deliveries AS (
     SELECT
         *,
         epoch_ms(event_timestamp) AS event_time,
+        epoch_us(arrived_at) // 1000 - event_timestamp AS delay_ms,
         if(isfinite(cart_total), round(cart_total::DOUBLE * 100), 0)::BIGINT AS cart_cents,
         if(isfinite(price), round(price::DOUBLE * 100), 0)::BIGINT * coalesce(quantity, 0)
             AS line_cents

@@ -2,16 +2,18 @@
 
 import json
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from aisleflow import schema
 from aisleflow.plans.queries import decode_payloads, quarantine_payloads
+from aisleflow.quality.queries import monitor_schema_versions, profile_payload_fields
 from aisleflow.schema import EVENT_FIELDS, REQUIRED_FIELDS
 from aisleflow.sources import intake
-from aisleflow.sources.avro_frames import decode_frames
-from aisleflow.sources.json_payloads import inspect_payloads
+from aisleflow.sources.avro_frames import OUTCOMES, decode_frames
+from aisleflow.sources.json_payloads import decode_objects, inspect_payloads
 from aisleflow.sources.lake import Lake
 from aisleflow.sources.topic import frames_of
 from aisleflow.streaming.queries import ingest_wire_frames
@@ -113,6 +115,28 @@ def test_payload_queries(spark, dataset):
     )
 
 
+@pytest.mark.parametrize("decode", [decode_objects, inspect_payloads])
+def test_filters_do_not_repeat_the_parsing(spark, decode):
+    payloads = spark.range(1).selectExpr("string(id) AS payload")
+    filtered = decode(payloads).where("user_id IS NOT NULL AND price > quantity")
+    assert filtered._jdf.queryExecution().optimizedPlan().toJSON().count("JsonToStructs") == 1
+
+
+def test_payload_field_profile(spark, dataset):
+    names = {str: "string", int: "number", float: "number", bool: "boolean", list: "array"}
+    names |= {tuple: "object", type(None): "null"}
+    times = defaultdict(list)
+    for sent_at, text in ask(dataset, "SELECT sent_at, payload FROM producer_payloads"):
+        if inspect_plainly(text)[1] != "malformed":
+            for name, value in json.loads(text, object_pairs_hook=tuple):
+                times[name, names[type(value)]].append(sent_at)
+    expected = [
+        (name, kind, len(sent), min(sent), max(sent), name in EVENT_FIELDS)
+        for (name, kind), sent in times.items()
+    ]
+    assert_same_rows(profile_payload_fields(spark, dataset), expected)
+
+
 def test_every_payload_is_stored_once_whatever_its_clock_reads(spark, tmp_path):
     records = [
         {"user_id": "u", "cart_total": 1},
@@ -181,6 +205,20 @@ def test_frame_ingest(spark, dataset):
     assert_same_rows(ingest_wire_frames(spark, dataset), read_plainly(frames, registry))
 
 
+def test_schema_version_monitor(spark, dataset):
+    registry = dict(ask(dataset, "SELECT schema_id, schema_json FROM wire_schemas"))
+    versions = dict(ask(dataset, "SELECT schema_id, schema_version FROM wire_schemas"))
+    outcomes = defaultdict(Counter)
+    for day, data in ask(dataset, "SELECT arrived_at::DATE, frame_bytes FROM wire_frames"):
+        outcome, _ = avro.read_frame(data, registry)
+        outcomes[day, None if outcome == "bad_header" else int.from_bytes(data[1:5])][outcome] += 1
+    expected = [
+        (day, number, versions.get(number), counts.total(), *[counts[name] for name in OUTCOMES])
+        for (day, number), counts in outcomes.items()
+    ]
+    assert_same_rows(monitor_schema_versions(spark, dataset), expected)
+
+
 def test_kafka_offsets_of_different_partitions_stay_apart(spark):
     records = spark.sql(
         "SELECT *, 7L AS offset, timestamp'2024-01-01 00:00:00Z' AS timestamp, x'00' AS value"

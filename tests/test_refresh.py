@@ -2,8 +2,9 @@
 
 import pytest
 
+from aisleflow.functions.clock import DAY
 from aisleflow.plans import queries
-from aisleflow.plans.refresh import refresh
+from aisleflow.plans.refresh import recent_deliveries, refresh
 from aisleflow.quality.checks import NotNull, Satisfies
 from aisleflow.schema import EVENT_FIELDS
 from aisleflow.sources.intake import store_deliveries
@@ -11,7 +12,7 @@ from aisleflow.sources.lake import Lake
 from aisleflow.sources.table import Table
 from aisleflow.warehouse.tables import Warehouse
 from tests.plain_warehouse import LAYERS, PlainWarehouse
-from tests.support import ask, assert_same_rows, at, deliveries_of, event, rows_of
+from tests.support import START, ask, assert_same_rows, at, deliveries_of, event, rows_of
 from tests.test_decoding import inspect_plainly
 
 
@@ -179,6 +180,25 @@ def test_an_error_skips_the_marts_and_keeps_what_was_written(spark, shop):
     assert {name for name, rows in contents(warehouse).items() if rows != before[name]} == {"dim_user"}
 
 
+def test_a_lookback_skips_old_dates_and_gives_the_same_warehouse(spark, tmp_path):
+    def order(event_id: str, day: int, visit: int, price: float) -> dict:
+        fields = _visit(visit, "mail") | _line("P1", price, price) | {"transaction_id": "t"}
+        return event(event_id, day * DAY.total_seconds(), "purchase", **fields)
+
+    lake = Lake(spark, f"{tmp_path}/lake")
+    whole, recent = Warehouse(spark, f"{tmp_path}/whole"), Warehouse(spark, f"{tmp_path}/recent")
+    first = [order("old", 0, 1, 5), order("sent again", 1, 2, 6), order("mark", 9, 3, 7)]
+    second = [order("late", 8, 4, 8), order("sent again", 10, 2, 9), order("mark", 2, 5, 1)]
+    for day, rows in [(10, first), (11, second)]:
+        store_deliveries(lake, deliveries_of(spark, rows))
+        scanned = recent_deliveries(lake, recent, START + day * DAY, DAY).inputFiles()
+        refresh(lake, whole, START + day * DAY)
+        refresh(lake, recent, START + day * DAY, lookback=DAY)
+    assert contents(recent) == contents(whole)
+    dates = {file.split("/")[-2].removeprefix("event_date=") for file in scanned}
+    assert dates == {"2024-01-09", "2024-01-10", "2024-01-11"}
+
+
 def test_a_suite_of_ones_own_fails_only_on_errors(shop):
     cheap = Satisfies("dim_products", "price", "price < 20", severity="warn")
     report = refresh(*shop, at(3600), checks=[cheap, NotNull("fact_events", "client_id")])

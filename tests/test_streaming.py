@@ -146,7 +146,7 @@ def test_files_are_bounded_and_compressed(spark, topic, run, tmp_path):
     topic.send(*[event(f"e{number}", number) for number in range(25)])
     lake = Lake(spark, f"{tmp_path}/lake", max_file_rows=10)
     await_all(ingest.land_clean(topic.read(), lake, run))
-    files = lake.clean.read(file_column="file").groupBy("file").count().collect()
+    files = rows_of(lake.clean.files(), "file_path", "row_count")
     assert sorted(rows for _, rows in files) == [5, 10, 10]
     assert all(name.endswith(".snappy.parquet") for name, _ in files)
 

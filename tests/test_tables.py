@@ -1,5 +1,7 @@
 """Stored tables, upserts and the upkeep of the lakes."""
 
+import json
+from dataclasses import replace
 from datetime import date
 from functools import partial
 from math import ceil
@@ -11,7 +13,8 @@ from pyspark.sql import functions as F
 
 from aisleflow import schema
 from aisleflow.plans import maintenance
-from aisleflow.plans.queries import compact_lake
+from aisleflow.plans.dead_letters import replay_dead_letters
+from aisleflow.plans.queries import compact_lake, measure_lake_storage
 from aisleflow.schema import LONG, TEXT, record
 from aisleflow.session import in_parallel, small_table
 from aisleflow.sources.intake import store_deliveries
@@ -94,6 +97,57 @@ def test_compaction_rewrites_only_fragmented_partitions(table, numbers):
     assert maintenance.compact(table) == []
 
 
+def test_compaction_leaves_packed_folders_alone(table, numbers):
+    table.append(numbers(*[("a", n) for n in range(20)]))
+    packed = table.folders()
+    for n in range(5):
+        table.append(numbers(("a", n), (None, n)))
+    before = rows_of(table.read())
+    assert maintenance.compact(table) == [None, "a"]
+    assert rows_of(table.read()) == before and set(packed) < set(table.folders())
+    layout = table.files().select("partition", "row_count")
+    assert_same_rows(layout, [("a", 10), ("a", 10), ("a", 5), (None, 5)])
+
+
+def test_compaction_of_a_table_without_partitions_drops_empty_batches(spark, tmp_path, numbers):
+    table = Table(spark, str(tmp_path), NUMBERS)
+    table.append(numbers())
+    assert maintenance.compact(table) == [None] and table.folders() == []
+    for rows in [[("a", 1)], [], [("b", 2)]]:
+        table.append(numbers(*rows))
+    maintenance.compact(table)
+    assert rows_of(table.read()) == [("a", 1), ("b", 2)] and len(table.read().inputFiles()) == 1
+
+
+def test_a_table_follows_other_writers_after_its_last_version_has_expired(table, numbers):
+    table.append(numbers(("a", 1)))
+    other = replace(table)
+    for n in (2, 3):
+        other.append(numbers(("a", n)))
+    for path in other.unused_paths():
+        Path(path).unlink()
+    table.append(numbers(("a", 4)))
+    assert rows_of(other.read(), "n") == [(1,), (2,), (3,), (4,)]
+
+
+def test_the_footprint_is_that_of_the_files(spark, tmp_path):
+    lake, rows = Lake(spark, str(tmp_path)), [event("é", 0, page_url='"\n'), event("e", 1)]
+    for row in rows:
+        store_deliveries(lake, deliveries_of(spark, [row]))
+    stored = sum(file.stat().st_size for file in tmp_path.glob("clean/*/*/*.parquet"))
+    records = [{name: row.get(name) for name in schema.EVENT_FIELDS} for row in rows]
+    lines = [json.dumps(values, separators=(",", ":"), ensure_ascii=False) for values in records]
+    text = len("\n".join([*lines, ""]).encode())
+    expected = [("2024-01-01", 2, 2, stored, text, 1 - stored / text)]
+    assert_same_rows(maintenance.storage_footprint(lake.clean), expected)
+
+
+def test_the_footprint_covers_every_date(spark, dataset):
+    expected = "SELECT strftime(event_time, '%Y-%m-%d'), count(*) FROM clean GROUP BY ALL"
+    result = measure_lake_storage(spark, dataset).select("event_date", "row_count")
+    assert_same_rows(result, ask(dataset, expected))
+
+
 def test_compact_lake(spark, dataset):
     result = compact_lake(spark, dataset).collect()
     expected = "SELECT event_time::DATE, count(*), count(DISTINCT event_id) FROM clean GROUP BY ALL"
@@ -174,12 +228,12 @@ def test_replayed_rows_move_once_and_are_no_donors(spark, tmp_path):
         event("addition", 20, "add_to_cart", cart_total=None),
     ]
     store_deliveries(lake, deliveries_of(spark, rows))
-    maintenance.replay_dead_letters(lake)
+    replay_dead_letters(lake)
     version = lake.clean.version()
-    maintenance.replay_dead_letters(lake)
+    replay_dead_letters(lake)
     assert lake.clean.version() == version
     store_deliveries(lake, deliveries_of(spark, [event("no cart", 30, cart_total=None)], 3))
-    maintenance.replay_dead_letters(lake)
+    replay_dead_letters(lake)
     assert_same_rows(
         lake.clean.read().select("event_id", "user_id", "cart_total", "replayed"),
         [("donor", "u1", 5.0, False), ("no user", "u1", 9.0, True), ("no cart", "u1", 5.0, True)],
