@@ -71,7 +71,8 @@ def rolling_active_users(events: DataFrame, spans: Sequence[int] = (1, 7, 28)) -
     counts = [F.sum(str(span)).over(calendar).alias(f"users_{span}d") for span in spans]
     return (
         changes.groupBy("event_date")
-        .agg(*[F.sum(F.when(F.col("span") == s, F.col("change"))).alias(str(s)) for s in (0, *spans)])
+        .pivot("span", [0, *spans])
+        .sum("change")
         .select("event_date", *counts, F.col("0").alias("new_users"))
         .where(F.col("new_users").isNotNull())
         .withColumn("stickiness", F.col(f"users_{min(spans)}d") / F.col(f"users_{max(spans)}d"))

@@ -54,15 +54,15 @@ def carted_together(events: DataFrame, least_baskets: int = 2) -> DataFrame:
     """The pairs of products that share at least ``least_baskets`` carts, with their lift."""
     members, least = _baskets(events, ADD_TO_CART), F.lit(least_baskets)
     all_baskets = members.agg(F.count_distinct("group")).scalar()
-    confidence = F.col("shared") / F.col("size_a")
+    shared, size_a, size_b = [F.col(name).cast("double") for name in ("shared", "size_a", "size_b")]
     return overlapping_pairs(members, lambda *_: least, lambda _: least).select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),
         F.col("shared").alias("baskets_both"),
         F.col("size_a").alias("baskets_a"),
         F.col("size_b").alias("baskets_b"),
-        confidence.alias("confidence"),
-        (confidence * all_baskets / F.col("size_b")).alias("lift"),
+        (shared / size_a).alias("confidence"),
+        (shared * all_baskets / (size_a * size_b)).alias("lift"),
     )
 
 

@@ -43,7 +43,8 @@ def with_adjacent_events(events: DataFrame, *columns: str) -> DataFrame:
 def per_session(events: DataFrame, opening: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per session: the time, id and ``opening`` columns of its first event, and more."""
     first = F.min(positioned(*opening)).alias("_first")
-    return events.groupBy("session_id").agg(first, *aggregates).select("*", "_first.*").drop("_first")
+    sessions = events.groupBy("session_id").agg(first, *aggregates)
+    return sessions.select("*", "_first.*").drop("_first")
 
 
 def action_counts() -> list[Column]:

@@ -92,5 +92,5 @@ def heavy_keys(
         .select("rows", F.inline("tops"))
         .select("rows", "column_name", F.inline("values"))
         .where(F.col("item").isNotNull() & (F.col("count") >= (share - error) * F.col("rows")))
-        .select("column_name", F.col("item").alias("key_value"), F.col("count").alias("estimated_rows"))
+        .selectExpr("column_name", "item AS key_value", "count AS estimated_rows")
     )

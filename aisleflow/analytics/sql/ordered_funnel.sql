@@ -3,7 +3,8 @@ WITH spelled AS (
     SELECT
         utm_source,
         ['page_view', 'view_item', 'add_to_cart', 'begin_checkout', 'purchase'] AS steps,
-        array_to_string([coalesce(list_position(steps, name), 0) FOR name IN actions], '') AS digits,
+        array_to_string([coalesce(list_position(steps, name), 0) FOR name IN actions], '')
+            AS digits,
         unnest([1, 2, 3, 4, 5]) AS step
     FROM sessions
 ),

@@ -20,6 +20,7 @@ from aisleflow.sources.topic import file_topic, kafka_topic
 from aisleflow.streaming import ingest
 from aisleflow.streaming.runner import CHECKPOINT_INTERVAL, StreamRun, await_all
 from aisleflow.warehouse import dimensions, facts
+from aisleflow.warehouse.inputs import EXPORTS, restore
 from aisleflow.warehouse.staging import stage_events
 from aisleflow.warehouse.tables import Warehouse
 
@@ -40,6 +41,8 @@ def _show(rows: DataFrame, options: Options) -> None:
 
 def _print_report(report: RefreshReport) -> None:
     print(f"Refresh of {report.run_time}: {'failed' if report.failed else 'succeeded'}")
+    for table, rows in report.row_counts.items():
+        print(f"  {table}: {rows} rows, {report.rows_changed.get(table, 0)} changed")
     for result in report.results:
         if result.failures:
             check = result.check
@@ -105,6 +108,16 @@ def _backfill_revenue(spark: SparkSession, options: Options) -> None:
     maintenance.backfill_revenue(read_dates(lake.clean, options.first, options.last), lake.revenue)
 
 
+def _dedupe_revenue(spark: SparkSession, options: Options) -> None:
+    """Remove the revenue windows that a replay of the topic wrote a second time."""
+    maintenance.drop_replayed_windows(_lake(spark, options).revenue)
+
+
+def _restore(spark: SparkSession, options: Options) -> None:
+    """Replace the histories and facts by a dataset's exports, to take over an older warehouse."""
+    restore(Warehouse(spark, options.warehouse), options.dataset, *EXPORTS)
+
+
 def _backfill_histories(spark: SparkSession, options: Options) -> None:
     """Replace both histories by what half-hourly snapshots of the lake would have recorded."""
     staged = stage_events(_lake(spark, options).clean.read())
@@ -188,6 +201,8 @@ def _parser() -> argparse.ArgumentParser:
     backfill = add("backfill-revenue", _backfill_revenue, "lake")
     backfill.add_argument("first", type=date.fromisoformat)
     backfill.add_argument("last", type=date.fromisoformat)
+    add("dedupe-revenue", _dedupe_revenue, "lake")
+    add("restore", _restore, "dataset", "warehouse")
     add("backfill-histories", _backfill_histories, "lake", "warehouse")
     add("repair-facts", _repair_facts, "lake", "warehouse")
     add("unused-paths", _unused_paths, "lake", "warehouse")

@@ -35,6 +35,7 @@ def _signals(events: DataFrame) -> DataFrame:
         }
     )
     pause = (F.col("at") - F.coalesce("previous.at", "at")) / 1000
+    is_rapid = F.col("previous").isNotNull() & (pause < RAPID_SECONDS)
     jump = F.col("cart") - F.coalesce("previous.cart", F.lit(0.0)) - F.col("added")
 
     def changes(name: str) -> Column:
@@ -46,7 +47,7 @@ def _signals(events: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("events"),
             changes("product_id").alias("product_changes"),
-            F.count_if(F.col("previous").isNotNull() & (pause < RAPID_SECONDS)).alias("rapid_steps"),
+            F.count_if(is_rapid).alias("rapid_steps"),
             amount(F.max(F.abs(jump))).alias("cart_jump"),
             amount(F.greatest(-F.min("cart"), F.lit(0.0))).alias("cart_debt"),
             F.greatest(F.max("quantity"), F.lit(0)).alias("largest_quantity"),

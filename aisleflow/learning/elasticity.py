@@ -37,7 +37,8 @@ def _price_points(events: DataFrame) -> DataFrame:
     )
     usual = (F.sum(F.col("views") * F.log("cents")) / F.sum("views")).alias("usual")
     repriced = points.groupBy(_PRODUCT).agg(usual, F.count("*").alias("prices")).where("prices > 1")
-    return skew_join(points, repriced, _PRODUCT).withColumn("shift", F.log("cents") - F.col("usual"))
+    shift = F.log("cents") - F.col("usual")
+    return skew_join(points, repriced, _PRODUCT).withColumn("shift", shift)
 
 
 def _newton_step(points: DataFrame) -> DataFrame:

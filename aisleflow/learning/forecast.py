@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aisleflow.analytics.revenue import distinct_windows
-from aisleflow.functions.clock import HOUR, WEEK, from_millis, instant, millis, period_start, to_millis
+from aisleflow.functions.clock import (
+    HOUR,
+    WEEK,
+    from_millis,
+    instant,
+    millis,
+    period_start,
+    to_millis,
+)
 from aisleflow.functions.money import amount, sum_cents
 
 HALF_LIFE_DAYS = 56

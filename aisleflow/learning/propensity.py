@@ -52,7 +52,8 @@ def session_purchase(events: DataFrame, cutoff: datetime) -> DataFrame:
         F.count_if(bought_in_past).alias("buying"),
         F.count_if(is_past & ~bought_in_past).alias("browsing"),
     )
-    undecided = sessions.where(last.isNotNull() & ~F.array_contains(opening["event_name"], PURCHASE))
+    bought_at_once = F.array_contains(opening["event_name"], PURCHASE)
+    undecided = sessions.where(last.isNotNull() & ~bought_at_once)
     examples = materialize(skew_join(undecided, records, ["user_id"]))
     # A training session's own outcome is taken out of its user's record.
     buying = F.col("buying") - bought_in_past.cast("int")

@@ -50,9 +50,7 @@ def with_version_at(
     start, end = F.col("_start"), F.col("_start") + F.lit(bucket)
     overlaps = (F.col("valid_from") < end) & F.coalesce(F.col("valid_to") > start, F.lit(True))
     candidates = (
-        bucketed.select(key, "_start")
-        .distinct()
-        .join(history, key)
+        skew_join(history, bucketed.select(key, "_start").dropna().distinct(), [key])
         .where(overlaps)
         .groupBy(key, "_start", F.greatest("valid_from", start), F.least("valid_to", end))
         .agg(F.max(F.struct("valid_from", "valid_to", *columns)).alias("_version"))

@@ -53,9 +53,9 @@ def with_running(
     carries = {f"_carried_{name}": running for name, running in columns.items()}
     carried = (
         blocked.groupBy("_part")
-        .agg(*[running.aggregate(running.value).alias(name) for name, running in carries.items()])
+        .agg(*[how.aggregate(how.value).alias(name) for name, how in carries.items()])
         .withColumns(
-            {name: running.aggregate(F.col(name)).over(earlier) for name, running in carries.items()}
+            {name: how.aggregate(F.col(name)).over(earlier) for name, how in carries.items()}
         )
         .dropna(how="all", subset=list(carries))
     )

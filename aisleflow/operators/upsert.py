@@ -1,28 +1,29 @@
-"""Merging rows into a stored Parquet table by key."""
+"""Merging rows into others by a key, which is unique and not null on both sides."""
 
 from pyspark.sql import DataFrame
 
 from aisleflow.session import cached
-from aisleflow.sources.table import MicroBatch, Table
+from aisleflow.sources.table import Table
 
 
-def upsert(table: Table, rows: DataFrame, key: str, batch: MicroBatch | None = None) -> int:
-    """Replace the stored rows that share a key with ``rows``, and add the others.
+def overlay(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """All of ``rows``, and the stored rows that share no key with them."""
+    return stored.join(rows.select(key), key, "left_anti").unionByName(rows).select(stored.columns)
 
-    ``key`` is unique and not null on both sides. A scan of the stored keys finds the partitions
-    that hold a replaced row. Only those are rewritten, and new rows are appended in the same
-    commit, so a row that moves to another partition leaves nothing behind.
+
+def upsert(table: Table, rows: DataFrame, key: str) -> int:
+    """Replace the table's rows that share a key with ``rows``, and add the others.
+
+    A scan of the stored keys finds the folders that hold a replaced row. Only those are rewritten,
+    and new rows are appended in the same commit, so a row that moves to another partition leaves
+    nothing behind.
 
     Returns the number of rows replaced.
     """
     if not table.folders():
-        table.append(rows, batch)
+        table.append(rows)
         return 0
     with cached(rows.select(table.schema.names)) as incoming:
-        keys = incoming.select(key)
-        replaced = table.read().join(keys, key, "left_semi")
-        per_partition = dict(replaced.groupBy(table.partition()).count().collect())
-        stale = table.folders(per_partition)
-        kept = table.read(stale).join(keys, key, "left_anti")
-        table.replace(stale, kept.unionByName(incoming), batch)
-    return sum(per_partition.values())
+        stale = table.locate(incoming.select(key))
+        table.replace(stale, overlay(table.read(stale), incoming, key))
+    return sum(stale.values())

@@ -42,7 +42,11 @@ def repair_dead_letters(dead_letters: DataFrame, clean: DataFrame) -> DataFrame:
     ``outcome`` is ``already_clean`` if the event has a clean copy, else ``repaired`` if the row
     is now valid, else ``unrepaired``.
     """
-    clean_ids = clean.select("event_id", F.lit(True).alias("has_clean_copy")).distinct()
+    clean_ids = (
+        skew_join(clean, dead_letters.select("event_id").distinct(), ["event_id"], "left_semi")
+        .select("event_id", F.lit(True).alias("has_clean_copy"))
+        .distinct()
+    )
     key = ["session_id", "event_timestamp"]
     letters = skew_join(dead_letters, _donors(dead_letters, clean), key, "left")
     donated_cart = F.when(~is_action(ADD_TO_CART), F.col("donor.cart_total"))
@@ -73,6 +77,6 @@ def replay_dead_letters(lake: Lake) -> DataFrame:
         lake.clean.publish(written)
         dates = {partition_of(folder) for folder in written}
         old = [folder for folder in folders if partition_of(folder) in dates]
-        remaining = lake.dead_letters.read(old).join(repaired, ["log_offset", "event_id"], "anti")
-        lake.dead_letters.replace(old, remaining)
+        letters, key = lake.dead_letters.read(old), ["log_offset", "event_id"]
+        lake.dead_letters.replace(old, skew_join(letters, repaired, key, "left_anti"))
     return outcomes

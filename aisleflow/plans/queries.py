@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import fields
 from datetime import date, datetime, timedelta
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from aisleflow.functions.clock import week_start
 from aisleflow.plans import dead_letters, maintenance
 from aisleflow.plans.continuous import refresh_beside, refresh_with_retry
 from aisleflow.plans.refresh import LAYER_OF, refresh
+from aisleflow.quality.checks import count_rows
 from aisleflow.schema import EVENT_FIELDS, LONG, TEXT, TIME, record
 from aisleflow.session import in_parallel, small_table
 from aisleflow.sources import intake
@@ -55,11 +56,6 @@ def _lake_and_warehouse(spark: SparkSession, dataset: str) -> list[Lake | Wareho
     )
 
 
-def _row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
-    counts = [rows.agg(F.lit(name), F.count("*")) for name, rows in tables.items()]
-    return dict(reduce(DataFrame.union, counts).collect())
-
-
 def _stored(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {name: table.read() for name, table in warehouse.models().items()}
 
@@ -79,12 +75,9 @@ def quarantine_payloads(spark: SparkSession, dataset: str) -> DataFrame:
 
 def refresh_first_load(spark: SparkSession, dataset: str) -> DataFrame:
     """Refresh an empty warehouse, and report each table's size and unsuccessful checks."""
-    warehouse = new_warehouse(spark)
-    report = refresh(filled_lake(spark, dataset), warehouse, RUN_TIME)
-    views = {name: spark.table(name) for name in LAYER_OF if report.refreshed(name)}
-    sizes = _row_counts(views)
+    report = refresh(filled_lake(spark, dataset), new_warehouse(spark), RUN_TIME)
     rows = [
-        (name, layer, report.refreshed(name), sizes.get(name, 0))
+        (name, layer, report.refreshed(name), report.row_counts.get(name, 0))
         + (report.count_checks(name, "fail"), report.count_checks(name, "warn"))
         for name, layer in LAYER_OF.items()
     ]
@@ -100,9 +93,9 @@ def refresh_first_load(spark: SparkSession, dataset: str) -> DataFrame:
 def refresh_incremental(spark: SparkSession, dataset: str) -> DataFrame:
     """Refresh a filled warehouse, and report what was added to and changed in each table."""
     lake, warehouse = _lake_and_warehouse(spark, dataset)
-    before = _row_counts(_stored(warehouse))
+    before = count_rows(_stored(warehouse))
     report = refresh(lake, warehouse, RUN_TIME)
-    after = _row_counts(_stored(warehouse))
+    after = before | report.row_counts
     rows = [
         (name, report.refreshed(name), before[name], after[name] - before[name])
         + (report.rows_changed.get(name, 0), after[name], report.count_checks(name, "fail"))
@@ -186,7 +179,7 @@ def ingest_with_scheduled_refresh(spark: SparkSession, dataset: str) -> DataFram
 
     log = []
     for report in refresh_beside(ingest, lake, warehouse, due()):
-        sizes = _row_counts({"clean_lake": lake.clean.read(), **_stored(warehouse)})
+        sizes = count_rows({"clean_lake": lake.clean.read(), **_stored(warehouse)})
         log += [(report.run_time, report.failed, name, size) for name, size in sizes.items()]
     columns = record(run_time=TIME, refresh_failed=BooleanType(), table_name=TEXT, row_count=LONG)
     return small_table(spark, log, columns)

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from aisleflow.functions.clock import as_utc
-from aisleflow.quality.checks import Check, CheckResult, any_failed, run_checks
+from aisleflow.quality.checks import Check, CheckResult, any_failed, count_rows, run_checks
 from aisleflow.quality.suite import WAREHOUSE_CHECKS
 from aisleflow.schema import CHECK_RESULTS
 from aisleflow.session import cached, in_parallel, small_table
@@ -36,11 +36,16 @@ LAYER_OF = {
 
 @dataclass
 class RefreshReport:
-    """What a refresh did. ``rows_changed`` counts closed versions and replaced facts by table."""
+    """What a refresh did.
+
+    ``row_counts`` has the size of each table that was refreshed, and ``rows_changed`` the versions
+    that were closed and the facts that were replaced.
+    """
 
     run_time: datetime
     layers: list[str] = field(default_factory=list)
     results: list[CheckResult] = field(default_factory=list)
+    row_counts: dict[str, int] = field(default_factory=dict)
     rows_changed: dict[str, int] = field(default_factory=dict)
 
     @property
@@ -141,8 +146,13 @@ def refresh(
         return [check for check in checks if LAYER_OF[check.table] == layer]
 
     def check_layer(layer: str) -> None:
+        own = {name: rows for name, rows in models.items() if LAYER_OF[name] == layer}
+        results, sizes = in_parallel(
+            lake.spark, partial(run_checks, models, checks_of(layer)), partial(count_rows, own)
+        )
         report.layers.append(layer)
-        report.results += run_checks(models, checks_of(layer))
+        report.results += results
+        report.row_counts |= sizes
 
     with cached(models["stg_events"]) as staged:
         check_layer("staging")

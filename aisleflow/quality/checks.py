@@ -144,6 +144,12 @@ def run_checks(tables: Tables, checks: Sequence[Check]) -> list[CheckResult]:
     return [CheckResult(check, failures[number]) for number, check in enumerate(checks)]
 
 
+def count_rows(tables: Tables) -> dict[str, int]:
+    """The size of each table, from one Spark query."""
+    counts = [rows.agg(F.lit(name), F.count("*")) for name, rows in tables.items()]
+    return dict(reduce(DataFrame.union, counts).collect())
+
+
 def broken_columns(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     """Each row once for every check that it breaks, with that check's ``column_name``."""
     broken = F.array(*[F.when(check.broken(), check.column) for check in checks])

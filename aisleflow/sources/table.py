@@ -141,6 +141,15 @@ class Table:
         file = ["write", self.partition(), "_metadata.file_path", "_metadata.file_size"]
         return self._scan(folders).groupBy(*file).count().toDF(*FILES.names)
 
+    def locate(self, keys: DataFrame) -> dict[str, int]:
+        """The folders that hold rows with any of the ``keys``, and how many each one holds."""
+        folders = {(write_of(name), partition_of(name)): name for name in self.folders()}
+        if not folders:
+            return {}
+        found = self._scan(folders.values()).join(keys, keys.columns, "left_semi")
+        counts = found.groupBy("write", self.partition()).count().collect()
+        return {folders[write, partition]: rows for write, partition, rows in counts}
+
     def append(self, rows: DataFrame, batch: MicroBatch | None = None) -> None:
         """Add rows, creating the table if need be."""
         self.publish(self.write(rows), batch=batch)

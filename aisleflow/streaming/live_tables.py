@@ -7,12 +7,14 @@ from pyspark.sql.types import BooleanType
 
 from aisleflow.functions.clock import date_key, from_millis
 from aisleflow.functions.events import event_time, is_valid
-from aisleflow.operators.upsert import upsert
+from aisleflow.operators.joins import skew_join
+from aisleflow.operators.ranking import latest_per_key
+from aisleflow.operators.upsert import overlay, upsert
 from aisleflow.schema import FUNNEL_COUNTS, LONG, TEXT, TIME, event_fields, record
 from aisleflow.sources.table import MicroBatch, Table, partition_of
 from aisleflow.streaming.runner import StreamRun
 from aisleflow.warehouse.dimensions import USERS
-from aisleflow.warehouse.funnel import STEPS, attributed_sessions, funnel_counts, merge_flags
+from aisleflow.warehouse.funnel import STEPS, attributed_sessions, merge_flags
 
 FIRST_COPIES = record(
     event_id=TEXT,
@@ -29,6 +31,8 @@ SESSION_STEPS = record(
     event_date=TEXT, utm_source=TEXT, session_id=TEXT, **dict.fromkeys(STEPS, BooleanType())
 )
 
+_FUNNEL_GROUP = ("event_date", "utm_source")
+
 
 def _in_sessions(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(is_valid() & F.col("session_id").isNotNull())
@@ -53,29 +57,61 @@ def start_first_copies(deliveries: DataFrame, table: Table, run: StreamRun) -> S
     return run.start("first_copies", first_copies, table.append, "update", growing_state=True)
 
 
-def current_users_table(spark: SparkSession, path: str, buckets: int = 16) -> Table:
-    """The table for :func:`start_current_users`. A batch rewrites only its users' buckets."""
-    return Table(spark, path, CURRENT_USERS, "bucket", f"pmod(hash(user_id), {buckets})")
+class CurrentUsers:
+    """A stored table of each user's newest traits, keyed on ``user_id``.
 
+    The users of a batch lie in all files of a large table, so upserting each batch by itself would
+    rewrite the table every few seconds. Each batch is therefore stored as changes, which readers
+    see at once, and every ``merge_every`` batches these are upserted together.
+    """
 
-def start_current_users(deliveries: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
-    """Keep each user's newest traits. They go by event time, so a late row overwrites nothing."""
-    changed_users = (
-        _in_sessions(deliveries)
-        .groupBy("user_id")
-        .agg(
-            F.max(F.struct("event_timestamp", "log_offset", *USERS.traits)).alias("newest"),
-            from_millis(F.min("event_timestamp")).alias("first_seen_at"),
-            from_millis(F.max("event_timestamp")).alias("last_seen_at"),
-            F.count("*").alias("deliveries"),
+    def __init__(self, spark: SparkSession, root: str, merge_every: int = 180):
+        self.users = Table(spark, f"{root}/users", CURRENT_USERS)
+        self.changes = Table(spark, f"{root}/changes", CURRENT_USERS)
+        self.merge_every = merge_every
+
+    def start(self, deliveries: DataFrame, run: StreamRun) -> StreamingQuery:
+        """Keep the table current. Traits go by event time, so a late row overwrites nothing."""
+        changed_users = (
+            _in_sessions(deliveries)
+            .groupBy("user_id")
+            .agg(
+                F.max(F.struct("event_timestamp", "log_offset", *USERS.traits)).alias("newest"),
+                from_millis(F.min("event_timestamp")).alias("first_seen_at"),
+                from_millis(F.max("event_timestamp")).alias("last_seen_at"),
+                F.count("*").alias("deliveries"),
+            )
+            .select("*", "newest.*")
         )
-        .select("*", "newest.*")
-    )
+        return run.start("current_users", changed_users, self.add, "update", growing_state=True)
+
+    def add(self, changed_users: DataFrame, batch: MicroBatch) -> None:
+        """Take in the new rows of a batch's users. Doing so again changes nothing."""
+        self.changes.append(changed_users, batch)
+        if batch.number % self.merge_every == 0:
+            pending = self.changes.folders()
+            upsert(self.users, self._newest(pending), "user_id")
+            self.changes.publish([], retired=pending)
+
+    def read(self) -> DataFrame:
+        """The users as of the last batch."""
+        # The changes are looked up first, so that a merge in between cannot hide any.
+        changes = self._newest(self.changes.folders())
+        return overlay(self.users.read(), changes, "user_id")
 
-    def write(users: DataFrame, batch: MicroBatch) -> None:
-        upsert(table, users, "user_id", batch)
+    def _newest(self, folders: list[str]) -> DataFrame:
+        return latest_per_key(self.changes.read(folders), ["user_id"], ["deliveries"])
 
-    return run.start("current_users", changed_users, write, "update", growing_state=True)
+
+def _increments(steps: DataFrame, known: DataFrame) -> DataFrame:
+    """What each session's ``steps`` add to the funnel, given the steps already ``known``."""
+    key = [*_FUNNEL_GROUP, "session_id"]
+    before = merge_flags(skew_join(known, steps, key, "left_semi"), _FUNNEL_GROUP)
+    is_new = {step: F.col(step) & ~F.col("before")[step].eqNullSafe(True) for step in STEPS}
+    is_new["total_sessions"] = F.col("before").isNull()
+    compared = skew_join(steps, before.select(*key, F.struct(*STEPS).alias("before")), key, "left")
+    counts = [flag.cast("long").alias(name) for name, flag in is_new.items()]
+    return compared.select(*_FUNNEL_GROUP, *counts)
 
 
 class LiveFunnel:
@@ -97,14 +133,22 @@ class LiveFunnel:
         return run.start("live_funnel", events, lambda rows, batch: self.add(rows, users, batch))
 
     def add(self, events: DataFrame, users: DataFrame, batch: MicroBatch) -> None:
-        """Record the steps of a batch's sessions, then recount the dates that it touched."""
+        """Record the steps of a batch's sessions, and add those not seen before to the counts.
+
+        Only the batch's own sessions are looked up and counted. Their steps are published last, so
+        a batch that is run again either finds the same new steps or is ignored by the funnel.
+        """
         written = self.sessions.write(attributed_sessions(events, users, by=["event_date"]))
-        self.sessions.publish(written, batch=batch)
         dates = {partition_of(folder) for folder in written}
-        group = ["event_date", "utm_source"]
-        sessions = merge_flags(self.sessions.read(self.sessions.folders(dates)), group)
-        recounted = sessions.groupBy(*group).agg(*funnel_counts())
-        self.funnel.replace(self.funnel.folders(dates), recounted, batch)
+        known, stored = self.sessions.folders(dates), self.funnel.folders(dates)
+        counts = (
+            _increments(self.sessions.read(written), self.sessions.read(known))
+            .unionByName(self.funnel.read(stored))
+            .groupBy(*_FUNNEL_GROUP)
+            .agg(*[F.sum(name).alias(name) for name in FUNNEL_COUNTS])
+        )
+        self.funnel.replace(stored, counts, batch)
+        self.sessions.publish(written, batch=batch)
 
     def read(self) -> DataFrame:
         """The funnel as of the last batch."""

@@ -121,8 +121,9 @@ def stream_dedup_events(spark: SparkSession, dataset: str) -> DataFrame:
 
 def stream_current_users(spark: SparkSession, dataset: str) -> DataFrame:
     """Each user's newest traits, kept current from the stream."""
-    table = live_tables.current_users_table(spark, new_workspace(spark, "table"))
-    return _drain_into(table, live_tables.start_current_users, dataset)
+    users = live_tables.CurrentUsers(spark, new_workspace(spark, "users"))
+    await_all(users.start(_events(spark, dataset), _new_run(spark)))
+    return users.read()
 
 
 def stream_live_funnel(spark: SparkSession, dataset: str) -> DataFrame:

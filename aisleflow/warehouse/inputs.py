@@ -57,12 +57,17 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_workspace(spark, "warehouse"))
 
 
+def restore(warehouse: Warehouse, dataset: str, *names: str) -> None:
+    """Replace the named tables of a warehouse by the dataset's exports."""
+
+    def load(name: str) -> None:
+        warehouse.models()[name].overwrite(read_table(warehouse.spark, dataset, EXPORTS[name]))
+
+    in_parallel(warehouse.spark, *[partial(load, name) for name in names])
+
+
 def restored_warehouse(spark: SparkSession, dataset: str, *names: str) -> Warehouse:
     """A new warehouse in which the named tables hold the dataset's exports."""
     warehouse = new_warehouse(spark)
-
-    def restore(name: str) -> None:
-        warehouse.models()[name].append(read_table(spark, dataset, EXPORTS[name]))
-
-    in_parallel(spark, *[partial(restore, name) for name in names])
+    restore(warehouse, dataset, *names)
     return warehouse

@@ -21,7 +21,9 @@ OFFENDERS = {
         for column in columns.split()
     },
     **{
-        (table, "event_id", "unique"): f"SELECT 1 FROM {table} GROUP BY event_id HAVING count(*) > 1"
+        (table, "event_id", "unique"): (
+            f"SELECT 1 FROM {table} GROUP BY event_id HAVING count(*) > 1"
+        )
         for table in ("stg_events", "fact_purchases", "fact_events")
     },
     ("dim_products", "price", "non_negative"): "FROM dim_products WHERE price < 0",

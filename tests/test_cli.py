@@ -26,7 +26,7 @@ def test_a_day_of_operations(spark, command, tmp_path, capsys):
         rows = deliveries_of(spark, [row | {"utm_source": "mail"} for row in part], 10 * number)
         rows.write.mode("append").parquet(f"{tmp_path}/topic")
         assert command("ingest --source ~/topic --lake ~/lake --checkpoints ~/state --once") == 0
-        assert command(f"refresh {roots} --run-time 2024-01-01T0{number + 1}:00") == 0
+        assert command(f"refresh {roots} --run-time 2024-01-01T0{number + 1}:00 --lookback 7") == 0
     lake, warehouse = Lake(spark, f"{tmp_path}/lake"), Warehouse(spark, f"{tmp_path}/warehouse")
     assert rows_of(lake.revenue.read(), "total_revenue") == [(5.0,)]
     assert warehouse.fact_events.read().count() == 2
@@ -35,7 +35,9 @@ def test_a_day_of_operations(spark, command, tmp_path, capsys):
         "replay-dead-letters --lake ~/lake",
         "compact --lake ~/lake",
         "backfill-revenue --lake ~/lake 2024-01-01 2024-01-01",
+        "dedupe-revenue --lake ~/lake",
         f"repair-facts {roots}",
+        f"compact {roots}",
         f"backfill-histories {roots}",
         f"sql {roots} TABLE\tfact_events --output ~/answer",
     ]:
@@ -47,7 +49,8 @@ def test_a_day_of_operations(spark, command, tmp_path, capsys):
     capsys.readouterr()
     command(f"unused-paths {roots}")
     unused = capsys.readouterr().out.split()
-    in_use = [file for table in lake.tables() + warehouse.tables() for file in table.read().inputFiles()]
+    tables = lake.tables() + warehouse.tables()
+    in_use = [file for table in tables for file in table.read().inputFiles()]
     assert unused and not [path for path in unused for file in in_use if path in file]
 
 
@@ -73,6 +76,13 @@ def test_encoded_topics_lose_no_message(spark, command, data_root, tmp_path, nam
     assert sum(table.read().count() for table in stored) == messages.count()
 
 
+def test_restoring_twice_doubles_nothing(spark, command, data_root, tmp_path):
+    for _ in range(2):
+        command(f"restore --dataset {data_root}/sf0.001 --warehouse ~/warehouse")
+    exported = read_table(spark, f"{data_root}/sf0.001", "user_versions")
+    assert rows_of(Warehouse(spark, f"{tmp_path}/warehouse").dim_user.read()) == rows_of(exported)
+
+
 def test_a_query_by_name(command, data_root, capsys):
     command(f"query conversion_funnel --dataset {data_root}/sf0.001")
     assert "sessions_with_purchase" in capsys.readouterr().out

@@ -31,7 +31,8 @@ def all_frequent_sets(baskets: list[set], least: int, prefix: tuple = ()) -> lis
     found = []
     for item, count in Counter(item for basket in baskets for item in basket).items():
         if count >= least:
-            rests = [{other for other in basket if other > item} for basket in baskets if item in basket]
+            holders = [basket for basket in baskets if item in basket]
+            rests = [{other for other in basket if other > item} for basket in holders]
             found += [([*prefix, item], count)] * bool(prefix)
             found += all_frequent_sets(rests, least, (*prefix, item))
     return found
@@ -49,7 +50,8 @@ def test_identity_clusters(spark, dataset):
             cluster |= frontier
             frontier = {u for near in frontier for c in clients[near] for u in users[c]} - cluster
         shared = set().union(*[clients[member] for member in cluster])
-        expected |= {member: (member, min(cluster), len(cluster), len(shared)) for member in cluster}
+        summary = (min(cluster), len(cluster), len(shared))
+        expected |= {member: (member, *summary) for member in cluster}
     assert_same_rows(queries.identity_clusters(spark, dataset), expected.values())
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from aisleflow.functions.clock import instant
 from aisleflow.learning import anomalies, elasticity, forecast, propensity, queries, recommender
+from aisleflow.learning.queries import EVENT_CUTOFF
 from aisleflow.learning.segments import MEASURES
 from aisleflow.schema import REVENUE_ARCHIVE
 from aisleflow.warehouse.inputs import staged_events
@@ -47,10 +48,12 @@ def test_session_purchase_ranks_held_out_sessions(spark, recording):
 def test_session_purchase_ignores_what_follows_the_opening(spark, data_root):
     dataset = str(data_root / "sf0.01")
     events = staged_events(spark, dataset)
-    later = ask(dataset, "SELECT event_id FROM staged WHERE place > 3 AND event_time >= '2025-03-31'")
+    later = ask(
+        dataset, "SELECT event_id FROM staged WHERE place > 3 AND event_time >= '2025-03-31'"
+    )
     censored = events.where(~F.col("event_id").isin([event_id for (event_id,) in later]))
     full, blind = [
-        rows_of(propensity.session_purchase(rows, queries.EVENT_CUTOFF), "session_id", "probability")
+        rows_of(propensity.session_purchase(rows, EVENT_CUTOFF), "session_id", "probability")
         for rows in (events, censored)
     ]
     assert_same_rows(blind, full, tolerance=1e-6)
@@ -94,8 +97,8 @@ def test_user_return_ranks_users_without_seeing_the_future(spark, recording):
     result = queries.predict_user_return(spark, recording)
     frame = result.toPandas()
     assert area_under_curve(frame.came_back, frame.probability) >= 0.7
-    past = staged_events(spark, recording).where(F.col("event_time") < instant(queries.EVENT_CUTOFF))
-    blind = propensity.user_return(past, queries.EVENT_CUTOFF)
+    past = staged_events(spark, recording).where(F.col("event_time") < instant(EVENT_CUTOFF))
+    blind = propensity.user_return(past, EVENT_CUTOFF)
     columns = ("user_id", "probability")
     assert_same_rows(rows_of(blind, *columns), rows_of(result, *columns), tolerance=1e-6)
 
@@ -127,7 +130,8 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark, dataset):
             CROSS JOIN products JOIN shelves USING (shelf) LEFT JOIN tastes USING (user_id, shelf)
             ANTI JOIN met USING (user_id, product_id)
         )
-        SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, product_id) AS n,
+        SELECT user_id,
+            row_number() OVER (PARTITION BY user_id ORDER BY score DESC, product_id) AS n,
             product_id, score
         FROM scored QUALIFY n <= 10"""
     assert_same_rows(queries.recommend_products(spark, dataset), ask(dataset, expected))
@@ -145,7 +149,8 @@ def test_recommendations_beat_random_ones(spark, recording):
     for user, known in past.items():
         unseen = catalogue - known
         drawn = min(10, len(unseen))
-        by_chance += 1 - math.comb(len(unseen - future[user]), drawn) / math.comb(len(unseen), drawn)
+        misses = math.comb(len(unseen - future[user]), drawn)
+        by_chance += 1 - misses / math.comb(len(unseen), drawn)
     suggested = queries.recommend_products(spark, recording).collect()
     hits = {row.user_id for row in suggested if row.product_id in future[row.user_id]}
     assert len(hits) >= 2 * by_chance
@@ -192,7 +197,8 @@ def test_forecast_beats_the_recent_mean(spark, data_root):
     recent_mean = """
         SELECT sum(total) / (28 * 24) FROM (
             SELECT max(total_revenue) AS total FROM revenue_archive
-            WHERE user_id IS NOT NULL AND window_start >= '2024-12-30' AND window_start < '2025-01-27'
+            WHERE user_id IS NOT NULL
+                AND window_start >= '2024-12-30' AND window_start < '2025-01-27'
             GROUP BY window_start, user_id)"""
     [(mean,)] = ask(dataset, recent_mean)
     error = (result.actual_revenue - result.forecast_revenue).abs().mean()
@@ -284,7 +290,7 @@ def test_price_response_recovers_planted_elasticities(spark):
     for category, response in planted.items():
         for number in range(1, 7):
             for factor in (0.7, 1.0, 1.4):
-                # Dearer products have more appeal, which a comparison across products would mistake.
+                # Dearer products have more appeal, which would mislead a comparison of products.
                 rate = 0.04 * number * factor**response
                 names = ["view_item"] * 400 + ["add_to_cart"] * rng.binomialvariate(400, rate)
                 listing = {"product_id": f"{category}{number}", "price": 10.0 * number * factor}

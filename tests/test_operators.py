@@ -99,7 +99,8 @@ def test_skew_join_matches_null_with_null_only(table):
 @pytest.mark.parametrize("seconds", [7, 100, 86_400])
 def test_the_newest_of_overlapping_versions_wins(table, rng, seconds):
     spans = [(start, start + rng.choice([-1, 0, 3, 7, 90])) for start in rng.sample(range(500), 60)]
-    history = [("k", at(start), at(end), start) for start, end in spans] + [("k", at(400.5), None, -1)]
+    history = [("k", at(start), at(end), start) for start, end in spans]
+    history.append(("k", at(400.5), None, -1))
     moments = [(key, at(second)) for key in ("k", "other", None) for second in range(-5, 620)]
 
     def valid_at(key, moment):
@@ -118,9 +119,8 @@ def test_the_newest_of_overlapping_versions_wins(table, rng, seconds):
 def baskets(rng) -> list[set[str]]:
     """Small baskets and some very large ones, two of which are equally large."""
     sizes = [rng.randrange(1, 6) for _ in range(300)] + [33, 40, 70, 70, 150, 400]
-    return [{f"p{rng.randrange(1 + rng.randrange(400))}" for _ in range(n)} for n in sizes[:300]] + [
-        {f"p{number}" for number in rng.sample(range(400), size)} for size in sizes[300:]
-    ]
+    small = [{f"p{rng.randrange(1 + rng.randrange(400))}" for _ in range(n)} for n in sizes[:300]]
+    return small + [{f"p{number}" for number in rng.sample(range(400), n)} for n in sizes[300:]]
 
 
 def members_of(table, baskets):

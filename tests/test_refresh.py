@@ -54,7 +54,8 @@ def test_incremental_refresh_and_its_retry(spark, dataset):
 
 
 def test_refresh_from_payloads(spark, dataset):
-    inspected = [inspect_plainly(*row) for row in ask(dataset, "SELECT payload FROM producer_payloads")]
+    payloads = ask(dataset, "SELECT payload FROM producer_payloads")
+    inspected = [inspect_plainly(*row) for row in payloads]
     accepted = [dict(zip(EVENT_FIELDS, values)) for values, reason, _ in inspected if not reason]
     plain = PlainWarehouse(dataset, filled=True)
     plain.db.register("accepted", deliveries_of(spark, accepted).toArrow())
@@ -131,7 +132,11 @@ def assert_second_run(warehouse: Warehouse) -> None:
     assert rows_of(warehouse.funnel.read()) == [("mail", 1, 0, 1, 1), ("video", 1, 1, 0, 0)]
     assert_same_rows(
         warehouse.dim_products.read().select("product_id", "price", "valid_from", "valid_to"),
-        [("P1", 10.0, at(1800), at(3600)), ("P1", 12.5, at(3600), None), ("P2", 50.0, at(1800), None)],
+        [
+            ("P1", 10.0, at(1800), at(3600)),
+            ("P1", 12.5, at(3600), None),
+            ("P2", 50.0, at(1800), None),
+        ],
     )
     assert (warehouse.dim_user.read().count(), warehouse.current_users().count()) == (4, 3)
 
@@ -177,7 +182,8 @@ def test_an_error_skips_the_marts_and_keeps_what_was_written(spark, shop):
     assert report.failed and report.layers == ["staging", "dimensions"]
     assert report.count_checks("stg_events", "warn") == report.count_checks("dim_user", "fail") == 1
     assert report.count_checks("fact_events", "fail") is None
-    assert {name for name, rows in contents(warehouse).items() if rows != before[name]} == {"dim_user"}
+    changed = {name for name, rows in contents(warehouse).items() if rows != before[name]}
+    assert changed == {"dim_user"}
 
 
 def test_a_lookback_skips_old_dates_and_gives_the_same_warehouse(spark, tmp_path):
@@ -202,5 +208,6 @@ def test_a_lookback_skips_old_dates_and_gives_the_same_warehouse(spark, tmp_path
 def test_a_suite_of_ones_own_fails_only_on_errors(shop):
     cheap = Satisfies("dim_products", "price", "price < 20", severity="warn")
     report = refresh(*shop, at(3600), checks=[cheap, NotNull("fact_events", "client_id")])
-    assert [(result.failures, result.status) for result in report.results] == [(1, "warn"), (0, "pass")]
+    outcomes = [(result.failures, result.status) for result in report.results]
+    assert outcomes == [(1, "warn"), (0, "pass")]
     assert not report.failed

@@ -21,7 +21,8 @@ def test_estimated_funnel(spark, dataset):
             count(DISTINCT session_id) FILTER (event_name = 'view_item'),
             count(DISTINCT session_id) FILTER (event_name = 'add_to_cart'),
             count(DISTINCT session_id) FILTER (event_name = 'purchase')
-        FROM loaded_events JOIN user_versions USING (client_id) WHERE valid_to IS NULL GROUP BY ALL"""
+        FROM loaded_events JOIN user_versions USING (client_id)
+        WHERE valid_to IS NULL GROUP BY ALL"""
     assert_estimates(queries.approx_funnel(spark, dataset), ask(dataset, exact), key_columns=1)
 
 
@@ -30,7 +31,8 @@ def test_weekly_reach(spark, dataset):
         SELECT date_trunc('week', event_time)::DATE, utm_source, count(DISTINCT event_time::DATE),
             count(DISTINCT user_id), count(DISTINCT session_id)
         FROM clean GROUP BY ALL"""
-    assert_estimates(queries.approx_weekly_reach(spark, dataset), ask(dataset, exact), key_columns=3)
+    estimates = queries.approx_weekly_reach(spark, dataset)
+    assert_estimates(estimates, ask(dataset, exact), key_columns=3)
 
 
 def test_delay_quantiles(spark, dataset):
@@ -65,7 +67,9 @@ def test_heavy_keys(spark, dataset):
 def test_the_sample_holds_a_tenth_of_the_sessions_whole(spark, dataset):
     result = queries.sample_sessions(spark, dataset).collect()
     chosen = {row.session_id for row in result}
-    staged = ask(dataset, "SELECT event_id, session_id, user_id, event_time, event_name FROM staged")
+    staged = ask(
+        dataset, "SELECT event_id, session_id, user_id, event_time, event_name FROM staged"
+    )
     assert_same_rows(result, [row for row in staged if row[1] in chosen])
     total = len({row[1] for row in staged})
     assert abs(len(chosen) - total / 10) <= 1.5 * math.sqrt(total) + 1

@@ -102,7 +102,7 @@ def test_the_ingest_survives_crashes(spark, shop, topic, run, tmp_path, monkeypa
     assert_same_rows(lake.totals(), expected_of(queries.ingest_event_stream, shop))
 
 
-@pytest.mark.parametrize("name", ["first_copies", "current_users", "funnel"])
+@pytest.mark.parametrize("name", ["first_copies", "current_users", "merged_users", "funnel"])
 def test_live_tables_survive_crashes_and_take_late_rows(
     spark, shop, topic, run, tmp_path, monkeypatch, name
 ):
@@ -114,8 +114,13 @@ def test_live_tables_survive_crashes_and_take_late_rows(
             queries.stream_dedup_events,
         ),
         "current_users": (
-            live_tables.current_users_table(spark, path),
-            live_tables.start_current_users,
+            live_tables.CurrentUsers(spark, path),
+            lambda events, table, run: table.start(events, run),
+            queries.stream_current_users,
+        ),
+        "merged_users": (
+            live_tables.CurrentUsers(spark, path, merge_every=1),
+            lambda events, table, run: table.start(events, run),
             queries.stream_current_users,
         ),
         "funnel": (
@@ -134,7 +139,8 @@ def test_a_purchase_is_either_in_its_window_or_set_aside(spark, topic, run, tmp_
     # One row per batch. The view at second 81 closes the first minute, although it is no purchase.
     # Spark still accepts the batch in which it does so, and drops the purchase at second 50.
     for second, cart in [(10, 1), (79, 0), (30, 2), (81, 0), (40, 4), (90, 0), (50, 8), (200, 0)]:
-        topic.send(event(f"e{second}", second, "purchase" if cart else "view_item", cart_total=cart))
+        action = "purchase" if cart else "view_item"
+        topic.send(event(f"e{second}", second, action, cart_total=cart))
     lake = Lake(spark, f"{tmp_path}/lake")
     await_all(*ingest.start_ingest(topic.read(files_per_batch=1), lake, run, keep_late=True))
     assert rows_of(lake.revenue.read()) == [(at(0), at(60), "u1", 7.0, "2024-01-01")]
@@ -158,7 +164,8 @@ def test_one_failing_query_stops_the_whole_job(spark, topic, tmp_path):
     broken = topic.read().withColumn("user_id", F.raise_error(F.lit("broken")).cast("string"))
     with pytest.raises(StreamingQueryException):
         await_all(
-            ingest.land_clean(topic.read(), lake, live), ingest.land_dead_letters(broken, lake, live)
+            ingest.land_clean(topic.read(), lake, live),
+            ingest.land_dead_letters(broken, lake, live),
         )
     assert not spark.streams.active
 

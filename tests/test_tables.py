@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aisleflow import schema
+from aisleflow.operators.upsert import upsert
 from aisleflow.plans import maintenance
 from aisleflow.plans.dead_letters import replay_dead_letters
 from aisleflow.plans.queries import compact_lake, measure_lake_storage
@@ -87,6 +88,15 @@ def test_a_rewrite_keeps_concurrent_appends_and_refuses_a_second_rewrite(table,
     assert_same_rows(table.read(), [("a", 2), ("a", 10)])
 
 
+def test_an_upsert_rewrites_only_the_folders_that_hold_its_keys(table, numbers):
+    table.append(numbers(("a", 1)))
+    untouched = table.folders()
+    table.append(numbers(("a", 2), ("a", 3), (None, 4)))
+    assert upsert(table, numbers(("b", 2), ("b", 4), ("b", 5)), "n") == 2
+    assert rows_of(table.read()) == [("a", 1), ("a", 3), ("b", 2), ("b", 4), ("b", 5)]
+    assert set(untouched) < set(table.folders())
+
+
 def test_compaction_rewrites_only_fragmented_partitions(table, numbers):
     table.append(numbers(("tidy", 0)))
     for part in range(20):
@@ -159,7 +169,8 @@ def test_compact_lake(spark, dataset):
 
 def test_a_date_range_reads_no_other_folder(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
-    store_deliveries(lake, deliveries_of(spark, [event(f"e{n}", n * DAY - 0.001) for n in range(5)]))
+    before_midnights = [event(f"e{n}", n * DAY - 0.001) for n in range(5)]
+    store_deliveries(lake, deliveries_of(spark, before_midnights))
     files = read_dates(lake.clean, date(2024, 1, 1), date(2024, 1, 2)).inputFiles()
     folders = {Path(file).parent.name for file in files}
     assert folders == {"event_date=2024-01-01", "event_date=2024-01-02"}
