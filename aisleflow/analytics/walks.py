@@ -1,6 +1,6 @@
 """Where browsing leads: random walks on the moves that sessions make."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aisleflow.analytics.products import product_events
@@ -10,6 +10,9 @@ from aisleflow.operators.joins import skew_join
 from aisleflow.operators.propagation import propagate
 from aisleflow.sources.scratch import materialize
 
+# Every score ends within this share of its limit.
+TOLERANCE = 1e-3
+
 
 def view_moves(events: DataFrame) -> DataFrame:
     """How often a view of ``source`` is followed by one of ``target``; null for a last view."""
@@ -31,7 +34,7 @@ def browse_rank(events: DataFrame, damping: float = 0.85) -> DataFrame:
         "share", damping * F.col("moves") / F.col("outgoing")
     )
     seeds = moves.select(F.col("source").alias("node"), F.lit(1).alias("seed")).distinct()
-    totals = propagate(seeds, links, tolerance=1e-6)
+    totals = propagate(seeds, links, TOLERANCE, first_guess=1 / (1 - damping))
     score = F.col("total") / totals.agg(F.sum("total")).scalar()
     return totals.select(F.col("node").alias("product_id"), score.alias("score"))
 
@@ -42,10 +45,6 @@ def purchase_reach(events: DataFrame) -> DataFrame:
     The chance flows backwards from the purchase states. A move from a state to itself only
     delays the walk, so it is divided out beforehand.
     """
-
-    def named(state: str) -> Column:
-        return F.to_json(state, {"ignoreNullFields": "false"})
-
     state = F.struct("event_name", "product_id")
     moves = materialize(
         with_adjacent_events(events, "event_name", "product_id")
@@ -56,16 +55,15 @@ def purchase_reach(events: DataFrame) -> DataFrame:
     states = (
         moves.groupBy("state")
         .agg(F.sum("count").alias("events"), F.sum(F.when(leaves, F.col("count"))).alias("leaving"))
-        .select("*", "state.*", named("state").alias("node"))
+        .select("*", "state.*")
     )
     onward = moves.where(leaves & F.col("following").isNotNull())
     links = skew_join(onward, states.where(~is_action(PURCHASE)), ["state"]).select(
-        named("following").alias("source"),
-        F.col("node").alias("target"),
+        F.col("following").alias("source"),
+        F.col("state").alias("target"),
         (F.col("count") / F.col("leaving")).alias("share"),
     )
-    seeds = states.select("node", is_action(PURCHASE).cast("int").alias("seed"))
+    seeds = states.select("state", is_action(PURCHASE).cast("int")).toDF("node", "seed")
+    chances = propagate(seeds, links, TOLERANCE).withColumnRenamed("node", "state")
     probability = F.least("total", F.lit(1.0)).alias("probability")
-    return states.join(propagate(seeds, links, tolerance=1e-8), "node").select(
-        "event_name", "product_id", "events", probability
-    )
+    return states.join(chances, "state").select("event_name", "product_id", "events", probability)

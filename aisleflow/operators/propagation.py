@@ -1,84 +1,83 @@
 """Spreading amounts along weighted links until they settle: ``total = seed + links · total``.
 
-PageRank and the absorption probabilities of a Markov chain both have this form. The method is
-block Jacobi. Nodes are hashed into as many blocks as it takes to keep each one small. In a pass,
-each block settles the flow among its own nodes with NumPy, and a join and a sum then carry what
-flows between blocks. Neither the graph nor the vector is ever collected or broadcast by force.
+PageRank and the absorption probabilities of a Markov chain both have this form. A step is a join
+and a sum on the same key, so it takes one shuffle. Several steps make one query, in which the
+links are shuffled only once, and its result is written out to cut the lineage.
 """
 
-from functools import partial
-from math import ceil
+from itertools import count
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aisleflow.operators.joins import skew_join
-from aisleflow.schema import DOUBLE, TEXT, record
-from aisleflow.session import ship_with_tasks
+from aisleflow.session import settings
 from aisleflow.sources.scratch import materialize
 
-ship_with_tasks(__name__)
+STEPS_PER_PASS = 10
+LINKS_PER_TASK = 250_000
+MAX_TASKS = 20_000
 
-ROWS_PER_BLOCK = 4_000_000
-SWEEPS_PER_PASS = 10_000
+# Relay 0 is the node itself.
+_ADDRESS = ["node", "relay"]
 
-_SETTLED = record(node=TEXT, total=DOUBLE, pending=DOUBLE, released=DOUBLE)
 
+def _with_relays(links: DataFrame, max_links: int) -> DataFrame:
+    """Hand a hub's links to relays, which each get its whole total, so that no join key is hot."""
 
-def _settle_block(tolerance: float, nodes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-    """Release pending amounts along a block's own links, and note how much each node released."""
-    index = pd.Index(nodes["node"])
-    sources, targets = index.get_indexer(links["source"]), index.get_indexer(links["target"])
-    shares = links["share"].to_numpy(float)
-    total, pending = nodes["total"].to_numpy(float), nodes["pending"].to_numpy(float)
-    released = np.zeros(len(nodes))
-    for _ in range(SWEEPS_PER_PASS):
-        released += pending
-        pending = np.bincount(targets, shares * pending[sources], len(nodes)).astype(float)
-        if (pending <= tolerance * (total + released)).all():
-            break
-    return nodes[["node"]].assign(total=total + released, pending=pending, released=released)
+    def link(relay: Column, target: str, target_relay: Column, share: Column) -> list[Column]:
+        ends = [F.col("source"), relay, F.col(target), target_relay]
+        names = [*_ADDRESS, "target", "target_relay", "share"]
+        return [column.alias(name) for column, name in zip([*ends, share], names)]
+
+    relays, itself = F.col("relays"), F.lit(0)
+    hubs = (
+        links.groupBy("source")
+        .agg(F.ceil(F.count("*") / max_links).cast("int").alias("relays"))
+        .where(relays > 1)
+    )
+    own_relay = F.coalesce(F.pmod(F.hash("target"), relays), itself)
+    every_relay = F.explode(F.sequence(F.lit(1), relays - 1))
+    return (
+        skew_join(links, hubs, ["source"], "left")
+        .select(link(own_relay, "target", itself, F.col("share")))
+        .union(hubs.select(link(itself, "source", every_relay, F.lit(1.0))))
+    )
+
+
+def _next_pass(totals: DataFrame, seeds: DataFrame, links: DataFrame) -> DataFrame:
+    """The totals some steps later, beside what they were ``before``."""
+    before, summed = totals.withColumnRenamed("total", "before"), F.sum("total").alias("total")
+    for _ in range(STEPS_PER_PASS):
+        flow = totals.join(links, _ADDRESS).selectExpr("target", "target_relay", "share * total")
+        totals = seeds.union(flow).groupBy(_ADDRESS).agg(summed)
+    return materialize(totals.join(before, _ADDRESS, "left").fillna({"before": 0.0}))
 
 
 def propagate(
-    seeds: DataFrame, links: DataFrame, tolerance: float, rows_per_block: int = ROWS_PER_BLOCK
+    seeds: DataFrame,
+    links: DataFrame,
+    tolerance: float,
+    first_guess: float = 1.0,
+    max_links: int = LINKS_PER_TASK,
 ) -> DataFrame:
     """The ``total`` of each ``node``: its ``seed`` plus ``share`` of each linked source's total.
 
-    ``seeds`` has every node once, named by text. ``links`` has ``source``, ``target`` and
-    ``share``. Nothing is negative, and amounts must dwindle on every cycle. The passes end when
-    no node has more than ``tolerance`` of its total left to release, so the relative error of
-    even the smallest total is about ``tolerance`` times the mean length of the paths to it.
+    ``seeds`` has every node once. ``links`` has ``source``, ``target`` and ``share``. Nothing is
+    negative, and amounts must dwindle on every cycle. Totals start at ``first_guess`` times their
+    seed. ``tolerance`` is relative to each total, so small totals are as accurate as large ones,
+    and a node that no seed reaches stays exactly 0.
     """
-    links = materialize(links.select("source", "target", "share"))
-    state = materialize(
-        seeds.select("node", F.lit(0.0).alias("total"), F.col("seed").cast(DOUBLE).alias("pending"))
-    )
-    blocks = max(1, ceil((links.count() + state.count()) / rows_per_block))
-
-    def block(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(blocks))
-
-    def by_block(rows: DataFrame, node: str):
-        return rows.withColumn("block", block(node)).groupBy("block")
-
-    is_inner = block("source") == block("target")
-    while not state.where(F.col("pending") > tolerance * F.col("total")).isEmpty():
-        settled = materialize(
-            by_block(state, "node")
-            .cogroup(by_block(links.where(is_inner), "source"))
-            .applyInPandas(partial(_settle_block, tolerance), _SETTLED)
-        )
-        releases = settled.where("released > 0").select(F.col("node").alias("source"), "released")
-        crossing = skew_join(links.where(~is_inner), releases, ["source"]).select(
-            "target", F.lit(0.0), F.col("share") * F.col("released")
-        )
-        state = materialize(
-            settled.drop("released")
-            .union(crossing)
-            .groupBy("node")
-            .agg(F.sum("total").alias("total"), F.sum("pending").alias("pending"))
-        )
-    return state.select("node", (F.col("total") + F.col("pending")).alias("total"))
+    links = materialize(_with_relays(links, max_links))
+    seeds = materialize(seeds.selectExpr("node", "0 AS relay", "double(seed) AS total"))
+    totals = seeds.withColumn("total", F.col("total") * first_guess)
+    change = F.abs(F.col("total") - F.col("before"))
+    # Sizes are known and even, so planning again after each step would only cost time.
+    tasks = min(2 + (links.count() + seeds.count()) // LINKS_PER_TASK, MAX_TASKS)
+    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+    with settings(links.sparkSession, fixed_plan):
+        for passes in count(1):
+            totals = _next_pass(totals.drop("before"), seeds, links)
+            # The more passes a flow has needed, the more of its change is still to come.
+            if totals.where(change * passes > tolerance * F.col("total")).count() == 0:
+                return totals.where(F.col("relay") == 0).select("node", "total")

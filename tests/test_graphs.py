@@ -50,8 +50,8 @@ def test_identity_clusters(spark, dataset):
             cluster |= frontier
             frontier = {u for near in frontier for c in clients[near] for u in users[c]} - cluster
         shared = set().union(*[clients[member] for member in cluster])
-        summary = (min(cluster), len(cluster), len(shared))
-        expected |= {member: (member, *summary) for member in cluster}
+        for member in cluster:
+            expected[member] = (member, min(cluster), len(cluster), len(shared))
     assert_same_rows(queries.identity_clusters(spark, dataset), expected.values())
 
 

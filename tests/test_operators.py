@@ -183,8 +183,8 @@ def test_components_of_a_long_chain_a_hub_and_pairs(table, rng):
     assert all(name in nodes for name, nodes in components.items())
 
 
-@pytest.mark.parametrize("rows_per_block", [100, 10**6])
-def test_propagation_solves_the_linear_system(table, rng, rows_per_block):
+@pytest.mark.parametrize("max_links", [1, 10**6])
+def test_propagation_solves_the_linear_system(table, rng, max_links):
     flow = np.zeros((60, 60))
     for source in range(55):
         flow[rng.sample(range(55), 3), source] = 0.15
@@ -195,7 +195,7 @@ def test_propagation_solves_the_linear_system(table, rng, rows_per_block):
         table(zip(map(str, range(60)), seeds), node=TEXT, seed=DOUBLE),
         table(links, source=TEXT, target=TEXT, share=DOUBLE),
         tolerance=1e-4,
-        rows_per_block=rows_per_block,
+        max_links=max_links,
     )
     exact = sum(np.linalg.matrix_power(flow, steps) @ seeds for steps in range(100))
     assert_same_rows(totals, zip(map(str, range(60)), exact.tolist()), tolerance=1e-3)
