@@ -4,6 +4,7 @@ Every write is atomic and every step changes nothing when repeated, so a refresh
 is simply run again with the same run time.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
@@ -23,6 +24,8 @@ from aisleflow.warehouse.funnel import conversion_funnel
 from aisleflow.warehouse.staging import publish_view, stage_events, stage_revenue
 from aisleflow.warehouse.tables import Warehouse
 
+log = logging.getLogger(__name__)
+
 LAYER_OF = {
     "stg_events": "staging",
     "stg_total_revenue": "staging",
@@ -167,4 +170,7 @@ def refresh(
                 models |= publish_models(lake, warehouse, layer)
                 check_layer(layer)
     warehouse.check_results.append(report.check_results(warehouse.spark).coalesce(1))
+    if report.failed:
+        failed = [result.check for result in report.results if result.status == "fail"]
+        log.error("The refresh of %s failed these checks: %s", run_time, failed)
     return report

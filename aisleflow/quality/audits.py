@@ -24,7 +24,8 @@ from aisleflow.warehouse.dimensions import SNAPSHOT_PERIOD
 from aisleflow.warehouse.funnel import client_sources
 from aisleflow.warehouse.staging import ACTION_FIELDS, newest_copies
 
-OFFSETS_PER_BLOCK = 2**24
+# Offsets are unique, so this also bounds the rows that one task has to order.
+OFFSETS_PER_BLOCK = 2**22
 
 
 def revenue_reconciliation(clean: DataFrame) -> DataFrame:

@@ -21,6 +21,10 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def is_mounted(self) -> bool:
+        """Whether the folder is reached through the operating system, as on a disk or NFS."""
+        return self._system.getUri().getScheme() == "file"
+
     def exists(self, name: str) -> bool:
         """Whether a file or subfolder is there."""
         return self._system.exists(self._child(name))

@@ -10,32 +10,43 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aisleflow.functions.clock import duration
 from aisleflow.session import settings
+from aisleflow.sources.files import Folder
 from aisleflow.sources.table import MicroBatch
 
 CHECKPOINT_INTERVAL = timedelta(seconds=10)
 
 BatchWriter = Callable[[DataFrame, MicroBatch], object]
 
+_ENGINE = "org.apache.spark.sql.execution.streaming"
+
+_REQUIRED_SETTINGS = {
+    # Close windows as soon as the watermark passes them, even if no more rows come.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+    # Merge a hot key's rows into session windows before they are shuffled.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_ENGINE}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a mounted folder the default manager starts several shell commands for each rename.
+_MOUNTED_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_ENGINE}.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
-def _query_settings(spark: SparkSession, growing_state: bool) -> dict[str, str]:
+def _query_settings(spark: SparkSession, checkpoint: str, growing_state: bool) -> dict[str, str]:
+    """The settings that a query needs, and defaults for those that the session hasn't chosen."""
     # State is spread over the shuffle partitions for good, and never coalesced: one for each core.
     defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     if growing_state:
         defaults |= _STATE_ON_DISK
-    return {
-        **{key: spark.conf.get(key, None) or value for key, value in defaults.items()},
-        # Close windows as soon as the watermark passes them, even if no more rows come.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "true",
-        # Merge a hot key's rows into session windows before they are shuffled.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    }
+    if Folder(spark, checkpoint).is_mounted():
+        defaults |= _MOUNTED_CHECKPOINTS
+    chosen = {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
+    return chosen | _REQUIRED_SETTINGS
 
 
 @dataclass(frozen=True)
@@ -76,16 +87,17 @@ class StreamRun:
             with settings(session, {"spark.sql.adaptive.enabled": "true"}):
                 write(rows, MicroBatch(query_id, number))
 
+        spark, checkpoint = stream.sparkSession, self.checkpoint(name)
         writer = (
             stream.writeStream.outputMode(mode)
-            .option("checkpointLocation", self.checkpoint(name))
+            .option("checkpointLocation", checkpoint)
             .foreachBatch(write_batch)
         )
         if self.interval is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=duration(self.interval))
-        with settings(stream.sparkSession, _query_settings(stream.sparkSession, growing_state)):
+        with settings(spark, _query_settings(spark, checkpoint, growing_state)):
             return writer.start()
 
 

@@ -6,6 +6,9 @@ import pytest
 from aisleflow.session import build_session
 from tests import shops
 
+# The tests are thousands of tiny jobs, which gain nothing from a large heap or slow compilation.
+QUICK_JVM = "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,7 +17,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "4",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -1,7 +1,11 @@
 """The command line, from a topic folder to a dashboard query."""
 
+import re
+from pathlib import Path
+
 import pytest
 
+from aisleflow.catalog import all_queries
 from aisleflow.cli import main
 from aisleflow.sources.dataset import read_table
 from aisleflow.sources.intake import store_deliveries
@@ -86,3 +90,8 @@ def test_restoring_twice_doubles_nothing(spark, command, data_root, tmp_path):
 def test_a_query_by_name(command, data_root, capsys):
     command(f"query conversion_funnel --dataset {data_root}/sf0.001")
     assert "sessions_with_purchase" in capsys.readouterr().out
+
+
+def test_the_documentation_lists_every_query():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", text, re.MULTILINE) == list(all_queries())
