@@ -1,6 +1,7 @@
 """The command line, from a topic folder to a dashboard query."""
 
 import re
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from aisleflow.sources.dataset import read_table
 from aisleflow.sources.intake import store_deliveries
 from aisleflow.sources.lake import Lake
 from aisleflow.warehouse.tables import Warehouse
-from tests.support import deliveries_of, event, rows_of
+from tests.support import at, deliveries_of, event, rows_of
 
 
 @pytest.fixture
@@ -58,6 +59,27 @@ def test_a_day_of_operations(spark, command, tmp_path, capsys):
     assert unused and not [path for path in unused for file in in_use if path in file]
 
 
+def test_a_live_ingest_is_refreshed_and_compacted(spark, command, tmp_path, monkeypatch):
+    def send(second: int) -> None:
+        rows = deliveries_of(spark, [event(f"e{second}", second, utm_source="mail")], second)
+        rows.write.mode("append").parquet(f"{tmp_path}/topic")
+
+    def one_half_hour(ingest):
+        clean, *_ = ingest
+        clean.processAllAvailable()
+        send(1)
+        clean.processAllAvailable()
+        yield at(1800)
+
+    monkeypatch.setattr("aisleflow.cli.CHECKPOINT_INTERVAL", timedelta(seconds=1))
+    monkeypatch.setattr("aisleflow.plans.continuous.on_the_clock", one_half_hour)
+    send(0)
+    command("ingest --source ~/topic --lake ~/lake --checkpoints ~/state --warehouse ~/warehouse")
+    assert Warehouse(spark, f"{tmp_path}/warehouse").fact_events.read().count() == 2
+    assert rows_of(Lake(spark, f"{tmp_path}/lake").clean.files(), "row_count") == [(2,)]
+    assert not spark.streams.active
+
+
 def test_a_failed_check_sets_the_exit_status(spark, command, tmp_path, capsys):
     rows = deliveries_of(spark, [event("e", 0, client_id=None)])
     store_deliveries(Lake(spark, f"{tmp_path}/lake"), rows)
