@@ -62,7 +62,7 @@ def compact(table: Table) -> list[str | None]:
         sliced = skew_join(stored, sizes, ["_partition"]).repartition(
             "_partition", F.pmod(F.xxhash64(*table.schema.names), slices)
         )
-        added = table.write(sliced, arranged=True) if moved.total() else []
+        added = [] if stored.isEmpty() else table.write(sliced, arranged=True)
         table.publish(added, retired=loose)
     return sorted(moved, key=str)
 

@@ -1 +1 @@
-"""Data checks that gate the warehouse, and audits that explain what the jobs lose."""
+"""Data checks that gate the warehouse, monitors of the feed, and audits of what the jobs lose."""

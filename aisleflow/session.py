@@ -40,7 +40,10 @@ def build_session(
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then restore the caller's."""
+    """Apply SQL settings for the length of a block, then restore the caller's.
+
+    They hold for the whole session, so jobs that run side by side should each have their own.
+    """
     before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
