@@ -7,7 +7,7 @@ links are shuffled only once, and its result is written out to cut the lineage.
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aisleflow.operators.joins import skew_join
@@ -18,38 +18,44 @@ STEPS_PER_PASS = 10
 LINKS_PER_TASK = 250_000
 MAX_TASKS = 20_000
 
-# Relay 0 is the node itself.
-_ADDRESS = ["node", "relay"]
+_ADDRESS = ["slot", "node"]
 
 
-def _with_relays(links: DataFrame, max_links: int) -> DataFrame:
-    """Hand a hub's links to relays, which each get its whole total, so that no join key is hot."""
+def _address(node: str, relay: Column | int = 0) -> list[Column]:
+    """The key of a node or of one of its relays. It starts with a number, which sorts fast."""
+    return [F.hash(node).cast("long") + relay, F.col(node)]
 
-    def link(relay: Column, target: str, target_relay: Column, share: Column) -> list[Column]:
-        ends = [F.col("source"), relay, F.col(target), target_relay]
-        names = [*_ADDRESS, "target", "target_relay", "share"]
-        return [column.alias(name) for column, name in zip([*ends, share], names)]
 
-    relays, itself = F.col("relays"), F.lit(0)
+def _with_relays(links: DataFrame, max_links: int) -> DataFrame:
+    """Hand a hub's links to relays, which each get its whole total, so that no join key is hot."""
+    relays = F.col("relays")
     hubs = (
         links.groupBy("source")
-        .agg(F.ceil(F.count("*") / max_links).cast("int").alias("relays"))
+        .agg(F.ceil(F.count("*") / max_links).alias("relays"))
         .where(relays > 1)
     )
-    own_relay = F.coalesce(F.pmod(F.hash("target"), relays), itself)
-    every_relay = F.explode(F.sequence(F.lit(1), relays - 1))
-    return (
-        skew_join(links, hubs, ["source"], "left")
-        .select(link(own_relay, "target", itself, F.col("share")))
-        .union(hubs.select(link(itself, "source", every_relay, F.lit(1.0))))
+    own_relay = F.coalesce(F.pmod(F.hash("target"), relays), F.lit(0))
+    onward = skew_join(links, hubs, ["source"], "left").select(
+        *_address("source", own_relay), *_address("target"), "share"
     )
+    to_relays = hubs.withColumn("relay", F.explode(F.sequence(F.lit(1), relays - 1))).select(
+        *_address("source"), *_address("source", F.col("relay")), F.lit(1.0)
+    )
+    return onward.union(to_relays).toDF(*_ADDRESS, "target_slot", "target", "share")
+
+
+def _fixed_plan(spark: SparkSession, rows: int) -> dict[str, str]:
+    """Settings for steps of a known and even size, where planning again would only cost time."""
+    on_idle_cores = min(spark.sparkContext.defaultParallelism, 10 * rows // LINKS_PER_TASK)
+    tasks = min(max(2, on_idle_cores, rows // LINKS_PER_TASK), MAX_TASKS)
+    return {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
 
 
 def _next_pass(totals: DataFrame, seeds: DataFrame, links: DataFrame) -> DataFrame:
     """The totals some steps later, beside what they were ``before``."""
     before, summed = totals.withColumnRenamed("total", "before"), F.sum("total").alias("total")
     for _ in range(STEPS_PER_PASS):
-        flow = totals.join(links, _ADDRESS).selectExpr("target", "target_relay", "share * total")
+        flow = totals.join(links, _ADDRESS).selectExpr("target_slot", "target", "share * total")
         totals = seeds.union(flow).groupBy(_ADDRESS).agg(summed)
     return materialize(totals.join(before, _ADDRESS, "left").fillna({"before": 0.0}))
 
@@ -69,15 +75,14 @@ def propagate(
     and a node that no seed reaches stays exactly 0.
     """
     links = materialize(_with_relays(links, max_links))
-    seeds = materialize(seeds.selectExpr("node", "0 AS relay", "double(seed) AS total"))
+    slot, node = _address("node")
+    seeds = materialize(seeds.select(slot, node, F.expr("double(seed)")).toDF(*_ADDRESS, "total"))
     totals = seeds.withColumn("total", F.col("total") * first_guess)
     change = F.abs(F.col("total") - F.col("before"))
-    # Sizes are known and even, so planning again after each step would only cost time.
-    tasks = min(2 + (links.count() + seeds.count()) // LINKS_PER_TASK, MAX_TASKS)
-    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
-    with settings(links.sparkSession, fixed_plan):
+    spark = links.sparkSession
+    with settings(spark, _fixed_plan(spark, links.count() + seeds.count())):
         for passes in count(1):
             totals = _next_pass(totals.drop("before"), seeds, links)
             # The more passes a flow has needed, the more of its change is still to come.
             if totals.where(change * passes > tolerance * F.col("total")).count() == 0:
-                return totals.where(F.col("relay") == 0).select("node", "total")
+                return totals.where(F.col("slot") == slot).select("node", "total")
