@@ -16,6 +16,10 @@ from aisleflow.sources.scratch import materialize
 
 TOUCHES_PER_BLOCK = 100_000
 
+# No decimal spans all floats, so shares are kept in three columns by the size of their purchase:
+# the least cents of each, the cents at which the next begins, and its unit.
+_BANDS = {"usual": (0.0, 1e16, 1.0), "large": (1e16, 1e28, 1e12), "huge": (1e28, 1e41, 1e24)}
+
 # Marks on a user's timeline, in the order that they take at the same instant.
 _SPAN_OPENS, _TOUCH, _SPAN_CLOSES = range(3)
 
@@ -60,15 +64,19 @@ def _ledger(timeline: DataFrame) -> DataFrame:
         )
     )
     first, last, value = F.col("first"), F.col("last"), F.col("cents")
-    # Decimals cancel exactly, so a share leaves no residue on the touches after its span.
-    share = (value / (last - first + 1)).cast("decimal(38,14)")
+
+    def share(band: str, sign: int) -> Column:
+        # Decimals cancel exactly, so a share leaves no residue on the touches after its span.
+        least, limit, unit = _BANDS[band]
+        own = F.when((F.abs(value) >= least) & (F.abs(value) < limit), sign * value / unit)
+        return (own / (last - first + 1)).cast("decimal(38,14)").alias(band)
 
     def entry(touch: Column, as_first: int, as_last: int, step: int) -> Column:
         return F.struct(
             touch.alias("touch"),
             (value * as_first).alias("as_first"),
             (value * as_last).alias("as_last"),
-            {1: share, 0: share - share, -1: -share}[step].cast("decimal(38,14)").alias("share"),
+            *[share(band, step) for band in _BANDS],
             F.lit(step).alias("spans"),
         )
 
@@ -86,7 +94,7 @@ def multi_touch(events: DataFrame, lookback: timedelta = WEEK) -> DataFrame:
     """
     timeline = materialize(_numbered_timeline(events, lookback))
     touches = timeline.where(F.col("mark") == _TOUCH).select("user_id", "touch", "utm_source")
-    sums = [F.sum(name).alias(name) for name in ("as_first", "as_last", "share", "spans")]
+    sums = [F.sum(name).alias(name) for name in ("as_first", "as_last", "spans", *_BANDS)]
     booked = (
         touches.unionByName(_ledger(timeline), allowMissingColumns=True)
         .groupBy("user_id", "touch")
@@ -97,9 +105,9 @@ def multi_touch(events: DataFrame, lookback: timedelta = WEEK) -> DataFrame:
         ["user_id"],
         ["touch"],
         F.floor(F.col("touch") / TOUCHES_PER_BLOCK),
-        linear=running_sum(F.col("share")),
         open_spans=running_sum(F.col("spans")),
-    )
+        **{f"all_{band}": running_sum(F.col(band)) for band in _BANDS},
+    ).withColumn("linear", sum(F.col(f"all_{band}") * unit for band, (*_, unit) in _BANDS.items()))
 
     def revenue(column: str) -> Column:
         return amount(F.sum(F.coalesce(F.col(column).cast("double"), F.lit(0.0))))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from aisleflow.analytics.products import product_events
 from aisleflow.analytics.sessions import with_adjacent_events
 from aisleflow.functions.events import PURCHASE, VIEW_ITEM, is_action
+from aisleflow.operators.absorption import winning_chances
 from aisleflow.operators.joins import skew_join
 from aisleflow.operators.propagation import propagate
 from aisleflow.sources.scratch import materialize
@@ -64,6 +65,6 @@ def purchase_reach(events: DataFrame) -> DataFrame:
         (F.col("count") / F.col("leaving")).alias("share"),
     )
     seeds = states.select("state", is_action(PURCHASE).cast("int")).toDF("node", "seed")
-    chances = propagate(seeds, links, TOLERANCE).withColumnRenamed("node", "state")
-    probability = F.least("total", F.lit(1.0)).alias("probability")
+    chances = winning_chances(seeds, links, TOLERANCE).withColumnRenamed("node", "state")
+    probability = F.least("chance", F.lit(1.0)).alias("probability")
     return states.join(chances, "state").select("event_name", "product_id", "events", probability)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HASHED_FEATURES = 4096
+MAX_ITERATIONS = 1_000
 
 # The precision of the normal prior on each coefficient. It matters only for rare features.
 PRIOR_PRECISION = 4.0
@@ -33,9 +34,11 @@ def with_probability(
     if positives in (0, size):
         return rows.withColumn("probability", F.lit((positives + 1) / (size + 2)))
     regression = LogisticRegression(
-        regParam=PRIOR_PRECISION / size, standardization=False, maxIter=50, tol=1e-4
+        regParam=PRIOR_PRECISION / size, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
     )
     model = regression.fit(hasher.transform(examples))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"The regression did not converge in {MAX_ITERATIONS} iterations")
     scored = model.transform(hasher.transform(rows.withColumns(dict(features))))
     chance = F.least(vector_to_array("probability")[1], F.lit(1 - CERTAINTY_MARGIN))
     probability = F.greatest(chance, F.lit(CERTAINTY_MARGIN)).alias("probability")

@@ -17,7 +17,7 @@ from aisleflow.sources.scratch import materialize
 # A weak normal prior (standard deviation 10) keeps the estimate finite on thin evidence.
 PRIOR_PRECISION = 0.01
 
-MAX_NEWTON_STEPS = 25
+MAX_NEWTON_STEPS = 200
 MAX_STEP = 2.0
 TOLERANCE = 0.01
 
@@ -33,18 +33,23 @@ def _price_points(events: DataFrame) -> DataFrame:
             F.count_if(is_action(VIEW_ITEM)).alias("views"),
             F.count_if(is_action(ADD_TO_CART)).alias("cart_adds"),
         )
-        .where("cents > 0 and views > 0")
     )
-    usual = (F.sum(F.col("views") * F.log("cents")) / F.sum("views")).alias("usual")
-    repriced = points.groupBy(_PRODUCT).agg(usual, F.count("*").alias("prices")).where("prices > 1")
-    shift = F.log("cents") - F.col("usual")
-    return skew_join(points, repriced, _PRODUCT).withColumn("shift", shift)
+    # An addition shows that its price was seen, even if no view of it was recorded. Events without
+    # a positive price are counted, but say nothing about the response.
+    priced = F.col("cents") > 0
+    seen = F.when(F.col("views") > 0, F.col("views")).otherwise(F.col("cart_adds"))
+    evidence = {"exposure": seen, "responses": F.col("cart_adds"), "level": F.log("cents")}
+    points = points.withColumns({name: F.when(priced, value) for name, value in evidence.items()})
+    usual = (F.sum(F.col("exposure") * F.col("level")) / F.sum("exposure")).alias("usual")
+    prices = points.groupBy(_PRODUCT).agg(usual, F.count("level").alias("prices"))
+    shift = F.col("level") - F.col("usual")
+    return skew_join(points, prices.where("prices > 1"), _PRODUCT).withColumn("shift", shift)
 
 
-def _newton_step(points: DataFrame) -> DataFrame:
+def _newton_step(points: DataFrame, limit: float) -> DataFrame:
     """Improve each category's ``elasticity``, given with its price points, by one step."""
-    shift, adds, elasticity = F.col("shift"), F.col("cart_adds"), F.col("elasticity")
-    expected = F.col("views") * F.exp(elasticity * shift)
+    shift, adds, elasticity = F.col("shift"), F.col("responses"), F.col("elasticity")
+    expected = F.col("exposure") * F.exp(elasticity * shift)
 
     def mean(value: Column) -> Column:
         return F.sum(expected * value) / F.sum(expected)
@@ -55,7 +60,7 @@ def _newton_step(points: DataFrame) -> DataFrame:
         points.groupBy(*_PRODUCT, elasticity)
         .agg(
             F.sum("views").alias("views"),
-            F.sum(adds).alias("cart_adds"),
+            F.sum("cart_adds").alias("cart_adds"),
             (F.sum(adds * shift) - F.sum(adds) * mean(shift)).alias("gradient"),
             (F.sum(adds) * (mean(shift * shift) - mean(shift) ** 2)).alias("information"),
         )
@@ -63,8 +68,8 @@ def _newton_step(points: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("repriced_products"),
             F.sum("views").alias("views"),
-            F.sum(adds).alias("cart_adds"),
-            F.greatest(F.least(step, F.lit(MAX_STEP)), F.lit(-MAX_STEP)).alias("step"),
+            F.sum("cart_adds").alias("cart_adds"),
+            F.greatest(F.least(step, F.lit(limit)), F.lit(-limit)).alias("step"),
             (1 / F.sqrt(information)).alias("standard_error"),
         )
         .withColumn("elasticity", elasticity + F.col("step"))
@@ -77,12 +82,12 @@ def price_response(events: DataFrame) -> DataFrame:
     An elasticity of -2 means that a 1% higher price brings 2% fewer additions per view.
     """
     points = materialize(_price_points(events))
-    fit = materialize(_newton_step(points.withColumn("elasticity", F.lit(0.0))))
-    for _ in range(MAX_NEWTON_STEPS):
+    current = points.withColumn("elasticity", F.lit(0.0))
+    for number in range(1, MAX_NEWTON_STEPS + 1):
+        # A limit that shrinks keeps the steps from jumping back and forth over the optimum.
+        fit = materialize(_newton_step(current, MAX_STEP / number**0.25))
         if fit.where(F.abs("step") > TOLERANCE).isEmpty():
-            break
-        current = fit.select("category", "elasticity")
-        fit = materialize(_newton_step(skew_join(points, current, ["category"])))
-    return fit.select(
-        "category", "repriced_products", "views", "cart_adds", "elasticity", "standard_error"
-    )
+            counts = ["repriced_products", "views", "cart_adds"]
+            return fit.select("category", *counts, "elasticity", "standard_error")
+        current = skew_join(points, fit.select("category", "elasticity"), ["category"])
+    raise RuntimeError(f"The elasticities did not converge in {MAX_NEWTON_STEPS} steps")

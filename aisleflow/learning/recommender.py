@@ -23,6 +23,9 @@ INTEREST = {VIEW_ITEM: 1, ADD_TO_CART: 2, PURCHASE: 3}
 # How much interest in the shop as a whole every user is taken to have.
 PRIOR_INTEREST = 10.0
 
+# A user who knows much of a shelf looks far down it, in stretches that spread over tasks.
+PLACES_PER_STRETCH = 1_000
+
 
 def _on_shelves(rows: DataFrame) -> DataFrame:
     """Each row twice: on the ``shelf`` of its category, and on that of the whole shop."""
@@ -57,9 +60,13 @@ def recommend(events: DataFrame, count: int = 10) -> DataFrame:
         .agg(F.count("*").alias("known"), F.sum("interest").alias("interest"))
     )
     tastes = materialize(skew_join(tastes, shelf_totals, ["shelf"]))
-    places = F.explode(F.sequence(F.lit(1), F.col("known") + count)).alias("place")
+    first, depth = F.col("first"), F.col("known") + count
+    firsts = F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_STRETCH)))
+    stretches = tastes.withColumn("first", firsts).repartition("user_id", "first")
+    places = F.explode(F.sequence(first, F.least(first + PLACES_PER_STRETCH - 1, depth)))
+    wanted = stretches.select("user_id", "shelf", places.alias("place"))
     candidates = (
-        skew_join(tastes.select("user_id", "shelf", places), shelved, ["shelf", "place"])
+        skew_join(wanted, shelved, ["shelf", "place"])
         .join(met, ["user_id", "product_id"], "left_anti")
         .select("user_id", "product_id", "popularity", F.array("category").alias("shelf"))
         .distinct()

@@ -12,6 +12,7 @@ from aisleflow.session import in_parallel
 from aisleflow.sources.scratch import materialize
 
 MEASURES = ("sessions", "views", "cart_adds", "purchases")
+MAX_ITERATIONS = 1_000
 
 
 def segment_shoppers(events: DataFrame, segments: int = 5, attempts: int = 4) -> DataFrame:
@@ -30,9 +31,9 @@ def segment_shoppers(events: DataFrame, segments: int = 5, attempts: int = 4) ->
     point = array_to_vector(F.array(*scaled))
     points = materialize(users.groupBy(*MEASURES).count()).withColumn("features", point)
     kmeans = partial(KMeans, k=segments, weightCol="count", predictionCol="segment", tol=1e-2)
-    models = in_parallel(
-        events.sparkSession,
-        *[partial(kmeans(seed=seed, maxIter=100).fit, points) for seed in range(attempts)],
-    )
+    fits = [kmeans(seed=seed, maxIter=MAX_ITERATIONS).fit for seed in range(attempts)]
+    models = in_parallel(events.sparkSession, *[partial(fit, points) for fit in fits])
     best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= MAX_ITERATIONS:
+        raise RuntimeError(f"The segments did not converge in {MAX_ITERATIONS} iterations")
     return best.transform(users.withColumn("features", point)).drop("features")

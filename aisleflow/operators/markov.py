@@ -1,71 +1,93 @@
-"""Expected visits in an absorbing Markov chain, from which removal effects follow."""
+"""Expected visits in an absorbing Markov chain, from which removal effects follow.
+
+The visits are entries of the inverse of ``I - moves``. That inverse is dense, but only its diagonal
+is wanted, and selected inversion (Takahashi et al., 1973) gets it exactly from sparse tables.
+States are eliminated in waves, those with the fewest neighbours first, so that the many rare states
+go at once and hubs last. The waves are then undone, filling in the inverse only between neighbours.
+"""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aisleflow.operators.joins import skew_join
-from aisleflow.schema import DOUBLE, TEXT, record
-from aisleflow.session import small_table
 from aisleflow.sources.scratch import materialize
 
-MAX_DENSE_STATES = 1_000
 
-_RESULT = record(state=TEXT, own_visits=DOUBLE, reward=DOUBLE)
+def _neighbours(terms: DataFrame) -> DataFrame:
+    """Each pair of neighbours both ways round, with the share ``out`` to ``b`` and ``back``."""
+    sums = [F.sum(name).alias(name) for name in ("out", "back")]
+    return materialize(terms.toDF("a", "b", "out", "back").groupBy("a", "b").agg(*sums))
 
 
-def _by_inversion(states: DataFrame, moves: DataFrame) -> DataFrame:
-    nodes, edges = states.toArrow().to_pandas(), moves.toArrow().to_pandas()
-    index = pd.Index(nodes["state"])
-    chain = np.zeros((len(index), len(index)))
-    chain[index.get_indexer(edges["state"]), index.get_indexer(edges["target"])] = edges["share"]
-    visits = np.linalg.inv(np.eye(len(index)) - chain)
-    rewards = visits @ nodes["reward"].to_numpy(float)
-    return small_table(states.sparkSession, zip(index, visits.diagonal(), rewards), _RESULT)
+def _next_wave(pairs: DataFrame, seed: int) -> DataFrame:
+    """The pairs of those states that have fewer neighbours than any neighbour of theirs.
 
+    ``leaving`` is the share of a state's moves that don't return to it at once.
+    """
+    rank = F.struct(F.count("*"), F.xxhash64("b", F.lit(seed)), "b").alias("rank")
+    ranks = pairs.where(F.col("b").isNotNull()).groupBy("b").agg(rank)
+    staying = F.max(F.when(F.col("a") == F.col("b"), F.col("out")))
+    chosen = (
+        skew_join(pairs, ranks, ["b"])
+        .groupBy("a")
+        .agg(F.min("rank")["b"].alias("least"), (1 - staying).alias("leaving"))
+        .where(F.col("a") == F.col("least"))
+        .drop("least")
+    )
+    return materialize(skew_join(pairs.where("NOT a <=> b"), chosen, ["a"]))
 
-def _times(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The terms of a sparse matrix product, still to be summed."""
-    onward = right.toDF("target", "end", "factor")
-    product = F.col("share") * F.col("factor")
-    return skew_join(left, onward, ["target"]).select("state", "end", product).toDF(*left.columns)
 
+def _detours(wave: DataFrame) -> DataFrame:
+    """Every way from ``before`` into a ``state`` of the wave and on to ``after``."""
+    entries = wave.selectExpr("a AS state", "b AS before", "back / leaving AS entry", "leaving")
+    exits = wave.selectExpr("a AS state", "b AS after", "out / leaving AS exit")
+    return skew_join(entries, exits, ["state"])
 
-def _by_squaring(states: DataFrame, moves: DataFrame, tolerance: float) -> DataFrame:
-    """Sum the chain's powers, doubling the length of the walks covered in every pass."""
 
-    def summed(terms: DataFrame) -> DataFrame:
-        return materialize(terms.groupBy("state", "target").agg(F.sum("share").alias("share")))
+def _eliminate(pairs: DataFrame, wave: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        pairs = skew_join(pairs, wave.select(F.col("a").alias(end)), [end], "left_anti")
+    share = "entry * leaving * exit"
+    shortcuts = f"stack(2, before, after, {share}, 0D, after, before, 0D, {share})"
+    return _neighbours(pairs.union(_detours(wave).selectExpr(shortcuts)))
 
-    visits = states.select("state", F.col("state").alias("target"), F.lit(1.0).alias("share"))
-    power = summed(moves)
-    while not power.groupBy("state").agg(F.sum("share").alias("left")).where(
-        F.col("left") > tolerance
-    ).isEmpty():
-        visits = summed(visits.union(_times(power, visits)))
-        power = summed(_times(power, power))
-    own = F.when(F.col("target") == F.col("state"), F.col("share"))
-    return (
-        skew_join(visits, states.select(F.col("state").alias("target"), "reward"), ["target"])
-        .groupBy("state")
-        .agg(F.sum(own).alias("own_visits"), F.sum(F.expr("share * reward")).alias("reward"))
+
+def _restore(visits: DataFrame, wave: DataFrame) -> DataFrame:
+    """The visits between each state of a wave and its neighbours or itself."""
+    terms = """stack(3,
+        state, before, exit * visits, 0D,
+        after, state, visits * entry, 0D,
+        state, state, exit * visits * entry, 1 / leaving) AS (after, before, returning, direct)"""
+    return materialize(
+        skew_join(_detours(wave), visits, ["after", "before"])
+        .selectExpr(terms)
+        .groupBy("after", "before")
+        .agg((F.sum("returning") + F.max("direct")).alias("visits"))
+        .union(visits)
     )
 
 
-def walk_expectations(
-    states: DataFrame,
-    moves: DataFrame,
-    max_dense_states: int = MAX_DENSE_STATES,
-    tolerance: float = 1e-12,
-) -> DataFrame:
-    """For a walk from each ``state``: its visits to that state, and the ``reward`` it collects.
+def walk_expectations(states: DataFrame, moves: DataFrame) -> DataFrame:
+    """For a walk from each ``state``: its ``own_visits`` there, and the ``reward`` it collects.
 
-    ``states`` has ``state`` (text) and the ``reward`` of one visit. ``moves`` has ``state``,
-    ``target`` and ``share``; what a state's shares lack of 1 ends the walk. A small chain is
-    inverted as a matrix. A larger one stays distributed and is solved by repeated squaring.
+    ``states`` has ``state`` (text, not null) and the ``reward`` of one visit. ``moves`` has
+    ``state``, ``target`` and ``share``; what a state's shares lack of 1 ends the walk.
     """
-    states, moves = states.select("state", "reward"), moves.select("state", "target", "share")
-    if states.count() <= max_dense_states:
-        return _by_inversion(states, moves)
-    return _by_squaring(states, moves, tolerance)
+    # Rewards are moves to one more state, null, which is never eliminated.
+    rewards = "stack(3, state, state, 0D, 0D, state, NULL, reward, 0D, NULL, state, 0D, reward)"
+    shares = "stack(2, state, target, share, 0D, target, state, 0D, share)"
+    pairs, waves = _neighbours(states.selectExpr(rewards).union(moves.selectExpr(shares))), []
+    while not (wave := _next_wave(pairs, seed=len(waves))).isEmpty():
+        waves.append(wave)
+        pairs = _eliminate(pairs, wave)
+    visits = pairs.selectExpr("a AS after", "b AS before", "1D AS visits")
+    for wave in reversed(waves):
+        visits = _restore(visits, wave)
+    return (
+        visits.where(F.col("after").isNotNull())
+        .groupBy(F.col("after").alias("state"))
+        .agg(
+            F.expr("max(visits) FILTER (WHERE before = after) AS own_visits"),
+            F.expr("max(visits) FILTER (WHERE before IS NULL) AS reward"),
+        )
+    )

@@ -4,9 +4,13 @@ This is a prefix-filter join (Chaudhuri, Ganti and Kaushik, 2006). An item that
 groups with a partner can sit out its ``t - 1`` largest groups and still meet every such partner
 in another one. So a crawler's session with the whole catalogue makes no pairs; it is only looked
 up for the pairs found elsewhere.
+
+The smaller item of a pair needs at least what two items of its own size would, so in that role it
+sits out more (Xiao et al., 2008). A large group thus makes pairs only with items whose large groups
+alone would match them with an item like themselves.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,42 +21,59 @@ from aisleflow.sources.scratch import materialize
 # Groups up to this size are paired directly. What is left of larger ones is cut into such tiles.
 TILE_ITEMS = 32
 
+_ROLES = ("smaller", "larger")
+
 
-def _with_cutoffs(members: DataFrame, needed_by_item: Callable[[Column], Column]) -> DataFrame:
-    """Add the group's size and ``entry``: the item, its size and which groups it sits out."""
+def _with_cutoffs(members: DataFrame, needs: Mapping[str, Column]) -> DataFrame:
+    """Add the group's size and an entry for each role: the item, its size and what it sits out."""
     item_sizes = members.groupBy("item").agg(F.count("*").alias("size"))
     group_sizes = members.groupBy("group").agg(F.count("*").alias("group_size"))
-    needed = needed_by_item(F.col("size"))
     sized = skew_join(members, group_sizes.where("group_size > 1"), ["group"])
-    sized = materialize(skew_join(sized, item_sizes.where(F.col("size") >= needed), ["item"]))
+    eligible = item_sizes.where(F.col("size") >= needs["larger"])
+    sized = materialize(skew_join(sized, eligible, ["item"]))
     largest_first = Window.partitionBy("item").orderBy(F.desc("group_size"))
+    limit = F.struct(F.col("group_size").alias("cutoff"), "sat_out")
     cutoffs = (
         sized.where(F.col("group_size") > TILE_ITEMS)
         .groupBy("item", "size", "group_size")
         .count()
         .withColumn("sat_out", F.sum("count").over(largest_first))
-        .where(F.col("sat_out") < needed)
         .groupBy("item")
-        .agg(F.min("group_size").alias("cutoff"), F.max("sat_out").alias("sat_out"))
-    )
-    entry = F.struct(
-        F.coalesce("cutoff", F.lit(2**63 - 1)).alias("cutoff"),
-        "item",
-        "size",
-        F.coalesce("sat_out", F.lit(0)).alias("sat_out"),
+        .agg(*[F.min(F.when(F.col("sat_out") < needs[role], limit)).alias(role) for role in needs])
     )
+
+    def entry(role: str) -> Column:
+        return F.struct(
+            F.coalesce(f"{role}.cutoff", F.lit(2**63 - 1)).alias("cutoff"),
+            "item",
+            "size",
+            F.coalesce(f"{role}.sat_out", F.lit(0)).alias("sat_out"),
+        ).alias(role)
+
     entries = skew_join(sized, cutoffs, ["item"], "left")
-    return materialize(entries.select("group", "group_size", entry.alias("entry")))
+    return materialize(entries.select("group", "group_size", *map(entry, needs)))
 
 
-def _meetings(present: DataFrame) -> DataFrame:
+def _meetings(entries: DataFrame) -> DataFrame:
     """One row per group and two entries in it, with ``low`` the one that sits out more."""
-    tiles = F.ceil(F.col("group_size") / TILE_ITEMS)
-    own, every = F.pmod(F.xxhash64("entry.item"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
-    entry = F.col("entry")
-    lows = present.select("group", own.alias("row"), every.alias("column"), entry.alias("low"))
-    highs = present.select("group", every.alias("row"), own.alias("column"), entry.alias("high"))
-    return lows.join(highs, ["group", "row", "column"]).where(F.col("low") < F.col("high"))
+    present = {role: F.col("group_size") < F.col(f"{role}.cutoff") for role in _ROLES}
+    counts = [F.ceil(F.count_if(present[at]) / TILE_ITEMS).alias(f"{at}_tiles") for at in _ROLES]
+    large = entries.where(F.col("group_size") > TILE_ITEMS).groupBy("group").agg(*counts)
+    tiled = skew_join(entries, large, ["group"], "left").fillna(1)
+
+    def side(role: str, other: str) -> DataFrame:
+        own = F.pmod(F.xxhash64(f"{role}.item"), F.col(f"{role}_tiles"))
+        every = F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1))
+        there = tiled.where(present[role] & (F.col(f"{other}_tiles") > 0))
+        return there.select("group", role, own.alias(f"{role}_tile"), every.alias(f"{other}_tile"))
+
+    smaller, larger = (F.struct(f"{role}.size", f"{role}.item") for role in _ROLES)
+    return (
+        side("smaller", "larger")
+        .join(side("larger", "smaller"), ["group", "smaller_tile", "larger_tile"])
+        .where(smaller < larger)
+        .select(F.least(*_ROLES).alias("low"), F.greatest(*_ROLES).alias("high"))
+    )
 
 
 def overlapping_pairs(
@@ -63,28 +84,31 @@ def overlapping_pairs(
     """The pairs of items that share at least ``needed(size_a, size_b)`` groups.
 
     ``members`` has distinct rows of ``group`` and ``item``, and is read several times. An item's
-    size is its number of groups. ``needed`` is symmetric, and ``needed_by_item(size)`` is a lower
-    bound on what an item shares with any partner that qualifies.
+    size is its number of groups. ``needed`` is symmetric and never falls as a size grows, and
+    ``needed_by_item(size)`` is a lower bound on what an item shares with any qualifying partner.
 
     Returns ``item_a`` (the lesser), ``item_b``, ``size_a``, ``size_b`` and ``shared``.
     """
-    entries = _with_cutoffs(members, needed_by_item)
-    sits_out = F.col("group_size") >= F.col("entry.cutoff")
+    size = F.col("size")
+    least = needed_by_item(size)
+    needs = {"smaller": F.greatest(least, needed(size, size)), "larger": least}
+    entries = _with_cutoffs(members, needs)
     enough = needed(F.col("low.size"), F.col("high.size"))
     candidates = (
-        _meetings(entries.where(~sits_out))
+        _meetings(entries)
         .where(F.least("low.size", "high.size") >= enough)
         .groupBy("low", "high")
         .agg(F.count("*").alias("met"))
         .where(F.col("met") + F.col("low.sat_out") >= enough)
     )
     # Any shared group in which the two didn't meet is one that the low entry sat out.
-    missed = entries.where(sits_out).select(F.col("entry").alias("low"), "group")
-    in_large = entries.where(F.col("group_size") > TILE_ITEMS).select(
-        F.col("entry").alias("high"), "group", F.lit(1).alias("hit")
+    in_large = entries.where(F.col("group_size") > TILE_ITEMS).withColumn(
+        "entry", F.explode(F.array_distinct(F.array(*_ROLES)))
     )
+    missed = in_large.where("group_size >= entry.cutoff").selectExpr("entry AS low", "group")
+    hits = in_large.selectExpr("entry AS high", "group", "1 AS hit")
     looked_up = skew_join(candidates, missed, ["low"], "left")
-    looked_up = skew_join(looked_up, in_large, ["high", "group"], "left")
+    looked_up = skew_join(looked_up, hits, ["high", "group"], "left")
     sides = [F.struct(f"{side}.item", f"{side}.size") for side in ("low", "high")]
     first, second = F.least(*sides), F.greatest(*sides)
     return (

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aisleflow.operators.joins import skew_join
-from aisleflow.session import settings
+from aisleflow.session import side_session
 from aisleflow.sources.scratch import materialize
 
 STEPS_PER_PASS = 10
@@ -51,13 +51,50 @@ def _fixed_plan(spark: SparkSession, rows: int) -> dict[str, str]:
     return {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
 
 
-def _next_pass(totals: DataFrame, seeds: DataFrame, links: DataFrame) -> DataFrame:
-    """The totals some steps later, beside what they were ``before``."""
-    before, summed = totals.withColumnRenamed("total", "before"), F.sum("total").alias("total")
-    for _ in range(STEPS_PER_PASS):
-        flow = totals.join(links, _ADDRESS).selectExpr("target_slot", "target", "share * total")
-        totals = seeds.union(flow).groupBy(_ADDRESS).agg(summed)
-    return materialize(totals.join(before, _ADDRESS, "left").fillna({"before": 0.0}))
+class Flow:
+    """The step ``values = seeds + links · values``, for each column of ``seeds`` beside ``node``.
+
+    Steps run in a session of their own, as do ``seeds`` and the states made from them.
+    """
+
+    def __init__(self, seeds: DataFrame, links: DataFrame, max_links: int = LINKS_PER_TASK):
+        self._caller, self._values = seeds.sparkSession, seeds.drop("node").columns
+        self._session = side_session(self._caller)
+        self._links = materialize(_with_relays(links, max_links), self._session)
+        self.seeds = self._addressed(seeds)
+        rows = self._links.count() + self.seeds.count()
+        for key, value in _fixed_plan(self._caller, rows).items():
+            self._session.conf.set(key, value)
+
+    def _addressed(self, nodes: DataFrame) -> DataFrame:
+        rows = nodes.select(*_address("node"), *self._values).toDF(*_ADDRESS, *self._values)
+        return materialize(rows, self._session)
+
+    def _moved(self, state: DataFrame, links: DataFrame) -> DataFrame:
+        amounts = [f"share * {name}" for name in self._values]
+        return state.join(links, _ADDRESS).selectExpr("target_slot", "target", *amounts)
+
+    def resume(self, nodes: DataFrame) -> DataFrame:
+        """The state in which nodes, and their relays, have the given values."""
+        state, to_relay = self._addressed(nodes), F.col("target_slot") != _address("target")[0]
+        return state.union(self._moved(state, self._links.where(to_relay)))
+
+    def next_pass(self, state: DataFrame) -> DataFrame:
+        """The state some steps later, with each earlier value as ``<name>_before``."""
+        names = [f"{name}_before" for name in self._values]
+        state = state.select(*_ADDRESS, *self._values)
+        before, sums = state.toDF(*_ADDRESS, *names), [F.sum(at).alias(at) for at in self._values]
+        for _ in range(STEPS_PER_PASS):
+            state = self.seeds.union(self._moved(state, self._links)).groupBy(_ADDRESS).agg(*sums)
+        return materialize(state.join(before, _ADDRESS, "left").fillna(0.0, names))
+
+    def of_nodes(self, state: DataFrame) -> DataFrame:
+        """A state without its relays."""
+        return state.where(F.col("slot") == _address("node")[0])
+
+    def result(self, state: DataFrame, *columns: Column | str) -> DataFrame:
+        """Each ``node`` of a state with some columns, back in the caller's session."""
+        return materialize(self.of_nodes(state).select("node", *columns), self._caller)
 
 
 def propagate(
@@ -74,15 +111,11 @@ def propagate(
     seed. ``tolerance`` is relative to each total, so small totals are as accurate as large ones,
     and a node that no seed reaches stays exactly 0.
     """
-    links = materialize(_with_relays(links, max_links))
-    slot, node = _address("node")
-    seeds = materialize(seeds.select(slot, node, F.expr("double(seed)")).toDF(*_ADDRESS, "total"))
-    totals = seeds.withColumn("total", F.col("total") * first_guess)
-    change = F.abs(F.col("total") - F.col("before"))
-    spark = links.sparkSession
-    with settings(spark, _fixed_plan(spark, links.count() + seeds.count())):
-        for passes in count(1):
-            totals = _next_pass(totals.drop("before"), seeds, links)
-            # The more passes a flow has needed, the more of its change is still to come.
-            if totals.where(change * passes > tolerance * F.col("total")).count() == 0:
-                return totals.where(F.col("slot") == slot).select("node", "total")
+    flow = Flow(seeds.selectExpr("node", "double(seed) AS total"), links, max_links)
+    totals = flow.seeds.withColumn("total", F.col("total") * first_guess)
+    change = F.abs(F.col("total") - F.col("total_before"))
+    for passes in count(1):
+        totals = flow.next_pass(totals)
+        # The more passes a flow has needed, the more of its change is still to come.
+        if totals.where(change * passes > tolerance * F.col("total")).count() == 0:
+            return flow.result(totals, "total")

@@ -4,6 +4,7 @@ import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from copy import copy
 from typing import TypeVar
 
 import pyarrow as pa
@@ -22,8 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs one more shuffle after the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Repeated names in a nested JSON value are no reason to reject a payload as malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # A few months of date folders are listed faster than a job to list them can start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # A refresh has more generated stages than the default cache holds, and repeats them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -57,6 +58,15 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def side_session(spark: SparkSession) -> SparkSession:
+    """A session that starts with the caller's settings, and whose own affect no other job."""
+    # PySpark makes each new session object the default one, so the caller's is copied instead.
+    session = copy(spark)
+    vars(session).pop("conf", None)
+    session._jsparkSession = spark._jsparkSession.cloneSession()
+    return session
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that several actions read. Lineage stays, so lost blocks are recomputed."""

@@ -1,8 +1,9 @@
-"""Strict decoding of JSON payloads into event columns, inside the JVM.
+"""Strict decoding of JSON payloads into event columns.
 
 ``from_json`` under the event schema is too forgiving for a schema check: it turns numbers into
 text, reads ``"NaN"`` as a float and ignores whatever follows the first value. So fields are
 parsed as variants, which keep their JSON type, and each is converted only if that type fits.
+Only the few payloads that Spark's parser can't settle leave the JVM.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aisleflow.schema import EVENT_FIELDS, FLOAT, INT, LONG, REQUIRED_FIELDS, TEXT, record
+from aisleflow.sources.json_flattening import flattened
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -49,9 +51,16 @@ def _with_fields(payloads: DataFrame, fields: T.StructType | T.MapType) -> DataF
         & (F.size(body) == 2)
         & (F.get(body, 1)["seal"].try_cast(LONG) == seal)
     )
+    names = fields.names if isinstance(fields, T.StructType) else None
+    floats = [name for name in names or [] if EVENT_FIELDS.get(name) == FLOAT]
+    kinds = F.array(*[F.schema_of_variant(F.get(body, 0)[name]) for name in floats], F.lit(""))
+    settled = is_one_object & ~F.array_contains(kinds, "DOUBLE").eqNullSafe(True)
+    doubtful = F.when(F.col("_settled"), F.lit(None)).otherwise(payload)
+    reread = F.try_parse_json(flattened(doubtful, names)).cast(fields)
     return (
         payloads.select("*", _computed_once(parsed.alias("_parsed")))
-        .withColumn("_fields", F.when(is_one_object, F.get(body, 0)))
+        .withColumn("_settled", settled)
+        .withColumn("_fields", F.when(F.col("_settled"), F.get(body, 0)).otherwise(reread))
         .select(*payloads.columns, _computed_once("_fields"))
     )
 

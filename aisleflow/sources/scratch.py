@@ -25,13 +25,14 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Write rows to the shared folder and read them back, for the life of the application.
 
     This cuts the lineage in a way that outlives executors. Later steps also get column pruning,
-    counts from file footers and a true size to choose joins by.
+    counts from file footers and a true size to choose joins by. With a ``reader``, the rows move
+    to that session.
     """
     spark = rows.sparkSession
     path = Folder(spark, scratch_root(spark)).new_temporary()
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return (reader or spark).read.schema(rows.schema).parquet(path)

@@ -17,7 +17,7 @@ from aisleflow.learning.queries import EVENT_CUTOFF
 from aisleflow.learning.segments import MEASURES
 from aisleflow.schema import REVENUE_ARCHIVE
 from aisleflow.warehouse.inputs import staged_events
-from tests.support import START, ask, assert_same_rows, event, rows_of, staged_of, table_of
+from tests.support import START, ask, assert_same_rows, at, event, rows_of, staged_of, table_of
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -303,3 +303,25 @@ def test_price_response_recovers_planted_elasticities(spark):
     assert {row.category for row in result} == set(planted)
     for row in result:
         assert abs(row.elasticity - planted[row.category]) < 3 * row.standard_error < 0.5
+
+
+def test_price_response_counts_every_addition_and_never_ends_unconverged(spark, monkeypatch):
+    seen = [("view_item", 1.0), ("view_item", 2.0), ("add_to_cart", 1.0), ("add_to_cart", 3.0)]
+    seen += [("add_to_cart", None), ("add_to_cart", 1.0)]
+    rows = [event(f"e{n}", n, name, product_id="p", price=p) for n, (name, p) in enumerate(seen)]
+    (fit,) = elasticity.price_response(staged_of(spark, rows)).collect()
+    assert (fit.views, fit.cart_adds) == (2, 4)
+    monkeypatch.setattr(elasticity, "MAX_NEWTON_STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        elasticity.price_response(staged_of(spark, rows))
+
+
+def test_next_action_never_depends_on_later_events(spark):
+    def chances(*later: str) -> list:
+        past = [event(f"p{n}", n, "purchase" if n % 3 else "view_item") for n in range(9)]
+        names = enumerate(["view_item", *later])
+        rows = past + [event(f"e{n}", 1000 + n, name, session_id="new") for n, name in names]
+        predicted = propensity.next_action(staged_of(spark, rows), at(500))
+        return predicted.where("event_id = 'e0'").first().probabilities
+
+    assert chances() == chances("add_to_cart", "view_item", "add_to_cart")

@@ -12,14 +12,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from aisleflow.analytics import paths, products
+from aisleflow.analytics import attribution, paths, products, walks
 from aisleflow.operators.components import connected_components
 from aisleflow.operators.itemsets import frequent_itemsets
 from aisleflow.operators.joins import skew_join, with_version_at
 from aisleflow.operators.markov import walk_expectations
 from aisleflow.operators.ordered import running_max, running_sum, with_neighbours, with_running
 from aisleflow.operators.overlaps import overlapping_pairs
-from aisleflow.operators.propagation import propagate
+from aisleflow.operators.propagation import Flow, propagate
 from aisleflow.operators.ranking import exact_quantiles, latest_per_key
 from aisleflow.schema import DOUBLE, LONG, TEXT, TIME, record
 from aisleflow.session import small_table
@@ -201,15 +201,58 @@ def test_propagation_solves_the_linear_system(table, rng, max_links):
     assert_same_rows(totals, zip(map(str, range(60)), exact.tolist()), tolerance=1e-3)
 
 
-def test_large_chains_are_solved_like_small_ones(table, rng):
-    states = table([(str(number), rng.random()) for number in range(12)], state=TEXT, reward=DOUBLE)
-    links = [(str(s), str(t), 0.3) for s in range(11) for t in rng.sample(range(12), 3)]
-    moves = table(links, state=TEXT, target=TEXT, share=DOUBLE)
+@pytest.mark.parametrize("size", [10, 2_000])
+def test_walk_expectations_equal_the_inverse(table, rng, size):
+    chain, rewards = np.zeros((size, size)), [rng.random() for _ in range(size)]
+    for state in range(size - 1):
+        chain[state, rng.randrange(3)] += 0.5
+        chain[rng.randrange(3), state] += 0.3 / size
+        chain[state, rng.randrange(size)] += 0.1 * (state % 5 == 0)
+    states = table(zip(map(str, range(size)), rewards), state=TEXT, reward=DOUBLE)
+    links = [(str(s), str(t), chain[s, t]) for s, t in zip(*chain.nonzero())]
+    visits = np.linalg.inv(np.eye(size) - chain)
     assert_same_rows(
-        walk_expectations(states, moves, max_dense_states=0), walk_expectations(states, moves)
+        walk_expectations(states, table(links, state=TEXT, target=TEXT, share=DOUBLE)),
+        zip(map(str, range(size)), visits.diagonal().tolist(), (visits @ rewards).tolist()),
     )
 
 
+@pytest.mark.parametrize("products_seen, views", [(2, 2_000), (300, 300)])
+def test_a_long_session_needs_few_passes(spark, monkeypatch, products_seen, views):
+    def browse(session: str) -> list[dict]:
+        ids = [(f"{session}{n}", n, f"p{n % products_seen}") for n in range(views)]
+        return [event(name, n, session_id=session, product_id=seen) for name, n, seen in ids]
+
+    passes, next_pass = [], Flow.next_pass
+    monkeypatch.setattr(Flow, "next_pass", lambda *given: passes.append(1) or next_pass(*given))
+    rows = [*browse("buys"), event("last", views, "purchase", session_id="buys"), *browse("leaves")]
+    chances = walks.purchase_reach(staged_of(spark, rows)).where("event_name = 'view_item'")
+    assert_same_rows(chances.select("probability"), [(0.5,)] * products_seen, tolerance=1e-3)
+    assert len(passes) < 8
+
+
+def test_three_crawlers_do_not_pair_up_the_catalogue(spark):
+    # Each product has seven sessions of its own, which only the first two products share.
+    own = "concat(greatest(id div 10, 1), '-', id % 10)"
+    views = spark.range(2_000_000).selectExpr(
+        "'view_item' AS event_name",
+        "string(id div 10) AS product_id",
+        f"if(id % 10 < 3, concat('crawler', id % 10), {own}) AS session_id",
+    )
+    assert rows_of(products.similar_audiences(views)) == [("0", "1", 1.0)]
+
+
+def test_attribution_holds_any_finite_cart(spark):
+    carts = {"a": 3e38, "b": 1e23, "c": 12.5}
+    rows = [
+        event(source, number * 10**6, "purchase", session_id=source, utm_source=source)
+        | {"cart_total": cart}
+        for number, (source, cart) in enumerate(carts.items())
+    ]
+    expected = [(source, cart, cart, cart) for source, cart in carts.items()]
+    assert_same_rows(attribution.multi_touch(staged_of(spark, rows)), expected, tolerance=1e-6)
+
+
 @pytest.mark.parametrize("count", [2, 20])
 def test_paths_do_not_depend_on_which_sessions_count_as_long(spark, dataset, count):
     events = staged_actions(spark, dataset)
