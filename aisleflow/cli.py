@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,8 +12,12 @@ from aisleflow.catalog import all_queries
 from aisleflow.functions.clock import as_utc
 from aisleflow.plans import dead_letters, maintenance
 from aisleflow.plans.continuous import refresh_beside, refresh_with_retry
+from aisleflow.plans.export import PlainExport
+from aisleflow.plans.quarantine import replay_frames
 from aisleflow.plans.refresh import RefreshReport, publish_models
+from aisleflow.plans.rollback import roll_back
 from aisleflow.session import build_session
+from aisleflow.sources.avro_frames import read_registry
 from aisleflow.sources.lake import Lake, read_dates
 from aisleflow.sources.table import MAX_FILE_ROWS, Table
 from aisleflow.sources.topic import file_topic, kafka_topic
@@ -55,17 +59,27 @@ def _compact_tables(tables: Sequence[Table]) -> None:
             print(f"{table.path}: {len(partitions)} partitions compacted")
 
 
+def _exports(spark: SparkSession, options: Options) -> list[PlainExport]:
+    lake, warehouse = _lake(spark, options), Warehouse(spark, options.warehouse)
+    tables = lake.tables() + list(warehouse.models().values())
+    return [
+        PlainExport(table, f"{options.export}/{table.path.rpartition('/')[2]}")
+        for table in tables
+        if table.partition_by == "event_date"
+    ]
+
+
 def _ingest(spark: SparkSession, options: Options) -> None:
     """Stream a topic into the lakes; given a warehouse, also refresh and compact half-hourly."""
     lake, size, keep_late = _lake(spark, options), options.batch_size, options.keep_late
-    run = StreamRun(options.checkpoints, None if options.once else CHECKPOINT_INTERVAL)
+    interval = None if options.once else CHECKPOINT_INTERVAL
+    run = StreamRun(options.checkpoints, interval, options.state_partitions)
     if options.registry:
         if options.kafka:
             frames = kafka_topic(spark, options.kafka, options.source, size)
         else:
             frames = file_topic(spark, options.source, schema.FRAMES, size)
-        registry = spark.read.schema(schema.WRITER_SCHEMAS).parquet(options.registry)
-        queries = ingest.start_frame_ingest(frames, registry, lake, run, keep_late)
+        queries = ingest.start_frame_ingest(frames, options.registry, lake, run, keep_late)
     elif options.json:
         payloads = file_topic(spark, options.source, schema.PAYLOADS, size)
         queries = ingest.start_payload_ingest(payloads, lake, run, keep_late)
@@ -74,9 +88,12 @@ def _ingest(spark: SparkSession, options: Options) -> None:
         queries = ingest.start_ingest(deliveries, lake, run, keep_late)
     if options.warehouse:
         warehouse = Warehouse(spark, options.warehouse)
-        for report in refresh_beside(queries, lake, warehouse, lookback=options.lookback):
+        exports = _exports(spark, options) if options.export else []
+        for report in refresh_beside(queries, lake, warehouse):
             _print_report(report)
             _compact_tables(lake.tables() + warehouse.tables())
+            for export in exports:
+                export.update()
     else:
         await_all(*queries)
 
@@ -85,11 +102,29 @@ def _refresh(spark: SparkSession, options: Options) -> int:
     """Refresh the warehouse from the lakes. Exits with 1 if an error-level check fails."""
     run_time = as_utc(options.run_time or datetime.now(UTC))
     lake, warehouse = _lake(spark, options), Warehouse(spark, options.warehouse)
-    report = refresh_with_retry(lake, warehouse, run_time, lookback=options.lookback)
+    report = refresh_with_retry(lake, warehouse, run_time)
     _print_report(report)
     return int(report.failed)
 
 
+def _rollback(spark: SparkSession, options: Options) -> None:
+    """Restore the warehouse to its state before the refresh of a run time."""
+    for name in roll_back(Warehouse(spark, options.warehouse), options.run_time):
+        print(f"{name} restored")
+
+
+def _export(spark: SparkSession, options: Options) -> None:
+    """Copy the lakes and facts into plain date folders that any Parquet reader understands."""
+    for export in _exports(spark, options):
+        export.update()
+
+
+def _replay_frames(spark: SparkSession, options: Options) -> None:
+    """Decode the frames again that were quarantined because their schema was unknown."""
+    outcomes = replay_frames(_lake(spark, options), read_registry(spark, options.registry))
+    outcomes.groupBy("outcome").count().show()
+
+
 def _compact(spark: SparkSession, options: Options) -> None:
     """Merge the small files of the lakes, and those of a warehouse if one is given."""
     _compact_tables(_lake(spark, options).tables())
@@ -155,15 +190,6 @@ def _query(spark: SparkSession, options: Options) -> None:
     _show(all_queries()[options.name](spark, options.dataset), options)
 
 
-def _add_lookback_option(command: argparse.ArgumentParser) -> None:
-    command.add_argument(
-        "--lookback",
-        metavar="DAYS",
-        type=lambda days: timedelta(days=float(days)),
-        help="stage the lake only from this long before the newest stored facts; default: all",
-    )
-
-
 def _add_ingest_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--source", required=True, help="a folder of Parquet files, or a topic")
     command.add_argument("--checkpoints", required=True, help="where the job's progress is kept")
@@ -176,7 +202,8 @@ def _add_ingest_options(command: argparse.ArgumentParser) -> None:
     ending = command.add_mutually_exclusive_group()
     ending.add_argument("--once", action="store_true", help="stop when the source is drained")
     ending.add_argument("--warehouse", help="refresh this warehouse beside the ingest")
-    _add_lookback_option(command)
+    command.add_argument("--export", help="with --warehouse: keep plain copies in this new folder")
+    command.add_argument("--state-partitions", type=int, help="fixed by the job's first start")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -195,7 +222,9 @@ def _parser() -> argparse.ArgumentParser:
     _add_ingest_options(add("ingest", _ingest, "lake"))
     refresh = add("refresh", _refresh, "lake", "warehouse")
     refresh.add_argument("--run-time", type=datetime.fromisoformat, help="in UTC; default: now")
-    _add_lookback_option(refresh)
+    add("rollback", _rollback, "warehouse").add_argument("run_time", type=datetime.fromisoformat)
+    add("export", _export, "lake", "warehouse").add_argument("export", help="a new folder")
+    add("replay-frames", _replay_frames, "lake", "registry")
     add("compact", _compact, "lake").add_argument("--warehouse", help="the warehouse folder")
     add("replay-dead-letters", _replay_dead_letters, "lake")
     backfill = add("backfill-revenue", _backfill_revenue, "lake")

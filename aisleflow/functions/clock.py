@@ -72,6 +72,11 @@ def date_key(time: Column) -> Column:
     return time.cast("date").cast("string")
 
 
+def folder_date(name: Column) -> Column:
+    """The date that a lake folder's name stands for; null if it isn't a :func:`date_key`."""
+    return F.when(name.rlike(r"\A\d{4}-\d\d-\d\d\z"), name.try_cast("date"))
+
+
 def week_start(time: Column) -> Column:
     """The date of the Monday on or before a time or date."""
     return F.trunc(time.cast("date"), "week")

@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql.streaming import StreamingQuery
@@ -17,29 +17,37 @@ from aisleflow.warehouse.tables import Warehouse
 log = logging.getLogger(__name__)
 
 
+class Clock:
+    """The wall clock. A replay puts a clock of its own in its place."""
+
+    def now(self) -> datetime:
+        """The present moment, in UTC."""
+        return as_utc(datetime.now(UTC))
+
+    def wait(self) -> None:
+        """Let some time pass."""
+        time.sleep(1)
+
+
 def refresh_with_retry(
-    lake: Lake,
-    warehouse: Warehouse,
-    run_time: datetime,
-    pause: timedelta = MINUTE,
-    lookback: timedelta | None = None,
+    lake: Lake, warehouse: Warehouse, run_time: datetime, pause: timedelta = MINUTE
 ) -> RefreshReport:
     """Refresh, and try once more with the same run time if the first attempt breaks off."""
     try:
-        return refresh(lake, warehouse, run_time, lookback=lookback)
+        return refresh(lake, warehouse, run_time)
     except Exception as error:
         log.warning("The refresh of %s broke off and will be retried: %s", run_time, error)
         time.sleep(pause.total_seconds())
-        return refresh(lake, warehouse, run_time, lookback=lookback)
+        return refresh(lake, warehouse, run_time)
 
 
 def on_the_clock(
-    ingest: Sequence[StreamingQuery], period: timedelta = SNAPSHOT_PERIOD
+    ingest: Sequence[StreamingQuery], period: timedelta = SNAPSHOT_PERIOD, clock: Clock = Clock()
 ) -> Iterator[datetime]:
     """Yield each multiple of ``period`` as it comes, while the ingest runs. Missed ones lapse."""
 
     def latest() -> datetime:
-        return EPOCH + (as_utc(datetime.now(UTC)) - EPOCH) // period * period
+        return EPOCH + (clock.now() - EPOCH) // period * period
 
     last = latest()
     while all(query.isActive for query in ingest):
@@ -47,24 +55,20 @@ def on_the_clock(
             last = latest()
             yield last
         else:
-            time.sleep(1)
+            clock.wait()
 
 
 def refresh_beside(
-    ingest: Sequence[StreamingQuery],
-    lake: Lake,
-    warehouse: Warehouse,
-    run_times: Iterable[datetime] | None = None,
-    lookback: timedelta | None = None,
+    ingest: Sequence[StreamingQuery], lake: Lake, warehouse: Warehouse, clock: Clock = Clock()
 ) -> Iterator[RefreshReport]:
-    """Refresh from the growing lakes at each run time, by default every half hour.
+    """Refresh from the growing lakes every half hour, until the ingest ends.
 
     A refresh sees the batches that were committed when it began. A failed check is reported and
     the system goes on. If the ingest fails, or a refresh breaks off twice, everything stops with
     that error.
     """
     with stopping(ingest):
-        for run_time in on_the_clock(ingest) if run_times is None else run_times:
+        for run_time in on_the_clock(ingest, clock=clock):
             raise_if_failed(ingest)
-            yield refresh_with_retry(lake, warehouse, run_time, lookback=lookback)
+            yield refresh_with_retry(lake, warehouse, run_time)
         raise_if_failed(ingest)

@@ -1,5 +1,7 @@
 """Repairing dead letters and sending them back. Safe to repeat, and to run beside the ingest."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,14 +71,23 @@ def replay_dead_letters(lake: Lake) -> DataFrame:
     The clean lake is written first. If the job breaks off after that, the next replay finds those
     events already clean, so no row is lost or appended twice.
     """
+    return prepare_replay(lake)()
+
+
+def prepare_replay(lake: Lake) -> Callable[[], DataFrame]:
+    """Write the rows that :func:`replay_dead_letters` repairs; returns the step that commits."""
     folders = lake.dead_letters.folders()
     outcomes = materialize(repair_dead_letters(lake.dead_letters.read(folders), lake.clean.read()))
     repaired = outcomes.where(F.col("outcome") == "repaired")
     written = lake.clean.write(clean_rows(repaired).withColumn("replayed", F.lit(True)))
-    if written:
-        lake.clean.publish(written)
-        dates = {partition_of(folder) for folder in written}
-        old = [folder for folder in folders if partition_of(folder) in dates]
-        letters, key = lake.dead_letters.read(old), ["log_offset", "event_id"]
-        lake.dead_letters.replace(old, skew_join(letters, repaired, key, "left_anti"))
-    return outcomes
+
+    def commit() -> DataFrame:
+        if written:
+            lake.clean.publish(written)
+            dates = {partition_of(folder) for folder in written}
+            old = [folder for folder in folders if partition_of(folder) in dates]
+            letters, key = lake.dead_letters.read(old), ["log_offset", "event_id"]
+            lake.dead_letters.replace(old, skew_join(letters, repaired, key, "left_anti"))
+        return outcomes
+
+    return commit

@@ -1,10 +1,13 @@
 """Upkeep of the lakes. Each job is safe to repeat, and to run while the ingest appends."""
 
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aisleflow.functions.clock import date_key
+from aisleflow.functions.events import event_time
 from aisleflow.operators.joins import skew_join
 from aisleflow.schema import EVENT_FIELDS, LONG, TEXT, record
 from aisleflow.session import small_table
@@ -52,7 +55,12 @@ def compact(table: Table) -> list[str | None]:
     once. The other rows are cut into slices of a few files each, which many tasks write. The old
     files stay current until the new ones are complete. Returns the partitions that were rewritten.
     """
-    loose, moved = _loose_folders(table), Counter()
+    return prepare_compaction(table)()
+
+
+def prepare_compaction(table: Table) -> Callable[[], list[str | None]]:
+    """Write the files of :func:`compact`, and return the step that commits them."""
+    loose, moved, added = _loose_folders(table), Counter(), []
     for folder, rows in loose.items():
         moved[partition_of(folder)] += rows
     if loose:
@@ -63,8 +71,13 @@ def compact(table: Table) -> list[str | None]:
             "_partition", F.pmod(F.xxhash64(*table.schema.names), slices)
         )
         added = [] if stored.isEmpty() else table.write(sliced, arranged=True)
-        table.publish(added, retired=loose)
-    return sorted(moved, key=str)
+
+    def commit() -> list[str | None]:
+        if loose:
+            table.publish(added, retired=loose)
+        return sorted(moved, key=str)
+
+    return commit
 
 
 def storage_footprint(lake_table: Table) -> DataFrame:
@@ -98,9 +111,10 @@ def drop_replayed_windows(revenue: Table) -> None:
 
 
 def backfill_revenue(deliveries: DataFrame, revenue: Table) -> None:
-    """Recompute revenue, late purchases and open minutes included, for the dates of the purchases.
+    """Recompute revenue, late purchases and open minutes included, for every date with a delivery.
 
     ``deliveries`` must hold whole dates. Stop the stream first if it still has windows open on
     one of them, as it would append those again.
     """
-    revenue.overwrite_partitions(window_revenue(deliveries))
+    dates = [day for (day,) in deliveries.select(date_key(event_time())).distinct().collect()]
+    revenue.overwrite_partitions(window_revenue(deliveries), also=dates)

@@ -1,18 +1,21 @@
 """The batch jobs, run on a dataset folder. Lakes and warehouses go to a new workspace."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import fields
-from datetime import date, datetime, timedelta
-from functools import partial
+from datetime import date, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from aisleflow.functions.clock import week_start
-from aisleflow.plans import dead_letters, maintenance
+from aisleflow.functions.clock import instant, week_start
+from aisleflow.functions.money import amount, cents
+from aisleflow.plans import dead_letters, maintenance, rollback
 from aisleflow.plans.continuous import refresh_beside, refresh_with_retry
+from aisleflow.plans.export import PlainExport
 from aisleflow.plans.refresh import LAYER_OF, refresh
+from aisleflow.plans.replay import ReplayClock
 from aisleflow.quality.checks import count_rows
 from aisleflow.schema import EVENT_FIELDS, LONG, TEXT, TIME, record
 from aisleflow.session import in_parallel, small_table
@@ -24,8 +27,10 @@ from aisleflow.sources.scratch import new_workspace
 from aisleflow.sources.table import Table
 from aisleflow.sources.topic import file_topic, replay_in_parts
 from aisleflow.streaming.ingest import start_ingest
-from aisleflow.streaming.queries import SECOND_PAUSE
+from aisleflow.streaming.queries import FIRST_PAUSE, REPLAY_INTERVAL, SECOND_PAUSE
 from aisleflow.streaming.runner import StreamRun, await_all
+from aisleflow.warehouse import facts
+from aisleflow.warehouse.dimensions import SNAPSHOT_PERIOD
 from aisleflow.warehouse.inputs import (
     EXPORTS,
     deliveries,
@@ -35,14 +40,12 @@ from aisleflow.warehouse.inputs import (
     restored_warehouse,
 )
 from aisleflow.warehouse.queries import RUN_TIME
-from aisleflow.warehouse.tables import Warehouse
+from aisleflow.warehouse.staging import ACTION_FIELDS, stage_events
+from aisleflow.warehouse.tables import KEYS, Warehouse
 
 # About 1 MB of events.
 COMPACTED_FILE_ROWS = 5_000
 
-# A replay needn't wait ten seconds for each batch.
-REPLAY_INTERVAL = timedelta(milliseconds=100)
-
 
 def _inspected_payloads(spark: SparkSession, dataset: str) -> DataFrame:
     return inspect_payloads(read_table(spark, dataset, "producer_payloads"))
@@ -60,6 +63,31 @@ def _stored(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {name: table.read() for name, table in warehouse.models().items()}
 
 
+def _stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), tables)
+
+
+def _half_filled_lake(spark: SparkSession, dataset: str) -> tuple[Lake, DataFrame]:
+    """A lake with the revenue archive and the earlier deliveries, and the clean rows to come."""
+    lake, recording = new_lake(spark), deliveries(spark, dataset)
+    early = F.col("arrived_at") < instant(SECOND_PAUSE)
+    lake.clean.append(clean_rows(recording.where(early)))
+    lake.revenue.append(read_table(spark, dataset, "revenue_archive"))
+    return lake, clean_rows(recording.where(~early))
+
+
+def _refreshed_from_payloads(spark: SparkSession, dataset: str) -> Warehouse:
+    lake = new_lake(spark)
+    warehouse, *_ = in_parallel(
+        spark,
+        partial(restored_warehouse, spark, dataset, *EXPORTS),
+        partial(intake.store_payloads, lake, _inspected_payloads(spark, dataset)),
+        partial(lake.revenue.append, read_table(spark, dataset, "revenue_archive")),
+    )
+    refresh(lake, warehouse, RUN_TIME)
+    return warehouse
+
+
 def decode_payloads(spark: SparkSession, dataset: str) -> DataFrame:
     """The typed event columns of every payload that is one JSON object."""
     payloads = read_table(spark, dataset, "producer_payloads")
@@ -106,17 +134,30 @@ def refresh_incremental(spark: SparkSession, dataset: str) -> DataFrame:
     return small_table(spark, rows, columns)
 
 
+def refresh_with_lookback(spark: SparkSession, dataset: str) -> DataFrame:
+    """Refresh twice, staging only what the lake gained between, and show histories and facts."""
+    lake, later_rows = _half_filled_lake(spark, dataset)
+    warehouse = restored_warehouse(spark, dataset, *EXPORTS)
+    refresh(lake, warehouse, RUN_TIME)
+    lake.clean.append(later_rows)
+    refresh(lake, warehouse, RUN_TIME + SNAPSHOT_PERIOD)
+    rows = _stacked(rollback.identified(warehouse.models()[name].read(), name) for name in KEYS)
+    values = ["valid_to", "session_id", "client_id", "utm_source", "category", "price"]
+    return rows.select("table_name", "key_value", "row_time", *values, "cart_total")
+
+
 def refresh_stops_on_error(spark: SparkSession, dataset: str) -> DataFrame:
     """Take raw payloads into a filled warehouse, and report every check, skipped ones too."""
-    lake = new_lake(spark)
-    warehouse, *_ = in_parallel(
-        spark,
-        partial(restored_warehouse, spark, dataset, *EXPORTS),
-        partial(intake.store_payloads, lake, _inspected_payloads(spark, dataset)),
-        partial(lake.revenue.append, read_table(spark, dataset, "revenue_archive")),
-    )
-    refresh(lake, warehouse, RUN_TIME)
-    return warehouse.check_results.read().drop("run_time")
+    return _refreshed_from_payloads(spark, dataset).check_results.read().drop("run_time")
+
+
+def rollback_failed_refresh(spark: SparkSession, dataset: str) -> DataFrame:
+    """Undo a refresh from raw payloads, and list the versions and facts that this changes."""
+    warehouse = _refreshed_from_payloads(spark, dataset)
+    left_by_run = rollback.current_folders(warehouse)
+    rollback.roll_back(warehouse, RUN_TIME)
+    undone = _stacked(rollback.undone_rows(warehouse, name, left_by_run[name]) for name in KEYS)
+    return undone.select("table_name", "key_value", "row_time", "action", "client_id", "price")
 
 
 def quality_report(spark: SparkSession, dataset: str) -> DataFrame:
@@ -162,25 +203,20 @@ def stream_to_funnel_two_cycles(spark: SparkSession, dataset: str) -> DataFrame:
 def ingest_with_scheduled_refresh(spark: SparkSession, dataset: str) -> DataFrame:
     """Replay the topic through the live system, and log each refresh made beside the ingest.
 
-    The ingest never stops. In place of the wall clock's half hours, a refresh is due whenever
-    the ingest has caught up with a part of the recording.
+    The half-hourly scheduler runs on the clock of the recording. The ingest never stops, and gets
+    the next part of the recording while a refresh is under way.
     """
     topic, lake, warehouse = new_workspace(spark, "topic"), new_lake(spark), new_warehouse(spark)
-    recording, run_times = deliveries(spark, dataset), [SECOND_PAUSE, RUN_TIME]
+    recording = deliveries(spark, dataset)
     recording.where(F.lit(False)).write.parquet(topic)
     run = StreamRun(new_workspace(spark, "checkpoints"), REPLAY_INTERVAL)
     ingest = start_ingest(file_topic(spark, topic), lake, run)
-
-    def due() -> Iterator[datetime]:
-        for part in replay_in_parts(recording, topic, run_times[:-1]):
-            for query in ingest:
-                query.processAllAvailable()
-            yield run_times[part]
-
+    stops = [SECOND_PAUSE, SECOND_PAUSE + SNAPSHOT_PERIOD, RUN_TIME]
     log = []
-    for report in refresh_beside(ingest, lake, warehouse, due()):
-        sizes = count_rows({"clean_lake": lake.clean.read(), **_stored(warehouse)})
-        log += [(report.run_time, report.failed, name, size) for name, size in sizes.items()]
+    with ReplayClock(recording, topic, stops, ingest, warehouse.newest_copies) as clock:
+        for report in refresh_beside(ingest, lake, warehouse, clock):
+            sizes = count_rows(_stored(warehouse)) | {"stg_events": report.row_counts["stg_events"]}
+            log += [(report.run_time, report.failed, name, size) for name, size in sizes.items()]
     columns = record(run_time=TIME, refresh_failed=BooleanType(), table_name=TEXT, row_count=LONG)
     return small_table(spark, log, columns)
 
@@ -248,3 +284,54 @@ def replay_dead_letters(spark: SparkSession, dataset: str) -> DataFrame:
     intake.store_deliveries(lake, deliveries(spark, dataset))
     outcomes = dead_letters.replay_dead_letters(lake)
     return outcomes.select("log_offset", "event_id", "user_id", "cart_total", "outcome")
+
+
+def maintain_lake_during_ingest(spark: SparkSession, dataset: str) -> DataFrame:
+    """Compact and repair the clean lake while the ingest commits to it, and total each date."""
+    topic, root = new_workspace(spark, "topic"), new_workspace(spark, "lake")
+    lake, run = Lake(spark, root), StreamRun(new_workspace(spark, "checkpoints"))
+    parts = replay_in_parts(deliveries(spark, dataset), topic, [FIRST_PAUSE, SECOND_PAUSE])
+
+    def ingest_next_part() -> None:
+        next(parts)
+        await_all(*start_ingest(file_topic(spark, topic), lake, run))
+
+    ingest_next_part()
+    ingest_next_part()
+    commits = in_parallel(
+        spark,
+        partial(maintenance.prepare_compaction, Lake(spark, root).clean),
+        partial(dead_letters.prepare_replay, Lake(spark, root)),
+    )
+    ingest_next_part()
+    in_parallel(spark, *commits)
+    by_date = lake.clean.read().groupBy(F.col("event_date").cast("date").alias("event_date"))
+    return by_date.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("event_id").alias("events"),
+        amount(F.sum(cents("cart_total"))).alias("amount"),
+    )
+
+
+def export_plain_tables(spark: SparkSession, dataset: str) -> DataFrame:
+    """Export lakes and facts as plain date folders, change them, export again and count."""
+    lake, later_rows = _half_filled_lake(spark, dataset)
+    events = restored_warehouse(spark, dataset, "fact_events").fact_events
+    tables = {"clean": lake.clean, "revenue": lake.revenue, "fact_events": events}
+    times = {"clean": "ts", "revenue": "window_start", "fact_events": "event_time"}
+    root = new_workspace(spark, "export")
+    exports = {name: PlainExport(table, f"{root}/{name}") for name, table in tables.items()}
+    in_parallel(spark, *[export.update for export in exports.values()])
+    lake.clean.append(later_rows)
+    maintenance.compact(lake.clean)
+    facts.repair(events, facts.event_facts(stage_events(lake.clean.read(), ACTION_FIELDS)))
+    in_parallel(spark, *[export.update for export in exports.values()])
+    seen = _stacked(
+        export.read().withColumns({"table_name": F.lit(name), "time": F.col(times[name])})
+        for name, export in exports.items()
+    )
+    return seen.groupBy("table_name", "event_date").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("user_id").alias("users"),
+        F.max("time").alias("newest_time"),
+    )

@@ -5,23 +5,30 @@ is simply run again with the same run time.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aisleflow.functions.clock import as_utc
+from aisleflow.plans.rollback import note_start
 from aisleflow.quality.checks import Check, CheckResult, any_failed, count_rows, run_checks
 from aisleflow.quality.suite import WAREHOUSE_CHECKS
 from aisleflow.schema import CHECK_RESULTS
-from aisleflow.session import cached, in_parallel, small_table
-from aisleflow.sources.lake import Lake, read_dates
+from aisleflow.session import in_parallel, small_table
+from aisleflow.sources.lake import Lake
+from aisleflow.sources.table import Table
 from aisleflow.warehouse.dimensions import PRODUCTS, USERS, snapshot
-from aisleflow.warehouse.facts import event_facts, high_water_mark, load_newer, purchase_facts
+from aisleflow.warehouse.facts import event_facts, load_newer, purchase_facts
 from aisleflow.warehouse.funnel import conversion_funnel
-from aisleflow.warehouse.staging import publish_view, stage_events, stage_revenue
+from aisleflow.warehouse.staging import (
+    absorb_deliveries,
+    publish_view,
+    stage_events,
+    stage_revenue,
+    tidy_events,
+)
 from aisleflow.warehouse.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -90,20 +97,6 @@ def publish_models(
     return {name: publish_view(rows, name) for name, rows in zip(names, models)}
 
 
-def recent_deliveries(
-    lake: Lake, warehouse: Warehouse, run_time: datetime, lookback: timedelta
-) -> DataFrame:
-    """The clean lake from ``lookback`` before the facts' marks on; all of it for a first load.
-
-    An event's newest copy lies in these dates if any copy does, so staging them gives exactly the
-    staged events of these dates.
-    """
-    marks = [high_water_mark(warehouse.fact_events), high_water_mark(warehouse.fact_purchases)]
-    if None in marks:
-        return lake.clean.read()
-    return read_dates(lake.clean, (min(*marks, as_utc(run_time)) - lookback).date())
-
-
 def _write_dimensions(staged: DataFrame, warehouse: Warehouse, at: datetime) -> dict[str, int]:
     products, users = in_parallel(
         warehouse.spark,
@@ -113,11 +106,14 @@ def _write_dimensions(staged: DataFrame, warehouse: Warehouse, at: datetime) ->
     return {"dim_products": products, "dim_user": users}
 
 
-def _write_marts(staged: DataFrame, warehouse: Warehouse) -> dict[str, int]:
+def _write_marts(newest: DataFrame, warehouse: Warehouse) -> dict[str, int]:
+    def load(table: Table, to_facts: Callable[[DataFrame], DataFrame]) -> int:
+        return load_newer(table, newest, lambda copies: to_facts(tidy_events(copies)))
+
     events, purchases = in_parallel(
         warehouse.spark,
-        partial(load_newer, warehouse.fact_events, event_facts(staged)),
-        partial(load_newer, warehouse.fact_purchases, purchase_facts(staged)),
+        partial(load, warehouse.fact_events, event_facts),
+        partial(load, warehouse.fact_purchases, purchase_facts),
     )
     funnel = conversion_funnel(warehouse.fact_events.read(), warehouse.current_users())
     warehouse.funnel.overwrite(funnel)
@@ -130,20 +126,23 @@ def refresh(
     run_time: datetime,
     checks: Sequence[Check] = WAREHOUSE_CHECKS,
     gated: bool = True,
-    lookback: timedelta | None = None,
 ) -> RefreshReport:
     """Bring the warehouse up to date with the lake, and publish its models as views.
 
     Each layer is written and then checked. A failed error check undoes nothing, but the later
     layers are skipped, unless ``gated`` is off. The results are kept in the warehouse.
 
-    With a ``lookback``, only :func:`recent_deliveries` are staged and checked, so staging costs
-    the same however old the lake is. The facts come out as without it. So do the histories, except
-    for a key that has no recent event and whose state a very late row or copy would change.
+    Only what the lake gained since the last refresh is staged, however old its dates. Snapshots and
+    checks then read the few columns they need of the stored result, over its whole history. All
+    layers see the lake as it was at one moment, whatever the ingest commits meanwhile.
     """
-    report, models = RefreshReport(run_time), publish_models(lake, warehouse, "staging")
-    if lookback is not None:
-        models["stg_events"] = stage_events(recent_deliveries(lake, warehouse, run_time, lookback))
+    note_start(warehouse, run_time)
+    absorb_deliveries(warehouse.newest_copies, lake.clean)
+    report, newest = RefreshReport(run_time), warehouse.newest_copies.read()
+    models = {
+        "stg_events": publish_view(tidy_events(newest), "stg_events"),
+        "stg_total_revenue": publish_view(stage_revenue(lake.revenue.read()), "stg_total_revenue"),
+    }
 
     def checks_of(layer: str) -> list[Check]:
         return [check for check in checks if LAYER_OF[check.table] == layer]
@@ -157,18 +156,17 @@ def refresh(
         report.results += results
         report.row_counts |= sizes
 
-    with cached(models["stg_events"]) as staged:
-        check_layer("staging")
-        for layer, write in [
-            ("dimensions", partial(_write_dimensions, staged, warehouse, run_time)),
-            ("marts", partial(_write_marts, staged, warehouse)),
-        ]:
-            if gated and report.failed:
-                report.results += [CheckResult(check, None) for check in checks_of(layer)]
-            else:
-                report.rows_changed |= write()
-                models |= publish_models(lake, warehouse, layer)
-                check_layer(layer)
+    check_layer("staging")
+    for layer, write in [
+        ("dimensions", partial(_write_dimensions, models["stg_events"], warehouse, run_time)),
+        ("marts", partial(_write_marts, newest, warehouse)),
+    ]:
+        if gated and report.failed:
+            report.results += [CheckResult(check, None) for check in checks_of(layer)]
+        else:
+            report.rows_changed |= write()
+            models |= publish_models(lake, warehouse, layer)
+            check_layer(layer)
     warehouse.check_results.append(report.check_results(warehouse.spark).coalesce(1))
     if report.failed:
         failed = [result.check for result in report.results if result.status == "fail"]

@@ -78,6 +78,7 @@ REJECTED_PAYLOADS = record(payload_id=LONG, payload=TEXT, reason=TEXT, field_nam
 REJECTED_FRAMES = record(frame_offset=LONG, arrived_at=TIME, frame_bytes=BYTES, outcome=TEXT)
 
 # Warehouse tables.
+NEWEST_COPIES = record(**EVENT_FIELDS, event_date=TEXT)
 _VALIDITY = {"updated_at": TIME, "valid_from": TIME, "valid_to": TIME}
 PRODUCT_HISTORY = record(
     scd_id=TEXT, **event_fields("product_id", "category", "price"), **_VALIDITY

@@ -13,13 +13,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType
 
 from aisleflow.functions.events import is_valid
-from aisleflow.schema import BYTES, EVENT_FIELDS, LONG, TIME, record
+from aisleflow.schema import BYTES, EVENT_FIELDS, LONG, TIME, WRITER_SCHEMAS, record
 from aisleflow.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -58,6 +58,11 @@ def _writer_field(declared: dict) -> WriterField:
     return WriterField(declared["name"], kinds[0], names if is_union else ())
 
 
+def read_registry(spark: SparkSession, path: str) -> DataFrame:
+    """The writer schemas that a Parquet table holds at this moment."""
+    return spark.read.schema(WRITER_SCHEMAS).parquet(path)
+
+
 def writer_schemas(registry: DataFrame) -> dict[int, list[WriterField]]:
     """The fields of each registered schema. Every task gets a copy, so the size is checked."""
     rows = registry.select("schema_id", "schema_json").take(MAX_WRITER_SCHEMAS + 1)

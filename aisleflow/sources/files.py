@@ -1,12 +1,24 @@
 """Small file operations through Hadoop, so that any file system Spark can write to works."""
 
+import random
+import time
 from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-# HDFS refuses to rename onto an existing file. Other stores don't, so threads take turns.
-_RENAMING = Lock()
+# File systems whose rename refuses to replace a file.
+SAFE_RENAMES = ("hdfs", "webhdfs", "swebhdfs")
+# A draft older than this was left by a writer that died, and blocks nobody.
+DRAFT_LIFETIME_SECONDS = 600
+COMMIT_ATTEMPTS = 6
+
+# The threads of one application take turns, rather than refuse each other.
+_COMMITTING = Lock()
+
+
+class ConflictingWrite(RuntimeError):
+    """Another job was in the way. Nothing was changed, and the write can be tried again."""
 
 
 class Folder:
@@ -48,20 +60,48 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
-        """Make a text file appear whole. Returns false if the name is already taken."""
-        draft, target = self._child(f"_draft-{uuid4().hex}"), self._child(name)
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        with _RENAMING:
-            if not self._system.exists(target) and self._system.rename(draft, target):
-                return True
-        self._system.delete(draft, False)
-        if not self._system.exists(target):
-            raise OSError(f"Cannot create {self.path}/{name}")
-        return False
+        """Make a text file appear whole. Returns false if the name is already taken.
+
+        Where a rename would overwrite, as on an object store, each writer first stores a draft and
+        then looks for others. Of two writers at least one sees the other and backs off; it is
+        refused if that goes on. This needs only that listings show what has been written.
+        """
+        for attempt in range(COMMIT_ATTEMPTS):
+            with _COMMITTING:
+                draft = f"_drafts/for{name}-{uuid4().hex}"
+                stream = self._system.create(self._child(draft), False)
+                try:
+                    stream.write(text.encode())
+                finally:
+                    stream.close()
+                alone = self._is_only_draft(draft, name)
+                if alone and not self.exists(name) and self._rename(draft, name):
+                    return True
+                self.discard(draft)
+            if self.exists(name):
+                return False
+            time.sleep(random.uniform(0, 0.05 * 2**attempt))
+        raise ConflictingWrite(f"Another writer is committing {self.path}/{name}")
+
+    def _is_only_draft(self, draft: str, name: str) -> bool:
+        if self._system.getUri().getScheme() in SAFE_RENAMES:
+            return True
+        drafts = self._system.globStatus(self._child(f"_drafts/for{name}-*"))
+        written = {f"_drafts/{at.getPath().getName()}": at.getModificationTime() for at in drafts}
+        expired = written.pop(draft) - 1000 * DRAFT_LIFETIME_SECONDS
+        return all(moment < expired for moment in written.values())
+
+    def _rename(self, name: str, new_name: str) -> bool:
+        return self._system.rename(self._child(name), self._child(new_name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a finished draft its final name, which must be free."""
+        if self.exists(new_name) or not self._rename(name, new_name):
+            raise OSError(f"Cannot create {self.path}/{new_name}")
+
+    def discard(self, name: str) -> None:
+        """Remove a file or subfolder that the caller itself has made in this run."""
+        self._system.delete(self._child(name), True)
 
     def new_temporary(self) -> str:
         """A path for a new subfolder, which is removed when the application ends."""

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from aisleflow.schema import LONG, TEXT, record
 from aisleflow.session import small_table
-from aisleflow.sources.files import Folder
+from aisleflow.sources.files import ConflictingWrite, Folder
 
 MAX_FILE_ROWS = 2_000_000
 VERSION_FILES = "_version-*.json"
@@ -42,17 +42,17 @@ class MicroBatch(NamedTuple):
     number: int
 
 
-class ConflictingWrite(RuntimeError):
-    """Another job replaced some of the same folders first. The table keeps that job's result."""
-
-
 @dataclass(frozen=True)
 class Version:
-    """The folders of a table, and the last batch that each streaming query wrote to it."""
+    """The folders of a table, and the last batch that each streaming query wrote to it.
+
+    A table derived from another also names those of its folders that it has ``absorbed``.
+    """
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    absorbed: list[str] = field(default_factory=list)
 
 
 def write_of(folder: str) -> str:
@@ -164,10 +164,10 @@ class Table:
         """Replace the whole table."""
         self.replace(self.folders(), rows)
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions in which ``rows`` lie, and leave the others alone."""
+    def overwrite_partitions(self, rows: DataFrame, also: Collection[str | None] = ()) -> None:
+        """Replace the partitions in which ``rows`` lie, ``also`` the named ones, and no others."""
         added = self.write(rows)
-        self.publish(added, self.folders({partition_of(folder) for folder in added}))
+        self.publish(added, self.folders({*map(partition_of, added), *also}))
 
     def write(self, rows: DataFrame, arranged: bool = False) -> list[str]:
         """Write rows to new folders, which readers ignore until they are published.
@@ -187,7 +187,11 @@ class Table:
         return self._folders_of(write)
 
     def publish(
-        self, added: Collection[str], retired: Collection[str] = (), batch: MicroBatch | None = None
+        self,
+        added: Collection[str],
+        retired: Collection[str] = (),
+        batch: MicroBatch | None = None,
+        absorbed: list[str] | None = None,
     ) -> None:
         """Make the next version, trying again if another writer takes its number first."""
         while True:
@@ -200,6 +204,7 @@ class Table:
                 current.number + 1,
                 sorted(set(current.folders).difference(retired).union(added)),
                 current.batches | ({batch.query_id: batch.number} if batch else {}),
+                current.absorbed if absorbed is None else absorbed,
             )
             if self._root.create_text(_version_file(version.number), json.dumps(asdict(version))):
                 self._last_seen = version

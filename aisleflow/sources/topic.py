@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 from itertools import pairwise
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from aisleflow.functions.clock import instant, without_zone
 from aisleflow.schema import DELIVERIES
+from aisleflow.sources.files import Folder
 
 
 def file_topic(
@@ -25,6 +27,25 @@ def file_topic(
     return reader.parquet(path)
 
 
+class Relay:
+    """A folder through which one streaming query feeds another, each batch exactly once."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self._spark, self._folder, self._schema = spark, Folder(spark, path), schema
+
+    def send(self, rows: DataFrame, batch_number: int) -> None:
+        """Make a batch's rows appear together, unless an earlier attempt has done so."""
+        name, draft = f"batch-{batch_number:012d}", f"_draft-{uuid4().hex}"
+        if not self._folder.exists(name):
+            own = rows.select(self._schema.names).to(self._schema)
+            own.hint("rebalance").write.parquet(f"{self._folder.path}/{draft}")
+            self._folder.move(draft, name)
+
+    def stream(self) -> DataFrame:
+        """The rows sent so far and from now on."""
+        return file_topic(self._spark, f"{self._folder.path}/batch-*", self._schema)
+
+
 def kafka_topic(
     spark: SparkSession, servers: str, topic: str, messages_per_batch: int | None = None
 ) -> DataFrame:

@@ -1,21 +1,30 @@
 """The ingest job: one event stream feeds the clean, dead-letter and revenue lakes."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aisleflow.functions.events import clock_reading
+from aisleflow.schema import LONG, event_fields, record
 from aisleflow.session import cached
 from aisleflow.sources import intake
-from aisleflow.sources.avro_frames import decode_frames
+from aisleflow.sources.avro_frames import decode_frames, read_registry
 from aisleflow.sources.json_payloads import inspect_payloads
 from aisleflow.sources.lake import Lake, clean_rows, dead_letter_rows
 from aisleflow.sources.table import MicroBatch
+from aisleflow.sources.topic import Relay
 from aisleflow.streaming.revenue import is_paid, late_purchases, window_revenue
-from aisleflow.streaming.runner import StreamRun
+from aisleflow.streaming.runner import StreamRun, await_all
 from aisleflow.streaming.watermark import late_row_watermark
 
+REVENUE_INPUT = record(
+    log_offset=LONG,
+    **event_fields("event_id", "event_timestamp", "event_name", "user_id", "cart_total"),
+)
+
 
 def land_clean(deliveries: DataFrame, lake: Lake, run: StreamRun) -> StreamingQuery:
     """Append the valid deliveries to the clean lake, under their own date however late."""
@@ -65,23 +74,49 @@ def start_ingest(
     ]
 
 
+def _start_decoding(
+    name: str,
+    messages: DataFrame,
+    store: Callable[[DataFrame, MicroBatch, Relay], None],
+    lake: Lake,
+    run: StreamRun,
+    keep_late: bool,
+) -> list[StreamingQuery]:
+    """Decode and store each message once, and let the revenue query follow the decoded ones."""
+    relay = Relay(lake.spark, run.checkpoint(f"{name}_decoded"), REVENUE_INPUT)
+    decoding = run.start(name, messages, partial(store, relay=relay))
+    if run.interval is None:
+        await_all(decoding)
+    return [decoding, land_revenue(relay.stream(), lake, run, keep_late)]
+
+
+def _for_revenue(deliveries: DataFrame) -> DataFrame:
+    """The purchases, and one row with the newest time of all deliveries to move the watermark."""
+    newest = deliveries.agg(F.max(clock_reading()).alias("event_timestamp")).dropna()
+    return deliveries.where(is_paid()).unionByName(newest, allowMissingColumns=True)
+
+
 def start_frame_ingest(
-    frames: DataFrame, registry: DataFrame, lake: Lake, run: StreamRun, keep_late: bool = False
+    frames: DataFrame, registry: str, lake: Lake, run: StreamRun, keep_late: bool = False
 ) -> list[StreamingQuery]:
-    """Start the ingest on Avro frames. The registry is read now; restart to see new schemas."""
-    decoded = decode_frames(frames, registry)
-    return [
-        run.start("frames", decoded, partial(intake.store_frames, lake)),
-        land_revenue(intake.frame_deliveries(decoded), lake, run, keep_late),
-    ]
+    """Start the ingest on Avro frames. The table at ``registry`` is read anew for each batch."""
+
+    def store(rows: DataFrame, batch: MicroBatch, relay: Relay) -> None:
+        with cached(decode_frames(rows, read_registry(lake.spark, registry))) as decoded:
+            relay.send(_for_revenue(intake.frame_deliveries(decoded)), batch.number)
+            intake.store_frames(lake, decoded, batch)
+
+    return _start_decoding("frames", frames, store, lake, run, keep_late)
 
 
 def start_payload_ingest(
     payloads: DataFrame, lake: Lake, run: StreamRun, keep_late: bool = False
 ) -> list[StreamingQuery]:
     """Start the ingest on JSON payloads."""
-    inspected = inspect_payloads(payloads)
-    return [
-        run.start("payloads", inspected, partial(intake.store_payloads, lake)),
-        land_revenue(intake.payload_deliveries(inspected), lake, run, keep_late),
-    ]
+
+    def store(rows: DataFrame, batch: MicroBatch, relay: Relay) -> None:
+        with cached(inspect_payloads(rows)) as inspected:
+            relay.send(_for_revenue(intake.payload_deliveries(inspected)), batch.number)
+            intake.store_payloads(lake, inspected, batch)
+
+    return _start_decoding("payloads", payloads, store, lake, run, keep_late)

@@ -1,5 +1,7 @@
 """Tables kept current from the stream. They have no watermark: a row counts however late it is."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,13 +10,14 @@ from pyspark.sql.types import BooleanType
 from aisleflow.functions.clock import date_key, from_millis
 from aisleflow.functions.events import event_time, is_valid
 from aisleflow.operators.joins import skew_join
-from aisleflow.operators.ranking import latest_per_key
-from aisleflow.operators.upsert import overlay, upsert
+from aisleflow.operators.upsert import overlay
 from aisleflow.schema import FUNNEL_COUNTS, LONG, TEXT, TIME, event_fields, record
+from aisleflow.session import cached
+from aisleflow.sources.scratch import materialize
 from aisleflow.sources.table import MicroBatch, Table, partition_of
 from aisleflow.streaming.runner import StreamRun
 from aisleflow.warehouse.dimensions import USERS
-from aisleflow.warehouse.funnel import STEPS, attributed_sessions, merge_flags
+from aisleflow.warehouse.funnel import STEPS, attributed_sessions, client_sources, merge_flags
 
 FIRST_COPIES = record(
     event_id=TEXT,
@@ -31,6 +34,10 @@ SESSION_STEPS = record(
     event_date=TEXT, utm_source=TEXT, session_id=TEXT, **dict.fromkeys(STEPS, BooleanType())
 )
 
+USER_BUCKETS = 32
+# The session steps of a date are merged when they lie in this many folders.
+MAX_FOLDERS_PER_DATE = 8
+
 _FUNNEL_GROUP = ("event_date", "utm_source")
 
 
@@ -42,33 +49,34 @@ def start_first_copies(deliveries: DataFrame, table: Table, run: StreamRun) -> S
     """Append each event once: its valid delivery with the least offset.
 
     ``dropDuplicates`` would keep an arbitrary copy of a batch and shuffle every copy of a hot id.
-    An aggregate picks the first and combines copies beforehand. It reports each event that a
-    batch touched, and the event is new if no earlier batch had a copy.
+    An aggregate picks the first and combines copies beforehand. It reports each event that a batch
+    touched with its copies so far, and the event is new if all of those are in that batch.
     """
+    valid = deliveries.where(is_valid()).withColumn("event_time", event_time())
     copy = F.struct(*[name for name in FIRST_COPIES.names if name != "event_id"])
-    first_copies = (
-        deliveries.where(is_valid())
-        .withColumns({"event_time": event_time(), "batch_time": F.current_timestamp()})
-        .groupBy("event_id")
-        .agg(F.min(copy).alias("first"), (F.min("batch_time") == F.max("batch_time")).alias("new"))
-        .where("new")
-        .select("event_id", "first.*")
-    )
-    return run.start("first_copies", first_copies, table.append, "update", growing_state=True)
+    so_far = valid.groupBy("event_id").agg(F.min(copy).alias("first"), F.count("*").alias("copies"))
+    in_batch = valid.select("event_id", F.lit(-1).alias("copies"))
+
+    def write(rows: DataFrame, batch: MicroBatch) -> None:
+        netted = [F.min("first").alias("first"), F.sum("copies").alias("earlier")]
+        new = rows.groupBy("event_id").agg(*netted).where(F.col("earlier") == 0)
+        table.append(new.select("event_id", "first.*"), batch)
+
+    both = so_far.unionByName(in_batch, allowMissingColumns=True)
+    return run.start("first_copies", both, write, "update", growing_state=True)
 
 
 class CurrentUsers:
     """A stored table of each user's newest traits, keyed on ``user_id``.
 
-    The users of a batch lie in all files of a large table, so upserting each batch by itself would
-    rewrite the table every few seconds. Each batch is therefore stored as changes, which readers
-    see at once, and every ``merge_every`` batches these are upserted together.
+    Users are spread over ``buckets`` folders by a hash of their id, and a batch rewrites only the
+    buckets of its own users. The number is fixed for the life of a table; choose it well above the
+    users of a batch if the table is large.
     """
 
-    def __init__(self, spark: SparkSession, root: str, merge_every: int = 180):
-        self.users = Table(spark, f"{root}/users", CURRENT_USERS)
-        self.changes = Table(spark, f"{root}/changes", CURRENT_USERS)
-        self.merge_every = merge_every
+    def __init__(self, spark: SparkSession, root: str, buckets: int = USER_BUCKETS):
+        bucket = f"pmod(hash(user_id), {buckets})"
+        self.users = Table(spark, f"{root}/users", CURRENT_USERS, "bucket", bucket)
 
     def start(self, deliveries: DataFrame, run: StreamRun) -> StreamingQuery:
         """Keep the table current. Traits go by event time, so a late row overwrites nothing."""
@@ -86,21 +94,15 @@ class CurrentUsers:
         return run.start("current_users", changed_users, self.add, "update", growing_state=True)
 
     def add(self, changed_users: DataFrame, batch: MicroBatch) -> None:
-        """Take in the new rows of a batch's users. Doing so again changes nothing."""
-        self.changes.append(changed_users, batch)
-        if batch.number % self.merge_every == 0:
-            pending = self.changes.folders()
-            upsert(self.users, self._newest(pending), "user_id")
-            self.changes.publish([], retired=pending)
+        """Upsert the new rows of a batch's users. Doing so again changes nothing."""
+        with cached(changed_users.select(CURRENT_USERS.names)) as changes:
+            touched = changes.select(self.users.partition()).distinct().collect()
+            stale = self.users.folders({bucket for (bucket,) in touched})
+            self.users.replace(stale, overlay(self.users.read(stale), changes, "user_id"), batch)
 
     def read(self) -> DataFrame:
         """The users as of the last batch."""
-        # The changes are looked up first, so that a merge in between cannot hide any.
-        changes = self._newest(self.changes.folders())
-        return overlay(self.users.read(), changes, "user_id")
-
-    def _newest(self, folders: list[str]) -> DataFrame:
-        return latest_per_key(self.changes.read(folders), ["user_id"], ["deliveries"])
+        return self.users.read()
 
 
 def _increments(steps: DataFrame, known: DataFrame) -> DataFrame:
@@ -130,15 +132,16 @@ class LiveFunnel:
         events = _in_sessions(deliveries).select(
             date_key(event_time()).alias("event_date"), "client_id", "session_id", "event_name"
         )
-        return run.start("live_funnel", events, lambda rows, batch: self.add(rows, users, batch))
+        sources = materialize(client_sources(users))
+        return run.start("live_funnel", events, lambda rows, batch: self.add(rows, sources, batch))
 
-    def add(self, events: DataFrame, users: DataFrame, batch: MicroBatch) -> None:
+    def add(self, events: DataFrame, sources: DataFrame, batch: MicroBatch) -> None:
         """Record the steps of a batch's sessions, and add those not seen before to the counts.
 
         Only the batch's own sessions are looked up and counted. Their steps are published last, so
         a batch that is run again either finds the same new steps or is ignored by the funnel.
         """
-        written = self.sessions.write(attributed_sessions(events, users, by=["event_date"]))
+        written = self.sessions.write(attributed_sessions(events, sources, by=["event_date"]))
         dates = {partition_of(folder) for folder in written}
         known, stored = self.sessions.folders(dates), self.funnel.folders(dates)
         counts = (
@@ -149,6 +152,14 @@ class LiveFunnel:
         )
         self.funnel.replace(stored, counts, batch)
         self.sessions.publish(written, batch=batch)
+        self._merge_sessions()
+
+    def _merge_sessions(self) -> None:
+        """Keep the folders that a batch must read few, however many batches a date has had."""
+        counts = Counter(map(partition_of, self.sessions.folders()))
+        crowded = {day for day, folders in counts.items() if folders >= MAX_FOLDERS_PER_DATE}
+        if folders := self.sessions.folders(crowded):
+            self.sessions.replace(folders, merge_flags(self.sessions.read(folders), _FUNNEL_GROUP))
 
     def read(self) -> DataFrame:
         """The funnel as of the last batch."""

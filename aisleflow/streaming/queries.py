@@ -4,20 +4,23 @@ Lakes, tables and checkpoints go to a new workspace, and results are read back f
 """
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from aisleflow.schema import EVENT_FIELDS
+from aisleflow.plans.quarantine import replay_frames
+from aisleflow.schema import EVENT_FIELDS, FRAMES
+from aisleflow.sources.avro_frames import read_registry
 from aisleflow.sources.dataset import read_table, stream_table
+from aisleflow.sources.lake import Lake
 from aisleflow.sources.scratch import new_workspace
 from aisleflow.sources.table import Table
 from aisleflow.sources.topic import file_topic, replay_in_parts
 from aisleflow.streaming import ingest, live_tables, windows
-from aisleflow.streaming.runner import StreamRun, await_all
+from aisleflow.streaming.runner import StreamRun, await_all, stopping
 from aisleflow.warehouse.dimensions import open_versions
 from aisleflow.warehouse.inputs import deliveries, new_lake
 
@@ -25,6 +28,9 @@ from aisleflow.warehouse.inputs import deliveries, new_lake
 FIRST_PAUSE = datetime(2025, 3, 10)
 SECOND_PAUSE = datetime(2025, 3, 24)
 
+# A replay needn't wait ten seconds for each batch.
+REPLAY_INTERVAL = timedelta(milliseconds=100)
+
 TableJob = Callable[[DataFrame, Table, StreamRun], StreamingQuery]
 
 
@@ -65,12 +71,7 @@ def ingest_resume_after_stop(spark: SparkSession, dataset: str) -> DataFrame:
     return lake.totals()
 
 
-def ingest_wire_frames(spark: SparkSession, dataset: str) -> DataFrame:
-    """Ingest the binary topic, and show each frame's outcome and decoded fields."""
-    frames, lake = stream_table(spark, dataset, "wire_frames"), new_lake(spark)
-    registry = read_table(spark, dataset, "wire_schemas")
-    await_all(*ingest.start_frame_ingest(frames, registry, lake, _new_run(spark)))
-
+def _frame_outcomes(lake: Lake) -> DataFrame:
     def stored(table: Table, outcome: str) -> DataFrame:
         offset = F.col("log_offset").alias("frame_offset")
         return table.read().select(offset, F.lit(outcome).alias("outcome"), *EVENT_FIELDS)
@@ -80,6 +81,38 @@ def ingest_wire_frames(spark: SparkSession, dataset: str) -> DataFrame:
     return decoded.unionByName(rejected, allowMissingColumns=True)
 
 
+def ingest_wire_frames(spark: SparkSession, dataset: str) -> DataFrame:
+    """Ingest the binary topic, and show each frame's outcome and decoded fields."""
+    frames, lake = stream_table(spark, dataset, "wire_frames"), new_lake(spark)
+    registry = f"{dataset}/wire_schemas.parquet"
+    await_all(*ingest.start_frame_ingest(frames, registry, lake, _new_run(spark)))
+    return _frame_outcomes(lake)
+
+
+def replay_quarantined_frames(spark: SparkSession, dataset: str) -> DataFrame:
+    """Register the newest writer schema in mid-ingest, then recover the frames that awaited it."""
+    topic, registry = new_workspace(spark, "topic"), new_workspace(spark, "registry")
+    frames, schemas = (read_table(spark, dataset, name) for name in ("wire_frames", "wire_schemas"))
+    is_newest = F.col("schema_version") == schemas.agg(F.max("schema_version")).scalar()
+    registrations = [schemas.where(~is_newest), schemas.where(is_newest)]
+    lake, run = new_lake(spark), StreamRun(new_workspace(spark, "checkpoints"), REPLAY_INTERVAL)
+    frames.where(F.lit(False)).write.parquet(topic)
+    schemas.where(F.lit(False)).write.parquet(registry)
+    job = ingest.start_frame_ingest(file_topic(spark, topic, FRAMES), registry, lake, run)
+    parts = replay_in_parts(frames, topic, [SECOND_PAUSE])
+    with stopping(job):
+        for registration in registrations:
+            registration.write.mode("append").parquet(registry)
+            next(parts)
+            for query in job:
+                query.processAllAvailable()
+    at_first = lake.rejected_frames.read().selectExpr("frame_offset", "outcome AS quarantined")
+    replay_frames(lake, read_registry(spark, registry))
+    first_outcome = F.coalesce("quarantined", "outcome").alias("first_outcome")
+    outcomes = _frame_outcomes(lake).join(at_first, "frame_offset", "left")
+    return outcomes.select("frame_offset", first_outcome, "outcome", *EVENT_FIELDS)
+
+
 def land_clean_events(spark: SparkSession, dataset: str) -> DataFrame:
     """The clean lake after streaming the valid deliveries into it."""
     lake = new_lake(spark)

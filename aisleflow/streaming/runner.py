@@ -14,10 +14,12 @@ from aisleflow.sources.files import Folder
 from aisleflow.sources.table import MicroBatch
 
 CHECKPOINT_INTERVAL = timedelta(seconds=10)
+CLUSTER_STATE_PARTITIONS = 200
 
 BatchWriter = Callable[[DataFrame, MicroBatch], object]
 
 _ENGINE = "org.apache.spark.sql.execution.streaming"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _REQUIRED_SETTINGS = {
     # Close windows as soon as the watermark passes them, even if no more rows come.
@@ -39,8 +41,11 @@ _MOUNTED_CHECKPOINTS = {
 
 def _query_settings(spark: SparkSession, checkpoint: str, growing_state: bool) -> dict[str, str]:
     """The settings that a query needs, and defaults for those that the session hasn't chosen."""
-    # State is spread over the shuffle partitions for good, and never coalesced: one for each core.
-    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    # A cluster's cores at start-up say nothing about its size later, so only one machine's count.
+    context = spark.sparkContext
+    one_machine = context.master.partition("[")[0] == "local"
+    partitions = context.defaultParallelism if one_machine else CLUSTER_STATE_PARTITIONS
+    defaults = {_PARTITIONS: str(partitions)}
     if growing_state:
         defaults |= _STATE_ON_DISK
     if Folder(spark, checkpoint).is_mounted():
@@ -55,10 +60,14 @@ class StreamRun:
 
     Without an ``interval``, a query works off what is available and ends. Either way its
     checkpoint stays, and starting it again resumes from there.
+
+    A query's first start spreads its state over ``state_partitions`` for good. The default is the
+    session's shuffle partitions, if it has set them.
     """
 
     checkpoints: str
     interval: timedelta | None = None
+    state_partitions: int | None = None
 
     def checkpoint(self, name: str) -> str:
         """The checkpoint folder of a query."""
@@ -97,7 +106,10 @@ class StreamRun:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=duration(self.interval))
-        with settings(spark, _query_settings(spark, checkpoint, growing_state)):
+        chosen = _query_settings(spark, checkpoint, growing_state)
+        if self.state_partitions:
+            chosen[_PARTITIONS] = str(self.state_partitions)
+        with settings(spark, chosen):
             return writer.start()
 
 

@@ -11,6 +11,7 @@ from aisleflow.functions.events import clock_reading
 from aisleflow.sources.files import Folder
 
 WATERMARK_DELAY = timedelta(seconds=20)
+OFFSET_LOG_VERSION = "v1"
 
 
 def watermarked(
@@ -36,4 +37,7 @@ def late_row_watermark(spark: SparkSession, checkpoint: str, batch_number: int)
     if batch_number == 0:
         return 0
     entry = Folder(spark, checkpoint).read_text(f"offsets/{batch_number - 1}")
-    return json.loads(entry.splitlines()[1])["batchWatermarkMs"]
+    version, _, rest = entry.partition("\n")
+    if version != OFFSET_LOG_VERSION:
+        raise ValueError(f"Cannot read a watermark from an offset log of version {version!r}")
+    return json.loads(rest.partition("\n")[0])["batchWatermarkMs"]

@@ -1,16 +1,18 @@
 """The event and purchase fact tables, loaded incrementally and keyed on ``event_id``."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aisleflow.functions.clock import instant
+from aisleflow.functions.clock import EPOCH, instant, millis
 from aisleflow.functions.events import PURCHASE, is_action
 from aisleflow.operators.upsert import upsert
 from aisleflow.schema import EVENT_FACTS, PURCHASE_FACTS
 from aisleflow.sources.scratch import materialize
 from aisleflow.sources.table import Table, partition_of
+from aisleflow.warehouse.staging import ACTION_FIELDS, stage_events, stage_purchases
 
 
 def event_facts(staged: DataFrame) -> DataFrame:
@@ -36,12 +38,31 @@ def newer_than(facts: DataFrame, mark: datetime | None) -> DataFrame:
     return facts if mark is None else facts.where(F.col("event_time") > instant(mark))
 
 
-def load_newer(table: Table, facts: DataFrame) -> int:
-    """Upsert the facts past the table's mark, and return how many stored ones they replaced.
+def copies_after(copies: DataFrame, mark: datetime | None) -> DataFrame:
+    """The copies of events sent strictly after a mark, by a filter that reaches the scan.
+
+    An event's newest copy is past the mark exactly if any copy is, so this may precede staging.
+    """
+    return copies if mark is None else copies.where(F.col("event_timestamp") > millis(mark - EPOCH))
+
+
+def load_newer(table: Table, copies: DataFrame, to_facts: Callable[[DataFrame], DataFrame]) -> int:
+    """Upsert the facts of the copies past the table's mark; returns how many they replaced.
 
     Facts at or before the mark are skipped for good; :func:`repair` takes them in.
     """
-    return upsert(table, newer_than(facts, high_water_mark(table)), "event_id")
+    mark = high_water_mark(table)
+    return upsert(table, newer_than(to_facts(copies_after(copies, mark)), mark), "event_id")
+
+
+def load_events(table: Table, clean: DataFrame) -> int:
+    """:func:`load_newer` for the event facts, from valid deliveries."""
+    return load_newer(table, clean, lambda rows: event_facts(stage_events(rows, ACTION_FIELDS)))
+
+
+def load_purchases(table: Table, clean: DataFrame) -> int:
+    """:func:`load_newer` for the purchase facts, from valid deliveries."""
+    return load_newer(table, clean, lambda rows: purchase_facts(stage_purchases(rows)))
 
 
 def repair(table: Table, facts: DataFrame) -> DataFrame:

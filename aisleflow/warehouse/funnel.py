@@ -51,10 +51,10 @@ def client_sources(users: DataFrame) -> DataFrame:
     return users.select("client_id", "utm_source").distinct()
 
 
-def attributed_sessions(events: DataFrame, users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Step flags per session and source, reduced to one row per client before the join."""
+def attributed_sessions(events: DataFrame, sources: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Step flags per session and :func:`client_sources` row, combined before they are joined."""
     visits = events.groupBy(*by, "client_id", "session_id").agg(*step_flags())
-    return merge_flags(attribute(visits, client_sources(users)), [*by, "utm_source"])
+    return merge_flags(attribute(visits, sources), [*by, "utm_source"])
 
 
 def conversion_funnel(events: DataFrame, users: DataFrame) -> DataFrame:
@@ -63,4 +63,5 @@ def conversion_funnel(events: DataFrame, users: DataFrame) -> DataFrame:
     The event's own source plays no part. A session on a client that is no longer any user's
     current one drops out, and one on a shared client counts under each of its users' sources.
     """
-    return attributed_sessions(events, users).groupBy("utm_source").agg(*funnel_counts())
+    sessions = attributed_sessions(events, client_sources(users))
+    return sessions.groupBy("utm_source").agg(*funnel_counts())

@@ -26,14 +26,19 @@ def deliveries(spark: SparkSession, dataset: str) -> DataFrame:
     return read_table(spark, dataset, "shop_events")
 
 
+def valid_deliveries(spark: SparkSession, dataset: str) -> DataFrame:
+    """The deliveries that the clean lake would take."""
+    return deliveries(spark, dataset).where(is_valid())
+
+
 def staged_events(spark: SparkSession, dataset: str) -> DataFrame:
     """The dataset's staged events."""
-    return stage_events(deliveries(spark, dataset).where(is_valid()))
+    return stage_events(valid_deliveries(spark, dataset))
 
 
 def staged_actions(spark: SparkSession, dataset: str) -> DataFrame:
     """The staged events without their page and product fields, which is cheaper."""
-    return stage_events(deliveries(spark, dataset).where(is_valid()), ACTION_FIELDS)
+    return stage_events(valid_deliveries(spark, dataset), ACTION_FIELDS)
 
 
 def new_lake(spark: SparkSession) -> Lake:

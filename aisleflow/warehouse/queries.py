@@ -17,6 +17,7 @@ from aisleflow.warehouse.inputs import (
     restored_warehouse,
     staged_actions,
     staged_events,
+    valid_deliveries,
 )
 
 # The first refresh after the dataset's last delivery.
@@ -79,14 +80,14 @@ def backfill_user_history(spark: SparkSession, dataset: str) -> DataFrame:
 def load_fact_events(spark: SparkSession, dataset: str) -> DataFrame:
     """The event fact table after an incremental load of the events past its mark."""
     table = restored_warehouse(spark, dataset, "fact_events").fact_events
-    facts.load_newer(table, facts.event_facts(staged_actions(spark, dataset)))
+    facts.load_events(table, valid_deliveries(spark, dataset))
     return table.read()
 
 
 def load_fact_purchases(spark: SparkSession, dataset: str) -> DataFrame:
     """The purchase fact table after an incremental load of the purchases past its own mark."""
     table = restored_warehouse(spark, dataset, "fact_purchases").fact_purchases
-    facts.load_newer(table, facts.purchase_facts(staged_events(spark, dataset)))
+    facts.load_purchases(table, valid_deliveries(spark, dataset))
     return table.read()
 
 

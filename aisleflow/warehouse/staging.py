@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aisleflow.functions.events import event_time
+from aisleflow.functions.clock import date_key, folder_date
+from aisleflow.functions.events import PURCHASE, event_time, is_action
+from aisleflow.operators.joins import skew_join
 from aisleflow.operators.ranking import latest_per_key
 from aisleflow.schema import EVENT_FIELDS
+from aisleflow.sources.table import Table
 
 STAGED_COLUMNS = (
     "session_id",
@@ -46,12 +49,30 @@ def newest_copies(clean: DataFrame, fields: Sequence[str] = tuple(EVENT_FIELDS))
     return latest_per_key(clean.select(*fields), ["event_id"], ["event_timestamp"])
 
 
-def stage_events(clean: DataFrame, fields: Sequence[str] = tuple(EVENT_FIELDS)) -> DataFrame:
-    """The newest copy of each event, if that copy has a session, with empty ids as null."""
-    tidied = {name: F.nullif(name, F.lit("")) for name in _EMPTY_MEANS_NULL if name in fields}
+def absorb_deliveries(newest: Table, clean: Table) -> None:
+    """Bring a stored table of :func:`newest_copies` up to date with the clean lake.
+
+    Only the lake folders that it hasn't absorbed are read, whatever their dates. Their rows compete
+    with the stored folders that hold one of their ids. The newest of some newest copies is the
+    newest of all, so the result is that of staging the whole lake, and meeting a row again after a
+    compaction changes nothing.
+    """
+    folders = clean.folders()
+    if not (fresh := set(folders).difference(newest.version().absorbed)):
+        return
+    arrivals = clean.read(fresh).select(newest.schema.names)
+    contested = newest.locate(arrivals.select("event_id"))
+    winners = newest_copies(arrivals.union(newest.read(contested)))
+    written = newest.write(winners.withColumn("event_date", date_key(event_time())))
+    newest.publish(written, retired=contested, absorbed=folders)
+
+
+def tidy_events(newest: DataFrame) -> DataFrame:
+    """Those of the newest copies that have a session, with empty ids as null."""
+    blanks = [name for name in _EMPTY_MEANS_NULL if name in newest.columns]
+    tidied = {name: F.nullif(name, F.lit("")) for name in blanks}
     staged = (
-        newest_copies(clean, fields)
-        .where(F.col("session_id").isNotNull())
+        newest.where(F.col("session_id").isNotNull())
         .withColumns({**tidied, "event_time": event_time()})
         .withColumn("event_date", F.col("event_time").cast("date"))
     )
@@ -59,12 +80,28 @@ def stage_events(clean: DataFrame, fields: Sequence[str] = tuple(EVENT_FIELDS))
     return staged.select([name for name in STAGED_COLUMNS if name in present])
 
 
+def stage_events(clean: DataFrame, fields: Sequence[str] = tuple(EVENT_FIELDS)) -> DataFrame:
+    """The newest copy of each event, if that copy has a session, with empty ids as null."""
+    return tidy_events(newest_copies(clean, fields))
+
+
+def stage_purchases(clean: DataFrame) -> DataFrame:
+    """The purchases among the staged events, without staging the other events.
+
+    A copy under another name can still displace a purchase, so all copies of a purchase's id
+    compete. Such a copy needs only the fields up to its name for that.
+    """
+    bought = is_action(PURCHASE)
+    details = {at: F.when(bought, F.col(at)) for at in EVENT_FIELDS if at not in ACTION_FIELDS}
+    ids = clean.where(bought).select("event_id").distinct()
+    copies = skew_join(clean.withColumns(details), ids, ["event_id"])
+    return stage_events(copies).where(bought)
+
+
 def stage_revenue(revenue: DataFrame) -> DataFrame:
     """The revenue windows with a user. The folder name becomes a date, or null if it isn't one."""
-    folder = F.col("event_date")
-    return revenue.where(F.col("user_id").isNotNull()).withColumn(
-        "event_date", F.when(folder.rlike(r"\A\d{4}-\d\d-\d\d\z"), folder.try_cast("date"))
-    )
+    dated = revenue.withColumn("event_date", folder_date(F.col("event_date")))
+    return dated.where(F.col("user_id").isNotNull())
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:

@@ -6,6 +6,14 @@ from aisleflow import schema
 from aisleflow.sources.table import Table
 from aisleflow.warehouse.dimensions import OPEN, VERSION_STATE
 
+# What each row of a history or fact table is about, and its time.
+KEYS = {
+    "dim_products": ("product_id", "valid_from"),
+    "dim_user": ("user_id", "valid_from"),
+    "fact_events": ("event_id", "event_time"),
+    "fact_purchases": ("event_id", "event_time"),
+}
+
 _BY_STATE = {"partition_by": "state", "partition_from": VERSION_STATE}
 _BY_DATE = {"partition_by": "event_date", "partition_from": "cast(event_time as date)"}
 
@@ -17,7 +25,8 @@ class Warehouse:
         def table(name, columns, **layout):
             return Table(spark, f"{root}/{name}", columns, **layout)
 
-        self.spark = spark
+        self.spark, self.root = spark, root
+        self.newest_copies = table("newest_copies", schema.NEWEST_COPIES, partition_by="event_date")
         self.dim_products = table("dim_products", schema.PRODUCT_HISTORY, **_BY_STATE)
         self.dim_user = table("dim_user", schema.USER_HISTORY, **_BY_STATE)
         self.fact_events = table("fact_events", schema.EVENT_FACTS, **_BY_DATE)
@@ -37,7 +46,7 @@ class Warehouse:
 
     def tables(self) -> list[Table]:
         """All tables of the warehouse."""
-        return [*self.models().values(), self.check_results]
+        return [self.newest_copies, *self.models().values(), self.check_results]
 
     def current_users(self) -> DataFrame:
         """The open user versions."""

@@ -64,7 +64,7 @@ def test_a_live_ingest_is_refreshed_and_compacted(spark, command, tmp_path, monk
         rows = deliveries_of(spark, [event(f"e{second}", second, utm_source="mail")], second)
         rows.write.mode("append").parquet(f"{tmp_path}/topic")
 
-    def one_half_hour(ingest):
+    def one_half_hour(ingest, clock):
         clean, *_ = ingest
         clean.processAllAvailable()
         send(1)

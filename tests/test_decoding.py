@@ -8,15 +8,22 @@ import numpy as np
 import pytest
 
 from aisleflow import schema
+from aisleflow.functions.events import event_time
+from aisleflow.plans.quarantine import replay_frames
 from aisleflow.plans.queries import decode_payloads, quarantine_payloads
 from aisleflow.quality.queries import monitor_schema_versions, profile_payload_fields
 from aisleflow.schema import EVENT_FIELDS, REQUIRED_FIELDS
 from aisleflow.sources import intake
 from aisleflow.sources.avro_frames import OUTCOMES, decode_frames
+from aisleflow.sources.dataset import read_table, stream_table
 from aisleflow.sources.json_payloads import decode_objects, inspect_payloads
 from aisleflow.sources.lake import Lake
 from aisleflow.sources.topic import frames_of
-from aisleflow.streaming.queries import ingest_wire_frames
+from aisleflow.streaming.ingest import start_frame_ingest
+from aisleflow.streaming.queries import ingest_wire_frames, replay_quarantined_frames
+from aisleflow.streaming.revenue import window_revenue
+from aisleflow.streaming.runner import StreamRun, await_all
+from aisleflow.streaming.watermark import WATERMARK_DELAY
 from tests import avro
 from tests.support import START, ask, assert_same_rows, event, rows_of, table_of
 
@@ -40,6 +47,8 @@ PAYLOADS = [
     '{%s, "category": ["a"], "session_id": {"a": 1, "a": 2}}' % REQUIRED,
     '{%s, "page_url": "\\u00e9\\"\\\\\\n\\ud83d\\uded2", "categor\\u0079": ""}' % REQUIRED,
     '{%s, "seal": {"a": 1, "a": 2}, "corrupt": "x", "body": []}' % REQUIRED,
+    '{%s, "digits": %s, "price": %s}' % (REQUIRED, "9" * 1_100, "0." + "1" * 1_100),
+    '{%s, "deep": %s}' % (REQUIRED, "[" * 1_100 + "]" * 1_100),
     '{"app": {%s}}' % REQUIRED,
     "{}",
     "{} {}",
@@ -102,6 +111,14 @@ def test_odd_payloads(spark):
     assert_same_rows(result, [(text, *values, *fault) for text, values, *fault in inspected], 0)
 
 
+def test_numbers_are_rounded_to_a_float_only_once(spark):
+    halfway = "1.000000059604644775390625"
+    prices = {f"{halfway}00001e0": 1 + 2**-23, f"{halfway}00001": 1 + 2**-23, f"{halfway}e0": 1.0}
+    payloads = {'{"price": %s}' % literal: price for literal, price in prices.items()}
+    rows = table_of(spark, schema.PAYLOADS, [{"payload": text} for text in payloads])
+    assert dict(decode_objects(rows).select("payload", "price").collect()) == payloads
+
+
 def test_payload_queries(spark, dataset):
     payloads = ask(dataset, "SELECT payload_id, payload FROM producer_payloads")
     inspected = [(number, text, *inspect_plainly(text)) for number, text in payloads]
@@ -225,3 +242,44 @@ def test_kafka_offsets_of_different_partitions_stay_apart(spark):
         " FROM VALUES 0, 1 AS (partition)"
     )
     assert sorted(rows_of(frames_of(records))) == [(7, START, b"\0"), (2**48 + 7, START, b"\0")]
+
+
+def test_a_late_schema_ends_as_if_it_had_always_been_known(spark, dataset):
+    replayed = replay_quarantined_frames(spark, dataset)
+    frames, schemas = (read_table(spark, dataset, name) for name in ("wire_frames", "wire_schemas"))
+    columns = replayed.drop("first_outcome").columns
+    decoded = decode_frames(frames, schemas)
+    assert_same_rows(replayed.select(columns), decoded.select(columns))
+    newest = schemas.orderBy(schemas.schema_version.desc()).limit(1)
+    awaited = decoded.where("arrived_at < TIMESTAMP_NTZ '2025-03-24'").join(newest, "schema_id")
+    changed = replayed.where("outcome != first_outcome")
+    assert rows_of(changed, "frame_offset") == rows_of(awaited, "frame_offset")
+
+
+def test_a_replay_of_frames_that_broke_off_doubles_nothing(spark, data_root, tmp_path, monkeypatch):
+    dataset, lake = f"{data_root}/sf0.001", Lake(spark, str(tmp_path))
+    frames, schemas = (read_table(spark, dataset, name) for name in ("wire_frames", "wire_schemas"))
+    intake.store_frames(lake, decode_frames(frames, schemas.limit(0)))
+
+    def break_off(*args):
+        raise ConnectionError("storage is away")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(lake.rejected_frames, "publish", break_off)
+        replay_frames(lake, schemas)
+    for _ in range(2):
+        replay_frames(lake, schemas)
+    sizes = [table.read().count() for table in lake.tables()]
+    assert sizes[0] > 0 and sum(sizes) == frames.count()
+
+
+def test_revenue_follows_the_decoded_frames(spark, data_root, tmp_path):
+    dataset, lake = f"{data_root}/sf0.01", Lake(spark, f"{tmp_path}/lake")
+    frames, run = stream_table(spark, dataset, "wire_frames"), StreamRun(f"{tmp_path}/state")
+    for _ in range(2):
+        await_all(*start_frame_ingest(frames, f"{dataset}/wire_schemas.parquet", lake, run))
+    stored = lake.clean.read().unionByName(lake.dead_letters.read(), allowMissingColumns=True)
+    watermark = max(stored.select(event_time()).collect())[0] - WATERMARK_DELAY
+    closed = [row for row in window_revenue(stored).collect() if row.window_end <= watermark]
+    assert closed
+    assert_same_rows(lake.revenue.read(), closed)

@@ -1,6 +1,7 @@
 """The plans that matter at scale: what is scanned, what is shuffled and where a hot key goes."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame
@@ -12,8 +13,10 @@ from aisleflow.operators.ranking import top_per_key
 from aisleflow.quality.queries import check_expression
 from aisleflow.session import settings
 from aisleflow.warehouse.dimensions import USERS, latest_states
+from aisleflow.warehouse.facts import copies_after
 from aisleflow.warehouse.funnel import conversion_funnel
-from aisleflow.warehouse.inputs import staged_actions
+from aisleflow.warehouse.inputs import staged_actions, valid_deliveries
+from aisleflow.warehouse.staging import stage_purchases
 
 ROWS = 30_000
 
@@ -85,3 +88,9 @@ def test_ordered_operators_spread_a_hot_key(hot, operator):
         result = with_neighbours(*timeline, "id")
     tasks = result.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("previous")).collect()
     assert max(rows for _, rows, _ in tasks) < ROWS / 6
+
+
+def test_a_fact_load_tests_the_mark_in_every_scan(spark, data_root, plan_of):
+    copies = copies_after(valid_deliveries(spark, f"{data_root}/sf0.001"), datetime(2025, 3, 20))
+    scans = re.findall("PushedFilters: .*", plan_of(stage_purchases(copies), "formatted"))
+    assert scans and all("GreaterThan(event_timestamp,1742428800000)" in scan for scan in scans)

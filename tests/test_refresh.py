@@ -4,13 +4,16 @@ import pytest
 
 from aisleflow.functions.clock import DAY
 from aisleflow.plans import queries
-from aisleflow.plans.refresh import recent_deliveries, refresh
+from aisleflow.plans.maintenance import compact
+from aisleflow.plans.refresh import refresh
+from aisleflow.plans.rollback import current_folders, roll_back
 from aisleflow.quality.checks import NotNull, Satisfies
 from aisleflow.schema import EVENT_FIELDS
 from aisleflow.sources.intake import store_deliveries
 from aisleflow.sources.lake import Lake
 from aisleflow.sources.table import Table
-from aisleflow.warehouse.tables import Warehouse
+from aisleflow.warehouse.staging import stage_events
+from aisleflow.warehouse.tables import KEYS, Warehouse
 from tests.plain_warehouse import LAYERS, PlainWarehouse
 from tests.support import START, ask, assert_same_rows, at, deliveries_of, event, rows_of
 from tests.test_decoding import inspect_plainly
@@ -53,31 +56,70 @@ def test_incremental_refresh_and_its_retry(spark, dataset):
     assert_same_rows(queries.refresh_retry_after_crash(spark, dataset), funnel)
 
 
-def test_refresh_from_payloads(spark, dataset):
+def keyed_rows(plain: PlainWarehouse) -> dict[tuple, dict]:
+    """The rows of histories and facts by table, key and time."""
+    return {
+        (name, row[key], row[time]): row
+        for name, (key, time) in KEYS.items()
+        for (row,) in plain.rows(f"SELECT own FROM {name} AS own")
+    }
+
+
+def test_two_refreshes_equal_restaging_the_whole_lake(spark, dataset):
+    plain = PlainWarehouse(dataset, filled=True)
+    for time, arrived in [("00:00", "arrived_at < '2025-03-24'"), ("00:30", "true")]:
+        plain.use_events(f"FROM recording WHERE {arrived}")
+        plain.refresh(f"2025-04-07 {time}:00")
+    result = queries.refresh_with_lookback(spark, dataset)
+    expected = [(*key, *map(row.get, result.columns[3:])) for key, row in keyed_rows(plain).items()]
+    assert_same_rows(result, expected)
+
+
+def test_refresh_from_payloads_and_its_rollback(spark, dataset):
     payloads = ask(dataset, "SELECT payload FROM producer_payloads")
     inspected = [inspect_plainly(*row) for row in payloads]
     accepted = [dict(zip(EVENT_FIELDS, values)) for values, reason, _ in inspected if not reason]
     plain = PlainWarehouse(dataset, filled=True)
     plain.db.register("accepted", deliveries_of(spark, accepted).toArrow())
     plain.use_events("FROM accepted")
+    before = keyed_rows(plain)
     assert_same_rows(queries.refresh_stops_on_error(spark, dataset), plain.refresh())
 
+    facts = {key[:2] for key in before if key[0].startswith("fact")}
+    undone = [
+        (*key, "restored" if key[:2] in facts else "reopened" if key in before else "removed")
+        + (row.get("client_id"), row.get("price"))
+        for key, row in keyed_rows(plain).items()
+        if repr(row) != repr(before.get(key))
+    ]
+    assert_same_rows(queries.rollback_failed_refresh(spark, dataset), undone)
+
 
-def test_two_cycles_stopped_and_live(spark, dataset):
+def streamed_warehouse(dataset: str, *pauses: str) -> tuple[PlainWarehouse, list[tuple]]:
+    """The warehouse after a refresh at each pause and at the end, and the sizes after each."""
     plain, log = PlainWarehouse(dataset, filled=False), []
     # These jobs fill the revenue lake from the stream, so the archive's bad dates play no part.
     plain.db.execute("CREATE TABLE no_archive AS FROM revenue_archive LIMIT 0")
     plain.db.execute("CREATE OR REPLACE VIEW revenue_archive AS FROM no_archive")
-    for day, arrived in [("2025-03-24", "arrived_at < '2025-03-24'"), ("2025-04-07", "true")]:
+    runs = {pause: f"arrived_at < '{pause}'" for pause in pauses} | {"2025-04-07 00:00:00": "true"}
+    for time, arrived in runs.items():
         plain.use_events(f"FROM recording WHERE {arrived}")
-        failed = any(row[-1] == "fail" for row in plain.refresh(day))
-        tables = {name: name for name in LAYERS["dimensions"] | LAYERS["marts"]}
-        tables["clean_lake"] = "shop_events WHERE user_id IS NOT NULL AND cart_total IS NOT NULL"
-        log += [(day, failed, name, plain.count(f"FROM {rows}")) for name, rows in tables.items()]
+        failed = any(row[-1] == "fail" for row in plain.refresh(time))
+        tables = ["stg_events", *LAYERS["dimensions"], *LAYERS["marts"]]
+        log += [(time, failed, name, plain.count(f"FROM {name}")) for name in tables]
+    return plain, log
+
+
+def test_two_cycles(spark, dataset):
+    plain, _ = streamed_warehouse(dataset, "2025-03-24 00:00:00")
     funnel = plain.rows("FROM mart_conversion_funnel")
     assert_same_rows(queries.stream_to_funnel_two_cycles(spark, dataset), funnel)
+
+
+def test_scheduled_refreshes_beside_the_ingest(spark, dataset):
+    _, log = streamed_warehouse(dataset, "2025-03-24 00:00:00", "2025-03-24 00:30:00")
     live = queries.ingest_with_scheduled_refresh(spark, dataset).collect()
-    assert_same_rows([(str(row.run_time.date()), *row[1:]) for row in live], log)
+    assert_same_rows([(str(row.run_time), *row[1:]) for row in live], log)
     assert not spark.streams.active
 
 
@@ -186,23 +228,62 @@ def test_an_error_skips_the_marts_and_keeps_what_was_written(spark, shop):
     assert changed == {"dim_user"}
 
 
-def test_a_lookback_skips_old_dates_and_gives_the_same_warehouse(spark, tmp_path):
-    def order(event_id: str, day: int, visit: int, price: float) -> dict:
-        fields = _visit(visit, "mail") | _line("P1", price, price) | {"transaction_id": "t"}
+def test_staging_only_new_folders_takes_in_rows_of_any_age(spark, tmp_path, monkeypatch):
+    def order(event_id: str, day: int, visit: int) -> dict:
+        fields = _visit(visit, "mail") | _line(f"P{visit}", 5, 5) | {"transaction_id": "t"}
         return event(event_id, day * DAY.total_seconds(), "purchase", **fields)
 
-    lake = Lake(spark, f"{tmp_path}/lake")
-    whole, recent = Warehouse(spark, f"{tmp_path}/whole"), Warehouse(spark, f"{tmp_path}/recent")
-    first = [order("old", 0, 1, 5), order("sent again", 1, 2, 6), order("mark", 9, 3, 7)]
-    second = [order("late", 8, 4, 8), order("sent again", 10, 2, 9), order("mark", 2, 5, 1)]
-    for day, rows in [(10, first), (11, second)]:
-        store_deliveries(lake, deliveries_of(spark, rows))
-        scanned = recent_deliveries(lake, recent, START + day * DAY, DAY).inputFiles()
-        refresh(lake, whole, START + day * DAY)
-        refresh(lake, recent, START + day * DAY, lookback=DAY)
-    assert contents(recent) == contents(whole)
-    dates = {file.split("/")[-2].removeprefix("event_date=") for file in scanned}
-    assert dates == {"2024-01-09", "2024-01-10", "2024-01-11"}
+    lake, warehouse = Lake(spark, f"{tmp_path}/lake"), Warehouse(spark, f"{tmp_path}/warehouse")
+    first = [order("old", 0, 1), order("again", 1, 2), order("lost", 2, 3), order("mark", 20, 4)]
+    second = [order("15 days late", 5, 5), order("again", 21, 2), order("mark", 1, 6)]
+    second.append(order("lost", 21, 3) | {"session_id": None})
+    store_deliveries(lake, deliveries_of(spark, first))
+    refresh(lake, warehouse, START + 21 * DAY)
+    old_folders, untouched = lake.clean.folders(), warehouse.newest_copies.folders(["2024-01-01"])
+    store_deliveries(lake, deliveries_of(spark, second))
+    whole, read, scanned = rows_of(stage_events(lake.clean.read())), lake.clean.read, []
+    with monkeypatch.context() as patch:
+        patch.setattr(lake.clean, "read", lambda folders: scanned.extend(folders) or read(folders))
+        refresh(lake, warehouse, START + 22 * DAY)
+    assert scanned and not set(scanned) & set(old_folders)
+    assert warehouse.newest_copies.folders(["2024-01-01"]) == untouched
+    assert rows_of(spark.table("stg_events")) == whole
+    assert ("u5",) in rows_of(warehouse.dim_user.read(), "user_id")
+    assert ("P5",) in rows_of(warehouse.dim_products.read(), "product_id")
+    assert compact(lake.clean)
+    refresh(lake, warehouse, START + 23 * DAY)
+    assert rows_of(spark.table("stg_events")) == whole
+
+
+def test_a_batch_committed_during_a_refresh_waits_for_the_next(spark, shop, monkeypatch):
+    lake, warehouse = shop
+    before, write = contents(warehouse), warehouse.dim_user.write
+
+    def commit_a_batch_first(rows):
+        store_deliveries(lake, deliveries_of(spark, SECOND_RUN))
+        return write(rows)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse.dim_user, "write", commit_a_batch_first)
+        assert not refresh(lake, warehouse, at(2700)).failed
+    assert contents(warehouse) == before
+    refresh(lake, warehouse, at(3600))
+    assert_second_run(warehouse)
+
+
+def test_a_rolled_back_refresh_can_be_made_again(spark, shop):
+    lake, warehouse = shop
+    before = contents(warehouse)
+    store_deliveries(lake, deliveries_of(spark, SECOND_RUN))
+    refresh(lake, warehouse, at(3600))
+    assert "fact_purchases" not in roll_back(warehouse, at(3600))
+    assert contents(warehouse) == before
+    folders = current_folders(warehouse)
+    assert roll_back(warehouse, at(3600)) == [] and current_folders(warehouse) == folders
+    with pytest.raises(LookupError):
+        roll_back(warehouse, at(1))
+    refresh(lake, warehouse, at(3600))
+    assert_second_run(warehouse)
 
 
 def test_a_suite_of_ones_own_fails_only_on_errors(shop):

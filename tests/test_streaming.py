@@ -14,10 +14,11 @@ from aisleflow.plain_sql import plain_sql
 from aisleflow.plans.continuous import on_the_clock
 from aisleflow.sources.dataset import read_table
 from aisleflow.sources.lake import Lake
-from aisleflow.sources.table import Table
+from aisleflow.sources.table import MicroBatch, Table
 from aisleflow.sources.topic import file_topic, replay_in_parts
 from aisleflow.streaming import ingest, live_tables, queries, windows
 from aisleflow.streaming.runner import StreamRun, await_all
+from aisleflow.streaming.watermark import late_row_watermark
 from aisleflow.warehouse.dimensions import open_versions
 from aisleflow.warehouse.inputs import deliveries
 from tests import shops
@@ -102,7 +103,7 @@ def test_the_ingest_survives_crashes(spark, shop, topic, run, tmp_path, monkeypa
     assert_same_rows(lake.totals(), expected_of(queries.ingest_event_stream, shop))
 
 
-@pytest.mark.parametrize("name", ["first_copies", "current_users", "merged_users", "funnel"])
+@pytest.mark.parametrize("name", ["first_copies", "current_users", "one_bucket", "funnel"])
 def test_live_tables_survive_crashes_and_take_late_rows(
     spark, shop, topic, run, tmp_path, monkeypatch, name
 ):
@@ -118,8 +119,8 @@ def test_live_tables_survive_crashes_and_take_late_rows(
             lambda events, table, run: table.start(events, run),
             queries.stream_current_users,
         ),
-        "merged_users": (
-            live_tables.CurrentUsers(spark, path, merge_every=1),
+        "one_bucket": (
+            live_tables.CurrentUsers(spark, path, buckets=1),
             lambda events, table, run: table.start(events, run),
             queries.stream_current_users,
         ),
@@ -185,3 +186,34 @@ def test_the_clock_skips_missed_runs_and_ends_with_the_ingest():
     assert first.microsecond == 0 and next(clock) - first >= timedelta(seconds=2)
     query.isActive = False
     assert list(islice(clock, 1)) == []
+
+
+def test_the_keyed_user_table_is_right_after_every_batch(spark, topic, tmp_path):
+    users, earlier = live_tables.CurrentUsers(spark, str(tmp_path)), set()
+    run = StreamRun(f"{tmp_path}/checkpoints", state_partitions=2)
+    for number in range(3):
+        topic.send(event(f"e{number}", number, user_id=f"u{number}"))
+        await_all(query := users.start(topic.read(), run))
+        assert rows_of(users.users.read(), "user_id") == [(f"u{n}",) for n in range(number + 1)]
+        assert len(set(users.users.folders()) - earlier) == 1
+        earlier = set(users.users.folders())
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+
+
+def test_the_folders_that_a_funnel_batch_reads_stay_bounded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_tables, "MAX_FOLDERS_PER_DATE", 3)
+    funnel = live_tables.LiveFunnel(spark, str(tmp_path))
+    sources = spark.sql("SELECT 'c1' AS client_id, 'mail' AS utm_source")
+    for number in range(7):
+        events = deliveries_of(spark, [event("e", number, session_id=f"s{number % 4}")])
+        events = events.withColumn("event_date", F.lit("2024-01-01"))
+        funnel.add(events, sources, MicroBatch("query", number))
+        assert len(funnel.sessions.read().inputFiles()) < 3
+    assert rows_of(funnel.read(), "total_sessions", "sessions_with_views") == [(4, 4)]
+
+
+def test_an_unknown_offset_log_is_refused(spark, tmp_path):
+    (tmp_path / "offsets").mkdir()
+    (tmp_path / "offsets" / "0").write_text("v9\n{}")
+    with pytest.raises(ValueError, match="version 'v9'"):
+        late_row_watermark(spark, str(tmp_path), 1)

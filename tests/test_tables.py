@@ -1,6 +1,7 @@
 """Stored tables, upserts and the upkeep of the lakes."""
 
 import json
+import os
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -8,6 +9,7 @@ from math import ceil
 from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,13 +17,15 @@ from aisleflow import schema
 from aisleflow.operators.upsert import upsert
 from aisleflow.plans import maintenance
 from aisleflow.plans.dead_letters import replay_dead_letters
+from aisleflow.plans.export import PlainExport
 from aisleflow.plans.queries import compact_lake, measure_lake_storage
 from aisleflow.schema import LONG, TEXT, record
 from aisleflow.session import in_parallel, small_table
+from aisleflow.sources.files import ConflictingWrite
 from aisleflow.sources.intake import store_deliveries
 from aisleflow.sources.lake import Lake, read_dates
 from aisleflow.sources.scratch import materialize, scratch_root
-from aisleflow.sources.table import ConflictingWrite, MicroBatch, Table
+from aisleflow.sources.table import MicroBatch, Table
 from aisleflow.warehouse import dimensions, facts
 from aisleflow.warehouse.tables import Warehouse
 from tests.support import ask, assert_same_rows, at, deliveries_of, event, rows_of, staged_of
@@ -177,15 +181,16 @@ def test_a_date_range_reads_no_other_folder(spark, tmp_path):
 
 
 def test_facts_load_past_the_mark_and_rewrite_only_affected_dates(spark, tmp_path):
-    def facts_of(*rows):
-        return facts.event_facts(staged_of(spark, rows))
+    def load(*rows):
+        return facts.load_events(table, deliveries_of(spark, rows))
 
     table = Warehouse(spark, str(tmp_path)).fact_events
-    facts.load_newer(table, facts_of())
-    assert facts.load_newer(table, facts_of(event("moves", 0), event("stays", DAY))) == 0
+    load()
+    assert load(event("moves", 0), event("stays", DAY)) == 0
     untouched = table.folders(["2024-01-02"])
-    second = facts_of(event("moves", 2 * DAY), event("ties", DAY), event("late", 5))
-    assert facts.load_newer(table, second) == 1
+    later = [event("moves", 0), event("moves", 2 * DAY), event("ties", DAY), event("late", 5)]
+    second = facts.event_facts(staged_of(spark, later))
+    assert load(*later) == 1
     stored = rows_of(table.read(), "event_id", "event_time")
     assert stored == [("moves", at(2 * DAY)), ("stays", at(DAY))]
     assert table.folders(["2024-01-01", "2024-01-02"]) == untouched
@@ -229,6 +234,8 @@ def test_a_revenue_backfill_replaces_its_dates_only(spark, tmp_path):
         backfill((DAY, 2.0), (DAY + 59, 4.0))
     totals = rows_of(revenue.read(), "event_date", "total_revenue")
     assert totals == [("2024-01-01", 1.0), ("2024-01-02", 6.0)]
+    maintenance.backfill_revenue(deliveries_of(spark, [event("no purchase", DAY)]), revenue)
+    assert rows_of(revenue.read(), "event_date") == [("2024-01-01",)]
 
 
 def test_replayed_rows_move_once_and_are_no_donors(spark, tmp_path):
@@ -262,3 +269,29 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_second_writer_is_refused_where_a_rename_would_overwrite(table, numbers, tmp_path):
+    table.append(numbers(("a", 1)))
+    rival = tmp_path / "_drafts" / "for_version-000000000002.json-rival"
+    rival.write_text("{}")
+    written = table.write(numbers(("a", 2)))
+    with pytest.raises(ConflictingWrite, match="Another writer"):
+        table.publish(written)
+    assert rows_of(table.read()) == [("a", 1)]
+    os.utime(rival, (0, 0))
+    table.publish(written)
+    assert rows_of(table.read()) == [("a", 1), ("a", 2)] and rival.exists()
+
+
+def test_a_plain_reader_finds_each_exported_row_once(spark, tmp_path):
+    table, path = Warehouse(spark, str(tmp_path)).fact_events, f"{tmp_path}/plain"
+    facts.load_events(table, deliveries_of(spark, [event("moves", 0), event("stays", DAY)]))
+    export = PlainExport(table, path)
+    assert len(export.update()) == 2
+    facts.load_events(table, deliveries_of(spark, [event("moves", 2 * DAY)]))
+    assert export.update() == ["event_date=2024-01-03"] and export.update() == []
+    seen = duckdb.sql(f"SELECT event_id, event_time FROM '{path}/**/*.parquet'").fetchall()
+    assert sorted(seen) == [("moves", at(2 * DAY)), ("stays", at(DAY))]
+    with pytest.raises(FileExistsError):
+        PlainExport(table, path)
