@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aisleflow.analytics.sessions import per_session
 from aisleflow.functions.clock import WEEK
-from aisleflow.functions.events import EVENT_ORDER, PURCHASE, is_action, positioned, timeline_block
+from aisleflow.functions.events import EVENT_ORDER, PURCHASE, is_action, positioned
 from aisleflow.functions.money import amount, cents
 from aisleflow.operators.joins import skew_join
 from aisleflow.operators.markov import walk_expectations
@@ -41,10 +41,9 @@ def _numbered_timeline(events: DataFrame, lookback: timedelta) -> DataFrame:
         "user_id", "event_id", cents("cart_total").alias("cents"), ends
     )
     return with_running(
-        materialize(touches.unionByName(spans, allowMissingColumns=True)),
+        touches.unionByName(spans, allowMissingColumns=True),
         ["user_id"],
         ["event_time", "mark", "event_id"],
-        timeline_block(),
         touch=running_sum((F.col("mark") == _TOUCH).cast("long")),
     )
 
@@ -137,7 +136,7 @@ def removal_effects(events: DataFrame) -> DataFrame:
     )
     target = F.when(~F.col("bought"), F.col("following.state")).alias("target")
     moves = materialize(
-        with_neighbours(sessions, ["user_id"], EVENT_ORDER, timeline_block(), "state")
+        with_neighbours(sessions, ["user_id"], EVENT_ORDER, None, "state")
         .groupBy("state", "utm_source", target)
         .agg(F.count("*").alias("moves"), F.count_if("bought").alias("conversions"))
     )

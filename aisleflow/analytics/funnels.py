@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aisleflow.analytics.sessions import per_session
-from aisleflow.functions.events import ACTIONS, EVENT_ORDER, is_action, positioned, timeline_block
+from aisleflow.functions.events import ACTIONS, EVENT_ORDER, is_action, positioned
 from aisleflow.operators.joins import with_version_at
+from aisleflow.operators.ordered import in_blocks
 from aisleflow.warehouse.funnel import funnel_by, funnel_counts, step_flags
 
 
@@ -23,7 +24,8 @@ def steps_reached(events: DataFrame, steps: Sequence[str]) -> DataFrame:
         .orderBy(*EVENT_ORDER)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    rows = events.withColumn("block", timeline_block())
+    narrow = events.select("session_id", *EVENT_ORDER, "event_name", "utm_source")
+    rows = in_blocks(narrow, ["session_id"], EVENT_ORDER).withColumnRenamed("_block", "block")
     needs = [f"needs_{done}" for done in range(len(steps))]
     for done, step in enumerate(steps):
         fewest = F.least(F.lit(done), F.min(needs[done - 1]).over(earlier)) if done else F.lit(0)

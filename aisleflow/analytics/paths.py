@@ -48,7 +48,7 @@ def _long_paths(events: DataFrame, short: DataFrame, count: int) -> DataFrame:
     those of the commonest short path of that length, and needs as many as the last place has.
     """
     steps = materialize(
-        with_adjacent_events(events, "event_name")
+        with_adjacent_events(events, "event_name", keep=events.columns)
         .where(~F.col("event_name").eqNullSafe(F.col("previous.event_name")))
         .select(events.columns)
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aisleflow.functions.events import EVENT_ORDER, PURCHASE, is_action, positioned, timeline_block
+from aisleflow.functions.events import EVENT_ORDER, PURCHASE, is_action, positioned
 from aisleflow.functions.money import amount, cents
 from aisleflow.operators.joins import with_version_at
 from aisleflow.operators.ordered import running_max, running_sum, with_running
@@ -49,7 +49,6 @@ def net_order_values(events: DataFrame) -> DataFrame:
         purchases,
         ["session_id"],
         EVENT_ORDER,
-        timeline_block(),
         include_current=False,
         earlier=running_sum(F.lit(1)),
         previous=running_max(positioned("gross")),

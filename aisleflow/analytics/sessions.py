@@ -17,7 +17,6 @@ from aisleflow.functions.events import (
     VIEW_ITEM,
     is_action,
     positioned,
-    timeline_block,
 )
 from aisleflow.functions.labels import labels_of
 from aisleflow.functions.money import amount, cents, line_cents, sum_cents
@@ -35,9 +34,13 @@ ALLOWED_NEXT = {
 }
 
 
-def with_adjacent_events(events: DataFrame, *columns: str) -> DataFrame:
-    """Add ``previous`` and ``following``: columns of the adjacent events in the same session."""
-    return with_neighbours(events, ["session_id"], EVENT_ORDER, timeline_block(), *columns)
+def with_adjacent_events(events: DataFrame, *columns: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Add ``previous`` and ``following``: columns of the adjacent events in the same session.
+
+    Of the events' own columns, only those, the ones to ``keep``, and session, time and id remain.
+    """
+    narrow = events.select(*dict.fromkeys(["session_id", *EVENT_ORDER, *columns, *keep]))
+    return with_neighbours(narrow, ["session_id"], EVENT_ORDER, None, *columns)
 
 
 def per_session(events: DataFrame, opening: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -111,7 +114,8 @@ def rule_violations(
 ) -> DataFrame:
     """One row per event and session rule that it breaks."""
     rule = F.explode(broken_rules(allowed)).alias("rule")
-    return with_adjacent_events(events, "event_name").select("session_id", "event_id", rule)
+    linked = with_adjacent_events(events, "event_name", keep=["transaction_id", "product_id"])
+    return linked.select("session_id", "event_id", rule)
 
 
 def running_carts(events: DataFrame) -> DataFrame:
@@ -127,7 +131,7 @@ def running_carts(events: DataFrame) -> DataFrame:
         F.when(is_action(ADD_TO_CART), line_cents()).alias("added"),
     )
     return with_running(
-        amounts, ["session_id"], EVENT_ORDER, timeline_block(), expected=running_sum(F.col("added"))
+        amounts, ["session_id"], EVENT_ORDER, expected=running_sum(F.col("added"))
     ).select(
         "event_id",
         "session_id",

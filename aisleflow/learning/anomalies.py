@@ -42,7 +42,9 @@ def _signals(events: DataFrame) -> DataFrame:
         return F.count_if(F.col(name) != F.col(f"previous.{name}"))
 
     return (
-        with_adjacent_events(narrow, "at", "cart", "event_name", "user_id", "product_id")
+        with_adjacent_events(
+            narrow, "at", "cart", "event_name", "user_id", "product_id", keep=narrow.columns
+        )
         .groupBy("session_id")
         .agg(
             F.count("*").alias("events"),

@@ -95,8 +95,10 @@ def next_action(
     """
     starts = events.groupBy("session_id").agg(F.min("event_time").alias("started_at"))
     keys = [name for name, _ in contexts]
+    given = [name for name in keys if name in events.columns]
+    linked = with_adjacent_events(events, "event_name", keep=given)
     examples = materialize(
-        skew_join(with_adjacent_events(events, "event_name"), starts, ["session_id"])
+        skew_join(linked, starts, ["session_id"])
         .withColumn("action", _action_class(F.col("event_name")))
         .select(
             "event_id",

@@ -4,6 +4,7 @@
 and *block* instead, and pass only a summary of each block across its borders. ``block`` is any
 non-null expression that never falls along the order, such as a time bucket. The results equal
 those of the plain window whatever the blocks are, provided that ``order`` has no ties in a key.
+Where the data could crowd into one such bucket, leave ``block`` out to get :func:`in_blocks`.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,6 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aisleflow.sources.scratch import materialize
+
 
 class Running(NamedTuple):
     """An aggregate of ``value`` whose partial results can be combined with ``merge``."""
@@ -31,11 +34,27 @@ def running_max(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
+def in_blocks(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_block``: which of some equally full, sampled ranges of key and order a row lies in.
+
+    Even a burst within one millisecond is split. The rows are stored, so that every reader and
+    every retried task sees the same ranges; pass only the columns that are needed.
+    """
+    ranged = rows.repartitionByRange(*key, *order)
+    return materialize(ranged.withColumn("_block", F.spark_partition_id()))
+
+
+def _blocked(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], block: Column | None
+) -> DataFrame:
+    return in_blocks(rows, key, order) if block is None else rows.withColumn("_block", block)
+
+
 def with_running(
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    block: Column | None = None,
     include_current: bool = True,
     **columns: Running,
 ) -> DataFrame:
@@ -44,7 +63,8 @@ def with_running(
     Each block is aggregated once, the totals of earlier blocks are joined back, and a window
     inside the block does the rest. That join and window share one shuffle of the rows.
     """
-    blocked = rows.withColumn("_part", F.struct(*key, block.alias("_block")))
+    blocked = _blocked(rows, key, order, block)
+    blocked = blocked.withColumn("_part", F.struct(*key, "_block")).drop("_block")
     earlier = (
         Window.partitionBy(*[f"_part.{name}" for name in key])
         .orderBy("_part._block")
@@ -72,7 +92,7 @@ def with_running(
 
 
 def with_neighbours(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], block: Column, *columns: str
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], block: Column | None, *columns: str
 ) -> DataFrame:
     """Add the structs ``previous`` and ``following``: ``columns`` of a key's adjacent rows.
 
@@ -82,7 +102,7 @@ def with_neighbours(
     """
     value = F.struct(*columns)
     inside = Window.partitionBy(*key, "_block").orderBy(*order)
-    linked = rows.withColumn("_block", block).withColumns(
+    linked = _blocked(rows, key, order, block).withColumns(
         {"previous": F.lag(value).over(inside), "following": F.lead(value).over(inside)}
     )
     is_inner = F.col("previous").isNotNull() & F.col("following").isNotNull()

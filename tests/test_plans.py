@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aisleflow.analytics.sessions import with_adjacent_events
 from aisleflow.operators.joins import skew_join
 from aisleflow.operators.ordered import running_sum, with_neighbours, with_running
 from aisleflow.operators.ranking import top_per_key
@@ -94,3 +95,16 @@ def test_a_fact_load_tests_the_mark_in_every_scan(spark, data_root, plan_of):
     copies = copies_after(valid_deliveries(spark, f"{data_root}/sf0.001"), datetime(2025, 3, 20))
     scans = re.findall("PushedFilters: .*", plan_of(stage_purchases(copies), "formatted"))
     assert scans and all("GreaterThan(event_timestamp,1742428800000)" in scan for scan in scans)
+
+
+def test_a_burst_in_one_session_and_millisecond_is_spread(hot):
+    events = hot.selectExpr(
+        "string(key) AS session_id",
+        "TIMESTAMP_NTZ '2025-01-01' AS event_time",
+        "lpad(id, 5, '0') AS event_id",
+    )
+    linked = with_adjacent_events(events, "event_id")
+    in_order = F.expr("session_id = '0' AND int(previous.event_id) = int(event_id) - 3")
+    tasks = linked.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(in_order)).collect()
+    assert max(rows for _, rows, _ in tasks) < ROWS / 4
+    assert sum(links for _, _, links in tasks) == ROWS // 3 - 1
