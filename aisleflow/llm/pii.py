@@ -37,7 +37,7 @@ class PiiTagger:
     crf: Crf
 
     def tagged_spans(self, texts: list[str]) -> list[list[Span]]:
-        """For each text, the spans that the random field finds."""
+        """For each text, the spans that the random field finds, each from its beginning tag."""
         tokens = self.tokenizer(texts)
         tags = self.crf.decode(tokens.features, tokens.opens)
         spans = [[] for _ in texts]
@@ -45,6 +45,8 @@ class PiiTagger:
             return spans
         kinds, begins = (tags[inside] - 1) // 2, (tags[inside] % 2 == 1) | tokens.opens[inside]
         firsts, counts = stretches(begins[1:] | (np.diff(inside) > 1) | (np.diff(kinds) != 0))
+        begun = tags[inside[firsts]] % 2 == 1
+        firsts, counts = firsts[begun], counts[begun]
         for kind, first, count in zip(kinds[firsts], inside[firsts], counts):
             start, end = int(tokens.starts[first]), int(tokens.ends[first + count - 1])
             spans[tokens.texts[first]].append((self.kinds[kind], start, end))

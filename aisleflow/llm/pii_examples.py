@@ -35,7 +35,9 @@ _HARMLESS = [
     *["999 W W", "9999 W W", "9 W W", "w-w", "W-W", "w.w", "w.w.w", "w_w", "w9", "9w9w99w", "W: W"],
     *["w://w.w/w", "order 9999999999", "9999999999", "ISBN 999-9-99-999999-9", "version 9.9.9.999"],
     *["at w", "at W", "is W", "on W W", "the street", "the name w", "call w", "card w", "dear w"],
+    *["W, W, W, W, W, W", "W. W. W. W. W", "W W W W W W", "AAA W W W", "W, W W", "w. W W", "W, w"],
 ]
+_ENDINGS = ["", "", "", "", ".", ","]
 _TEMPLATES = [
     "{email}",
     "contact: {email}",
@@ -78,14 +80,14 @@ def _fill(form: str, chance: random.Random) -> str:
 def _sentence(chance: random.Random) -> tuple[str, list[dict]]:
     def filler() -> list[str]:
         forms = chance.choices([*_HARMLESS, *["w"] * len(_HARMLESS)], k=chance.randint(0, 3))
-        return [_fill(form, chance) for form in forms]
+        return [_fill(form, chance) + chance.choice(_ENDINGS) for form in forms]
 
     if chance.random() < 0.3:
         return " ".join(filler() + filler()), []
     lead, slot, tail = re.split("[{}]", chance.choice(_TEMPLATES))
     lead, value = " ".join([*filler(), lead]), _fill(chance.choice(_FORMS[slot]), chance)
     rest = [_fill("w", chance), *filler()] if chance.random() < 0.8 else []
-    text = " ".join([lead + value + (tail or chance.choice(["", "", ".", ","])), *rest])
+    text = " ".join([lead + value + (tail or chance.choice(_ENDINGS)), *rest])
     kind = slot.rpartition("_")[2]
     return text, [{"kind": kind, "start": len(lead), "end": len(lead) + len(value)}]
 

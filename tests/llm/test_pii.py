@@ -100,6 +100,7 @@ def test_redaction_covers_patterns_and_what_only_context_shows(spark, tagger):
     }
     clean = [None, "", "In 1999 the New Company sold 4111 1111 1111 1112 units at 999.1.2.3 each."]
     clean += [prose(0, 50_000).title(), junk(0, 99), junk(1, 99), junk(2, 99).title()]
+    clean += ["Nd, " * 200, "under the GNU General Public License, version 3."]
     redacted = redact_pii(numbered(spark, [*cases, *clean]), tagger)
     assert by_id(redacted, "text") == [*cases.values(), *clean]
 
