@@ -11,8 +11,9 @@ from aisleflow.operators.joins import skew_join
 from aisleflow.operators.propagation import propagate
 from aisleflow.sources.scratch import materialize
 
-# Every score ends within this share of its limit.
+# Every score, and every chance, ends within this share of its limit.
 TOLERANCE = 1e-3
+CHANCE_TOLERANCE = 1e-4
 
 
 def view_moves(events: DataFrame) -> DataFrame:
@@ -65,6 +66,6 @@ def purchase_reach(events: DataFrame) -> DataFrame:
         (F.col("count") / F.col("leaving")).alias("share"),
     )
     seeds = states.select("state", is_action(PURCHASE).cast("int")).toDF("node", "seed")
-    chances = winning_chances(seeds, links, TOLERANCE).withColumnRenamed("node", "state")
+    chances = winning_chances(seeds, links, CHANCE_TOLERANCE).withColumnRenamed("node", "state")
     probability = F.least("chance", F.lit(1.0)).alias("probability")
     return states.join(chances, "state").select("event_name", "product_id", "events", probability)
