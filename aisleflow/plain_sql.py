@@ -10,7 +10,9 @@ from importlib.resources import files
 
 def plain_sql(query: Callable) -> str | None:
     """One statement that gives a query's result, or none if SQL can't state it exactly."""
-    source = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    if not (package := query.__module__.rpartition(".")[0]):
+        return None
+    source = files(package) / "sql" / f"{query.__name__}.sql"
     if not source.is_file():
         return None
     return with_common_tables(source.read_text("utf-8"))
