@@ -48,12 +48,16 @@ _RUNS = "id long, version long, start int, windows int"
 _PLACES = f"{_RUNS}, anchor long, periodic boolean"
 _SPANS = "array<struct<start: int, end: int>>"
 _LOW_BITS = np.uint64(0xFFFFFFFF)
+_STEP_SETTINGS = {
+    # A step's shuffles give their disk back as soon as its result is stored.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts turns into pieces of several times its size, on both sides of the pipe.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def _stored(rows: DataFrame) -> DataFrame:
-    """Rows in the shared folder. The shuffles that led to them give their disk back at once."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with settings(rows.sparkSession, cleanup):
+    with settings(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows)
 
 
