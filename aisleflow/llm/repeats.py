@@ -228,7 +228,8 @@ def _repeated_spans(documents: DataFrame, length: int, group_pieces: int) -> Dat
     """``removed_spans`` by key, for every document that might have any."""
     width = min(PIECE_WINDOWS, 2 * length // 3)
     suspects = _stored(_suspects(documents, length, width))
-    levels = _small_groups(_with_texts(documents, suspects, length), length, width, group_pieces)
+    pieces = _stored(_with_texts(documents, suspects, length))
+    levels = _small_groups(pieces, length, width, group_pieces)
     originals = (
         reduce(DataFrame.unionByName, levels)
         .repartition("anchor")
