@@ -6,7 +6,7 @@ inequality bounds a query's score anywhere in an annulus. A query visits annuli
 bound down, and stops when the bound falls below its k-th best score.
 
 A search takes two passes. Each query first visits the shard of its own key, which gives it a k-th
-score to beat. It is then sent only to those other shards whose bounds reach that score.
+score to beat. It is then sent only to the shards of regions whose bounds reach that score.
 """
 
 from dataclasses import dataclass
@@ -26,6 +26,7 @@ PIVOTS = 64
 SAMPLE_PER_PIVOT = 32
 PIVOT_REFINEMENTS = 8
 SHARD_ROWS = 8_192
+MAX_REGIONS = 16_384
 ANNULUS_ROWS = 256
 BLOCK_ROWS = 4_096
 BOUNDS_AT_ONCE = 1 << 20
@@ -102,15 +103,17 @@ class Annuli:
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The stored rows, the pivots, and a directory of each shard's annuli.
+    """The stored rows, the pivots, and a directory of the annuli in each region.
 
-    Shards are ranges of the key, so there are fewer entries than shards and pivots together.
+    A region is ``region_shards`` consecutive shards, and so a range of the key. However many rows
+    are indexed, the directory has fewer entries than regions and pivots together.
     """
 
     rows: DataFrame
     pivots: np.ndarray
     directory: Annuli
-    shards: np.ndarray
+    regions: np.ndarray
+    region_shards: int
 
 
 def _choose_pivots(vectors: DataFrame, count: int, width: int) -> np.ndarray:
@@ -127,9 +130,12 @@ def _choose_pivots(vectors: DataFrame, count: int, width: int) -> np.ndarray:
 
 
 def build_index(
-    vectors: DataFrame, pivots: int = PIVOTS, shard_rows: int = SHARD_ROWS
+    vectors: DataFrame,
+    pivots: int = PIVOTS,
+    shard_rows: int = SHARD_ROWS,
+    max_regions: int = MAX_REGIONS,
 ) -> PivotIndex:
-    """Index every row of :func:`quantized`. The two settings change the work, never a result.
+    """Index every row of :func:`quantized`. The settings change the work, never a result.
 
     Vectors shorter than the longest count as filled up with zeros. The id is part of the sort key,
     so even the copies of one vector spread over shards.
@@ -137,6 +143,8 @@ def build_index(
     vectors = materialize(vectors.select("vec_id", "vector"))
     count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     centres = _choose_pivots(vectors, pivots, width or 1)
+    shards = count // shard_rows + 1
+    region_shards = -(-shards // max_regions)
 
     @F.arrow_udf("pivot long, distance double")
     def key(batch: pa.Array) -> pa.Array:
@@ -144,14 +152,15 @@ def build_index(
 
     rows = materialize(
         vectors.select("vec_id", "vector", F.inline(F.array(key("vector"))))
-        .repartitionByRange(count // shard_rows + 1, "pivot", "distance", "vec_id")
+        .repartitionByRange(shards, "pivot", "distance", "vec_id")
         .withColumn("shard", F.spark_partition_id())
     )
     squared = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)
     extent = [F.min("distance"), F.max("distance"), F.max(squared)]
-    entries = rows.groupBy("shard", "pivot").agg(*extent).toArrow().sort_by("shard")
-    shards, *annuli = [column.to_numpy() for column in entries.columns]
-    return PivotIndex(rows, centres, Annuli(*annuli), shards)
+    region = F.expr(f"int(shard div {region_shards}) AS region")
+    entries = rows.groupBy(region, "pivot").agg(*extent).toArrow().sort_by("region")
+    regions, *annuli = [column.to_numpy() for column in entries.columns]
+    return PivotIndex(rows, centres, Annuli(*annuli), regions, region_shards)
 
 
 def _search_shard(rows: pa.Table, block: pa.Table, pivots: np.ndarray, k: int) -> pa.Table:
@@ -194,18 +203,18 @@ def _search_shard(rows: pa.Table, block: pa.Table, pivots: np.ndarray, k: int) -
     return pa.table(hits)
 
 
-def _promising_shards(index: PivotIndex) -> Column:
-    """The shards in which a query's ``vector`` might reach its ``floor``."""
-    pivots, directory, shards = index.pivots, index.directory, index.shards
+def _promising_regions(index: PivotIndex) -> Column:
+    """The regions in which a query's ``vector`` might reach its ``floor``."""
+    pivots, directory, regions = index.pivots, index.directory, index.regions
 
     @F.arrow_udf("array<int>")
     def route(vectors: pa.Array, floors: pa.Array) -> pa.Array:
-        step, routes = BOUNDS_AT_ONCE // (len(shards) + 1) + 1, []
+        step, routes = BOUNDS_AT_ONCE // (len(regions) + 1) + 1, []
         for start in range(0, len(vectors), step):
             queries = _matrix(vectors[start : start + step], pivots.shape[1])
             needed = floors[start : start + step].to_numpy()[:, None]
             promising = directory.bounds(queries, pivots) >= needed
-            routes += [np.unique(shards[annuli]) for annuli in promising]
+            routes += [np.unique(regions[annuli]) for annuli in promising]
         return pa.array(routes, pa.list_(pa.int32()))
 
     return route("vector", "floor")
@@ -234,10 +243,13 @@ def top_neighbours(
 
     near = materialize(visit(queries.withColumn("floor", F.lit(_NO_SCORE))))
     to_beat = near.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
+    first = F.col("region") * index.region_shards
+    shards = F.sequence(first, first + index.region_shards - 1)
     onward = (
         queries.join(to_beat, "query_id", "left")
         .withColumn("floor", F.coalesce("floor", F.lit(_NO_SCORE)))
-        .withColumn("shard", F.explode(F.array_remove(_promising_shards(index), F.col("shard"))))
+        .withColumn("region", F.explode(_promising_regions(index)))
+        .withColumn("shard", F.explode(F.array_remove(shards, F.col("shard"))))
     )
     order = [F.desc("score"), "vec_id"]
     ranked = top_per_key(near.union(visit(onward)), ["query_id"], order, k, "rank")

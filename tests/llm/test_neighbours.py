@@ -39,6 +39,16 @@ def test_search_is_exact_with_copies_and_uneven_lengths(spark, scale):
     assert index.rows.groupBy("shard").count().agg(F.max("count")).first()[0] < 200
 
 
+def test_the_directory_stays_bounded_however_many_shards_there_are(spark):
+    rows = list(enumerate(clustered(600).tolist()))
+    vectors = quantized(table(spark, EMBEDDINGS, rows))
+    index = build_index(vectors, pivots=6, shard_rows=20, max_regions=4)
+    assert index.rows.select("shard").distinct().count() > 25
+    assert len(index.regions) < 4 + 6
+    hits = top_neighbours(index, F.col("vec_id") % 20 == 0)
+    assert sorted(hits.collect()) == brute_force(rows, 20, 10)
+
+
 def test_bounds_hold_and_rule_out_most_annuli(spark):
     vectors = clustered(1_000)
     index = build_index(quantized(table(spark, EMBEDDINGS, enumerate(vectors.tolist()))))
