@@ -16,6 +16,8 @@ from xxhash import xxh64_hexdigest
 from aisleflow.llm.batches import per_text
 
 TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
+# Records that use ids as field names each have a fingerprint of their own.
+REMEMBERED_FINGERPRINTS = 10_000
 
 
 @dataclass(frozen=True)
@@ -143,6 +145,8 @@ def canonical_turns(
             return None, None, None
         fingerprint = xxh64_hexdigest(json.dumps(sorted(paths)).encode())
         if fingerprint not in selected:
+            if len(selected) >= REMEMBERED_FINGERPRINTS:
+                selected.clear()
             selected[fingerprint] = next((one for one in layouts if one.fits(paths)), None)
         if not (layout := selected[fingerprint]):
             return fingerprint, None, None
