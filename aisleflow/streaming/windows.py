@@ -94,23 +94,37 @@ def start_cart_reminders(
 
 
 def start_checkout_matches(
-    deliveries: DataFrame, table: Table, run: StreamRun, within: timedelta = 15 * MINUTE
+    deliveries: DataFrame,
+    table: Table,
+    run: StreamRun,
+    within: timedelta = 15 * MINUTE,
+    lanes: int = 3,
 ) -> StreamingQuery:
     """Match each checkout with the purchases of its session that follow ``within`` a span.
 
     The join key includes the span of the clock in which the purchase lies. A checkout waits in
     two such spans, so a hot session's rows are spread over tasks and meet only those near in time.
+
+    A burst inside one span is dealt over a grid: each row has a lane on its own side and waits in
+    all ``lanes`` of the other, so a pair meets in exactly one cell. The state is ``lanes`` times as
+    large for it, and the number is fixed for the life of a checkpoint.
     """
     span = F.floor(F.col("event_timestamp") / millis(within))
+    own_lane = F.pmod(F.hash("log_offset"), F.lit(lanes))
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
     checkouts = watermarked(deliveries, _in_session(BEGIN_CHECKOUT)).select(
         F.col("session_id").alias("checkout_session"),
         F.explode(F.array(span, span + 1)).alias("checkout_span"),
+        own_lane.alias("checkout_row"),
+        every_lane.alias("checkout_column"),
         F.col("log_offset").alias("checkout_offset"),
         F.col("ts").alias("checkout_ts"),
     )
     purchases = watermarked(deliveries, _in_session(PURCHASE)).select(
         "session_id",
         span.alias("span"),
+        every_lane.alias("row"),
+        own_lane.alias("column"),
         F.col("log_offset").alias("purchase_offset"),
         "ts",
         "cart_total",
@@ -119,6 +133,8 @@ def start_checkout_matches(
     follows = [
         F.col("checkout_session") == F.col("session_id"),
         F.col("checkout_span") == F.col("span"),
+        F.col("checkout_row") == F.col("row"),
+        F.col("checkout_column") == F.col("column"),
         F.col("ts") >= began,
         F.col("ts") <= began + F.lit(within),
     ]

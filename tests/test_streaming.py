@@ -2,7 +2,7 @@
 
 import time
 from datetime import timedelta
-from itertools import islice
+from itertools import count, islice, product
 from types import SimpleNamespace
 
 import pytest
@@ -136,6 +136,28 @@ def test_live_tables_survive_crashes_and_take_late_rows(
     assert_same_rows(target.read(), expected_of(query, shop))
 
 
+def test_a_burst_of_checkouts_is_spread_over_state_partitions(spark, topic, tmp_path):
+    actions = ("begin_checkout", "purchase")
+    topic.send(*[event(f"e{number}", 0, actions[number % 2]) for number in range(120)])
+    table = Table(spark, f"{tmp_path}/table", windows.CHECKOUT_MATCHES)
+    run = StreamRun(f"{tmp_path}/checkpoints", state_partitions=8)
+    await_all(windows.start_checkout_matches(topic.read(), table, run))
+    pairs = product(range(0, 120, 2), range(1, 120, 2))
+    assert_same_rows(table.read().select("checkout_offset", "purchase_offset"), pairs)
+    assert table.files().agg(F.max("row_count")).first()[0] < 60 * 60 / 2
+
+
+def test_an_event_is_passed_on_once_whichever_batches_its_copies_come_in(
+    spark, topic, run, tmp_path
+):
+    offsets = count()
+    for batch in ("aa", "ab", "bbac"):
+        topic.send(*[event(name, 0, log_offset=next(offsets)) for name in batch])
+    table = Table(spark, f"{tmp_path}/table", live_tables.FIRST_COPIES)
+    await_all(live_tables.start_first_copies(topic.read(files_per_batch=1), table, run))
+    assert rows_of(table.read(), "event_id", "log_offset") == [("a", 0), ("b", 3), ("c", 7)]
+
+
 def test_a_purchase_is_either_in_its_window_or_set_aside(spark, topic, run, tmp_path):
     # One row per batch. The view at second 81 closes the first minute, although it is no purchase.
     # Spark still accepts the batch in which it does so, and drops the purchase at second 50.
