@@ -13,6 +13,8 @@ from aisleflow.operators.joins import skew_join
 from aisleflow.operators.overlaps import overlapping_pairs
 from aisleflow.sources.scratch import materialize
 
+LONG_BASKET_ITEMS = 256
+
 
 def _keep_frequent_tails(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
     """Cut each tail down to the items that are frequent with its prefix, and merge equal rows."""
@@ -35,12 +37,35 @@ def _grow_prefixes(occurrences: DataFrame) -> DataFrame:
     )
 
 
-def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
+def _gathered_occurrences(members: DataFrame) -> DataFrame:
+    """Each item of a basket as a prefix, with the basket's later items as its tail."""
+    return _grow_prefixes(
+        members.groupBy("group")
+        .agg(F.sort_array(F.collect_list("item")).alias("tail"))
+        .where(F.size("tail") > 2)
+        .select(F.slice("tail", 1, 0).alias("prefix"), "tail", F.lit(1).alias("baskets"))
+    )
+
+
+def _joined_occurrences(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The same without gathering a basket: each item's frequent partners are looked up in it."""
+    prefixes = members.select("group", F.array("item").alias("prefix"))
+    return (
+        skew_join(skew_join(prefixes, pairs, ["prefix"]), members, ["group", "item"], "left_semi")
+        .groupBy("group", "prefix")
+        .agg(F.collect_list("item").alias("tail"))
+        .select("prefix", "tail", F.lit(1).alias("baskets"))
+    )
+
+
+def frequent_itemsets(
+    members: DataFrame, min_baskets: int, long_basket: int = LONG_BASKET_ITEMS
+) -> DataFrame:
     """The sets of two or more items that at least ``min_baskets`` groups contain.
 
     ``members`` has distinct rows of ``group`` and ``item``. Returns ``items``, ascending, and
-    ``baskets``. A set is counted only if the two sets that it extends are frequent, and arrays
-    hold only items of frequent pairs, whose number the threshold bounds.
+    ``baskets``. A set is counted only if the two sets that it extends are frequent. An array holds
+    at most ``long_basket`` items, which changes no result, or the frequent partners of one item.
     """
     least = F.lit(min_baskets)
     frequent = materialize(
@@ -52,13 +77,11 @@ def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
     )
     whole_set = F.array_append("prefix", F.col("item"))
     paired_items = frequent.select(F.explode(whole_set).alias("item")).distinct()
-    occurrences = _grow_prefixes(
-        skew_join(members, paired_items, ["item"], "left_semi")
-        .groupBy("group")
-        .agg(F.sort_array(F.collect_list("item")).alias("tail"))
-        .where(F.size("tail") > 2)
-        .select(F.slice("tail", 1, 0).alias("prefix"), "tail", F.lit(1).alias("baskets"))
-    )
+    paired = materialize(skew_join(members, paired_items, ["item"], "left_semi"))
+    long_ids = paired.groupBy("group").count().where(F.col("count") > long_basket)
+    short = skew_join(paired, long_ids, ["group"], "left_anti")
+    long = skew_join(paired, long_ids, ["group"], "left_semi")
+    occurrences = _gathered_occurrences(short).union(_joined_occurrences(long, frequent))
     levels = [frequent]
     while frequent.count() > len(levels) + 1:
         occurrences = _grow_prefixes(materialize(_keep_frequent_tails(occurrences, frequent)))

@@ -165,11 +165,12 @@ def test_a_group_with_the_whole_catalogue_is_not_paired_up(spark):
     assert frequent_itemsets(members, 2).count() == 100_000
 
 
-def test_frequent_itemsets_of_any_size(table, baskets):
+@pytest.mark.parametrize("long_basket", [0, 5, 10**6])
+def test_frequent_itemsets_of_any_size(table, baskets, long_basket):
     baskets += [set("abcdefg")] * 5
     expected = all_frequent_sets(baskets, 5)
     assert (list("abcdefg"), 5) in expected
-    assert_same_rows(frequent_itemsets(members_of(table, baskets), 5), expected)
+    assert_same_rows(frequent_itemsets(members_of(table, baskets), 5, long_basket), expected)
 
 
 def test_components_of_a_long_chain_a_hub_and_pairs(table, rng):
@@ -183,6 +184,21 @@ def test_components_of_a_long_chain_a_hub_and_pairs(table, rng):
     assert all(name in nodes for name, nodes in components.items())
 
 
+def test_propagation_leaves_the_callers_settings_alone_while_it_loops(spark, table, monkeypatch):
+    next_pass, seen = Flow.next_pass, []
+
+    def watched(flow, state):
+        seen.append((spark.conf.getAll, state.sparkSession.conf.get("spark.sql.adaptive.enabled")))
+        return next_pass(flow, state)
+
+    monkeypatch.setattr(Flow, "next_pass", watched)
+    before = spark.conf.getAll
+    links = table([("a", "a", 0.1)], source=TEXT, target=TEXT, share=DOUBLE)
+    totals = propagate(table([("a", 1.0)], node=TEXT, seed=DOUBLE), links, 1e-3)
+    assert seen and all(settings == (before, "false") for settings in seen)
+    assert totals.sparkSession is spark
+
+
 @pytest.mark.parametrize("max_links", [1, 10**6])
 def test_propagation_solves_the_linear_system(table, rng, max_links):
     flow = np.zeros((60, 60))
