@@ -3,14 +3,14 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aisleflow import schema
 from aisleflow.catalog import all_queries
 from aisleflow.functions.clock import as_utc
-from aisleflow.plans import dead_letters, maintenance
+from aisleflow.plans import dead_letters, maintenance, removal
 from aisleflow.plans.continuous import refresh_beside, refresh_with_retry
 from aisleflow.plans.export import PlainExport
 from aisleflow.plans.quarantine import replay_frames
@@ -43,6 +43,10 @@ def _show(rows: DataFrame, options: Options) -> None:
         rows.show(truncate=False)
 
 
+def _run_time(options: Options) -> datetime:
+    return as_utc(options.run_time or datetime.now(UTC))
+
+
 def _print_report(report: RefreshReport) -> None:
     print(f"Refresh of {report.run_time}: {'failed' if report.failed else 'succeeded'}")
     for table, rows in report.row_counts.items():
@@ -100,9 +104,8 @@ def _ingest(spark: SparkSession, options: Options) -> None:
 
 def _refresh(spark: SparkSession, options: Options) -> int:
     """Refresh the warehouse from the lakes. Exits with 1 if an error-level check fails."""
-    run_time = as_utc(options.run_time or datetime.now(UTC))
     lake, warehouse = _lake(spark, options), Warehouse(spark, options.warehouse)
-    report = refresh_with_retry(lake, warehouse, run_time)
+    report = refresh_with_retry(lake, warehouse, _run_time(options))
     _print_report(report)
     return int(report.failed)
 
@@ -172,6 +175,23 @@ def _repair_facts(spark: SparkSession, options: Options) -> None:
         print(f"{table.path}: {facts.repair(table, rows).count()} rows added or replaced")
 
 
+def _erase_users(spark: SparkSession, options: Options) -> None:
+    """Remove the users who asked for it, and list the old folders that the storage must expire."""
+    lake, warehouse = _lake(spark, options), Warehouse(spark, options.warehouse)
+    requests = spark.read.schema(schema.ERASURE_REQUESTS).parquet(options.requests)
+    removal.erase(lake, warehouse, removal.due_users(requests, _run_time(options)))
+    for path in removal.leftovers(lake.tables() + warehouse.tables()):
+        print(path)
+
+
+def _retain(spark: SparkSession, options: Options) -> None:
+    """Remove expired lake rows, and list the old folders that the storage must expire."""
+    lake, ages = _lake(spark, options), removal.Lifecycle(*map(timedelta, options.days))
+    _show(removal.apply_retention(lake, _run_time(options), ages), options)
+    for path in removal.leftovers(lake.tables()):
+        print(path)
+
+
 def _unused_paths(spark: SparkSession, options: Options) -> None:
     """List the files and folders that no table uses, for a retention policy to expire."""
     for table in _lake(spark, options).tables() + Warehouse(spark, options.warehouse).tables():
@@ -221,7 +241,12 @@ def _parser() -> argparse.ArgumentParser:
 
     _add_ingest_options(add("ingest", _ingest, "lake"))
     refresh = add("refresh", _refresh, "lake", "warehouse")
-    refresh.add_argument("--run-time", type=datetime.fromisoformat, help="in UTC; default: now")
+    erase = add("erase-users", _erase_users, "lake", "warehouse", "requests")
+    retain = add("retain", _retain, "lake")
+    tiers = ("INFREQUENT", "ARCHIVE", "EXPIRED")
+    retain.add_argument("--days", type=int, nargs=3, default=(), metavar=tiers, help="the ages")
+    for command in (refresh, erase, retain):
+        command.add_argument("--run-time", type=datetime.fromisoformat, help="in UTC; default: now")
     add("rollback", _rollback, "warehouse").add_argument("run_time", type=datetime.fromisoformat)
     add("export", _export, "lake", "warehouse").add_argument("export", help="a new folder")
     add("replay-frames", _replay_frames, "lake", "registry")
@@ -246,7 +271,7 @@ def _parser() -> argparse.ArgumentParser:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     query.add_argument("name", choices=purposes, metavar="name")
-    for command in (sql, query):
+    for command in (sql, query, retain):
         command.add_argument("--output", help="write the whole result to this new Parquet folder")
     return parser
 

@@ -2,16 +2,18 @@
 
 from collections.abc import Iterable
 from dataclasses import fields
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from aisleflow.functions.clock import instant, week_start
+from aisleflow.functions.events import event_time
 from aisleflow.functions.money import amount, cents
-from aisleflow.plans import dead_letters, maintenance, rollback
+from aisleflow.operators.joins import skew_join
+from aisleflow.plans import dead_letters, maintenance, removal, rollback
 from aisleflow.plans.continuous import refresh_beside, refresh_with_retry
 from aisleflow.plans.export import PlainExport
 from aisleflow.plans.refresh import LAYER_OF, refresh
@@ -22,8 +24,8 @@ from aisleflow.session import in_parallel, small_table
 from aisleflow.sources import intake
 from aisleflow.sources.dataset import read_table
 from aisleflow.sources.json_payloads import decode_objects, inspect_payloads
-from aisleflow.sources.lake import Lake, clean_rows, read_dates
-from aisleflow.sources.scratch import new_workspace
+from aisleflow.sources.lake import Lake, clean_rows, dead_letter_rows, read_dates
+from aisleflow.sources.scratch import materialize, new_workspace
 from aisleflow.sources.table import Table
 from aisleflow.sources.topic import file_topic, replay_in_parts
 from aisleflow.streaming.ingest import start_ingest
@@ -46,6 +48,8 @@ from aisleflow.warehouse.tables import KEYS, Warehouse
 # About 1 MB of events.
 COMPACTED_FILE_ROWS = 5_000
 
+RETENTION_RUNS = (RUN_TIME, datetime(2027, 4, 7))
+
 
 def _inspected_payloads(spark: SparkSession, dataset: str) -> DataFrame:
     return inspect_payloads(read_table(spark, dataset, "producer_payloads"))
@@ -335,3 +339,42 @@ def export_plain_tables(spark: SparkSession, dataset: str) -> DataFrame:
         F.count_distinct("user_id").alias("users"),
         F.max("time").alias("newest_time"),
     )
+
+
+def erase_users(spark: SparkSession, dataset: str) -> DataFrame:
+    """Erase the users who asked for it from lakes and warehouse, and count what each date keeps."""
+    lake, warehouse = _lake_and_warehouse(spark, dataset)
+    lake.dead_letters.append(dead_letter_rows(deliveries(spark, dataset)))
+    stores = {
+        "clean": (lake.clean, event_time()),
+        "dead_letter": (lake.dead_letters, event_time()),
+        "revenue": (lake.revenue, F.col("window_start")),
+        "dim_user": (warehouse.dim_user, F.col("valid_from")),
+        "fact_events": (warehouse.fact_events, F.col("event_time")),
+        "fact_purchases": (warehouse.fact_purchases, F.col("event_time")),
+    }
+    key = ["table_name", "row_date"]
+
+    def counted(*counts: Column) -> DataFrame:
+        rows = _stacked(
+            table.read().select(F.lit(name), time.cast("date"), "user_id").toDF(*key, "user_id")
+            for name, (table, time) in stores.items()
+        )
+        return rows.groupBy(key).agg(*counts)
+
+    before = materialize(counted(F.count("*").alias("rows_before")))
+    requests = read_table(spark, dataset, "erasure_requests")
+    removal.erase(lake, warehouse, removal.due_users(requests, RUN_TIME))
+    users = F.count_distinct("user_id").alias("users_after")
+    after = counted(F.count("*").alias("rows_after"), users)
+    erased = (F.col("rows_before") - F.col("rows_after")).alias("rows_erased")
+    compared = skew_join(before, after, key, "left").fillna(0)
+    return compared.select(*key, "rows_before", erased, "rows_after", "users_after")
+
+
+def apply_lake_retention(spark: SparkSession, dataset: str) -> DataFrame:
+    """Apply the lakes' lifecycle now and two years on: rows per storage tier, and those left."""
+    lake = filled_lake(spark, dataset)
+    lake.dead_letters.append(dead_letter_rows(deliveries(spark, dataset)))
+    reports = {run.date(): removal.apply_retention(lake, run) for run in RETENTION_RUNS}
+    return _stacked(rows.select(F.lit(day).alias("run_date"), "*") for day, rows in reports.items())

@@ -54,11 +54,15 @@ PAYLOADS = record(payload_id=LONG, sent_at=TIME, payload=TEXT)
 FRAMES = record(frame_offset=LONG, arrived_at=TIME, frame_bytes=BYTES)
 WRITER_SCHEMAS = record(schema_id=LONG, schema_version=INT, schema_json=TEXT)
 
-# Lakes. ``log_offset`` traces a row to its message; ``replayed`` marks a repaired dead letter.
+ERASURE_REQUESTS = record(request_id=LONG, user_id=TEXT, requested_at=TIME)
+
+# Lakes. ``log_offset`` traces a row to its message, and its retention runs from ``arrived_at``.
+# ``replayed`` marks a repaired dead letter.
+_ORIGIN = {"log_offset": LONG, "arrived_at": TIME}
 CLEAN_LAKE = record(
-    **EVENT_FIELDS, ts=TIME, log_offset=LONG, replayed=T.BooleanType(), event_date=TEXT
+    **EVENT_FIELDS, ts=TIME, **_ORIGIN, replayed=T.BooleanType(), event_date=TEXT
 )
-DEAD_LETTER_LAKE = record(**EVENT_FIELDS, log_offset=LONG, event_date=TEXT)
+DEAD_LETTER_LAKE = record(**EVENT_FIELDS, **_ORIGIN, event_date=TEXT)
 REVENUE_LAKE = record(
     window_start=TIME, window_end=TIME, user_id=TEXT, total_revenue=DOUBLE, event_date=TEXT
 )

@@ -15,6 +15,7 @@ TABLES = {
     "user_versions": schema.USER_HISTORY,
     "product_versions": schema.PRODUCT_HISTORY,
     "revenue_archive": schema.REVENUE_ARCHIVE,
+    "erasure_requests": schema.ERASURE_REQUESTS,
 }
 
 

@@ -13,7 +13,8 @@ from aisleflow.sources.table import MicroBatch
 
 def payload_deliveries(inspected: DataFrame) -> DataFrame:
     """The inspected JSON payloads that fit the schema, as deliveries."""
-    return inspected.where(F.col("reason").isNull()).withColumnRenamed("payload_id", "log_offset")
+    fitting = inspected.where(F.col("reason").isNull())
+    return fitting.withColumnsRenamed({"payload_id": "log_offset", "sent_at": "arrived_at"})
 
 
 def frame_deliveries(decoded: DataFrame) -> DataFrame:

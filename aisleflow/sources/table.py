@@ -13,7 +13,7 @@ them; :meth:`Table.unused_paths` lists them for the storage's retention policy.
 """
 
 import json
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from typing import NamedTuple
@@ -89,6 +89,7 @@ class Table:
 
     def __post_init__(self):
         self._last_seen = Version()
+        self._own_folders, self._own_replaced = set(), set()
 
     @cached_property
     def _root(self) -> Folder:
@@ -116,15 +117,24 @@ class Table:
         folders = self.version().folders
         return [name for name in folders if partitions is None or partition_of(name) in partitions]
 
+    def unused_folders(self) -> list[str]:
+        """Replaced folders, and those of writes that are not (or not yet) published."""
+        stored = {name for write in self._root.names("write=*") for name in self._folders_of(write)}
+        return sorted(stored.difference(self.folders()))
+
     def unused_paths(self) -> list[str]:
-        """Older version files, replaced folders, and writes that are not (or not yet) published.
+        """The paths of older version files and of the unused folders.
 
         Expire them by age, oldest first, so that running readers and writers keep theirs.
         """
-        writes, versions = self._root.names("write=*"), self._root.names(VERSION_FILES)
-        stored = {folder for write in writes for folder in self._folders_of(write)}
-        unused = stored.difference(self.folders()).union(versions[:-1])
-        return [f"{self.path}/{name}" for name in sorted(unused)]
+        unused = self._root.names(VERSION_FILES)[:-1] + self.unused_folders()
+        return [f"{self.path}/{name}" for name in unused]
+
+    def discard_own_replaced(self) -> None:
+        """Delete the folders that this very object has both written and replaced, and no others."""
+        for folder in self._own_replaced.difference(self.folders()):
+            self._root.discard(folder)
+            self._own_replaced.remove(folder)
 
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or some of its folders. An absent table has no rows."""
@@ -143,10 +153,14 @@ class Table:
 
     def locate(self, keys: DataFrame) -> dict[str, int]:
         """The folders that hold rows with any of the ``keys``, and how many each one holds."""
+        return self.holding(lambda rows: rows.join(keys, keys.columns, "left_semi"))
+
+    def holding(self, select: Callable[[DataFrame], DataFrame]) -> dict[str, int]:
+        """The folders that hold rows which ``select`` keeps, and how many each one holds."""
         folders = {(write_of(name), partition_of(name)): name for name in self.folders()}
         if not folders:
             return {}
-        found = self._scan(folders.values()).join(keys, keys.columns, "left_semi")
+        found = select(self._scan(folders.values()))
         counts = found.groupBy("write", self.partition()).count().collect()
         return {folders[write, partition]: rows for write, partition, rows in counts}
 
@@ -184,7 +198,9 @@ class Table:
         rows.write.option("maxRecordsPerFile", self.max_file_rows).parquet(
             f"{self.path}/{write}", partitionBy=partition_by, compression="snappy"
         )
-        return self._folders_of(write)
+        folders = self._folders_of(write)
+        self._own_folders.update(folders)
+        return folders
 
     def publish(
         self,
@@ -208,6 +224,7 @@ class Table:
             )
             if self._root.create_text(_version_file(version.number), json.dumps(asdict(version))):
                 self._last_seen = version
+                self._own_replaced.update(self._own_folders.intersection(retired))
                 return
 
     def _scan(self, folders: Collection[str]) -> DataFrame:

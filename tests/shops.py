@@ -173,4 +173,8 @@ def awkward_shop(seed: int = 1) -> dict[str, list[dict]]:
             }
             for start in minutes
         ],
+        "erasure_requests": [
+            {"request_id": number, "user_id": user, "requested_at": datetime(2025, 4, 1 + number)}
+            for number, user in enumerate(["u1", "u1", "u3", "u4 ", "", None, "guest", "u2"])
+        ],
     }
