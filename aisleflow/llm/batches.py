@@ -1,6 +1,6 @@
 """Feeding Arrow batches to NumPy code in portions of bounded size."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,29 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
         start = end
 
 
+def is_one_long_text(chunk: Sequence[bytes | str], size: int) -> bool:
+    """Whether a chunk is a single text that exceeds ``size``, and so is to be worked in slices."""
+    return len(chunk) == 1 and len(chunk[0]) > size
+
+
+def word_slices(text: bytes, overlap: int, size: int) -> Iterator[bytes]:
+    """The words between a text's spaces, in one or more slices of about ``size`` bytes.
+
+    A further slice begins with the last ``overlap`` words of the one before, and adds at least one.
+    """
+    words, start, sliced = [], 0, False
+    while start < len(text):
+        space = text.find(b" ", start + size)
+        end = len(text) if space < 0 else space
+        words += filter(None, text[start:end].split(b" "))
+        start = end
+        if len(words) > overlap:
+            yield b" ".join(words)
+            words, sliced = words[len(words) - overlap :], True
+    if not sliced:
+        yield b" ".join(words)
+
+
 def per_text(
     compute: Callable[[list[bytes]], Iterable],
     kind: pa.DataType,

@@ -115,16 +115,20 @@ class Crf:
             scores += self.weights.take(self.rows.take(_slots(hashes)), 0)
         return scores
 
-    def decode(self, features: Sequence[np.ndarray], opens: np.ndarray) -> np.ndarray:
-        """The likeliest tags.
+    def surely_outside(self, emissions: np.ndarray) -> np.ndarray:
+        """Whether a token's outside score leads by more than any two transitions could make up.
 
-        A token whose outside score leads by more than any two transitions could make up is outside
-        on every best path. Such tokens cut long sequences into short ones, at no loss.
+        Such tokens are outside on every best path, and so cut long sequences short at no loss.
         """
-        moves, emissions = self.transitions, self.emissions(features)
+        moves = self.transitions
         gains = (moves - moves[:, [OUTSIDE]]).max(0) + (moves - moves[OUTSIDE]).max(1)
-        doubtful = np.flatnonzero((emissions + gains > emissions[:, [OUTSIDE]]).any(1))
+        return (emissions + gains <= emissions[:, [OUTSIDE]]).all(1)
+
+    def decode(self, features: Sequence[np.ndarray], opens: np.ndarray) -> np.ndarray:
+        """The likeliest tags."""
+        emissions = self.emissions(features)
+        doubtful = np.flatnonzero(~self.surely_outside(emissions))
         tags = np.full(len(emissions), OUTSIDE)
         reopens = opens[doubtful] | (np.diff(doubtful, prepend=-2) > 1)
-        tags[doubtful] = viterbi(emissions[doubtful], moves, reopens)
+        tags[doubtful] = viterbi(emissions[doubtful], self.transitions, reopens)
         return tags

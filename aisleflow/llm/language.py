@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aisleflow.llm.arrays import SparseRows, code_points, ngram_hashes, owners, softmax, sums
-from aisleflow.llm.batches import chunks, decoded, per_text, utf8
+from aisleflow.llm.batches import CHUNK_BYTES, chunks, decoded, is_one_long_text, per_text, utf8
 from aisleflow.llm.documents import class_sizes, training_sample
 
 UNDETERMINED = "und"
@@ -82,7 +82,21 @@ class LanguageModel:
         ]
 
 
-def _ngram_counts(texts: Sequence[str]) -> SparseRows:
+def _sliced_counts(text: str, size: int) -> SparseRows:
+    """The row of one text. Each n-gram is counted in the slice in which it starts."""
+    padded, counts = f" {text.lower()} ", np.zeros(1 << BUCKET_BITS, np.int64)
+    for start in range(0, len(padded), size):
+        points, _ = code_points([padded[start : start + size + LONGEST_NGRAM - 1]], "", "")
+        for _, hashes in ngram_hashes(points, LONGEST_NGRAM):
+            np.add.at(counts, hashes[:size] >> (32 - BUCKET_BITS), 1)
+    used = np.flatnonzero(counts).astype(np.uint32)
+    return SparseRows(np.array([0, len(used)]), used, counts[used].astype(np.float32))
+
+
+def ngram_counts(texts: Sequence[str], slice_size: int = CHUNK_BYTES) -> SparseRows:
+    """How often each bucket of n-grams occurs in each text of a chunk."""
+    if is_one_long_text(texts, slice_size):
+        return _sliced_counts(texts[0], slice_size)
     points, offsets = code_points([text.lower() for text in texts], " ", " ")
     rows = owners(offsets, np.uint32) << BUCKET_BITS
     cells = []
@@ -93,7 +107,7 @@ def _ngram_counts(texts: Sequence[str]) -> SparseRows:
 
 
 def _tf_idf(texts: Sequence[str], idf: np.ndarray) -> SparseRows:
-    counts = _ngram_counts(texts)
+    counts = ngram_counts(texts)
     values = (1 + np.log(counts.values)) * idf.take(counts.columns)
     lengths = np.sqrt(sums(values * values, counts.offsets)).astype(np.float32)
     return replace(counts, values=values / lengths.repeat(np.diff(counts.offsets)))
@@ -114,7 +128,7 @@ def _inverse_frequencies(labelled: DataFrame, rows: int) -> np.ndarray:
         texts = np.zeros(1 << BUCKET_BITS, np.int64)
         for batch in batches:
             for chunk in chunks(batch["text"]):
-                np.add.at(texts, _ngram_counts(decoded(chunk)).columns, 1)
+                np.add.at(texts, ngram_counts(decoded(chunk)).columns, 1)
         used = np.flatnonzero(texts)
         yield pa.record_batch({"bucket": used, "texts": texts[used]})
 

@@ -5,7 +5,7 @@ neighbours. It finds what no pattern can settle, such as names after a title, st
 local phone numbers. Its spans are added to those of the fixed patterns, which always stay.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aisleflow.llm.arrays import stretches
-from aisleflow.llm.batches import decoded, per_text
+from aisleflow.llm.batches import CHUNK_BYTES, decoded, is_one_long_text, per_text
 from aisleflow.llm.crf import OUTSIDE, Crf
 from aisleflow.llm.pii_patterns import Span, is_ipv4, passes_luhn, pattern_spans
-from aisleflow.llm.word_shapes import Tokenizer
+from aisleflow.llm.word_shapes import REACH, Tokenizer, Tokens
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 MAX_TRAINING_BYTES = 2 << 20
@@ -36,11 +36,36 @@ class PiiTagger:
     tokenizer: Tokenizer
     crf: Crf
 
-    def tagged_spans(self, texts: list[str]) -> list[list[Span]]:
+    def tagged_spans(self, texts: list[str], slice_size: int = CHUNK_BYTES) -> list[list[Span]]:
         """For each text, the spans that the random field finds, each from its beginning tag."""
-        tokens = self.tokenizer(texts)
+        if is_one_long_text(texts, slice_size):
+            return [list(self._sliced_spans(texts[0], slice_size))]
+        return self._decoded_spans(self.tokenizer(texts), len(texts))
+
+    def _sliced_spans(self, text: str, size: int) -> Iterator[Span]:
+        """The same for one text, in slices that meet at a token which is surely outside.
+
+        Both slices hold all that this token's features look at, so the tags are those of the whole
+        text. A slice grows until it has such a token; its last token may be cut off.
+        """
+        start = end = done = 0
+        while done < len(text):
+            end += max(size, end - start)
+            tokens = self.tokenizer([text[start:end]])
+            limit = restart = len(text)
+            if end < len(text):
+                outside = self.crf.surely_outside(self.crf.emissions(tokens.features))
+                if not len(cuts := np.flatnonzero(outside[REACH : -REACH - 1])):
+                    continue
+                restart, limit = (start + tokens.starts[[cuts[-1], cuts[-1] + REACH]]).tolist()
+            for kind, first, last in self._decoded_spans(tokens, 1)[0]:
+                if done <= start + first < limit:
+                    yield kind, start + first, start + last
+            start, done = restart, limit
+
+    def _decoded_spans(self, tokens: Tokens, text_count: int) -> list[list[Span]]:
         tags = self.crf.decode(tokens.features, tokens.opens)
-        spans = [[] for _ in texts]
+        spans = [[] for _ in range(text_count)]
         if not len(inside := np.flatnonzero(tags != OUTSIDE)):
             return spans
         kinds, begins = (tags[inside] - 1) // 2, (tags[inside] % 2 == 1) | tokens.opens[inside]

@@ -6,7 +6,7 @@ the many n-grams don't drown the words. A softmax layer on top tells good from b
 are trained together by stochastic gradient descent on a bounded sample.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +25,14 @@ from aisleflow.llm.arrays import (
     softmax,
     sums,
 )
-from aisleflow.llm.batches import chunks, decoded, per_text
+from aisleflow.llm.batches import (
+    CHUNK_BYTES,
+    chunks,
+    decoded,
+    is_one_long_text,
+    per_text,
+    word_slices,
+)
 from aisleflow.llm.documents import training_sample
 from aisleflow.sources.scratch import materialize
 
@@ -36,6 +43,8 @@ SHORTEST_NGRAM, LONGEST_NGRAM = 3, 5
 KINDS = LONGEST_NGRAM - SHORTEST_NGRAM + 3
 BAD, GOOD = CLASSES = (0, 1)
 
+_CONTROLS_AS_SPACES = bytes(max(byte, SPACE) for byte in range(256))
+
 
 @dataclass(frozen=True)
 class Descent:
@@ -138,19 +147,45 @@ def train_quality_model(
     return _descend(examples, sample["label"].to_numpy(), descent)
 
 
-def _score(model: QualityModel) -> Column:
+def _totals(texts: list[bytes], tables: np.ndarray) -> np.ndarray:
+    """For each kind of feature: each text's summed logit of each class, then its feature count."""
+    totals = []
+    for kind, (buckets, offsets) in enumerate(_features(decoded(texts))):
+        logits = [sums(table.take(buckets), offsets) for table in tables[:, kind]]
+        totals.append([*logits, np.diff(offsets)])
+    return np.array(totals)
+
+
+def _sliced_totals(text: bytes, tables: np.ndarray, size: int) -> np.ndarray:
+    slices = word_slices(text.translate(_CONTROLS_AS_SPACES), 1, size)
+    totals = _totals([next(slices)], tables)
+    for part in slices:
+        # The first word is there only to pair with the second; it has been counted already.
+        totals += _totals([part], tables) - _totals([part.partition(b" ")[0]], tables)
+    return totals
+
+
+def chunk_scorer(
+    model: QualityModel, slice_size: int = CHUNK_BYTES
+) -> Callable[[list[bytes]], np.ndarray]:
+    """A function from a chunk of texts to the probability that each is good."""
     # The layer is linear, so it is applied to the table once and not to every document's mean.
     tables = (model.embeddings @ model.output).T.astype(np.float32, order="C")
     tables, bias = tables.reshape(len(CLASSES), KINDS, -1), model.bias
 
     def score(texts: list[bytes]) -> np.ndarray:
-        logits = np.zeros((len(CLASSES), len(texts)))
-        for kind, (buckets, offsets) in enumerate(_features(decoded(texts))):
-            totals = [sums(table.take(buckets), offsets) for table in tables[:, kind]]
-            logits += totals / (KINDS * np.maximum(np.diff(offsets), 1))
+        if is_one_long_text(texts, slice_size):
+            totals = _sliced_totals(texts[0], tables, slice_size)
+        else:
+            totals = _totals(texts, tables)
+        logits = (totals[:, :-1] / np.maximum(totals[:, -1:], 1)).mean(0)
         return softmax(logits.T + bias)[:, GOOD]
 
-    return per_text(score, pa.float64())
+    return score
+
+
+def _score(model: QualityModel) -> Column:
+    return per_text(chunk_scorer(model), pa.float64())
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:

@@ -32,7 +32,7 @@ from aisleflow.llm.arrays import (
     runs,
     stretches,
 )
-from aisleflow.llm.batches import chunks, utf8, whole_groups
+from aisleflow.llm.batches import CHUNK_BYTES, chunks, utf8, whole_groups
 from aisleflow.llm.documents import KEY, attach, key_columns, let
 from aisleflow.llm.suffix_array import suffix_arrays
 from aisleflow.operators.joins import skew_join
@@ -89,12 +89,21 @@ def _runs_of(rows: pa.RecordBatch, offsets: np.ndarray, firsts: np.ndarray, coun
     return {name: rows[name].take(row) for name in KEY} | places
 
 
+def _slices(
+    batch: pa.RecordBatch, length: int
+) -> Iterator[tuple[pa.RecordBatch, list[bytes], int]]:
+    """Rows, their texts, and the bytes skipped. The slices of a long text hold each window once."""
+    for texts in chunks(batch["text"]):
+        rows, batch = batch[: len(texts)], batch[len(texts) :]
+        for start in range(0, max(map(len, texts)), CHUNK_BYTES):
+            yield rows, [text[start : start + CHUNK_BYTES + length - 1] for text in texts], start
+
+
 def _cut(
     batch: pa.RecordBatch, length: int, width: int, with_text: bool
 ) -> Iterator[pa.RecordBatch]:
     """Cut texts that lie at ``start`` in their document into pieces of up to ``width`` windows."""
-    for texts in chunks(batch["text"]):
-        rows, batch = batch[: len(texts)], batch[len(texts) :]
+    for rows, texts, shift in _slices(batch, length):
         data, _, windows, offsets = _pack(texts, length)
         if not len(windows):
             continue
@@ -107,6 +116,7 @@ def _cut(
         firsts, counts = starts.repeat(parts) + skipped, sizes.repeat(parts) - skipped
         counts = np.minimum(counts, width)
         pieces = _runs_of(rows, offsets, firsts, counts)
+        pieces["start"] += shift
         pieces["anchor"] = anchors[firsts].view(np.int64)
         # Two windows of one piece can be equal only if the anchor's substring occurs twice in it.
         pieces["periodic"] = places[firsts] != places[firsts + counts - 1]

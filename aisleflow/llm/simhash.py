@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from aisleflow.llm.arrays import Words, folding, owners, runs
-from aisleflow.llm.batches import per_text, whole_groups
+from aisleflow.llm.batches import CHUNK_BYTES, is_one_long_text, per_text, whole_groups, word_slices
 from aisleflow.llm.documents import KEY, attach, key_columns, unused_name, with_key
 from aisleflow.llm.stars import contract_to_stars
 from aisleflow.operators.joins import skew_join
@@ -39,8 +39,8 @@ _FOLD = folding(b" \t\n\v\f\r")
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 
-def fingerprints(texts: list[bytes], shingle_words: int) -> np.ndarray:
-    """For each text, the bits that are set in over half of its shingles' XXH64 hashes."""
+def _margins(texts: list[bytes], shingle_words: int) -> np.ndarray:
+    """For each text and bit, how many more of its shingles' hashes have the bit than lack it."""
     words = Words.of(texts, _FOLD)
     starts, ends, offsets = words.windows(shingle_words)
     data, bounds = words.data, zip((starts + 1).tolist(), ends.tolist())
@@ -50,7 +50,18 @@ def fingerprints(texts: list[bytes], shingle_words: int) -> np.ndarray:
         np.bincount(rows + byte, minlength=256 * len(texts)).reshape(-1, 256) @ _BITS_OF_BYTE
         for byte in hashes.view(np.uint8).reshape(-1, 8).T
     ]
-    majority = 2 * np.hstack(votes) > np.diff(offsets)[:, None]
+    return 2 * np.hstack(votes) - np.diff(offsets)[:, None]
+
+
+def fingerprints(
+    texts: list[bytes], shingle_words: int, slice_size: int = CHUNK_BYTES
+) -> np.ndarray:
+    """For each text, the bits that are set in over half of its shingles' XXH64 hashes."""
+    parts = [texts]
+    if is_one_long_text(texts, slice_size):
+        slices = word_slices(texts[0].translate(_FOLD), shingle_words - 1, slice_size)
+        parts = ([part] for part in slices)
+    majority = sum(_margins(part, shingle_words) for part in parts) > 0
     return np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()
 
 

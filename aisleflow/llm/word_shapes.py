@@ -12,6 +12,8 @@ import numpy as np
 from aisleflow.llm.arrays import SpanHasher, code_points, offsets_of, scramble
 
 SEPARATORS = b' \n,;="<>|'
+# A token's features look at no more than this many tokens on either side.
+REACH = 2
 # Words that say what their neighbours are. They are known only by their class.
 CUES = (
     "mr mrs ms miss dr prof herr frau madame monsieur mme señor señora dear",
