@@ -7,10 +7,13 @@ threshold, and otherwise shuffles both sides and splits the partitions that turn
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aisleflow.functions.clock import DAY, period_start
+from aisleflow.functions.clock import DAY, EPOCH, instant, millis, period_start
+
+# The widths, in buckets, of the cells of time under which versions are filed.
+CELL_BUCKETS = (2, 64)
 
 
 def skew_join(
@@ -28,6 +31,35 @@ def skew_join(
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def _cell(time: str, width: timedelta | None) -> Column:
+    """The epoch-aligned cell that holds a time. Without a width, one cell holds all times."""
+    if width is None:
+        return F.array().cast("array<long>")
+    micros, size = F.timestamp_diff("MICROSECOND", instant(EPOCH), time), 1000 * millis(width)
+    return F.array(F.lit(size), micros - F.pmod(micros, F.lit(size)))
+
+
+def nearby_versions(
+    history: DataFrame, buckets: DataFrame, key: str, start: str, bucket: timedelta
+) -> DataFrame:
+    """Pair a key's buckets of time with every version that overlaps them, and with few others.
+
+    A version is filed under the one or two cells that it touches, in the narrowest grid whose
+    cells are longer than it. A bucket looks into its own cell of each grid.
+    """
+    widths, ends = [bucket * count for count in CELL_BUCKETS], ("valid_from", "valid_to")
+    length = F.timestamp_diff("MILLISECOND", *ends)
+    touched = [
+        F.when(length < millis(width), F.array(*[_cell(end, width) for end in ends]))
+        for width in widths
+    ]
+    homes = F.array_distinct(F.coalesce(*touched, F.array(_cell("valid_from", None))))
+    visited = F.array(*[_cell(start, width) for width in (*widths, None)])
+    filed = history.withColumn("_cell", F.explode(homes))
+    looking = buckets.withColumn("_cell", F.explode(visited))
+    return skew_join(filed, looking, [key, "_cell"]).drop("_cell")
+
+
 def with_version_at(
     rows: DataFrame,
     history: DataFrame,
@@ -49,8 +81,9 @@ def with_version_at(
     bucketed = rows.withColumn("_start", period_start(F.col(time), bucket))
     start, end = F.col("_start"), F.col("_start") + F.lit(bucket)
     overlaps = (F.col("valid_from") < end) & F.coalesce(F.col("valid_to") > start, F.lit(True))
+    buckets = bucketed.select(key, "_start").dropna().distinct()
     candidates = (
-        skew_join(history, bucketed.select(key, "_start").dropna().distinct(), [key])
+        nearby_versions(history, buckets, key, "_start", bucket)
         .where(overlaps)
         .groupBy(key, "_start", F.greatest("valid_from", start), F.least("valid_to", end))
         .agg(F.max(F.struct("valid_from", "valid_to", *columns)).alias("_version"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from aisleflow.analytics import attribution, paths, products, walks
 from aisleflow.operators.components import connected_components
 from aisleflow.operators.itemsets import frequent_itemsets
-from aisleflow.operators.joins import skew_join, with_version_at
+from aisleflow.operators.joins import nearby_versions, skew_join, with_version_at
 from aisleflow.operators.markov import walk_expectations
 from aisleflow.operators.ordered import running_max, running_sum, with_neighbours, with_running
 from aisleflow.operators.overlaps import overlapping_pairs
@@ -115,6 +115,19 @@ def test_the_newest_of_overlapping_versions_wins(table, rng, seconds):
     )
 
 
+@pytest.mark.parametrize("length", [1, 3, 70])
+def test_a_day_meets_its_version_and_few_others_of_a_long_history(table, length):
+    days = [at(86_400 * day) for day in range(-21_000, -18_000)]
+    spans = list(zip(days[::length], [*days[length::length], None]))
+    history = table([("k", *span) for span in spans], key=TEXT, valid_from=TIME, valid_to=TIME)
+    buckets = table([("k", day) for day in days], key=TEXT, day=TIME)
+    pairs = nearby_versions(history, buckets, "key", "day", timedelta(days=1))
+    assert pairs.count() < 50 * len(days)
+    valid = pairs.where("valid_from <= day AND (valid_to IS NULL OR day < valid_to)")
+    expected = [(day, spans[number // length][0]) for number, day in enumerate(days)]
+    assert_same_rows(valid.select("day", "valid_from"), expected)
+
+
 @pytest.fixture
 def baskets(rng) -> list[set[str]]:
     """Small baskets and some very large ones, two of which are equally large."""
