@@ -25,7 +25,7 @@ from aisleflow.streaming import ingest
 from aisleflow.streaming.runner import CHECKPOINT_INTERVAL, StreamRun, await_all
 from aisleflow.warehouse import dimensions, facts
 from aisleflow.warehouse.inputs import EXPORTS, restore
-from aisleflow.warehouse.staging import stage_events
+from aisleflow.warehouse.staging import stage_events, stage_in_place
 from aisleflow.warehouse.tables import Warehouse
 
 Options = argparse.Namespace
@@ -166,13 +166,14 @@ def _backfill_histories(spark: SparkSession, options: Options) -> None:
 
 def _repair_facts(spark: SparkSession, options: Options) -> None:
     """Take the late events that incremental loads skipped into both fact tables."""
-    staged = stage_events(_lake(spark, options).clean.read())
+    staged = stage_in_place(_lake(spark, options).clean.read())
     warehouse = Warehouse(spark, options.warehouse)
     for table, rows in [
         (warehouse.fact_events, facts.event_facts(staged)),
         (warehouse.fact_purchases, facts.purchase_facts(staged)),
     ]:
-        print(f"{table.path}: {facts.repair(table, rows).count()} rows added or replaced")
+        changes = facts.repair(table, rows, arranged=True)
+        print(f"{table.path}: {changes.count()} rows added or replaced")
 
 
 def _erase_users(spark: SparkSession, options: Options) -> None:

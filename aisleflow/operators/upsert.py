@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from aisleflow.operators.sieve import Sieve
 from aisleflow.session import cached
 from aisleflow.sources.table import Table
 
@@ -11,19 +12,32 @@ def overlay(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return stored.join(rows.select(key), key, "left_anti").unionByName(rows).select(stored.columns)
 
 
-def upsert(table: Table, rows: DataFrame, key: str) -> int:
+def locate_shared(table: Table, rows: DataFrame, shared: Sieve) -> dict[str, int]:
+    """:meth:`Table.locate` for many keys, given a sieve for all that are on both sides."""
+    keys = shared.caught(rows).select(shared.key)
+    return table.holding(lambda stored: shared.caught(stored).join(keys, shared.key, "left_semi"))
+
+
+def upsert(table: Table, rows: DataFrame, key: str, arranged: bool = False) -> int:
     """Replace the table's rows that share a key with ``rows``, and add the others.
 
     A scan of the stored keys finds the folders that hold a replaced row. Only those are rewritten,
     and new rows are appended in the same commit, so a row that moves to another partition leaves
-    nothing behind.
+    nothing behind. Only keys that may be on both sides are joined, and rows that are already
+    ``arranged`` by partition are written by the tasks that hold them.
 
     Returns the number of rows replaced.
     """
     if not table.folders():
-        table.append(rows)
+        table.publish(table.write(rows, arranged))
         return 0
-    with cached(rows.select(table.schema.names)) as incoming:
-        stale = table.locate(incoming.select(key))
-        table.replace(stale, overlay(table.read(stale), incoming, key))
+    with cached(rows.select(table.schema.names).to(table.schema)) as incoming:
+        shared = Sieve.of_repeats(key, table.read(), incoming)
+        with cached(shared.words):
+            merged = incoming
+            if stale := locate_shared(table, incoming, shared):
+                stored, keys = table.read(stale), shared.caught(incoming).select(key)
+                spared = table.arrange(shared.caught(stored).join(keys, key, "left_anti"))
+                merged = incoming.unionByName(shared.passed(stored)).unionByName(spared)
+            table.publish(table.write(merged, arranged), retired=stale)
     return sum(stale.values())

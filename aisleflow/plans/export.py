@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from aisleflow.functions.clock import folder_date
 from aisleflow.schema import DATE, TEXT, record
 from aisleflow.session import small_table
-from aisleflow.sources.files import Folder
+from aisleflow.sources.files import DENSE_CODEC, Folder
 from aisleflow.sources.table import NULL_PARTITION, Table, partition_of
 
 
@@ -18,6 +18,8 @@ class PlainExport:
 
     An export starts in a folder without such dates, and replaces only those that it wrote itself.
     Plain folders cannot change all at once: while a date is swapped, it is missing for a moment.
+    The table's files are already cut by date, so they are copied without a shuffle; compact a
+    fragmented table first.
     """
 
     def __init__(self, table: Table, path: str):
@@ -41,7 +43,7 @@ class PlainExport:
         changed = sorted(name for name in sources if sources[name] != self._exported.get(name))
         rows = self._table.read([folder for name in changed for folder in sources[name]])
         dated = rows.withColumn("event_date", folder_date(self._table.partition()))
-        writer = dated.hint("rebalance", "event_date").write.partitionBy("event_date")
+        writer = dated.write.partitionBy("event_date").option("compression", DENSE_CODEC)
         writer.option("maxRecordsPerFile", self._table.max_file_rows)
         writer.parquet(f"{self._target.path}/{draft}")
         for name in [*changed, *(self._exported.keys() - sources.keys())]:

@@ -2,6 +2,8 @@
 
 from collections import Counter
 from collections.abc import Callable
+from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,12 +12,15 @@ from aisleflow.functions.clock import date_key
 from aisleflow.functions.events import event_time
 from aisleflow.operators.joins import skew_join
 from aisleflow.schema import EVENT_FIELDS, LONG, TEXT, record
-from aisleflow.session import small_table
+from aisleflow.session import in_parallel, small_table
 from aisleflow.sources.table import Table, partition_of, write_of
 from aisleflow.streaming.revenue import window_revenue
 
 FILES_PER_TASK = 4
 
+# From this many rows on, a partition is worth a job of its own, which needs no shuffle.
+OWN_JOB_ROWS = 20_000
+
 # Compaction leaves a folder alone whose files are, on average, at least this full.
 PACKED_FILL = 0.75
 
@@ -60,17 +65,28 @@ def compact(table: Table) -> list[str | None]:
 
 def prepare_compaction(table: Table) -> Callable[[], list[str | None]]:
     """Write the files of :func:`compact`, and return the step that commits them."""
-    loose, moved, added = _loose_folders(table), Counter(), []
+    loose, moved = _loose_folders(table), Counter()
     for folder, rows in loose.items():
         moved[partition_of(folder)] += rows
-    if loose:
+    slice_rows = table.max_file_rows * FILES_PER_TASK
+
+    def merge(partition: str | None) -> list[str]:
+        stored = table.read([folder for folder in loose if partition_of(folder) == partition])
+        return table.write(stored.coalesce(ceil(moved[partition] / slice_rows)), arranged=True)
+
+    def gather(folders: list[str]) -> list[str]:
         sizes = small_table(table.spark, moved.items(), record(_partition=TEXT, _rows=LONG))
-        slices = F.ceil(F.col("_rows") / (table.max_file_rows * FILES_PER_TASK))
-        stored = table.read(loose).withColumn("_partition", table.partition())
+        slices = F.ceil(F.col("_rows") / slice_rows)
+        stored = table.read(folders).withColumn("_partition", table.partition())
         sliced = skew_join(stored, sizes, ["_partition"]).repartition(
             "_partition", F.pmod(F.xxhash64(*table.schema.names), slices)
         )
-        added = [] if stored.isEmpty() else table.write(sliced, arranged=True)
+        return [] if stored.isEmpty() else table.write(sliced, arranged=True)
+
+    jobs = [partial(merge, partition) for partition, rows in moved.items() if rows >= OWN_JOB_ROWS]
+    if small := [folder for folder in loose if moved[partition_of(folder)] < OWN_JOB_ROWS]:
+        jobs.append(partial(gather, small))
+    added = [folder for written in in_parallel(table.spark, *jobs) for folder in written]
 
     def commit() -> list[str | None]:
         if loose:

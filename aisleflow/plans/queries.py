@@ -42,7 +42,7 @@ from aisleflow.warehouse.inputs import (
     restored_warehouse,
 )
 from aisleflow.warehouse.queries import RUN_TIME
-from aisleflow.warehouse.staging import ACTION_FIELDS, stage_events
+from aisleflow.warehouse.staging import ACTION_FIELDS, stage_in_place
 from aisleflow.warehouse.tables import KEYS, Warehouse
 
 # About 1 MB of events.
@@ -328,7 +328,8 @@ def export_plain_tables(spark: SparkSession, dataset: str) -> DataFrame:
     in_parallel(spark, *[export.update for export in exports.values()])
     lake.clean.append(later_rows)
     maintenance.compact(lake.clean)
-    facts.repair(events, facts.event_facts(stage_events(lake.clean.read(), ACTION_FIELDS)))
+    staged = stage_in_place(lake.clean.read(), ACTION_FIELDS)
+    facts.repair(events, facts.event_facts(staged), arranged=True)
     in_parallel(spark, *[export.update for export in exports.values()])
     seen = _stacked(
         export.read().withColumns({"table_name": F.lit(name), "time": F.col(times[name])})

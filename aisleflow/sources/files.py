@@ -13,6 +13,9 @@ SAFE_RENAMES = ("hdfs", "webhdfs", "swebhdfs")
 DRAFT_LIFETIME_SECONDS = 600
 COMMIT_ATTEMPTS = 6
 
+# The Parquet codec for rows that consist mostly of random ids, which Snappy cannot shorten.
+DENSE_CODEC = "zstd"
+
 # The threads of one application take turns, rather than refuse each other.
 _COMMITTING = Lock()
 

@@ -25,7 +25,9 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, reader: SparkSession | None = None, compression: str | None = None
+) -> DataFrame:
     """Write rows to the shared folder and read them back, for the life of the application.
 
     This cuts the lineage in a way that outlives executors. Later steps also get column pruning,
@@ -34,5 +36,5 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """
     spark = rows.sparkSession
     path = Folder(spark, scratch_root(spark)).new_temporary()
-    rows.write.mode("append").parquet(path)
+    rows.write.mode("append").parquet(path, compression=compression)
     return (reader or spark).read.schema(rows.schema).parquet(path)

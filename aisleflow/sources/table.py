@@ -86,6 +86,7 @@ class Table:
     partition_from: str | None = None
     max_file_rows: int = MAX_FILE_ROWS
     rebalance: bool = True
+    compression: str = "snappy"
 
     def __post_init__(self):
         self._last_seen = Version()
@@ -99,6 +100,11 @@ class Table:
         """The partition value of a row."""
         return F.expr(f"string({self.partition_from or self.partition_by or 'NULL'})")
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Gather scattered rows by partition, to be written beside rows that already are."""
+        named = rows.withColumn("_partition", self.partition())
+        return named.hint("rebalance", "_partition").drop("_partition")
+
     def version(self) -> Version:
         """The newest version; number 0 if nothing was ever written.
 
@@ -196,7 +202,7 @@ class Table:
             if self.rebalance and not arranged:
                 rows = rows.hint("rebalance", self.partition_by)
         rows.write.option("maxRecordsPerFile", self.max_file_rows).parquet(
-            f"{self.path}/{write}", partitionBy=partition_by, compression="snappy"
+            f"{self.path}/{write}", partitionBy=partition_by, compression=self.compression
         )
         folders = self._folders_of(write)
         self._own_folders.update(folders)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from aisleflow.functions.clock import EPOCH, instant, millis
 from aisleflow.functions.events import PURCHASE, is_action
+from aisleflow.operators.sieve import Sieve
 from aisleflow.operators.upsert import upsert
 from aisleflow.schema import EVENT_FACTS, PURCHASE_FACTS
+from aisleflow.sources.files import DENSE_CODEC
 from aisleflow.sources.scratch import materialize
 from aisleflow.sources.table import Table, partition_of
 from aisleflow.warehouse.staging import ACTION_FIELDS, stage_events, stage_purchases
@@ -65,20 +67,28 @@ def load_purchases(table: Table, clean: DataFrame) -> int:
     return load_newer(table, clean, lambda rows: purchase_facts(stage_purchases(rows)))
 
 
-def repair(table: Table, facts: DataFrame) -> DataFrame:
+def repair(table: Table, facts: DataFrame, arranged: bool = False) -> DataFrame:
     """Upsert every fact that the table lacks or holds with other values, however old it is.
 
+    Facts that are surely new are compared with nothing. If they come ``arranged`` by date, they
+    are not shuffled at all.
+
     Returns their ``event_id`` and ``outcome``, which is ``added`` or ``replaced``.
     """
     values = F.struct(*[name for name in table.schema.names if name != "event_id"])
-    stored = table.read().select("event_id", values.alias("stored"))
-    changes = materialize(
-        facts.join(stored, "event_id", "left")
+    held = table.read()
+    shared = Sieve.of_repeats("event_id", held, facts)
+    stored = shared.caught(held).select("event_id", values.alias("stored"))
+    differing = (
+        shared.caught(facts)
+        .join(stored, "event_id", "left")
         .where(~values.eqNullSafe(F.col("stored")))
         .withColumn("outcome", F.when(F.col("stored").isNull(), "added").otherwise("replaced"))
         .drop("stored")
     )
-    upsert(table, changes, "event_id")
+    unknown = shared.passed(facts).withColumn("outcome", F.lit("added"))
+    changes = materialize(unknown.unionByName(table.arrange(differing)), compression=DENSE_CODEC)
+    upsert(table, changes, "event_id", arranged)
     return changes.select("event_id", "outcome")
 
 

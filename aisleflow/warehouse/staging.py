@@ -9,6 +9,7 @@ from aisleflow.functions.clock import date_key, folder_date
 from aisleflow.functions.events import PURCHASE, event_time, is_action
 from aisleflow.operators.joins import skew_join
 from aisleflow.operators.ranking import latest_per_key
+from aisleflow.operators.sieve import Sieve
 from aisleflow.schema import EVENT_FIELDS
 from aisleflow.sources.table import Table
 
@@ -49,6 +50,18 @@ def newest_copies(clean: DataFrame, fields: Sequence[str] = tuple(EVENT_FIELDS))
     return latest_per_key(clean.select(*fields), ["event_id"], ["event_timestamp"])
 
 
+def newest_in_place(clean: DataFrame, fields: Sequence[str] = tuple(EVENT_FIELDS)) -> DataFrame:
+    """:func:`newest_copies` for stored rows, which are cheaper to scan again than to shuffle.
+
+    An event that was delivered once stays in its task. The others compete and are then gathered
+    by date, so deliveries that lay in date order can be written by date without a shuffle.
+    """
+    copies, repeated = clean.select(*fields), Sieve.of_repeats("event_id", clean)
+    winners = newest_copies(repeated.caught(copies), fields)
+    by_date = winners.withColumn("_date", date_key(event_time())).hint("rebalance", "_date")
+    return repeated.passed(copies).unionByName(by_date.drop("_date"))
+
+
 def absorb_deliveries(newest: Table, clean: Table) -> None:
     """Bring a stored table of :func:`newest_copies` up to date with the clean lake.
 
@@ -85,6 +98,11 @@ def stage_events(clean: DataFrame, fields: Sequence[str] = tuple(EVENT_FIELDS))
     return tidy_events(newest_copies(clean, fields))
 
 
+def stage_in_place(clean: DataFrame, fields: Sequence[str] = tuple(EVENT_FIELDS)) -> DataFrame:
+    """The rows of :func:`stage_events`, laid out as :func:`newest_in_place` leaves them."""
+    return tidy_events(newest_in_place(clean, fields))
+
+
 def stage_purchases(clean: DataFrame) -> DataFrame:
     """The purchases among the staged events, without staging the other events.
 

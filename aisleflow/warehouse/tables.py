@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aisleflow import schema
+from aisleflow.sources.files import DENSE_CODEC
 from aisleflow.sources.table import Table
 from aisleflow.warehouse.dimensions import OPEN, VERSION_STATE
 
@@ -23,7 +24,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         def table(name, columns, **layout):
-            return Table(spark, f"{root}/{name}", columns, **layout)
+            return Table(spark, f"{root}/{name}", columns, compression=DENSE_CODEC, **layout)
 
         self.spark, self.root = spark, root
         self.newest_copies = table("newest_copies", schema.NEWEST_COPIES, partition_by="event_date")

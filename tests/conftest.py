@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.local.dir": str(tmp_path_factory.mktemp("local")),
             # A zone with daylight saving time, which must not show in any result.
             "spark.sql.session.timeZone": "America/New_York",
         },

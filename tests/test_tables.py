@@ -111,6 +111,17 @@ def test_compaction_rewrites_only_fragmented_partitions(table, numbers):
     assert maintenance.compact(table) == []
 
 
+def test_compaction_merges_large_partitions_by_themselves(table, numbers, monkeypatch):
+    monkeypatch.setattr(maintenance, "OWN_JOB_ROWS", 10)
+    for part in range(12):
+        table.append(numbers(*[("a", n) for n in range(4)], (None, part), (f"b{part % 2}", part)))
+    before = rows_of(table.read())
+    assert maintenance.compact(table) == [None, "a", "b0", "b1"]
+    assert rows_of(table.read()) == before
+    assert table.files().select("write").distinct().count() == 3
+    assert maintenance.compact(table) == []
+
+
 def test_compaction_leaves_packed_folders_alone(table, numbers):
     table.append(numbers(*[("a", n) for n in range(20)]))
     packed = table.folders()
