@@ -108,7 +108,7 @@ def _write_dimensions(staged: DataFrame, warehouse: Warehouse, at: datetime) ->
 
 def _write_marts(newest: DataFrame, warehouse: Warehouse) -> dict[str, int]:
     def load(table: Table, to_facts: Callable[[DataFrame], DataFrame]) -> int:
-        return load_newer(table, newest, lambda copies: to_facts(tidy_events(copies)))
+        return load_newer(table, newest, lambda rows: to_facts(tidy_events(rows)), arranged=True)
 
     events, purchases = in_parallel(
         warehouse.spark,

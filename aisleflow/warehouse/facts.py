@@ -48,13 +48,20 @@ def copies_after(copies: DataFrame, mark: datetime | None) -> DataFrame:
     return copies if mark is None else copies.where(F.col("event_timestamp") > millis(mark - EPOCH))
 
 
-def load_newer(table: Table, copies: DataFrame, to_facts: Callable[[DataFrame], DataFrame]) -> int:
+def load_newer(
+    table: Table,
+    copies: DataFrame,
+    to_facts: Callable[[DataFrame], DataFrame],
+    arranged: bool = False,
+) -> int:
     """Upsert the facts of the copies past the table's mark; returns how many they replaced.
 
-    Facts at or before the mark are skipped for good; :func:`repair` takes them in.
+    Facts at or before the mark are skipped for good; :func:`repair` takes them in. Facts that
+    come out ``arranged`` by date are written without a shuffle.
     """
     mark = high_water_mark(table)
-    return upsert(table, newer_than(to_facts(copies_after(copies, mark)), mark), "event_id")
+    newer = newer_than(to_facts(copies_after(copies, mark)), mark)
+    return upsert(table, newer, "event_id", arranged)
 
 
 def load_events(table: Table, clean: DataFrame) -> int:

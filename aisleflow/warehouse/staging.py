@@ -10,6 +10,7 @@ from aisleflow.functions.events import PURCHASE, event_time, is_action
 from aisleflow.operators.joins import skew_join
 from aisleflow.operators.ranking import latest_per_key
 from aisleflow.operators.sieve import Sieve
+from aisleflow.operators.upsert import locate_shared
 from aisleflow.schema import EVENT_FIELDS
 from aisleflow.sources.table import Table
 
@@ -74,9 +75,10 @@ def absorb_deliveries(newest: Table, clean: Table) -> None:
     if not (fresh := set(folders).difference(newest.version().absorbed)):
         return
     arrivals = clean.read(fresh).select(newest.schema.names)
-    contested = newest.locate(arrivals.select("event_id"))
-    winners = newest_copies(arrivals.union(newest.read(contested)))
-    written = newest.write(winners.withColumn("event_date", date_key(event_time())))
+    shared = Sieve.of_repeats("event_id", newest.read(), arrivals)
+    contested = locate_shared(newest, arrivals, shared)
+    winners = newest_in_place(arrivals.union(newest.read(contested)))
+    written = newest.write(winners.withColumn("event_date", date_key(event_time())), arranged=True)
     newest.publish(written, retired=contested, absorbed=folders)
 
 

@@ -22,6 +22,7 @@ DAY = 86_400
 # One shuffle of whole events takes about 100 bytes for each.
 BYTES_PER_EVENT = {
     "export_plain_tables": 120,
+    "refresh_with_lookback": 150,
 }
 
 
