@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aisleflow.operators.joins import skew_join
+from aisleflow.operators.sieve import Sieve
 
 Tables = Mapping[str, DataFrame]
 
@@ -76,9 +77,10 @@ class Unique(Check):
     name = "unique"
 
     def offenders(self, tables: Tables) -> DataFrame:
+        filled = tables[self.table].where(F.col(self.column).isNotNull())
         return (
-            tables[self.table]
-            .where(F.col(self.column).isNotNull())
+            Sieve.of_repeats(self.column, filled)
+            .caught(filled)
             .groupBy(F.col(self.column).alias("repeated_value"))
             .agg(F.count("*").alias("row_count"))
             .where(F.col("row_count") > 1)

@@ -23,6 +23,7 @@ DAY = 86_400
 BYTES_PER_EVENT = {
     "export_plain_tables": 120,
     "refresh_with_lookback": 150,
+    "refresh_retry_after_crash": 110,
 }
 
 
