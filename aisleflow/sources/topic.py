@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from aisleflow.functions.clock import instant, without_zone
 from aisleflow.schema import DELIVERIES
-from aisleflow.sources.files import Folder
+from aisleflow.sources.files import DENSE_CODEC, Folder
 
 
 def file_topic(
@@ -78,5 +78,5 @@ def replay_in_parts(recording: DataFrame, path: str, cuts: Sequence[datetime]) -
             part = part.where(F.col("arrived_at") >= instant(start))
         if end:
             part = part.where(F.col("arrived_at") < instant(end))
-        part.write.mode("append").parquet(path)
+        part.write.mode("append").parquet(path, compression=DENSE_CODEC)
         yield number

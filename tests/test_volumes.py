@@ -24,6 +24,7 @@ BYTES_PER_EVENT = {
     "export_plain_tables": 120,
     "refresh_with_lookback": 150,
     "refresh_retry_after_crash": 110,
+    "stream_to_funnel_two_cycles": 150,
 }
 
 
