@@ -18,7 +18,7 @@ from aisleflow.sources.dataset import read_table
 from aisleflow.sources.scratch import new_workspace
 from aisleflow.sources.table import Table
 from aisleflow.warehouse.dimensions import open_versions
-from aisleflow.warehouse.inputs import deliveries, staged_actions, staged_events
+from aisleflow.warehouse.inputs import deliveries, staged_actions, staged_events, staged_in_place
 
 
 def session_summary(spark: SparkSession, dataset: str) -> DataFrame:
@@ -163,7 +163,7 @@ def product_browse_rank(spark: SparkSession, dataset: str) -> DataFrame:
 
 def purchase_reach_probability(spark: SparkSession, dataset: str) -> DataFrame:
     """For each action on each product, the chance that a session there goes on to buy."""
-    return walks.purchase_reach(staged_events(spark, dataset))
+    return walks.purchase_reach(staged_in_place(spark, dataset))
 
 
 def approx_funnel(spark: SparkSession, dataset: str) -> DataFrame:

@@ -45,7 +45,8 @@ def purchase_reach(events: DataFrame) -> DataFrame:
     """For each action on each product, the chance that a walk from there reaches a purchase.
 
     The chance flows backwards from the purchase states. A move from a state to itself only
-    delays the walk, so it is divided out beforehand.
+    delays the walk, so it is divided out beforehand. States are numbered, which keeps their names
+    out of the shuffle of every step.
     """
     state = F.struct("event_name", "product_id")
     moves = materialize(
@@ -54,18 +55,19 @@ def purchase_reach(events: DataFrame) -> DataFrame:
         .count()
     )
     leaves = ~F.col("state").eqNullSafe(F.col("following"))
-    states = (
+    states = materialize(
         moves.groupBy("state")
         .agg(F.sum("count").alias("events"), F.sum(F.when(leaves, F.col("count"))).alias("leaving"))
-        .select("*", "state.*")
+        .select("*", "state.*", F.monotonically_increasing_id().alias("node"))
     )
     onward = moves.where(leaves & F.col("following").isNotNull())
-    links = skew_join(onward, states.where(~is_action(PURCHASE)), ["state"]).select(
-        F.col("following").alias("source"),
-        F.col("state").alias("target"),
+    shares = skew_join(onward, states.where(~is_action(PURCHASE)), ["state"]).select(
+        "following",
+        F.col("node").alias("target"),
         (F.col("count") / F.col("leaving")).alias("share"),
     )
-    seeds = states.select("state", is_action(PURCHASE).cast("int")).toDF("node", "seed")
-    chances = winning_chances(seeds, links, CHANCE_TOLERANCE).withColumnRenamed("node", "state")
+    sources = states.select("state", "node").toDF("following", "source")
+    seeds = states.select("node", is_action(PURCHASE).cast("int").alias("seed"))
+    chances = winning_chances(seeds, skew_join(shares, sources, ["following"]), CHANCE_TOLERANCE)
     probability = F.least("chance", F.lit(1.0)).alias("probability")
-    return states.join(chances, "state").select("event_name", "product_id", "events", probability)
+    return states.join(chances, "node").select("event_name", "product_id", "events", probability)

@@ -7,6 +7,9 @@ exactly when that interval is narrow enough everywhere.
 Steps alone would need as long as the longest loop or chain of nodes. Wherever the open chance
 fails to fall, nodes are therefore bypassed: their links are spliced into those of the nodes that
 lead to them, and the loops that result are summed in closed form. This changes no limit.
+
+The more nodes there are, the longer the slowest of them takes. Once most have settled, they are
+set aside, and only their two chances enter the steps of the rest. The intervals stay valid.
 """
 
 from itertools import count
@@ -22,6 +25,11 @@ from aisleflow.sources.scratch import materialize
 SLOW_SHARE = 0.7
 # How many links a bypass may make at first. The allowance grows while slow nodes remain.
 NEW_LINKS = 64
+# A node may be set aside within this share of the tolerance, which leaves room for those before it.
+FINAL_SHARE = 0.1
+# Setting nodes aside pays when they are this share of the remaining ones, and this many.
+ASIDE_SHARE = 0.75
+ASIDE_NODES = 10_000
 
 
 def _far_apart(slow: DataFrame, links: DataFrame, allowance: int, seed: int) -> DataFrame:
@@ -53,6 +61,19 @@ def _bypass(terms: DataFrame, nodes: DataFrame) -> DataFrame:
     return materialize(others.select("target", "source", share.alias("share")))
 
 
+def _flow(terms: DataFrame, aside: DataFrame | None) -> Flow:
+    """The steps of some equations, in which the chances of the nodes set aside are constants."""
+    constants = terms.where("source IS NULL").selectExpr("target AS node", "share AS won")
+    constants, moves = constants.withColumn("open", F.lit(0.0)), terms.where("source IS NOT NULL")
+    if aside is None:
+        return Flow(constants, moves)
+    known = aside.withColumnRenamed("node", "source")
+    fixed = skew_join(moves, known, ["source"]).selectExpr("target", "share * won", "share * open")
+    sums = [F.sum(name).alias(name) for name in ("won", "open")]
+    constants = constants.union(fixed).groupBy("node").agg(*sums)
+    return Flow(constants, skew_join(moves, known, ["source"], "left_anti"))
+
+
 def winning_chances(seeds: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
     """The ``chance`` of each ``node``, within ``tolerance`` of itself, and exactly 0 if it is 0.
 
@@ -63,25 +84,25 @@ def winning_chances(seeds: DataFrame, links: DataFrame, tolerance: float) -> Dat
     terms = links.select("target", "source", "share")
     terms = materialize(terms.union(seeds.selectExpr("node", "NULL", "double(seed)")))
 
-    def flow() -> Flow:
-        constants = terms.where("source IS NULL").selectExpr("target AS node", "share AS won")
-        return Flow(constants.withColumn("open", F.lit(0.0)), terms.where("source IS NOT NULL"))
-
     won, undecided = F.col("won"), F.col("open")
     unsettled = undecided > tolerance * won
     is_slow = unsettled & (undecided > SLOW_SHARE * F.col("open_before"))
-    steps, draws = flow(), count()
+    is_final = undecided <= FINAL_SHARE * tolerance * won
+    steps, draws, aside = _flow(terms, None), count(), None
     state, winners, stalls = steps.resume(steps.seeds.withColumn("open", 1 - won)), -1, 0
     while True:
         state = steps.next_pass(state)
         nodes = steps.of_nodes(state)
-        tallies = [won > 0, unsettled & (won > 0), is_slow & (won > 0), is_slow]
-        before, (winners, waiting, *slow) = winners, nodes.agg(*map(F.count_if, tallies)).first()
+        tallies = [F.lit(True), is_final, won > 0, unsettled & (won > 0), is_slow & (won > 0)]
+        counts = nodes.agg(*map(F.count_if, [*tallies, is_slow])).first()
+        before, (size, final, winners, waiting, *slow) = winners, counts
         # Once a pass reaches no new node, those that have never won never will.
         all_reached = winners == before
         if all_reached and not waiting:
             chance = F.when(won > 0, won / (1 - undecided)).otherwise(0.0)
-            return steps.result(state, chance.alias("chance"))
+            last = steps.result(state, "won", "open")
+            every = last if aside is None else last.union(aside)
+            return every.select("node", chance.alias("chance"))
         if slow[0 if all_reached else 1]:
             stalls += 1
             slow_nodes = steps.result(state.where(is_slow))
@@ -91,5 +112,13 @@ def winning_chances(seeds: DataFrame, links: DataFrame, tolerance: float) -> Dat
                 if chosen.isEmpty():
                     break
                 terms = _bypass(terms, chosen)
-            steps = flow()
+            steps = _flow(terms, aside)
             state = steps.resume(nodes)
+        elif final >= max(ASIDE_NODES, ASIDE_SHARE * size):
+            done = steps.result(state.where(is_final), "won", "open")
+            winners -= done.where(won > 0).count()
+            aside = done if aside is None else aside.union(done)
+            targets = done.selectExpr("node AS target")
+            terms = materialize(skew_join(terms, targets, ["target"], "left_anti"))
+            steps = _flow(terms, aside)
+            state = steps.resume(nodes.where(~is_final))

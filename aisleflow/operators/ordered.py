@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aisleflow.sources.files import DENSE_CODEC
 from aisleflow.sources.scratch import materialize
 
 
@@ -41,7 +42,7 @@ def in_blocks(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     every retried task sees the same ranges; pass only the columns that are needed.
     """
     ranged = rows.repartitionByRange(*key, *order)
-    return materialize(ranged.withColumn("_block", F.spark_partition_id()))
+    return materialize(ranged.withColumn("_block", F.spark_partition_id()), compression=DENSE_CODEC)
 
 
 def _blocked(
@@ -91,20 +92,37 @@ def with_running(
     return blocked.join(carried, "_part", "left").withColumns(results).drop("_part", *carries)
 
 
+def _border_rows(ranged: DataFrame, position: Sequence[str]) -> DataFrame:
+    """For each of the ranges :func:`in_blocks`, a copy of the rows just before and after it."""
+    row, place = F.struct(*ranged.drop("_block").columns), F.struct(*position)
+    ends = ranged.groupBy("_block").agg(
+        F.min_by(row, place).alias("first"), F.max_by(row, place).alias("last")
+    )
+    blocks = Window.orderBy("_block")
+    beside = F.array(F.lag("last").over(blocks), F.lead("first").over(blocks)).alias("beside")
+    return ends.select("_block", beside).select("_block", F.inline(F.array_compact("beside")))
+
+
 def with_neighbours(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], block: Column | None, *columns: str
 ) -> DataFrame:
     """Add the structs ``previous`` and ``following``: ``columns`` of a key's adjacent rows.
 
     They are null exactly at the key's first and last row. A first window links the rows inside
-    each block. A second brings together only the two end rows of each of a key's blocks, while
-    the inner rows stay spread by block.
+    each block. Sampled ranges each borrow the two rows beside them, so that window does it all.
+    With a given ``block``, a second brings together only the two end rows of each of a key's
+    blocks, while the inner rows stay spread by block.
     """
     value = F.struct(*columns)
     inside = Window.partitionBy(*key, "_block").orderBy(*order)
-    linked = _blocked(rows, key, order, block).withColumns(
-        {"previous": F.lag(value).over(inside), "following": F.lead(value).over(inside)}
-    )
+    links = {"previous": F.lag(value).over(inside), "following": F.lead(value).over(inside)}
+    if block is None:
+        ranged = in_blocks(rows, key, order)
+        narrow = ranged.select(*dict.fromkeys([*key, *order, *columns, "_block"]))
+        borrowed = _border_rows(narrow, [*key, *order]).withColumn("_borrowed", F.lit(True))
+        padded = ranged.unionByName(borrowed, allowMissingColumns=True).withColumns(links)
+        return padded.where(F.col("_borrowed").isNull()).drop("_block", "_borrowed")
+    linked = rows.withColumn("_block", block).withColumns(links)
     is_inner = F.col("previous").isNotNull() & F.col("following").isNotNull()
     across = Window.partitionBy(*key, F.when(is_inner, F.col("_block"))).orderBy(*order)
     return linked.withColumns(

@@ -1,15 +1,17 @@
 """A dataset's tables in the forms that jobs start from: staged events, a lake, a warehouse."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aisleflow.functions.events import is_valid
+from aisleflow.schema import EVENT_FIELDS
 from aisleflow.session import in_parallel
 from aisleflow.sources.dataset import read_table
 from aisleflow.sources.lake import Lake, clean_rows
 from aisleflow.sources.scratch import new_workspace
-from aisleflow.warehouse.staging import ACTION_FIELDS, stage_events
+from aisleflow.warehouse.staging import ACTION_FIELDS, stage_events, stage_in_place
 from aisleflow.warehouse.tables import Warehouse
 
 # The dataset table that holds the export of each warehouse table.
@@ -41,6 +43,13 @@ def staged_actions(spark: SparkSession, dataset: str) -> DataFrame:
     return stage_events(valid_deliveries(spark, dataset), ACTION_FIELDS)
 
 
+def staged_in_place(
+    spark: SparkSession, dataset: str, fields: Sequence[str] = tuple(EVENT_FIELDS)
+) -> DataFrame:
+    """The staged events, nearly in order of arrival, for jobs that store or sort them anyway."""
+    return stage_in_place(valid_deliveries(spark, dataset), fields)
+
+
 def new_lake(spark: SparkSession) -> Lake:
     """An empty lake in the shared working folder."""
     return Lake(spark, new_workspace(spark, "lake"))

@@ -13,6 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from aisleflow.analytics import attribution, paths, products, walks
+from aisleflow.operators import absorption
 from aisleflow.operators.components import connected_components
 from aisleflow.operators.itemsets import frequent_itemsets
 from aisleflow.operators.joins import nearby_versions, skew_join, with_version_at
@@ -260,6 +261,20 @@ def test_a_long_session_needs_few_passes(spark, monkeypatch, products_seen, view
     assert len(passes) < 8
 
 
+def test_settled_nodes_leave_the_steps_to_the_slow_ones(spark, table, monkeypatch):
+    sizes, next_pass = [], Flow.next_pass
+    monkeypatch.setattr(
+        Flow, "next_pass", lambda flow, state: sizes.append(state.count()) or next_pass(flow, state)
+    )
+    seeds = spark.range(20_000).selectExpr("id AS node", "if(id < 2, 0D, 0.25D) AS seed")
+    loop = [(1, 0, 0.8), (0, 1, 0.8), (2, 0, 0.2), (3, 2, 0.1), (2, 3, 0.1)]
+    links = table(loop, source=LONG, target=LONG, share=DOUBLE)
+    near, far = 0.25 / 0.9, 0.2 * 0.25 / 0.9 / (1 - 0.64)
+    expected = enumerate([far, 0.8 * far, near, near, *[0.25] * 19_996])
+    assert_same_rows(absorption.winning_chances(seeds, links, 1e-4), expected, tolerance=1e-4)
+    assert sizes[0] == 20_000 and set(sizes[1:]) == {2}
+
+
 def test_three_crawlers_do_not_pair_up_the_catalogue(spark):
     # Each product has seven sessions of its own, which only the first two products share.
     own = "concat(greatest(id div 10, 1), '-', id % 10)"

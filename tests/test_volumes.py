@@ -25,6 +25,7 @@ BYTES_PER_EVENT = {
     "refresh_with_lookback": 150,
     "refresh_retry_after_crash": 110,
     "stream_to_funnel_two_cycles": 150,
+    "purchase_reach_probability": 200,
 }
 
 
