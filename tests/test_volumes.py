@@ -26,6 +26,7 @@ BYTES_PER_EVENT = {
     "refresh_retry_after_crash": 110,
     "stream_to_funnel_two_cycles": 150,
     "purchase_reach_probability": 200,
+    "refresh_incremental": 100,
 }
 
 
