@@ -27,6 +27,7 @@ BYTES_PER_EVENT = {
     "stream_to_funnel_two_cycles": 150,
     "purchase_reach_probability": 200,
     "refresh_incremental": 100,
+    "ingest_with_scheduled_refresh": 200,
 }
 
 
