@@ -28,6 +28,7 @@ BYTES_PER_EVENT = {
     "purchase_reach_probability": 200,
     "refresh_incremental": 100,
     "ingest_with_scheduled_refresh": 200,
+    "quality_report": 100,
 }
 
 
