@@ -29,6 +29,7 @@ BYTES_PER_EVENT = {
     "refresh_incremental": 100,
     "ingest_with_scheduled_refresh": 200,
     "quality_report": 100,
+    "refresh_first_load": 100,
 }
 
 
