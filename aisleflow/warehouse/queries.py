@@ -17,6 +17,7 @@ from aisleflow.warehouse.inputs import (
     restored_warehouse,
     staged_actions,
     staged_events,
+    staged_in_place,
     valid_deliveries,
 )
 
@@ -94,7 +95,8 @@ def load_fact_purchases(spark: SparkSession, dataset: str) -> DataFrame:
 def upsert_late_facts(spark: SparkSession, dataset: str) -> DataFrame:
     """The event fact table after a repair by key, each row marked added, replaced or kept."""
     table = restored_warehouse(spark, dataset, "fact_events").fact_events
-    outcomes = facts.repair(table, facts.event_facts(staged_actions(spark, dataset)))
+    staged = staged_in_place(spark, dataset, staging.ACTION_FIELDS)
+    outcomes = facts.repair(table, facts.event_facts(staged), arranged=True)
     return (
         table.read()
         .join(outcomes, "event_id", "left")

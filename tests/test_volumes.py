@@ -30,6 +30,7 @@ BYTES_PER_EVENT = {
     "ingest_with_scheduled_refresh": 200,
     "quality_report": 100,
     "refresh_first_load": 100,
+    "upsert_late_facts": 200,
 }
 
 
