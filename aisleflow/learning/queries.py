@@ -16,7 +16,8 @@ from aisleflow.learning import (
     vectors,
 )
 from aisleflow.sources.dataset import read_table
-from aisleflow.warehouse.inputs import staged_actions, staged_events
+from aisleflow.warehouse.inputs import staged_actions, staged_events, staged_in_place
+from aisleflow.warehouse.staging import ACTION_FIELDS
 
 # The last week of the dataset's events and of its revenue archive are held out.
 EVENT_CUTOFF = datetime(2025, 3, 31)
@@ -30,7 +31,7 @@ def predict_session_purchase(spark: SparkSession, dataset: str) -> DataFrame:
 
 def predict_next_action(spark: SparkSession, dataset: str) -> DataFrame:
     """For each event of a held-out session, the chances of each next action and of the end."""
-    return propensity.next_action(staged_actions(spark, dataset), EVENT_CUTOFF)
+    return propensity.next_action(staged_in_place(spark, dataset, ACTION_FIELDS), EVENT_CUTOFF)
 
 
 def predict_user_return(spark: SparkSession, dataset: str) -> DataFrame:

@@ -31,6 +31,7 @@ BYTES_PER_EVENT = {
     "quality_report": 100,
     "refresh_first_load": 100,
     "upsert_late_facts": 200,
+    "predict_next_action": 300,
 }
 
 
