@@ -41,10 +41,9 @@ def _signals(events: DataFrame) -> DataFrame:
     def changes(name: str) -> Column:
         return F.count_if(F.col(name) != F.col(f"previous.{name}"))
 
+    own = ["added", "impossible", "incomplete", "quantity", "transaction_id"]
     return (
-        with_adjacent_events(
-            narrow, "at", "cart", "event_name", "user_id", "product_id", keep=narrow.columns
-        )
+        with_adjacent_events(narrow, "at", "cart", "event_name", "user_id", "product_id", keep=own)
         .groupBy("session_id")
         .agg(
             F.count("*").alias("events"),

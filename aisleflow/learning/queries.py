@@ -62,7 +62,7 @@ def learn_product_vectors(spark: SparkSession, dataset: str) -> DataFrame:
 
 def score_unusual_sessions(spark: SparkSession, dataset: str) -> DataFrame:
     """Each session's scores for crawling, cart tampering and broken tracking."""
-    return anomalies.unusual_sessions(staged_events(spark, dataset))
+    return anomalies.unusual_sessions(staged_in_place(spark, dataset))
 
 
 def estimate_price_response(spark: SparkSession, dataset: str) -> DataFrame:

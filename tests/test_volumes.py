@@ -32,6 +32,7 @@ BYTES_PER_EVENT = {
     "refresh_first_load": 100,
     "upsert_late_facts": 200,
     "predict_next_action": 300,
+    "score_unusual_sessions": 220,
 }
 
 
