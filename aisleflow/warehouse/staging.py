@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from aisleflow.functions.clock import date_key, folder_date
 from aisleflow.functions.events import PURCHASE, event_time, is_action
-from aisleflow.operators.joins import skew_join
 from aisleflow.operators.ranking import latest_per_key
 from aisleflow.operators.sieve import Sieve
 from aisleflow.operators.upsert import locate_shared
@@ -109,12 +108,12 @@ def stage_purchases(clean: DataFrame) -> DataFrame:
     """The purchases among the staged events, without staging the other events.
 
     A copy under another name can still displace a purchase, so all copies of a purchase's id
-    compete. Such a copy needs only the fields up to its name for that.
+    compete. Such a copy needs only the fields up to its name for that. A sieve of bounded size
+    finds them, so the other deliveries are not shuffled when the purchases outgrow a broadcast.
     """
     bought = is_action(PURCHASE)
     details = {at: F.when(bought, F.col(at)) for at in EVENT_FIELDS if at not in ACTION_FIELDS}
-    ids = clean.where(bought).select("event_id").distinct()
-    copies = skew_join(clean.withColumns(details), ids, ["event_id"])
+    copies = Sieve.of_keys("event_id", clean.where(bought)).caught(clean.withColumns(details))
     return stage_events(copies).where(bought)
 
 

@@ -33,6 +33,7 @@ BYTES_PER_EVENT = {
     "upsert_late_facts": 200,
     "predict_next_action": 300,
     "score_unusual_sessions": 220,
+    "load_fact_purchases": 20,
 }
 
 
