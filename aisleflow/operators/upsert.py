@@ -1,5 +1,7 @@
 """Merging rows into others by a key, which is unique and not null on both sides."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 
 from aisleflow.operators.sieve import Sieve
@@ -24,14 +26,16 @@ def upsert(table: Table, rows: DataFrame, key: str, arranged: bool = False) -> i
     A scan of the stored keys finds the folders that hold a replaced row. Only those are rewritten,
     and new rows are appended in the same commit, so a row that moves to another partition leaves
     nothing behind. Only keys that may be on both sides are joined, and rows that are already
-    ``arranged`` by partition are written by the tasks that hold them.
+    ``arranged`` by partition are written by the tasks that hold them. Such rows are scanned again
+    for their keys rather than cached, as the cache of a large load would overflow to disk.
 
     Returns the number of rows replaced.
     """
     if not table.folders():
         table.publish(table.write(rows, arranged))
         return 0
-    with cached(rows.select(table.schema.names).to(table.schema)) as incoming:
+    incoming = rows.select(table.schema.names).to(table.schema)
+    with nullcontext() if arranged else cached(incoming):
         shared = Sieve.of_repeats(key, table.read(), incoming)
         with cached(shared.words):
             merged = incoming

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from copy import copy
 from typing import TypeVar
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -67,6 +68,19 @@ def side_session(spark: SparkSession) -> SparkSession:
     return session
 
 
+def with_settings(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """The same rows in a :func:`side_session`, so that the settings hold for their actions only."""
+    view = f"rows_{uuid4().hex}"
+    rows.createTempView(view)
+    try:
+        session = side_session(rows.sparkSession)
+        for key, value in values.items():
+            session.conf.set(key, value)
+        return session.table(view)
+    finally:
+        rows.sparkSession.catalog.dropTempView(view)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that several actions read. Lineage stays, so lost blocks are recomputed."""

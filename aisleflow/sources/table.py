@@ -25,13 +25,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aisleflow.schema import LONG, TEXT, record
-from aisleflow.session import small_table
+from aisleflow.session import small_table, with_settings
 from aisleflow.sources.files import ConflictingWrite, Folder
 
 MAX_FILE_ROWS = 2_000_000
 VERSION_FILES = "_version-*.json"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# By default a task sorts all its rows by partition before it writes any, and a whole input split
+# spills. With a file open for each partition, it sorts only what is left once it has met this many.
+OPEN_FILES = 32
+_WITHOUT_SORT = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)}
+
 FILES = record(write=TEXT, partition=TEXT, file_path=TEXT, file_bytes=LONG, row_count=LONG)
 
 
@@ -192,7 +197,8 @@ class Table:
     def write(self, rows: DataFrame, arranged: bool = False) -> list[str]:
         """Write rows to new folders, which readers ignore until they are published.
 
-        Rows that the caller has ``arranged`` into tasks are never rebalanced.
+        Rows that the caller has ``arranged`` into tasks are never rebalanced. Rows that stay in
+        their tasks go straight to their files.
         """
         write = f"write={uuid4().hex}"
         rows = rows.selectExpr(*self.schema.names).to(self.schema)
@@ -201,6 +207,8 @@ class Table:
             rows = rows.withColumn(self.partition_by, self.partition())
             if self.rebalance and not arranged:
                 rows = rows.hint("rebalance", self.partition_by)
+            else:
+                rows = with_settings(rows, _WITHOUT_SORT)
         rows.write.option("maxRecordsPerFile", self.max_file_rows).parquet(
             f"{self.path}/{write}", partitionBy=partition_by, compression=self.compression
         )

@@ -25,7 +25,7 @@ from aisleflow.sources.files import ConflictingWrite
 from aisleflow.sources.intake import store_deliveries
 from aisleflow.sources.lake import Lake, read_dates
 from aisleflow.sources.scratch import materialize, scratch_root
-from aisleflow.sources.table import MicroBatch, Table
+from aisleflow.sources.table import OPEN_FILES, MicroBatch, Table
 from aisleflow.warehouse import dimensions, facts
 from aisleflow.warehouse.tables import Warehouse
 from tests.support import ask, assert_same_rows, at, deliveries_of, event, rows_of, staged_of
@@ -71,6 +71,28 @@ def test_only_the_written_partitions_are_overwritten(table, numbers):
     assert_same_rows(table.read(), [("a=/ %*", 4), ("007", 2), (None, 5)])
 
 
+@pytest.mark.parametrize("rebalance, arranged", [(False, False), (True, True)])
+def test_unshuffled_rows_reach_their_files_as_they_come(spark, tmp_path, rebalance, arranged):
+    def note_open_files(batches):
+        for batch in batches:
+            yield batch.assign(n=len(list(tmp_path.rglob("*.parquet"))))
+
+    table = Table(spark, str(tmp_path), NUMBERS, "day", rebalance=rebalance)
+    rows = spark.range(0, 2_000_000, 1, 1).selectExpr("string(id % 3) AS day", "id AS n")
+    table.publish(table.write(rows.mapInPandas(note_open_files, NUMBERS), arranged))
+    assert rows_of(table.read().agg(F.count("*"), F.max("n"))) == [(2_000_000, 3)]
+
+
+def test_a_task_with_more_partitions_than_open_files_writes_them_all(spark, table):
+    days = 2 * OPEN_FILES
+    before = spark.conf.getAll, spark.catalog.listTables()
+    rows = spark.range(0, 15 * days, 1, 1).selectExpr(f"string(id % {days}) AS day", "id AS n")
+    table.publish(table.write(rows, arranged=True))
+    assert rows_of(table.read()) == rows_of(rows)
+    assert rows_of(table.files(), "row_count") == rows_of([(10,), (5,)] * days)
+    assert (spark.conf.getAll, spark.catalog.listTables()) == before
+
+
 def test_a_batch_is_taken_once_per_query(table, numbers):
     for query, number in [("first", 0), ("first", 0), ("first", 1), ("second", 0), ("first", 1)]:
         table.append(numbers((query, number)), MicroBatch(query, number))
