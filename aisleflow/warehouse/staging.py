@@ -11,6 +11,7 @@ from aisleflow.operators.ranking import latest_per_key
 from aisleflow.operators.sieve import Sieve
 from aisleflow.operators.upsert import locate_shared
 from aisleflow.schema import EVENT_FIELDS
+from aisleflow.session import cached
 from aisleflow.sources.table import Table
 
 STAGED_COLUMNS = (
@@ -56,8 +57,12 @@ def newest_in_place(clean: DataFrame, fields: Sequence[str] = tuple(EVENT_FIELDS
     An event that was delivered once stays in its task. The others compete and are then gathered
     by date, so deliveries that lay in date order can be written by date without a shuffle.
     """
-    copies, repeated = clean.select(*fields), Sieve.of_repeats("event_id", clean)
-    winners = newest_copies(repeated.caught(copies), fields)
+    return _settle_repeats(clean.select(*fields), Sieve.of_repeats("event_id", clean))
+
+
+def _settle_repeats(copies: DataFrame, repeated: Sieve) -> DataFrame:
+    """:func:`newest_in_place`, given a sieve that catches at least the ids that repeat."""
+    winners = newest_copies(repeated.caught(copies), copies.columns)
     by_date = winners.withColumn("_date", date_key(event_time())).hint("rebalance", "_date")
     return repeated.passed(copies).unionByName(by_date.drop("_date"))
 
@@ -68,16 +73,18 @@ def absorb_deliveries(newest: Table, clean: Table) -> None:
     Only the lake folders that it hasn't absorbed are read, whatever their dates. Their rows compete
     with the stored folders that hold one of their ids. The newest of some newest copies is the
     newest of all, so the result is that of staging the whole lake, and meeting a row again after a
-    compaction changes nothing.
+    compaction changes nothing. One sieve finds both those folders and the rows that compete.
     """
     folders = clean.folders()
     if not (fresh := set(folders).difference(newest.version().absorbed)):
         return
-    arrivals = clean.read(fresh).select(newest.schema.names)
-    shared = Sieve.of_repeats("event_id", newest.read(), arrivals)
-    contested = locate_shared(newest, arrivals, shared)
-    winners = newest_in_place(arrivals.union(newest.read(contested)))
-    written = newest.write(winners.withColumn("event_date", date_key(event_time())), arranged=True)
+    arrivals = clean.read(fresh).select(*EVENT_FIELDS)
+    repeated = Sieve.of_repeats("event_id", newest.read(), arrivals)
+    with cached(repeated.words):
+        contested = locate_shared(newest, arrivals, repeated)
+        copies = arrivals.union(newest.read(contested).select(*EVENT_FIELDS))
+        winners = _settle_repeats(copies, repeated).withColumn("event_date", date_key(event_time()))
+        written = newest.write(winners, arranged=True)
     newest.publish(written, retired=contested, absorbed=folders)
 
 

@@ -12,7 +12,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from aisleflow.catalog import all_queries
+from aisleflow.operators.sieve import Sieve
 from aisleflow.session import settings
+from aisleflow.sources.lake import clean_rows
+from aisleflow.warehouse.inputs import deliveries, new_lake, new_warehouse
+from aisleflow.warehouse.staging import absorb_deliveries
 from tests import shops
 from tests.support import START, at, event
 
@@ -93,3 +97,14 @@ def test_a_heavy_job_shuffles_little_of_each_event(spark, busy_day, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         shuffled = shuffled_bytes(spark, lambda: all_queries()[name](spark, busy_day).collect())
     assert 0 < shuffled / EVENTS < BYTES_PER_EVENT[name]
+
+
+def test_staging_further_deliveries_shuffles_the_hash_of_each_id_once(spark, busy_day):
+    clean, newest = new_lake(spark).clean, new_warehouse(spark).newest_copies
+    rows = clean_rows(deliveries(spark, busy_day))
+    clean.append(rows.where(f"log_offset < {EVENTS // 2}"))
+    absorb_deliveries(newest, clean)
+    clean.append(rows.where(f"log_offset BETWEEN {EVENTS // 2} AND {EVENTS}"))
+    once = shuffled_bytes(spark, Sieve.of_repeats("event_id", clean.read()).words.count)
+    assert 0 < shuffled_bytes(spark, lambda: absorb_deliveries(newest, clean)) < 1.5 * once
+    assert newest.read().count() == EVENTS
