@@ -19,7 +19,7 @@ from aisleflow.schema import CHECK_RESULTS
 from aisleflow.session import in_parallel, small_table
 from aisleflow.sources.lake import Lake
 from aisleflow.sources.table import Table
-from aisleflow.warehouse.dimensions import PRODUCTS, USERS, snapshot
+from aisleflow.warehouse.dimensions import PRODUCTS, USERS, Dimension, latest_candidates, snapshot
 from aisleflow.warehouse.facts import event_facts, load_newer, purchase_facts
 from aisleflow.warehouse.funnel import conversion_funnel
 from aisleflow.warehouse.staging import (
@@ -98,10 +98,13 @@ def publish_models(
 
 
 def _write_dimensions(staged: DataFrame, warehouse: Warehouse, at: datetime) -> dict[str, int]:
+    def merge(table: Table, dimension: Dimension) -> int:
+        return snapshot(table, latest_candidates(staged, dimension), dimension, at)
+
     products, users = in_parallel(
         warehouse.spark,
-        partial(snapshot, warehouse.dim_products, staged, PRODUCTS, at),
-        partial(snapshot, warehouse.dim_user, staged, USERS, at),
+        partial(merge, warehouse.dim_products, PRODUCTS),
+        partial(merge, warehouse.dim_user, USERS),
     )
     return {"dim_products": products, "dim_user": users}
 

@@ -10,6 +10,7 @@ from aisleflow.functions.clock import instant, period_end
 from aisleflow.functions.events import EVENT_ORDER
 from aisleflow.operators.joins import skew_join
 from aisleflow.operators.ranking import latest_per_key
+from aisleflow.operators.sieve import Sieve
 from aisleflow.sources.table import Table, partition_of
 
 SNAPSHOT_PERIOD = timedelta(minutes=30)
@@ -53,6 +54,19 @@ def latest_states(staged: DataFrame, dimension: Dimension) -> DataFrame:
     return latest_per_key(observations, [dimension.key], EVENT_ORDER).drop(*EVENT_ORDER)
 
 
+def latest_candidates(staged: DataFrame, dimension: Dimension) -> DataFrame:
+    """The events at each key's newest time, and few others: all that :func:`latest_states` needs.
+
+    Picking a whole row sorts every row of a task, while the newest time alone needs no sort. This
+    reads the events twice, so it suits those that are stored.
+    """
+    observations = _observations(staged, dimension)
+    times = observations.groupBy(dimension.key).agg(F.max("event_time").alias("event_time"))
+    moment = F.struct(dimension.key, "event_time")
+    newest = Sieve.of_keys("_moment", times.withColumn("_moment", moment))
+    return newest.caught(observations.withColumn("_moment", moment)).drop("_moment")
+
+
 def _as_versions(states: DataFrame, dimension: Dimension, start: Column, end: Column) -> DataFrame:
     versions = states.withColumns({"updated_at": start, "valid_from": start, "valid_to": end})
     identity = F.concat_ws("@", dimension.key, F.col("valid_from").cast("string"))

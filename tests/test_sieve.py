@@ -7,9 +7,10 @@ from aisleflow.operators.sieve import Sieve
 from aisleflow.operators.upsert import upsert
 from aisleflow.schema import LONG, TEXT, record
 from aisleflow.sources.table import Table
+from aisleflow.warehouse.dimensions import PRODUCTS, latest_candidates, latest_states
 from aisleflow.warehouse.inputs import valid_deliveries
 from aisleflow.warehouse.staging import stage_events, stage_in_place
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, event, rows_of, staged_of
 
 
 @pytest.fixture(params=[sieve.ADDRESS_BITS, 1], ids=["roomy", "overfull"])
@@ -37,3 +38,13 @@ def test_an_upsert_keeps_the_rows_that_a_sieve_catches_by_chance(spark, tmp_path
 def test_staging_in_place_gives_the_same_rows(spark, dataset, any_size):
     clean = valid_deliveries(spark, dataset)
     assert_same_rows(stage_in_place(clean), stage_events(clean))
+
+
+def test_few_events_compete_for_a_state_and_ties_are_among_them(spark, any_size):
+    rows = [event(f"e{n:03}", n // 10, product_id=f"p{n % 5}", price=n) for n in range(1_000)]
+    for product in ("p0", "timeless", None):
+        rows.append(event(f"z{product}", 0, product_id=product, price=-1, event_timestamp=None))
+    candidates = latest_candidates(staged_of(spark, rows), PRODUCTS)
+    expected = [(f"p{n % 5}", float(n)) for n in range(995, 1_000)] + [("timeless", -1.0)]
+    assert rows_of(latest_states(candidates, PRODUCTS), "product_id", "price") == expected
+    assert 11 <= candidates.count() < 50
