@@ -75,7 +75,7 @@ def _half_filled_lake(spark: SparkSession, dataset: str) -> tuple[Lake, DataFram
     """A lake with the revenue archive and the earlier deliveries, and the clean rows to come."""
     lake, recording = new_lake(spark), deliveries(spark, dataset)
     early = F.col("arrived_at") < instant(SECOND_PAUSE)
-    lake.clean.append(clean_rows(recording.where(early)))
+    lake.clean.load(clean_rows(recording.where(early)))
     lake.revenue.append(read_table(spark, dataset, "revenue_archive"))
     return lake, clean_rows(recording.where(~early))
 
@@ -143,7 +143,7 @@ def refresh_with_lookback(spark: SparkSession, dataset: str) -> DataFrame:
     lake, later_rows = _half_filled_lake(spark, dataset)
     warehouse = restored_warehouse(spark, dataset, *EXPORTS)
     refresh(lake, warehouse, RUN_TIME)
-    lake.clean.append(later_rows)
+    lake.clean.load(later_rows)
     refresh(lake, warehouse, RUN_TIME + SNAPSHOT_PERIOD)
     rows = _stacked(rollback.identified(warehouse.models()[name].read(), name) for name in KEYS)
     values = ["valid_to", "session_id", "client_id", "utm_source", "category", "price"]
@@ -240,7 +240,7 @@ def scan_lake_dates(
 ) -> DataFrame:
     """Deliveries, events and sessions per date and action, read from those dates' folders only."""
     clean = new_lake(spark).clean
-    clean.append(clean_rows(deliveries(spark, dataset)))
+    clean.load(clean_rows(deliveries(spark, dataset)))
     return (
         read_dates(clean, first, last)
         .groupBy(F.col("event_date").cast("date").alias("event_date"), "event_name")
@@ -258,7 +258,7 @@ def compact_lake(spark: SparkSession, dataset: str) -> DataFrame:
     by_week = deliveries(spark, dataset).withColumn("week", week_start(F.col("arrived_at")))
     weeks = [week for (week,) in by_week.select("week").distinct().collect()]
     parts = [clean_rows(by_week.where(F.col("week") == week)) for week in weeks]
-    in_parallel(spark, *[partial(clean.append, part) for part in parts])
+    in_parallel(spark, *[partial(clean.load, part) for part in parts])
     maintenance.compact(clean)
     events = clean.read().groupBy("event_date").agg(F.count_distinct("event_id").alias("events"))
     layout = maintenance.file_layout(clean.files(), "partition")
@@ -270,7 +270,7 @@ def compact_lake(spark: SparkSession, dataset: str) -> DataFrame:
 def measure_lake_storage(spark: SparkSession, dataset: str) -> DataFrame:
     """The bytes that each date of the clean lake takes, and the saving against JSON."""
     clean = new_lake(spark).clean
-    clean.append(clean_rows(deliveries(spark, dataset)))
+    clean.load(clean_rows(deliveries(spark, dataset)))
     return maintenance.storage_footprint(clean)
 
 
@@ -326,7 +326,7 @@ def export_plain_tables(spark: SparkSession, dataset: str) -> DataFrame:
     root = new_workspace(spark, "export")
     exports = {name: PlainExport(table, f"{root}/{name}") for name, table in tables.items()}
     in_parallel(spark, *[export.update for export in exports.values()])
-    lake.clean.append(later_rows)
+    lake.clean.load(later_rows)
     maintenance.compact(lake.clean)
     staged = stage_in_place(lake.clean.read(), ACTION_FIELDS)
     facts.repair(events, facts.event_facts(staged), arranged=True)

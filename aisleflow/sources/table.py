@@ -15,7 +15,7 @@ them; :meth:`Table.unused_paths` lists them for the storage's retention policy.
 import json
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
@@ -36,6 +36,8 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # spills. With a file open for each partition, it sorts only what is left once it has met this many.
 OPEN_FILES = 32
 _WITHOUT_SORT = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)}
+# A load scans its rows up to this many times to keep its tasks below that, and otherwise shuffles.
+MAX_SCANS = 8
 
 FILES = record(write=TEXT, partition=TEXT, file_path=TEXT, file_bytes=LONG, row_count=LONG)
 
@@ -75,6 +77,19 @@ def _version_file(number: int) -> str:
     return VERSION_FILES.replace("*", f"{number:012d}")
 
 
+def _shares(tasks: Collection[set[str]]) -> list[list[str]] | None:
+    """Deal the partitions that tasks meet into shares of which each task can keep its files open.
+
+    None if that takes more than ``MAX_SCANS`` shares.
+    """
+    names = sorted(set().union(*tasks))
+    for count in range(1, MAX_SCANS + 1):
+        shares = [names[first::count] for first in range(count)]
+        if all(len(met.intersection(share)) < OPEN_FILES for met in tasks for share in shares):
+            return shares
+    return None
+
+
 @dataclass
 class Table:
     """A Parquet table at ``path``.
@@ -179,6 +194,22 @@ class Table:
         """Add rows, creating the table if need be."""
         self.publish(self.write(rows), batch=batch)
 
+    def load(self, rows: DataFrame) -> None:
+        """:meth:`append` for stored rows, which are cheaper to scan again than to sort or shuffle.
+
+        An input split may span more partitions than its task can keep open. It is then read by
+        several tasks, each for a share of the partitions. Only rows that are too scattered for
+        that are shuffled. The rows must be the same at each scan.
+        """
+        name = F.coalesce(self.partition(), F.lit(NULL_PARTITION))
+        named = rows.select(F.spark_partition_id().alias("task"), name.alias("name"))
+        tasks = named.distinct().groupBy("task").agg(F.collect_list("name")).collect()
+        if shares := _shares([set(names) for _, names in tasks]):
+            dealt = reduce(DataFrame.union, [rows.where(name.isin(share)) for share in shares])
+        else:
+            dealt = self.arrange(rows)
+        self.publish(self.write(dealt, arranged=True))
+
     def replace(
         self, folders: Collection[str], rows: DataFrame, batch: MicroBatch | None = None
     ) -> None:

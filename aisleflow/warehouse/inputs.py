@@ -60,7 +60,7 @@ def filled_lake(spark: SparkSession, dataset: str) -> Lake:
     lake = new_lake(spark)
     in_parallel(
         spark,
-        partial(lake.clean.append, clean_rows(deliveries(spark, dataset))),
+        partial(lake.clean.load, clean_rows(deliveries(spark, dataset))),
         partial(lake.revenue.append, read_table(spark, dataset, "revenue_archive")),
     )
     return lake

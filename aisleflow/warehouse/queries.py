@@ -28,7 +28,7 @@ RUN_TIME = datetime(2025, 4, 7)
 def stage_events(spark: SparkSession, dataset: str) -> DataFrame:
     """Scan the clean lake, keep the newest copy of each event and publish it as ``stg_events``."""
     clean = new_lake(spark).clean
-    clean.append(clean_rows(deliveries(spark, dataset)))
+    clean.load(clean_rows(deliveries(spark, dataset)))
     return staging.publish_view(staging.stage_events(clean.read()), "stg_events")
 
 

@@ -7,11 +7,13 @@ from pathlib import Path
 
 from aisleflow.plans.queries import refresh_first_load
 from aisleflow.session import build_session
+from aisleflow.sources.table import OPEN_FILES
 from tests import shops
 from tests.conftest import QUICK_JVM
 from tests.support import event
 
 EVENTS = 6_000
+DAY = 86_400
 
 
 def load_with_little_memory(dataset: str, folder: Path) -> dict[str, int]:
@@ -46,3 +48,15 @@ def test_a_first_load_spills_nothing(tmp_path, tmp_path_factory):
     (log,) = tmp_path.glob("local-*")
     tasks = [json.loads(line).get("Task Metrics") for line in log.read_text().splitlines()]
     assert {task["Disk Bytes Spilled"] for task in tasks if task} == {0}
+
+
+def test_a_first_load_of_more_dates_than_open_files_spills_nothing(tmp_path, tmp_path_factory):
+    days = OPEN_FILES + 8
+    rows = [event(f"e{n}", DAY * (n % days), log_offset=n) for n in range(EVENTS)]
+    dataset = shops.write_dataset(tmp_path_factory.mktemp("shop"), {"shop_events": rows})
+    with ProcessPoolExecutor(1, get_context("spawn")) as pool:
+        sizes = pool.submit(load_with_little_memory, dataset, tmp_path).result()
+    assert (sizes["stg_events"], sizes["fact_events"]) == (EVENTS, EVENTS)
+    (log,) = tmp_path.glob("local-*")
+    tasks = [json.loads(line).get("Task Metrics") for line in log.read_text().splitlines()]
+    assert {task["Disk Bytes Spilled"] for task in tasks if task} == {0}

@@ -25,7 +25,7 @@ from aisleflow.sources.files import ConflictingWrite
 from aisleflow.sources.intake import store_deliveries
 from aisleflow.sources.lake import Lake, read_dates
 from aisleflow.sources.scratch import materialize, scratch_root
-from aisleflow.sources.table import OPEN_FILES, MicroBatch, Table
+from aisleflow.sources.table import MAX_SCANS, OPEN_FILES, MicroBatch, Table
 from aisleflow.warehouse import dimensions, facts
 from aisleflow.warehouse.tables import Warehouse
 from tests.support import ask, assert_same_rows, at, deliveries_of, event, rows_of, staged_of
@@ -93,6 +93,20 @@ def test_a_task_with_more_partitions_than_open_files_writes_them_all(spark, tabl
     assert (spark.conf.getAll, spark.catalog.listTables()) == before
 
 
+@pytest.mark.parametrize("days", [3, 2 * OPEN_FILES, MAX_SCANS * OPEN_FILES])
+def test_a_load_adds_every_row_in_one_version(table, numbers, days):
+    rows = [(day, 1) for day in (None, "", "a=/ %*", *map(str, range(days)))] * 2
+    table.append(numbers(("0", 0)))
+    table.load(materialize(numbers(*rows).coalesce(1)))
+    assert_same_rows(table.read(), [("0", 0), *[(day or None, n) for day, n in rows]])
+    assert table.version().number == 2
+
+
+def test_a_load_of_nothing_adds_nothing(table, numbers):
+    table.load(numbers())
+    assert table.read().isEmpty()
+
+
 def test_a_batch_is_taken_once_per_query(table, numbers):
     for query, number in [("first", 0), ("first", 0), ("first", 1), ("second", 0), ("first", 1)]:
         table.append(numbers((query, number)), MicroBatch(query, number))
