@@ -11,15 +11,23 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aisleflow.plans.rollback import note_start
 from aisleflow.quality.checks import Check, CheckResult, any_failed, count_rows, run_checks
 from aisleflow.quality.suite import WAREHOUSE_CHECKS
 from aisleflow.schema import CHECK_RESULTS
-from aisleflow.session import in_parallel, small_table
+from aisleflow.session import cached, in_parallel, small_table
 from aisleflow.sources.lake import Lake
 from aisleflow.sources.table import Table
-from aisleflow.warehouse.dimensions import PRODUCTS, USERS, Dimension, latest_candidates, snapshot
+from aisleflow.warehouse.dimensions import (
+    PRODUCTS,
+    USERS,
+    Dimension,
+    latest_candidates,
+    latest_states,
+    snapshot,
+)
 from aisleflow.warehouse.facts import event_facts, load_newer, purchase_facts
 from aisleflow.warehouse.funnel import conversion_funnel
 from aisleflow.warehouse.staging import (
@@ -98,14 +106,23 @@ def publish_models(
 
 
 def _write_dimensions(staged: DataFrame, warehouse: Warehouse, at: datetime) -> dict[str, int]:
-    def merge(table: Table, dimension: Dimension) -> int:
-        return snapshot(table, latest_candidates(staged, dimension), dimension, at)
+    dimensions = [PRODUCTS, USERS]
+    candidates = latest_candidates(staged, *dimensions)
 
-    products, users = in_parallel(
-        warehouse.spark,
-        partial(merge, warehouse.dim_products, PRODUCTS),
-        partial(merge, warehouse.dim_user, USERS),
-    )
+    def merge(table: Table, dimension: Dimension) -> int:
+        own = candidates.where(F.col("dimension") == dimensions.index(dimension))
+        # A snapshot uses these states twice, and Spark does not reuse a shuffle of cached rows.
+        with cached(latest_states(own, dimension)):
+            return snapshot(table, own, dimension, at)
+
+    with cached(candidates):
+        # Fill the cache first, or both merges would race to compute it.
+        candidates.count()
+        products, users = in_parallel(
+            warehouse.spark,
+            partial(merge, warehouse.dim_products, PRODUCTS),
+            partial(merge, warehouse.dim_user, USERS),
+        )
     return {"dim_products": products, "dim_user": users}
 
 

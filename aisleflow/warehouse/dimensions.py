@@ -54,17 +54,22 @@ def latest_states(staged: DataFrame, dimension: Dimension) -> DataFrame:
     return latest_per_key(observations, [dimension.key], EVENT_ORDER).drop(*EVENT_ORDER)
 
 
-def latest_candidates(staged: DataFrame, dimension: Dimension) -> DataFrame:
+def latest_candidates(staged: DataFrame, *dimensions: Dimension) -> DataFrame:
     """The events at each key's newest time, and few others: all that :func:`latest_states` needs.
 
     Picking a whole row sorts every row of a task, while the newest time alone needs no sort. This
-    reads the events twice, so it suits those that are stored.
+    reads the events twice for all dimensions together, so it suits those that are stored. An event
+    comes once for each dimension that may need it, with that one's position in ``dimension``.
     """
-    observations = _observations(staged, dimension)
-    times = observations.groupBy(dimension.key).agg(F.max("event_time").alias("event_time"))
-    moment = F.struct(dimension.key, "event_time")
+    keys = [dimension.key for dimension in dimensions]
+    traits = [trait for dimension in dimensions for trait in dimension.traits]
+    columns = dict.fromkeys([*keys, *EVENT_ORDER, *traits])
+    each_key = F.posexplode(F.array(*keys)).alias("dimension", "_key")
+    by_key = staged.select(*columns, each_key).where(F.col("_key").isNotNull())
+    times = by_key.groupBy("dimension", "_key").agg(F.max("event_time").alias("event_time"))
+    moment = F.struct("dimension", "_key", "event_time")
     newest = Sieve.of_keys("_moment", times.withColumn("_moment", moment))
-    return newest.caught(observations.withColumn("_moment", moment)).drop("_moment")
+    return newest.caught(by_key.withColumn("_moment", moment)).drop("_moment", "_key")
 
 
 def _as_versions(states: DataFrame, dimension: Dimension, start: Column, end: Column) -> DataFrame:
