@@ -169,9 +169,8 @@ def refresh(
 
     def check_layer(layer: str) -> None:
         own = {name: rows for name, rows in models.items() if LAYER_OF[name] == layer}
-        results, sizes = in_parallel(
-            lake.spark, partial(run_checks, models, checks_of(layer)), partial(count_rows, own)
-        )
+        results = run_checks(models, checks_of(layer))
+        sizes = count_rows(own, results)
         report.layers.append(layer)
         report.results += results
         report.row_counts |= sizes

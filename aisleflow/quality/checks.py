@@ -104,10 +104,14 @@ class Relationship(Check):
 
 @dataclass(frozen=True)
 class CheckResult:
-    """The number of failures of a check; none if it didn't run."""
+    """The number of failures of a check; none if it didn't run.
+
+    A :class:`RowCheck` sees every row of its table, and also tells their number in ``table_size``.
+    """
 
     check: Check
     failures: int | None
+    table_size: int | None = None
 
     @property
     def status(self) -> str:
@@ -129,27 +133,31 @@ def run_checks(tables: Tables, checks: Sequence[Check]) -> list[CheckResult]:
     if not checks:
         return []
 
-    def tally(number: int, failures: Column) -> Column:
-        return F.struct(F.lit(number).alias("check"), failures.alias("failures"))
+    def tally(number: int, failures: Column, size: Column) -> Column:
+        counts = [failures.alias("failures"), size.alias("table_size")]
+        return F.struct(F.lit(number).alias("check"), *counts)
 
     row_tallies: dict[str, list[Column]] = {}
     scans = []
     for number, check in enumerate(checks):
         if isinstance(check, RowCheck):
-            count = tally(number, F.count_if(check.broken()))
+            count = tally(number, F.count_if(check.broken()), F.count("*"))
             row_tallies.setdefault(check.table, []).append(count)
         else:
-            scans.append((check.offenders(tables), [tally(number, F.count("*"))]))
+            scans.append((check.offenders(tables), [tally(number, F.count("*"), F.lit(None))]))
     scans += [(tables[name], tallies) for name, tallies in row_tallies.items()]
     counted = [rows.agg(F.array(*tallies).alias("tallies")) for rows, tallies in scans]
-    failures = dict(reduce(DataFrame.union, counted).select(F.inline("tallies")).collect())
-    return [CheckResult(check, failures[number]) for number, check in enumerate(checks)]
+    found = reduce(DataFrame.union, counted).select(F.inline("tallies")).collect()
+    return [CheckResult(checks[number], failures, size) for number, failures, size in sorted(found)]
 
 
-def count_rows(tables: Tables) -> dict[str, int]:
-    """The size of each table, from one Spark query."""
-    counts = [rows.agg(F.lit(name), F.count("*")) for name, rows in tables.items()]
-    return dict(reduce(DataFrame.union, counts).collect())
+def count_rows(tables: Tables, checked: Iterable[CheckResult] = ()) -> dict[str, int]:
+    """The size of each table. One Spark query counts those whose size no ``checked`` result has."""
+    sizes = {seen.check.table: seen.table_size for seen in checked if seen.table_size is not None}
+    counts = [tables[name].agg(F.lit(name), F.count("*")) for name in tables if name not in sizes]
+    if counts:
+        sizes |= dict(reduce(DataFrame.union, counts).collect())
+    return {name: sizes[name] for name in tables}
 
 
 def broken_columns(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:

@@ -4,6 +4,9 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from aisleflow.plans import refresh as job
+from aisleflow.quality.checks import NotNull, Unique, count_rows, run_checks
+from aisleflow.schema import TEXT, record
+from aisleflow.session import small_table
 from aisleflow.warehouse.staging import tidy_events
 from aisleflow.warehouse.tables import Warehouse
 from tests.support import assert_same_rows, at, deliveries_of, event
@@ -55,3 +58,13 @@ def test_both_histories_share_two_scans_of_the_events(spark, warehouse, meter):
         [("same", "new"), ("tied", None), ("", None)],
     )
     assert meter.rows.value == 2 * len(rows)
+
+
+def test_a_table_is_counted_by_the_scan_of_its_row_checks(spark, meter):
+    ids = small_table(spark, [("a",), ("a",), ("",), (None,), (None,)], record(id=TEXT))
+    tables = {"checked": meter.watch(ids), "empty": ids.limit(0), "keyed": ids, "unchecked": ids}
+    checks = [NotNull("checked", "id"), Unique("keyed", "id"), NotNull("empty", "id")]
+    results = run_checks(tables, checks)
+    assert [(result.check, result.failures) for result in results] == list(zip(checks, [2, 1, 0]))
+    assert count_rows(tables, results) == {"checked": 5, "empty": 0, "keyed": 5, "unchecked": 5}
+    assert meter.rows.value == 5
