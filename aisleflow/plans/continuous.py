refresh_retry_after_crash: resume after the finished layers

Symptom: A retry after a failed fact write ran the staging checks and both history merges again, although their tables had not changed.
Evidence: On sf0.01 the second attempt spent 114,207 rows read, 19 scans and 33 stages on layers that the first had finished.
Fix: Both attempts share a report of the finished layers and their table versions. The retry goes on from there, and starts over if one of those tables has changed. Its report now includes the versions that the first attempt closed.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1655 -> 1424 s, shuffle 3.09 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 19.46 -> 12.44 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7583 -> 5374 s, shuffle 20.95 -> 16.45 GB, spill 0.00 -> 0.00 GB, read 115.33 -> 74.44 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 739 -> 739 MB; with hot keys, at 1 GB of input CPU 1202 -> 1006 s, shuffle 1.42 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 7.75 -> 7.39 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -32,13 +32,17 @@ class Clock:
 def refresh_with_retry(
     lake: Lake, warehouse: Warehouse, run_time: datetime, pause: timedelta = MINUTE
 ) -> RefreshReport:
-    """Refresh, and try once more with the same run time if the first attempt breaks off."""
+    """Refresh, and try once more with the same run time if the first attempt breaks off.
+
+    The retry keeps the layers that were written and checked, if their tables are still the same.
+    """
+    progress = RefreshReport(run_time)
     try:
-        return refresh(lake, warehouse, run_time)
+        return refresh(lake, warehouse, run_time, progress=progress)
     except Exception as error:
         log.warning("The refresh of %s broke off and will be retried: %s", run_time, error)
         time.sleep(pause.total_seconds())
-        return refresh(lake, warehouse, run_time)
+        return refresh(lake, warehouse, run_time, progress=progress)
 
 
 def on_the_clock(

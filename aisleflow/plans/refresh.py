@@ -6,7 +6,7 @@ is simply run again with the same run time.
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
 
@@ -57,7 +57,8 @@ class RefreshReport:
     """What a refresh did.
 
     ``row_counts`` has the size of each table that was refreshed, and ``rows_changed`` the versions
-    that were closed and the facts that were replaced.
+    that were closed and the facts that were replaced. ``table_versions`` has the version of the
+    stored table behind each model that was checked.
     """
 
     run_time: datetime
@@ -65,6 +66,7 @@ class RefreshReport:
     results: list[CheckResult] = field(default_factory=list)
     row_counts: dict[str, int] = field(default_factory=dict)
     rows_changed: dict[str, int] = field(default_factory=dict)
+    table_versions: dict[str, int] = field(default_factory=dict)
 
     @property
     def failed(self) -> bool:
@@ -105,6 +107,11 @@ def publish_models(
     return {name: publish_view(rows, name) for name, rows in zip(names, models)}
 
 
+def _table_versions(lake: Lake, warehouse: Warehouse) -> dict[str, int]:
+    staging = {"stg_events": warehouse.newest_copies, "stg_total_revenue": lake.revenue}
+    return {name: table.version().number for name, table in (staging | warehouse.models()).items()}
+
+
 def _write_dimensions(staged: DataFrame, warehouse: Warehouse, at: datetime) -> dict[str, int]:
     dimensions = [PRODUCTS, USERS]
     candidates = latest_candidates(staged, *dimensions)
@@ -146,6 +153,7 @@ def refresh(
     run_time: datetime,
     checks: Sequence[Check] = WAREHOUSE_CHECKS,
     gated: bool = True,
+    progress: RefreshReport | None = None,
 ) -> RefreshReport:
     """Bring the warehouse up to date with the lake, and publish its models as views.
 
@@ -155,10 +163,16 @@ def refresh(
     Only what the lake gained since the last refresh is staged, however old its dates. Snapshots and
     checks then read the few columns they need of the stored result, over its whole history. All
     layers see the lake as it was at one moment, whatever the ingest commits meanwhile.
+
+    Attempts at the same run may share a ``progress`` report, which gains each layer once it is
+    checked. The next attempt goes on after those layers, unless one of their tables has changed.
     """
     note_start(warehouse, run_time)
     absorb_deliveries(warehouse.newest_copies, lake.clean)
-    report, newest = RefreshReport(run_time), warehouse.newest_copies.read()
+    at_start = _table_versions(lake, warehouse)
+    resumable = progress is not None and progress.table_versions.items() <= at_start.items()
+    report = progress if resumable else RefreshReport(run_time)
+    newest = warehouse.newest_copies.read()
     models = {
         "stg_events": publish_view(tidy_events(newest), "stg_events"),
         "stg_total_revenue": publish_view(stage_revenue(lake.revenue.read()), "stg_total_revenue"),
@@ -167,25 +181,32 @@ def refresh(
     def checks_of(layer: str) -> list[Check]:
         return [check for check in checks if LAYER_OF[check.table] == layer]
 
-    def check_layer(layer: str) -> None:
+    def check_layer(layer: str, versions: dict[str, int]) -> None:
         own = {name: rows for name, rows in models.items() if LAYER_OF[name] == layer}
         results = run_checks(models, checks_of(layer))
         sizes = count_rows(own, results)
         report.layers.append(layer)
         report.results += results
         report.row_counts |= sizes
+        report.table_versions |= {name: versions[name] for name in own}
 
-    check_layer("staging")
+    if "staging" not in report.layers:
+        check_layer("staging", at_start)
+    skipped = []
     for layer, write in [
         ("dimensions", partial(_write_dimensions, models["stg_events"], warehouse, run_time)),
         ("marts", partial(_write_marts, newest, warehouse)),
     ]:
-        if gated and report.failed:
-            report.results += [CheckResult(check, None) for check in checks_of(layer)]
+        if layer in report.layers:
+            models |= publish_models(lake, warehouse, layer)
+        elif gated and report.failed:
+            skipped += [CheckResult(check, None) for check in checks_of(layer)]
         else:
             report.rows_changed |= write()
+            written = _table_versions(lake, warehouse)
             models |= publish_models(lake, warehouse, layer)
-            check_layer(layer)
+            check_layer(layer, written)
+    report = replace(report, results=report.results + skipped)
     warehouse.check_results.append(report.check_results(warehouse.spark).coalesce(1))
     if report.failed:
         failed = [result.check for result in report.results if result.status == "fail"]

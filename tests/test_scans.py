@@ -1,12 +1,19 @@
 """How often the steps of a refresh read their rows. All events are made up for these tests."""
 
+from datetime import timedelta
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from aisleflow.plans import refresh as job
+from aisleflow.plans.continuous import refresh_with_retry
+from aisleflow.plans.rollback import roll_back
 from aisleflow.quality.checks import NotNull, Unique, count_rows, run_checks
 from aisleflow.schema import TEXT, record
 from aisleflow.session import small_table
+from aisleflow.sources.lake import Lake, clean_rows
+from aisleflow.sources.table import Table
 from aisleflow.warehouse.staging import tidy_events
 from aisleflow.warehouse.tables import Warehouse
 from tests.support import assert_same_rows, at, deliveries_of, event
@@ -68,3 +75,50 @@ def test_a_table_is_counted_by_the_scan_of_its_row_checks(spark, meter):
     assert [(result.check, result.failures) for result in results] == list(zip(checks, [2, 1, 0]))
     assert count_rows(tables, results) == {"checked": 5, "empty": 0, "keyed": 5, "unchecked": 5}
     assert meter.rows.value == 5
+
+
+@pytest.fixture
+def lake(spark, tmp_path) -> Lake:
+    return Lake(spark, f"{tmp_path}/lake")
+
+
+def land(lake: Lake, *rows: dict) -> None:
+    lake.clean.append(clean_rows(deliveries_of(lake.spark, rows)))
+
+
+def break_once(table: Table, meanwhile=lambda: None) -> None:
+    """Make a table's next commit fail, after another job has done something ``meanwhile``."""
+
+    def fail(*args, **kwargs):
+        del table.publish
+        meanwhile()
+        raise ConnectionError("storage is away")
+
+    table.publish = fail
+
+
+def test_a_retry_goes_on_after_the_checked_layers(lake, warehouse, monkeypatch):
+    land(lake, event("e1", 1, utm_source="mail"))
+    for step in ("snapshot", "run_checks"):
+        monkeypatch.setattr(job, step, Mock(wraps=getattr(job, step)))
+    break_once(warehouse.fact_purchases)
+    report = refresh_with_retry(lake, warehouse, at(60), timedelta(0))
+    assert [result.status for result in report.results] == ["pass"] * 24
+    assert (report.row_counts["dim_user"], report.row_counts["fact_events"]) == (1, 1)
+    assert_same_rows(warehouse.funnel.read(), [("mail", 1, 1, 0, 0)])
+    assert (job.snapshot.call_count, job.run_checks.call_count) == (2, 3)
+
+
+@pytest.mark.parametrize("change, users", [("nothing", 1), ("new rows", 2), ("rollback", 1)])
+def test_a_retry_sees_what_changed_meanwhile_and_keeps_its_gates(lake, warehouse, change, users):
+    changes = {
+        "nothing": lambda: None,
+        "new rows": lambda: land(lake, event("e2", 2, user_id="u2")),
+        "rollback": lambda: roll_back(warehouse, at(60)),
+    }
+    land(lake, event("e1", 1, client_id=None))
+    break_once(warehouse.check_results, changes[change])
+    report = refresh_with_retry(lake, warehouse, at(60), timedelta(0))
+    assert report.failed and report.layers == ["staging", "dimensions"]
+    assert report.row_counts["dim_user"] == warehouse.dim_user.read().count() == users
+    assert warehouse.check_results.read().count() == 24
