@@ -1,7 +1,5 @@
 """Merging rows into others by a key, which is unique and not null on both sides."""
 
-from contextlib import nullcontext
-
 from pyspark.sql import DataFrame
 
 from aisleflow.operators.sieve import Sieve
@@ -26,22 +24,21 @@ def upsert(table: Table, rows: DataFrame, key: str, arranged: bool = False) -> i
     A scan of the stored keys finds the folders that hold a replaced row. Only those are rewritten,
     and new rows are appended in the same commit, so a row that moves to another partition leaves
     nothing behind. Only keys that may be on both sides are joined, and rows that are already
-    ``arranged`` by partition are written by the tasks that hold them. Such rows are scanned again
-    for their keys rather than cached, as the cache of a large load would overflow to disk.
+    ``arranged`` by partition are written by the tasks that hold them. The rows are computed once:
+    they are written first, and their keys are read back from the unpublished files.
 
     Returns the number of rows replaced.
     """
-    if not table.folders():
-        table.publish(table.write(rows, arranged))
+    written = table.write(rows, arranged)
+    if not written or not table.folders():
+        table.publish(written)
         return 0
-    incoming = rows.select(table.schema.names).to(table.schema)
-    with nullcontext() if arranged else cached(incoming):
-        shared = Sieve.of_repeats(key, table.read(), incoming)
-        with cached(shared.words):
-            merged = incoming
-            if stale := locate_shared(table, incoming, shared):
-                stored, keys = table.read(stale), shared.caught(incoming).select(key)
-                spared = table.arrange(shared.caught(stored).join(keys, key, "left_anti"))
-                merged = incoming.unionByName(shared.passed(stored)).unionByName(spared)
-            table.publish(table.write(merged, arranged), retired=stale)
+    incoming = table.read(written)
+    shared = Sieve.of_repeats(key, table.read(), incoming)
+    with cached(shared.words), cached(shared.caught(incoming).select(key)) as keys:
+        if stale := locate_shared(table, keys, shared):
+            stored = table.read(stale)
+            spared = table.arrange(shared.caught(stored).join(keys, key, "left_anti"))
+            written += table.write(shared.passed(stored).unionByName(spared), arranged)
+    table.publish(written, retired=stale)
     return sum(stale.values())

@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from aisleflow.operators.upsert import upsert
 from aisleflow.plans import refresh as job
 from aisleflow.plans.continuous import refresh_with_retry
 from aisleflow.plans.rollback import roll_back
@@ -122,3 +123,31 @@ def test_a_retry_sees_what_changed_meanwhile_and_keeps_its_gates(lake, warehouse
     assert report.failed and report.layers == ["staging", "dimensions"]
     assert report.row_counts["dim_user"] == warehouse.dim_user.read().count() == users
     assert warehouse.check_results.read().count() == 24
+
+
+STORED = [("mon", "moved"), ("mon", "moved"), ("mon", "kept"), ("mon", None), (None, "")]
+INCOMING = [("tue", "moved"), ("tue", "new"), ("tue", "new"), (None, None), ("mon", "")]
+
+
+@pytest.fixture
+def table(spark, tmp_path) -> Table:
+    table = Table(spark, str(tmp_path), record(day=TEXT, id=TEXT), "day")
+    table.append(small_table(spark, STORED, table.schema))
+    return table
+
+
+@pytest.mark.parametrize("arranged", [True, False])
+def test_an_upsert_computes_its_rows_once_and_commits_once(spark, table, meter, arranged):
+    incoming = meter.watch(small_table(spark, INCOMING, table.schema))
+    assert upsert(table, incoming, "id", arranged) == 3
+    assert_same_rows(table.read(), [*INCOMING, ("mon", "kept"), ("mon", None)])
+    assert table.version().number == 2
+    assert meter.rows.value == len(INCOMING)
+
+
+def test_an_upsert_of_no_rows_reads_no_stored_row(spark, table, meter, monkeypatch):
+    read = table.read
+    monkeypatch.setattr(table, "read", lambda *folders: meter.watch(read(*folders)))
+    assert upsert(table, read().where("id = 'absent'"), "id", arranged=True) == 0
+    assert_same_rows(read(), STORED)
+    assert meter.rows.value == 0
